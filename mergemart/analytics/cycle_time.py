@@ -7,7 +7,7 @@ from mergemart.functions.decimals import mean, quotient
 from mergemart.functions.names import org_name
 from mergemart.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date, week_label, week_start
 from mergemart.operators.joins import lookup
-from mergemart.operators.medians import bucket_of, exact_median, median_within, middle_buckets
+from mergemart.operators.medians import bucket_of, exact_median, median_within, middle_cells
 from mergemart.operators.subtotals import ALL
 from mergemart.session import materialize
 from mergemart.sources.landing import PULL_REQUEST
@@ -20,13 +20,12 @@ LARGEST_BAND = "l"
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _REPO = "repo_full_name"
-_PERIOD = [_REPO, "last_day"]
 
 
 def cycle_time_by_week(star: Star, repository: str | None = None) -> DataFrame:
     """Per repository, or for just one, and week of merging: merged PRs and their mean cycle time."""
-    merged = star.pull_requests().where((F.col("state") == "merged") & F.isnotnull("merged_at"))
     hours = "cycle_time_hours"
+    merged = star.pull_requests("repo_key", "merged_at", hours).where(F.isnotnull("merged_at"))
     return (
         lookup(merged, repository_names(star, repository), ["repo_key"], "inner")
         .withColumn("week_start", week_start(utc_date("merged_at")))
@@ -41,29 +40,50 @@ def cycle_time_by_week(star: Star, repository: str | None = None) -> DataFrame:
 
 
 def trailing_cycle_time(pull_requests: DataFrame, days: int = 28) -> DataFrame:
-    """For each day on which a repository merged, the exact mean and median over the last ``days`` days."""
+    """For each day on which a repository merged, the exact mean and median over the last ``days`` days.
+
+    A period's histogram is put together from those of its days. Single PRs are then fetched for
+    just the buckets that hold its median. A day lies in at most ``days`` periods, so no list here
+    grows with the number of PRs.
+    """
     merges = materialize(
         pull_requests.select(
             _REPO,
             F.unix_date(utc_date("merged_at")).alias("day"),
             seconds_between("created_at", "merged_at").alias("seconds"),
         ).where(F.col("seconds") >= 0)
-    )
-    daily = merges.groupBy(_REPO, "day").agg(F.count("*").alias("merged_today"), F.sum("seconds").alias("seconds"))
+    ).select("*", bucket_of("seconds"))
+
     period = Window.partitionBy(_REPO).orderBy("day").rangeBetween(1 - days, 0)
-    totals = daily.select(
-        _REPO,
-        F.col("day").alias("last_day"),
-        "merged_today",
-        F.sum("merged_today").over(period).alias("merged"),
-        F.sum("seconds").over(period).alias("seconds"),
+    periods = (
+        merges.groupBy(_REPO, "day", "bucket")
+        .agg(F.count("*").alias("count"), F.sum("seconds").alias("seconds"))
+        .repartition(_REPO)
+        .groupBy(_REPO, "day")
+        .agg(
+            F.sum("count").alias("merged_today"),
+            F.sum("seconds").alias("seconds"),
+            F.collect_list(F.struct("bucket", "count", "day")).alias("cells"),
+        )
+        .select(
+            _REPO,
+            F.date_from_unix_date("day").alias("merge_date"),
+            "merged_today",
+            F.sum("merged_today").over(period).alias("total"),
+            F.sum("seconds").over(period).alias("total_seconds"),
+            F.sort_array(F.flatten(F.collect_list("cells").over(period))).alias("cells"),
+        )
     )
-    return totals.join(_trailing_medians(merges, days), _PERIOD).select(
+    figures = ["merge_date", "merged_today", "total", "total_seconds"]
+    cell = [_REPO, "day", "bucket"]
+    wanted = middle_cells(periods).groupBy(*cell).agg(F.collect_list(F.struct(*figures, "below")).alias("periods"))
+    candidates = lookup(merges, wanted, cell, "inner").select(_REPO, "seconds", F.inline("periods"))
+    return median_within(candidates, [_REPO, *figures], "seconds").select(
         _REPO,
-        F.date_from_unix_date("last_day").alias("merge_date"),
+        "merge_date",
         "merged_today",
-        F.col("merged").alias(f"merged_{days}d"),
-        (F.col("seconds") / F.col("merged") / SECONDS_PER_HOUR).alias("mean_hours"),
+        F.col("total").alias(f"merged_{days}d"),
+        (F.col("total_seconds") / F.col("total") / SECONDS_PER_HOUR).alias("mean_hours"),
         (F.col("median") / SECONDS_PER_HOUR).alias("median_hours"),
     )
 
@@ -130,29 +150,3 @@ def latency_percentiles(first_reviewed: DataFrame, accuracy: int = 1000) -> Data
             *[F.col("values")[index].alias(name) for index, name in enumerate(PERCENTILES)],
         )
     )
-
-
-def _trailing_medians(merges: DataFrame, days: int) -> DataFrame:
-    """The median ``seconds`` of each period that ends on a day with merges.
-
-    Only daily histograms are repeated for the periods that they fall in. Single PRs are fetched for
-    just the buckets that hold a period's median. A day lies in at most ``days`` periods, which
-    bounds both lists below.
-    """
-    merges = merges.withColumn("bucket", bucket_of("seconds"))
-    ahead = Window.partitionBy(_REPO).orderBy("day").rangeBetween(0, days - 1)
-    period_ends = merges.select(_REPO, "day").distinct().withColumn("ends", F.collect_list("day").over(ahead))
-    histogram = (
-        lookup(merges.groupBy(_REPO, "day", "bucket").count(), period_ends, [_REPO, "day"])
-        .withColumn("last_day", F.explode("ends"))
-        .groupBy(*_PERIOD, "bucket")
-        .agg(F.sum("count").alias("count"), F.min("day").alias("from_day"), F.max("day").alias("to_day"))
-    )
-    wanted = (
-        middle_buckets(histogram, _PERIOD)
-        .withColumn("day", F.explode(F.sequence("from_day", "to_day")))
-        .groupBy(_REPO, "day", "bucket")
-        .agg(F.collect_list(F.struct("last_day", "below", "total")).alias("periods"))
-    )
-    candidates = lookup(merges, wanted, [_REPO, "day", "bucket"], "inner").select("*", F.inline("periods"))
-    return median_within(candidates, _PERIOD, "seconds")

@@ -58,12 +58,8 @@ def pull_request_stacks(pull_requests: DataFrame) -> DataFrame:
     A PR's parent is the latest earlier PR of its repository whose head branch is its base branch.
     """
     repo = "repo_full_name"
-    bases, heads = (
-        pull_requests.select(repo, F.col(branch).alias("branch"), F.col("pr_number").alias("node"))
-        for branch in ("base_branch", "head_branch")
-    )
-    parents = nearest_below(bases, heads, [repo, "branch"], "node", "parent").drop("branch")
-    stacked = trace_roots(parents, [repo])
+    parents = nearest_below(pull_requests, [repo], "pr_number", wants="base_branch", offers="head_branch")
+    stacked = trace_roots(parents.toDF(repo, "node", "parent"), [repo])
     sizes = stacked.groupBy(repo, "root").agg((F.count("*") + 1).alias("stack_size"))
     roots = sizes.withColumns({"node": F.col("root"), "depth": F.lit(0)})
     members = lookup(stacked, sizes, [repo, "root"]).unionByName(roots, allowMissingColumns=True)

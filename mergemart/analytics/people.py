@@ -16,7 +16,7 @@ def activity_by_verdict(star: Star) -> DataFrame:
     """Per user and review state: the reviews, their PRs and repositories, and the mean response time."""
     group = ["reviewer_key", "review_state"]
     per_repository = (
-        star.reviews()
+        star.reviews(*group, "repo_key", "pr_key", "is_first_review", "comments_count", "response_time_hours")
         .dropna(subset="reviewer_key")
         .groupBy(*group, "repo_key")
         .agg(

@@ -36,7 +36,7 @@ def first_response_times(star: Star, repository: str | None = None) -> DataFrame
     """Per repository, or for just one: the mean, least and greatest time to a PR's first review."""
     hours = "response_time_hours"
     responses = (
-        star.reviews()
+        star.reviews("repo_key", "is_first_review", hours)
         .where("is_first_review")
         .groupBy("repo_key")
         .agg(

@@ -1,8 +1,13 @@
 -- PRs by repository language and size band.
 SELECT
     coalesce(l.language, 'unknown') AS language,
-    CASE WHEN lines IS NULL THEN 'unknown' WHEN lines < 10 THEN 'xs' WHEN lines < 100 THEN 's' WHEN lines < 1000 THEN 'm'
-        ELSE 'l' END AS size_band,
+    CASE
+        WHEN lines IS NULL THEN 'unknown'
+        WHEN lines < 10 THEN 'xs'
+        WHEN lines < 100 THEN 's'
+        WHEN lines < 1000 THEN 'm'
+        ELSE 'l'
+    END AS size_band,
     count(*) AS pr_count,
     count(merged_at) AS merged_count,
     avg(review_count) AS avg_reviews,

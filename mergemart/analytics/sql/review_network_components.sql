@@ -1,7 +1,8 @@
 -- Groups of people connected by reviews, by walking out from everyone who has no lower partner.
 WITH RECURSIVE human AS (
     SELECT * FROM review_edges
-    WHERE author_id NOT IN (SELECT github_user_id FROM bot_ids) AND reviewer_id NOT IN (SELECT github_user_id FROM bot_ids)
+    WHERE author_id NOT IN (SELECT github_user_id FROM bot_ids)
+        AND reviewer_id NOT IN (SELECT github_user_id FROM bot_ids)
 ), links AS (
     SELECT author_id AS user_id, reviewer_id AS partner FROM human UNION SELECT reviewer_id, author_id FROM human
 ), reached(user_id, origin) AS (

@@ -46,11 +46,11 @@ def repository_summary(star: Star, organisation: str | None = None, weigh_by_rev
     With ``weigh_by_reviews`` a PR counts in the mean as often as it has reviews, and at least once.
     """
     names = repository_names(star, organisation=organisation)
-    review_counts = star.reviews().groupBy("pr_key").agg(F.count("*").alias("review_count"))
+    review_counts = star.reviews("pr_key").groupBy("pr_key").agg(F.count("*").alias("review_count"))
     weight = F.coalesce("review_count", F.lit(1)) if weigh_by_reviews else F.lit(1)
     hours = F.col("cycle_time_hours")
     figures = (
-        star.pull_requests()
+        star.pull_requests("pr_key", "repo_key", "cycle_time_hours", "is_reviewed")
         .join(review_counts, "pr_key", "left")
         .groupBy("repo_key")
         .agg(
@@ -66,8 +66,9 @@ def repository_summary(star: Star, organisation: str | None = None, weigh_by_rev
 def quarterly_scorecard(star: Star) -> DataFrame:
     """Delivery figures per organisation and quarter of creation, with subtotals and a total."""
     created_on = utc_date("created_at")
+    facts = star.pull_requests("repo_key", "author_key", "created_at", "state", "is_reviewed", "cycle_time_hours")
     per_author = (
-        lookup(star.pull_requests(), repository_names(star), ["repo_key"])
+        lookup(facts, repository_names(star), ["repo_key"])
         .groupBy("org_name", quarter_label(created_on).alias("quarter"), "author_key")
         .agg(
             F.count("*").alias("opened"),

@@ -1,5 +1,7 @@
 """Type and deduplicate raw review records, and measure them against their pull request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +25,29 @@ def current_reviews(raw: DataFrame) -> DataFrame:
     return _with_date_key(first_per_key(_typed(raw), REVIEW, newest_first()))
 
 
-def clean_reviews(raw: DataFrame, pull_requests: DataFrame, superseded_can_be_first: bool = True) -> DataFrame:
+def clean_reviews(
+    raw: DataFrame, pull_requests: DataFrame, superseded_can_be_first: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per review, with its response time and whether it was the PR's first.
 
     By default the first review is chosen among all records. If the earliest one has since been
     superseded, the PR is left without a first review. Pass ``superseded_can_be_first=False`` to
-    choose among the current records only.
+    choose among the current records only. ``carry`` names PR columns to copy to its reviews.
     """
     current = current_reviews(raw)
-    return measure_reviews(current, pull_requests, _typed(raw) if superseded_can_be_first else current)
+    return measure_reviews(current, pull_requests, _typed(raw) if superseded_can_be_first else current, carry)
 
 
-def measure_reviews(reviews: DataFrame, pull_requests: DataFrame, contenders: DataFrame) -> DataFrame:
+def measure_reviews(
+    reviews: DataFrame, pull_requests: DataFrame, contenders: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Add ``response_time_hours`` and ``is_first_review``, the first being chosen from ``contenders``.
 
     Both are null for a review without a time. A PR's reviews are never ranked in one task: the
     earliest is found by a top-1 reduction and joined back together with the PR's creation time.
     """
-    timed = contenders.where(F.isnotnull("submitted_at"))
-    earliest = first_per_key(timed, PULL_REQUEST, ["submitted_at", *newest_first()])
-    per_pull_request = pull_requests.select(*PULL_REQUEST, F.col("created_at").alias("_pr_created_at")).join(
+    earliest = first_per_key(contenders, PULL_REQUEST, [F.asc_nulls_last("submitted_at"), *newest_first()])
+    per_pull_request = pull_requests.select(*PULL_REQUEST, *carry, F.col("created_at").alias("_pr_created_at")).join(
         earliest.select(*PULL_REQUEST, F.col("ingest_pos").alias("_first_pos")), list(PULL_REQUEST), "full"
     )
     measures = {

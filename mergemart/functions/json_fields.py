@@ -12,7 +12,7 @@ _END_MARK = "end of payload"
 
 
 def with_json_object(rows: DataFrame, text: str, target: str) -> DataFrame:
-    """Add ``target``: the parsed ``text``, or null unless it is one well-formed JSON object.
+    """Add ``target``, a document for the functions below; null unless ``text`` is one JSON object.
 
     A name that is repeated within an object counts by its last value. Spark offers that only as a
     session setting, which this function turns on.
@@ -22,14 +22,14 @@ def with_json_object(rows: DataFrame, text: str, target: str) -> DataFrame:
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get(target, "$[1]", "string") == _END_MARK
     is_object = F.col(text).rlike(r"\A\s*\{")
-    document = F.when(is_whole & is_object, F.try_variant_get(target, "$[0]", "variant"))
+    document = F.when(is_whole & is_object, F.col(target))
     # A filter is never pushed below a generator, where it would parse again for each field it reads.
     return rows.withColumn(target, listed).withColumn(target, F.explode(F.array(document)))
 
 
 def has_field(document: Column | str, path: str) -> Column:
     """True if the dotted ``path`` is present, even with the value null."""
-    return _value(document, path).isNotNull()
+    return _value(document, path, "variant").isNotNull()
 
 
 def typed_field(document: Column | str, path: str, data_type: str) -> Column:
@@ -38,24 +38,27 @@ def typed_field(document: Column | str, path: str, data_type: str) -> Column:
     Absent, null, wrongly typed and out-of-range values give null, but an integer may be written as
     a string.
     """
-    value = _value(document, path)
-    found_type = F.schema_of_variant(value)
-    if data_type != "bigint":
-        return F.when(found_type == data_type.upper(), value.try_cast(data_type))
-    digits = value.try_cast("string")
-    is_integer = found_type.isin("BIGINT", "STRING") & digits.rlike(r"\A-?\d+\z")
-    return F.when(is_integer, digits.try_cast("bigint"))
-
-
-def json_type(value: Column) -> Column:
-    """JSON's name for the type of a variant: string, number, boolean, object, array or null."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    found_type = F.schema_of_variant(_value(document, path, "variant"))
+    accepted = found_type == data_type.upper()
+    if data_type == "bigint":
+        accepted |= (found_type == "STRING") & _value(document, path, "string").rlike(r"\A-?\d+\z")
+    return F.when(accepted, _value(document, path, data_type))
+
+
+def field_types(document: Column | str) -> Column:
+    """A map from each top-level field to its type: string, number, boolean, object, array or null."""
+    members = F.try_variant_get(document, "$[0]", "map<string,variant>")
+    spark_types = F.transform_values(members, lambda _, value: F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.transform_values(spark_types, lambda _, spark_type: _json_type(spark_type))
+
+
+def _json_type(spark_type: Column) -> Column:
     return (
-        F.when(spark_type.isin("string", "boolean", "object", "array"), spark_type)
-        .when(spark_type == "void", "null")
+        F.when(spark_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(spark_type))
+        .when(spark_type == "VOID", "null")
         .otherwise("number")
     )
 
 
-def _value(document: Column | str, path: str) -> Column:
-    return F.try_variant_get(document, f"$.{path}", "variant")
+def _value(document: Column | str, path: str, data_type: str) -> Column:
+    return F.try_variant_get(document, f"$[0].{path}", data_type)

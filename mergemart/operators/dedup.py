@@ -39,16 +39,16 @@ def fold(
     in which they are not null, and all others from the last row. The ``order`` columns must not
     be null. Being a plain aggregation, the fold starts in the map tasks.
     """
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
 
-    def survivor(name: str) -> Column:
+    def survivor(name: str) -> str:
         if name in keep_first:
-            return F.min_by(name, position)
+            return f"min_by({name}, {position})"
         if name in keep_known:
-            return F.max_by(name, F.when(F.isnotnull(name), position))
-        return F.max_by(name, position)
+            return f"max_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL)"
+        return f"max_by({name}, {position})"
 
-    return rows.groupBy(*key).agg(*[survivor(name).alias(name) for name in rows.columns if name not in key])
+    return rows.groupBy(*key).agg(*[F.expr(f"{survivor(name)} AS {name}") for name in rows.columns if name not in key])
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     the same key. Joining on the key's hash as well gives the join its own shuffles.
     """
     # Hashed as text, because equal numbers of different widths would hash differently.
-    key_hash = F.xxhash64(*[F.col(name).cast("string") for name in on])
+    key_hash = F.expr(f"xxhash64({', '.join(f'string({name})' for name in on)})")
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
@@ -34,41 +34,38 @@ def flag_matching(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: s
 
 
 def nearest_below(
-    probes: DataFrame,
-    candidates: DataFrame,
-    on: Sequence[str],
-    position: str,
-    result: str,
-    block_bits: int = 16,
+    rows: DataFrame, scope: Sequence[str], position: str, wants: str, offers: str, block_bits: int = 16
 ) -> DataFrame:
-    """As-of join: for each probe, the highest candidate ``position`` below its own, as ``result``.
+    """As-of self-join: for each row, the ``nearest`` lower position that ``offers`` what it ``wants``.
 
-    Both inputs hold the ``on`` columns and an integer ``position`` that is unique within a group.
-    Probes without such a candidate get no row. No pairs are formed, and no group is sorted in one
-    task: positions are cut into blocks of ``2 ** block_bits``, a probe looks within its own block,
-    and failing that takes the highest candidate of the earlier blocks from a per-block summary.
+    ``position`` is an integer that is unique within ``scope``. Rows without a match are left out.
+    No pairs are formed, and no group is sorted in one task: positions are cut into blocks of
+    ``2 ** block_bits``, a row looks within its own block, and failing that takes the highest offer
+    of the earlier blocks from a per-block summary.
     """
-    events = (
-        probes.select(*on, position, F.lit(None).alias("_candidate"))
-        .unionByName(candidates.select(*on, position, F.col(position).alias("_candidate")))
-        .dropna(subset=[*on, position])
-        .withColumn("_block", F.shiftright(position, block_bits))
-    )
-    block = [*on, "_block"]
-    is_probe = F.isnull("_candidate")
+    # The join below implies these filters for one side. With them on both, the two share one scan.
+    for name in (*scope, position):
+        rows = rows.where(F.isnotnull(name))
+    probe = F.struct(F.col(wants).alias("_value"), F.lit(None).alias("_offer"))
+    offer = F.struct(F.col(offers).alias("_value"), F.col(position).alias("_offer"))
+    events = rows.select(
+        *scope, position, F.shiftright(position, block_bits).alias("_block"), F.inline(F.array(probe, offer))
+    ).where(F.isnotnull("_value"))
+    block = [*scope, "_value", "_block"]
+    is_probe = F.isnull("_offer")
     before = (Window.unboundedPreceding, -1)
 
-    # A probe sorts ahead of the candidate at its own position, which it must not see.
-    earlier_rows = Window.partitionBy(*block).orderBy(position, "_candidate").rowsBetween(*before)
-    in_block = events.withColumn("_near", F.max("_candidate").over(earlier_rows)).where(is_probe)
+    # A probe sorts ahead of the offer at its own position, which it must not see.
+    earlier_rows = Window.partitionBy(*block).orderBy(position, "_offer").rowsBetween(*before)
+    in_block = events.withColumn("_near", F.max("_offer").over(earlier_rows)).where(is_probe)
 
-    earlier_blocks = Window.partitionBy(*on).orderBy("_block").rowsBetween(*before)
+    earlier_blocks = Window.partitionBy(*scope, "_value").orderBy("_block").rowsBetween(*before)
     carried = (
         events.groupBy(*block)
-        .agg(F.max("_candidate").alias("_highest"), F.bool_or(is_probe).alias("_probed"))
+        .agg(F.max("_offer").alias("_highest"), F.bool_or(is_probe).alias("_probed"))
         .withColumn("_far", F.max("_highest").over(earlier_blocks))
         .where(F.col("_probed") & F.isnotnull("_far"))
         .select(*block, "_far")
     )
-    nearest = F.coalesce("_near", "_far").alias(result)
-    return lookup(in_block, carried, block).select(*on, position, nearest).dropna(subset=result)
+    nearest = F.coalesce("_near", "_far").alias("nearest")
+    return lookup(in_block, carried, block).select(*scope, position, nearest).where(F.isnotnull("nearest"))

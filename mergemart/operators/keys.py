@@ -22,9 +22,8 @@ def fill_keys(rows: DataFrame, natural_key: Sequence[str], surrogate_key: str, l
     """Give each row whose ``surrogate_key`` is null a new one above ``last_key``.
 
     ``rows`` come from ``spread_over_lanes`` and hold each natural key once, so lanes are of even
-    size. Keys have gaps where a lane is shorter than the longest one.
+    size. Keys have gaps where a lane is shorter than the longest, and where a row has one already.
     """
-    new_rows_first = Window.partitionBy(LANE).orderBy(F.isnotnull(surrogate_key), *natural_key)
-    turn = F.row_number().over(new_rows_first).cast("bigint") - 1
+    turn = F.row_number().over(Window.partitionBy(LANE).orderBy(*natural_key)).cast("bigint") - 1
     new_key = turn * LANE_COUNT + F.col(LANE) + (last_key + 1)
     return rows.withColumn(surrogate_key, F.coalesce(surrogate_key, new_key)).drop(LANE)

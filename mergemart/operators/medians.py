@@ -2,8 +2,8 @@
 
 Spark's ``median`` keeps every distinct value of a group in one task's memory. Here a first pass
 counts the values per bucket and finds the buckets that hold the middle ranks; a second counts the
-values within just those buckets. A value's bucket is its integer square root, so with values up to
-``m`` a task sees about ``sqrt(m)`` pre-aggregated rows of a group, however large the group is.
+distinct values within just those buckets. Buckets are 4% wide, so a histogram has at most about a
+thousand of them, and their width, not the size of the group, bounds what the second pass ranks.
 """
 
 from collections.abc import Sequence
@@ -13,51 +13,55 @@ from pyspark.sql import functions as F
 
 from mergemart.operators.joins import lookup
 
+_BUCKETS_PER_DOUBLING = 16
 
-def bucket_of(value: Column | str) -> Column:
+
+def bucket_of(value: str) -> Column:
     """The histogram bucket of a non-negative integer, as the column ``bucket``."""
-    return F.floor(F.sqrt(value)).alias("bucket")
+    return F.floor(F.log2(F.col(value) + 1.0) * _BUCKETS_PER_DOUBLING).alias("bucket")
 
 
-def middle_buckets(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
-    """From ``(key, bucket, count)`` rows, the one or two buckets that hold each key's middle ranks.
+def middle_cells(histograms: DataFrame) -> DataFrame:
+    """One row for each histogram cell in a bucket that holds a middle rank.
 
-    ``total`` is the number of the key's values and ``below`` the number in lower buckets.
+    A histogram is a row with the ``total`` number of values and ``cells``, a sorted array of structs
+    that start with ``bucket`` and ``count``; a bucket may have several cells. The result has the
+    cell's fields in place of the array, and the number of values ``below`` the middle buckets.
     """
-    group = Window.partitionBy(*key)
-    up_to_here = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = histogram.withColumns(
-        {"total": F.sum("count").over(group), "below": F.sum("count").over(up_to_here) - F.col("count")}
-    )
-    return ranked.where(_holds_middle()).drop("count")
+    total = F.col("total")
 
+    def pass_cell(so_far: Column, cell: Column) -> Column:
+        seen = so_far["seen"]
+        low = F.when(seen * 2 < total, cell["bucket"]).otherwise(so_far["low"])
+        high = F.when(seen * 2 <= total, cell["bucket"]).otherwise(so_far["high"])
+        return F.struct((seen + cell["count"]).alias("seen"), low.alias("low"), high.alias("high"))
 
-def median_within(candidates: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` per key, from the values joined to their row of ``middle_buckets``."""
-    up_to_here = (
-        Window.partitionBy(*key, "bucket")
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    def add_if_below(count: Column, cell: Column) -> Column:
+        return F.when(cell["bucket"] < F.col("middle.low"), count + cell["count"]).otherwise(count)
+
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(zero.alias("seen"), zero.alias("low"), zero.alias("high"))
+    in_middle = F.filter("cells", lambda cell: cell["bucket"].between(F.col("middle.low"), F.col("middle.high")))
     return (
-        candidates.groupBy(*key, "bucket", "below", "total", value)
-        .count()
-        .repartition(*key)
-        .withColumn("below", F.col("below") + F.sum("count").over(up_to_here) - F.col("count"))
-        .where(_holds_middle())
-        .groupBy(*key)
-        .agg(F.avg(value).alias("median"))
+        histograms.withColumn("middle", F.aggregate("cells", start, pass_cell))
+        .withColumn("below", F.aggregate("cells", zero, add_if_below))
+        .select("*", F.inline(in_middle))
+        .drop("cells", "middle", "count")
     )
 
 
+def median_within(candidates: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` per key, from the values in its middle buckets, each with ``total`` and ``below``."""
+    total, count = F.col("total"), F.col("count")
+    up_to_here = F.col("below") + F.sum(count).over(Window.partitionBy(*key).orderBy(value))
+    is_middle = (F.col("rank") * 2 >= total) & ((F.col("rank") - count) * 2 <= total)
+    ranked = candidates.groupBy(*dict.fromkeys([*key, "total", "below", value])).count().withColumn("rank", up_to_here)
+    return ranked.where(is_middle).groupBy(*key).agg(F.avg(value).alias("median"))
+
+
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of the non-negative ``value`` per non-null key. Reads ``rows`` twice."""
     values = rows.where(F.col(value) >= 0).select(*key, value, bucket_of(value))
-    middle = middle_buckets(values.groupBy(*key, "bucket").count(), key)
-    return median_within(lookup(values, middle, [*key, "bucket"], "inner"), key, value)
-
-
-def _holds_middle() -> Column:
-    """At most half of the values lie below the row's own, and at most half above them."""
-    total, below = F.col("total"), F.col("below")
-    return (below * 2 <= total) & ((below + F.col("count")) * 2 >= total)
+    cells = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("cells")
+    histograms = values.groupBy(*key, "bucket").count().groupBy(*key).agg(F.sum("count").alias("total"), cells)
+    return median_within(lookup(values, middle_cells(histograms), [*key, "bucket"], "inner"), key, value)

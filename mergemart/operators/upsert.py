@@ -5,9 +5,11 @@ table it rewrites only the partitions that the batch touches; in the others it r
 at most.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +49,13 @@ def upsert(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = O
     Columns that the batch lacks stay as stored, or get the table's default in a new row, so that
     several loads can share a table. Stored rows keep their surrogate key.
     """
-    carried = [name for name in table.columns if name in batch.columns]
+    present = set(batch.columns)
+    absent = [name for name in table.columns if name not in (*present, LOAD_TIME)]
     if policy.order:
-        ranked = batch.selectExpr(*dict.fromkeys([*carried, *policy.order]))
+        ranked = batch.drop(*present - {*table.columns, *policy.order})
         batch = fold(ranked, table.key, policy.order, policy.keep_first, policy.keep_known)
-    untouched = [name for name in table.columns if name not in (*carried, LOAD_TIME)]
 
-    with store.transaction(), _touched_by(store, table, batch.selectExpr(*carried)) as (batch, partitions):
+    with store.transaction(), _touched_by(store, table, batch) as (batch, partitions):
         rows, key = _as_new_rows(table, batch), table.key
         has_stored_rows = not store.is_empty(table)
         if has_stored_rows:
@@ -61,24 +63,24 @@ def upsert(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = O
         if table.surrogate_key:
             rows, key = spread_over_lanes(rows, key), (LANE, *key)
         if has_stored_rows:
-            rows = fold(rows, key, [_FROM_BATCH], [*policy.keep_first, *untouched], policy.keep_known)
+            rows = fold(rows, key, [_FROM_BATCH], [*policy.keep_first, *absent], policy.keep_known)
         if policy.delete_where:
             rows = rows.where(f"({policy.delete_where}) IS NOT TRUE")
-        return _write(store, table, rows, partitions)
+        return _number_and_write(store, table, rows, partial(store.replace, partitions=partitions))
 
 
 def insert_missing(store: Store, table: Table, batch: DataFrame) -> int:
-    """Append the rows whose key is not stored yet, rewriting nothing; return their number.
+    """Append the rows whose key is not stored yet, changing no other; return their number.
 
     The batch holds each key once. In a partitioned table a key always falls in the same partition.
     """
     with store.transaction(), _touched_by(store, table, batch, keys_move=False) as (batch, partitions):
         if not store.is_empty(table):
-            batch = lookup(batch, store.read(table, partitions).select(*table.key), table.key, "anti")
+            batch = lookup(batch, store.read(table, partitions), table.key, "anti")
         rows = _as_new_rows(table, batch)
         if table.surrogate_key:
             rows = spread_over_lanes(rows, table.key)
-        return _write(store, table, rows, partitions=())
+        return _number_and_write(store, table, rows, store.append)
 
 
 def keep_best(store: Store, table: Table, batch: DataFrame, order: Sequence[Column]) -> list[str] | None:
@@ -87,15 +89,19 @@ def keep_best(store: Store, table: Table, batch: DataFrame, order: Sequence[Colu
     The order is a property of the rows, so it does not matter in which batch a row arrives.
     Returns the partitions that were rewritten, or ``None`` if the whole table was.
     """
-    carried = batch.selectExpr(*[name for name in table.columns if name in batch.columns])
-    with store.transaction(), _touched_by(store, table, carried) as (batch, partitions):
-        rows = store.read(table, partitions).unionByName(batch, allowMissingColumns=True)
+    with store.transaction(), _touched_by(store, table, batch) as (batch, partitions):
+        rows = store.read(table, partitions).unionByName(table.conform(batch, strict=True))
         store.replace(table, first_per_key(rows, table.key, order), partitions)
         return partitions
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The partitions that ``rows`` fall in: days or months, so the calendar bounds their number."""
+def partitions_of(store: Store, table: Table, rows: DataFrame) -> list[str] | None:
+    """The partitions that ``rows`` fall in, or ``None`` while the table is stored in one piece.
+
+    They are days or months, so the calendar bounds their number.
+    """
+    if not store.is_partitioned(table):
+        return None
     values = rows.select(table.partitioning.value().cast("string")).distinct()
     return [value for (value,) in values.collect()]
 
@@ -105,38 +111,34 @@ def _touched_by(
     store: Store, table: Table, batch: DataFrame, keys_move: bool = True
 ) -> Iterator[tuple[DataFrame, list[str] | None]]:
     """Yield the batch and the partitions that hold or will hold its keys; ``None`` means all."""
-    if table.partitioning is None or store.is_empty(table):
+    if not store.is_partitioned(table):
         yield batch, None
         return
     source = table.partitioning.source
-    with cached(batch):
+    with cached(table.narrow(batch)) as batch:
         places = batch.select(source)
         if keys_move and source not in table.key:
             places = places.union(matching(store.read(table), batch, table.key).select(source))
-        yield batch, partitions_of(table, places)
+        yield batch, partitions_of(store, table, places)
 
 
 def _as_new_rows(table: Table, batch: DataFrame) -> DataFrame:
-    present = set(batch.columns)
-    filled = {
-        name: F.lit(table.defaults.get(name)).cast(sql_type)
-        for name, sql_type in table.types.items()
-        if name not in present
-    }
+    lacking = table.defaults.keys() - set(batch.columns)
+    filled = {name: F.lit(table.defaults[name]).cast(table.types[name]) for name in sorted(lacking)}
     if LOAD_TIME in table.types:
         filled[LOAD_TIME] = F.current_timestamp()
-    return batch.withColumns({**filled, _FROM_BATCH: F.lit(True)})
+    return table.conform(batch, strict=True).withColumns({**filled, _FROM_BATCH: F.lit(True)})
 
 
-def _write(store: Store, table: Table, rows: DataFrame, partitions: Sequence[str] | None) -> int:
-    """Number the new rows and write. The highest key is remembered, so none is ever given out twice."""
+def _number_and_write(store: Store, table: Table, rows: DataFrame, write: Callable[..., dict[str, Any]]) -> int:
+    """The highest surrogate key is remembered, so none is given out twice, even after a delete."""
     counter = f"last_key.{table.name}"
     last_key = store.get_property(counter, 0)
     measures = {"upserted": F.count_if(_FROM_BATCH)}
     if table.surrogate_key:
         rows = fill_keys(rows, table.key, table.surrogate_key, last_key)
         measures["highest_key"] = F.max(table.surrogate_key)
-    measured = store.replace(table, rows, partitions, measures)
+    measured = write(table, rows, measures=measures)
     if (measured.get("highest_key") or 0) > last_key:
         store.set_property(counter, measured["highest_key"])
     return measured["upserted"]

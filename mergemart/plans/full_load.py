@@ -42,21 +42,20 @@ def load_history(
     """Clean all raw records and upsert every table of the star schema; return each table's counts.
 
     Rows that break a table's constraints are always quarantined. With ``validation="report"`` the
-    clean tables are also validated before any fact is loaded, and with ``"fail"`` one violation
+    clean tables are also validated before anything is loaded, and with ``"fail"`` one violation
     stops the job. The load marks are set, so incremental runs carry on from here.
     """
     if validation not in VALIDATION_MODES:
         raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {validation!r}")
     with store.transaction():
         store.require(*tables.STAR_TABLES)
-        dimension_counts, *_ = store.together(
-            lambda: load_dimensions(store, raw_pull_requests, raw_reviews),
+        store.together(
             lambda: rebuild_clean_tables(store, raw_pull_requests, raw_reviews),
             lambda: _restart_increments(store, raw_pull_requests, raw_reviews),
         )
         if validation != "skip":
             validate_clean_tables(store, strict=validation == "fail")
-        return dimension_counts | _load_facts(store)
+        return load_dimensions(store, raw_pull_requests, raw_reviews) | _load_facts(store)
 
 
 def _load_facts(store: Store) -> dict[Table, LoadCounts]:

@@ -55,7 +55,7 @@ def payloads_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     load_payloads(store, Landing(spark, data_dir), run_id=str(uuid.uuid4()))
     star = StoredStar(store)
     pull_requests = (
-        star.pull_requests()
+        star.pull_requests("repo_key", "state", "is_reviewed", "lines_added")
         .groupBy("repo_key")
         .agg(
             F.count("*").alias("pr_count"),
@@ -65,7 +65,7 @@ def payloads_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     reviews = (
-        star.reviews()
+        star.reviews("repo_key", "is_first_review")
         .groupBy("repo_key")
         .agg(F.count("*").alias("review_count"), F.count_if("is_first_review").alias("first_review_count"))
     )

@@ -133,10 +133,15 @@ def column_limits(raw: DataFrame, table: Table) -> DataFrame:
 def repeats_per_extraction(raw: DataFrame, table: Table) -> DataFrame:
     """Per extraction: its new keys, its keys known from earlier ones, and the repeats within it.
 
-    A repeat conflicts if it differs from the kept record in more than position and run id.
+    A repeat conflicts if it differs from the kept record in more than position and run id. Records
+    are compared by a 64-bit fingerprint, so that only their keys are shuffled.
     """
     content = [name for name in table.columns if name not in ("ingest_pos", "run_id")]
-    variants = raw.groupBy(*content).agg(F.count("*").alias("copies"), F.min("ingest_pos").alias("first_pos"))
+    # The hash skips nulls, so which columns are null is hashed as well.
+    fingerprint = F.xxhash64(*content, *map(F.isnull, content))
+    variants = raw.groupBy(*table.key, "extracted_at", fingerprint).agg(
+        F.count("*").alias("copies"), F.min("ingest_pos").alias("first_pos")
+    )
     per_key = variants.groupBy(*table.key, "extracted_at").agg(
         F.sum("copies").alias("records"), F.min_by("copies", "first_pos").alias("like_kept")
     )

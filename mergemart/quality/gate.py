@@ -12,8 +12,9 @@ from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS
 from mergemart.functions.names import is_splittable
 from mergemart.operators.joins import lookup
 from mergemart.operators.rules import first_broken
+from mergemart.operators.upsert import insert_missing, upsert
 from mergemart.sources.store import Store
-from mergemart.sources.tables import Table
+from mergemart.sources.tables import BY_EXTRACTION_MONTH, Table
 from mergemart.warehouse.dates import stored_calendar
 from mergemart.warehouse.pull_request_facts import pull_request_constraints
 
@@ -22,16 +23,23 @@ BATCH = ("repo_full_name", "extracted_at")
 BATCH_OUTCOMES = Table(
     "batch_outcomes",
     """repo_full_name string, extracted_at timestamp, row_count bigint, bad_rows bigint,
-    first_bad_pos bigint, outcome string, written_rows bigint""",
+    first_bad_pos bigint, outcome string, written_rows bigint, extract_month int""",
+    key=BATCH,
+    partitioning=BY_EXTRACTION_MONTH,
+)
+COMMITTED_PULL_REQUESTS = Table(
+    "committed_pull_requests",
+    f"{CLEAN_PULL_REQUESTS.ddl}, extract_month int",
+    key=(*BATCH, "pr_number"),
+    partitioning=BY_EXTRACTION_MONTH,
 )
-COMMITTED_PULL_REQUESTS = Table("committed_pull_requests", CLEAN_PULL_REQUESTS.ddl)
 
 
 def gate_batches(store: Store, raw_pull_requests: DataFrame) -> None:
     """Write every batch's outcome, and the rows of those batches that break no fact constraint.
 
     A batch is ``skipped`` if its repository cannot be loaded, ``aborted`` if any row is bad, and
-    otherwise ``committed``. Both tables are replaced in one transaction.
+    otherwise ``committed``. Both tables change in one transaction, and keep earlier batches.
     """
     versions = pull_request_versions(raw_pull_requests)
     outcome = (
@@ -52,6 +60,6 @@ def gate_batches(store: Store, raw_pull_requests: DataFrame) -> None:
             .withColumn("outcome", outcome)
             .withColumn("written_rows", F.when(is_committed, F.col("row_count")).otherwise(0))
         )
-        store.replace(BATCH_OUTCOMES, outcomes)
+        upsert(store, BATCH_OUTCOMES, outcomes)
         turned_away = store.read(BATCH_OUTCOMES).where(~is_committed).select(*BATCH)
-        store.replace(COMMITTED_PULL_REQUESTS, lookup(versions, turned_away, BATCH, "anti"))
+        insert_missing(store, COMMITTED_PULL_REQUESTS, lookup(versions, turned_away, BATCH, "anti"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergemart.functions.json_fields import json_type, with_json_object
+from mergemart.functions.json_fields import field_types, with_json_object
 from mergemart.staging.payloads import UNREADABLE
 
 WHOLE_PAYLOAD = "$"
@@ -17,9 +17,7 @@ def field_report(payloads: DataFrame, fields: Mapping[str, tuple[str, str]]) ->
     The status is ``ok`` for the type that ``fields`` declare and for null, else ``wrong_type`` or
     ``unknown_field``. Payloads that are no JSON object count as the ``unreadable`` field ``$``.
     """
-    members = F.col("document").cast("map<string,variant>")
-    types = F.transform_values(members, lambda _, value: json_type(value))
-    shape = F.to_json(F.coalesce(types, F.create_map(F.lit(WHOLE_PAYLOAD), F.lit(UNREADABLE))))
+    shape = F.to_json(F.coalesce(field_types("document"), F.create_map(F.lit(WHOLE_PAYLOAD), F.lit(UNREADABLE))))
     # Payloads come in few shapes, so they are counted per shape before shapes are split into fields.
     per_shape = (
         with_json_object(payloads, "payload", "document")

@@ -75,7 +75,7 @@ def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each repository's batch of each extraction under all-or-nothing loading."""
     store = Store.scratch(spark)
     gate_batches(store, Landing(spark, data_dir).pull_requests())
-    return store.read(BATCH_OUTCOMES)
+    return store.read(BATCH_OUTCOMES).drop("extract_month")
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,11 @@ WITH declared(source, expected, fields) AS (
 ), found AS (
     SELECT
         source, extracted_at, m.key AS field,
-        CASE WHEN m.type = 'VARCHAR' THEN 'string' WHEN m.type IN ('BOOLEAN', 'OBJECT', 'ARRAY', 'NULL') THEN lower(m.type)
-            ELSE 'number' END AS json_type
+        CASE
+            WHEN m.type = 'VARCHAR' THEN 'string'
+            WHEN m.type IN ('BOOLEAN', 'OBJECT', 'ARRAY', 'NULL') THEN lower(m.type)
+            ELSE 'number'
+        END AS json_type
     FROM payload_documents, json_each(doc) m
     UNION ALL
     SELECT source, extracted_at, '$', 'unreadable' FROM payload_documents WHERE doc IS NULL

@@ -24,10 +24,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mergemart.session import scratch_path
+from mergemart.session import input_bytes, scratch_path
 from mergemart.sources.filesystem import Folder
 from mergemart.sources.tables import Table
 
+# Below this size, rewriting a whole table costs less than handling a small file per partition.
+PARTITION_FROM_BYTES = 128 << 20
+
 _WHOLE_TABLE = ""
 
 
@@ -46,8 +49,9 @@ class ConcurrentWriteError(RuntimeError):
 class Store:
     """A folder of tables and of small named properties, such as load marks, that change with them."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, partition_from_bytes: int = PARTITION_FROM_BYTES) -> None:
         self.spark = spark
+        self._partition_from_bytes = partition_from_bytes
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._snapshot: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
@@ -113,26 +117,31 @@ class Store:
             for table in tables:
                 self._snapshot["tables"][table.name] = {}
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values, as text, of the table's partitions that hold rows."""
-        return sorted(self._folders(table))
-
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows, answered without a Spark job."""
         return not self._folders(table)
 
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table's rows lie in partition folders, which can be replaced one by one."""
+        return not self.is_empty(table) and _WHOLE_TABLE not in self._folders(table)
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some ``partitions``. A table never written has none."""
         paths = [
             f"{self.root}/{folder}"
             for partition, folders in self._folders(table).items()
-            if partitions is None or partition in partitions
+            if partitions is None or partition in (*partitions, _WHOLE_TABLE)
             for folder in folders
         ]
         if not paths:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*paths).selectExpr(*table.columns)
+        reader = self.spark.read.schema(table.ddl)
+        if self.is_partitioned(table):
+            return table.narrow(reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths))
+        rows = reader.parquet(*paths)
+        if partitions is None:
+            return rows
+        return rows.where(F.col(table.partitioning.column).cast("string").isin(*partitions))
 
     def replace(
         self,
@@ -141,21 +150,24 @@ class Store:
         partitions: Collection[str] | None = None,
         measures: Mapping[str, Column] | None = None,
     ) -> dict[str, Any]:
-        """Put ``rows`` in place of the whole table, or of the given ``partitions``.
+        """Put ``rows`` in place of the whole table, or of some ``partitions`` of a partitioned one.
 
         Returns ``row_count`` and the aggregates in ``measures``, both taken while writing.
         """
         with self.transaction():
-            written, measured = self._write(table, rows, measures or {})
-            contents = {
-                partition: folders
-                for partition, folders in self._folders(table).items()
-                if partitions is not None and partition not in partitions
-            }
-            for partition, folder in written.items():
-                contents[partition] = [*contents.get(partition, []), folder]
-            self._snapshot["tables"][table.name] = contents
-        return measured
+            if partitions is None:
+                return self._write(table, rows, measures, kept={})
+            if not self.is_partitioned(table):
+                raise ValueError(f"{table.name} has no partitions to replace")
+            kept = {name: folders for name, folders in self._folders(table).items() if name not in partitions}
+            return self._write(table, rows, measures, kept)
+
+    def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> dict[str, Any]:
+        """Add ``rows``. A table that is still too small for its partitions is rewritten with them."""
+        with self.transaction():
+            if table.partitioning and _WHOLE_TABLE in self._folders(table):
+                return self.replace(table, rows.unionByName(self.read(table), True), measures=measures)
+            return self._write(table, rows, measures, kept=self._folders(table))
 
     def get_property(self, name: str, default: Any = None) -> Any:
         """The value stored under ``name``."""
@@ -182,26 +194,39 @@ class Store:
         return self._snapshot["tables"].get(table.name, {})
 
     def _write(
-        self, table: Table, rows: DataFrame, measures: Mapping[str, Column]
-    ) -> tuple[dict[str, str], dict[str, Any]]:
-        """Write to a new folder; return the folder of each partition and the measured values."""
+        self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None, kept: Mapping[str, list[str]]
+    ) -> dict[str, Any]:
+        """Write to a new folder, which makes up the table together with the ``kept`` ones."""
         folder = f"{table.name}/write_id=w{uuid.uuid4().hex}"
-        measures = {**measures, "row_count": F.count("*")}
-        column = table.partitioning.column if table.partitioning else None
+        measures = {**(measures or {}), "row_count": F.count("*")}
+        rows, column = self._lay_out(table, rows, has_partitions=bool(kept))
         if column:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
             measures["partitions"] = F.collect_set(column)
 
         # Measuring in the writing stage counts each row once, even if tasks are retried.
         observation = Observation()
         observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
         table.conform(observed, strict=True).write.parquet(f"{self.root}/{folder}", partitionBy=column)
-
         measured = dict(observation.get)
+
         if column:
-            return {str(value): f"{folder}/{column}={value}" for value in measured.pop("partitions")}, measured
-        return {_WHOLE_TABLE: folder} if measured["row_count"] else {}, measured
+            written = {str(value): f"{folder}/{column}={value}" for value in measured.pop("partitions")}
+        else:
+            written = {_WHOLE_TABLE: folder} if measured["row_count"] else {}
+        added = {partition: [*kept.get(partition, []), path] for partition, path in written.items()}
+        self._snapshot["tables"][table.name] = {**kept, **added}
+        return measured
+
+    def _lay_out(self, table: Table, rows: DataFrame, has_partitions: bool) -> tuple[DataFrame, str | None]:
+        """Arrange ``rows`` for writing; return them with the column, if any, to partition them by."""
+        if table.partitioning is None:
+            return rows, None
+        column = table.partitioning.column
+        rows = rows.withColumn(column, table.partitioning.value())
+        if has_partitions or input_bytes(rows) >= self._partition_from_bytes:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            return rows.hint("rebalance", column), column
+        return rows, None
 
     def _publish(self) -> None:
         self._snapshot["version"] += 1

@@ -17,7 +17,10 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A never-null ``column`` that is derived from ``source`` whenever rows are written."""
+    """A never-null ``column`` that is derived from ``source`` whenever rows are written.
+
+    A table is cut into one folder per value once it is large enough to gain from that.
+    """
 
     column: str
     source: str

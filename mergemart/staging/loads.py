@@ -18,7 +18,6 @@ from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 from mergemart.staging.payloads import UNREADABLE, parse_pull_request_payloads, parse_review_payloads, with_details
 from mergemart.staging.tables import (
-    DELIVERY,
     FLAT_PULL_REQUESTS,
     FLAT_REVIEWS,
     PULL_REQUEST_HISTORY,
@@ -36,7 +35,7 @@ def flatten_pull_requests(store: Store, payloads: DataFrame, details: DataFrame)
     """Replace the flat PR records; return their ``row_count`` and how many are ``without_detail``."""
     parsed = parse_pull_request_payloads(payloads)
     unreadable = F.col("reason").eqNullSafe(UNREADABLE)
-    records = with_details(once_per_delivery(parsed.where(~unreadable)), details)
+    records = _once_per_delivery(FLAT_PULL_REQUESTS, with_details(parsed.where(~unreadable), details))
     measures = {"without_detail": F.count_if(~F.col("has_detail"))}
     counts, _ = store.together(
         lambda: store.replace(FLAT_PULL_REQUESTS, records, measures=measures),
@@ -51,7 +50,7 @@ def flatten_reviews(store: Store, payloads: DataFrame) -> None:
     parsed = parse_review_payloads(payloads)
     unreadable = F.col("reason").eqNullSafe(UNREADABLE)
     store.together(
-        lambda: store.replace(FLAT_REVIEWS, once_per_delivery(parsed.where(~unreadable))),
+        lambda: store.replace(FLAT_REVIEWS, _once_per_delivery(FLAT_REVIEWS, parsed.where(~unreadable))),
         lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, parsed.where(unreadable)),
     )
 
@@ -62,10 +61,9 @@ def append_to_history(
     """Add every usable payload that is not there yet to the history tables, tagged with ``run_id``."""
     pull_requests = parse_pull_request_payloads(pr_payloads).withColumn("run_id", F.lit(run_id))
     reviews = parse_review_payloads(review_payloads).withColumn("run_id", F.lit(run_id))
-    detailed = with_details(once_per_delivery(usable(pull_requests)), details)
     store.together(
-        lambda: insert_missing(store, PULL_REQUEST_HISTORY, detailed),
-        lambda: insert_missing(store, REVIEW_HISTORY, once_per_delivery(usable(reviews))),
+        lambda: append_deliveries(store, PULL_REQUEST_HISTORY, with_details(usable(pull_requests), details)),
+        lambda: append_deliveries(store, REVIEW_HISTORY, usable(reviews)),
         lambda: quarantine_payloads(store, QUARANTINED_PR_PAYLOADS, pull_requests),
         lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, reviews),
     )
@@ -114,13 +112,18 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason"))
 
 
-def once_per_delivery(rows: DataFrame) -> DataFrame:
-    """Drop rows that were delivered again. They are exact copies, so any one of them will do."""
-    return rows.dropDuplicates(list(DELIVERY))
+def append_deliveries(store: Store, table: Table, rows: DataFrame) -> int:
+    """Add each delivered row that ``table`` does not hold yet, once; return their number."""
+    return insert_missing(store, table, _once_per_delivery(table, rows))
 
 
 def quarantine_payloads(store: Store, table: Table, parsed: DataFrame) -> int:
     """Add the unusable ones of the ``parsed`` payloads to ``table``, with their text and the reason."""
-    count = insert_missing(store, table, once_per_delivery(parsed.where(F.isnotnull("reason"))))
+    count = append_deliveries(store, table, parsed.where(F.isnotnull("reason")))
     logger.info("%s: %d payloads set aside", table.name, count)
     return count
+
+
+def _once_per_delivery(table: Table, rows: DataFrame) -> DataFrame:
+    """A row that is delivered again is an exact copy, position included."""
+    return table.narrow(rows).distinct()

@@ -29,7 +29,7 @@ def _purge(store: Store, history: Table, source: Table) -> None:
         return
     is_loaded = F.col("extracted_at") <= F.lit(mark)
     records = store.read(history)
-    partitions = partitions_of(history, records.where(is_loaded))
+    partitions = partitions_of(store, history, records.where(is_loaded))
     affected = store.read(history, partitions)
 
     seen_again = records.where(~is_loaded).select(*source.key).distinct()

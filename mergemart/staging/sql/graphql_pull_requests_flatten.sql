@@ -13,7 +13,9 @@ SELECT
     node.reviews.total_count::BIGINT AS review_count,
     fetched_at AT TIME ZONE 'UTC' AS extracted_at
 FROM (
-    SELECT owner, repo, ingest_pos, extracted_at AS fetched_at, unnest(nodes) AS node, generate_subscripts(nodes, 1) AS place
+    SELECT
+        owner, repo, ingest_pos, extracted_at AS fetched_at,
+        unnest(nodes) AS node, generate_subscripts(nodes, 1) AS place
     FROM graphql_pr_pages
 )
 WHERE node.number IS NOT NULL

@@ -4,7 +4,10 @@ SELECT
     coalesce(track_test_files, false) AS track_test_files,
     coalesce(default_branch, 'main') AS default_branch,
     coalesce(
-        nullif(list_filter(test_file_patterns, lambda p, i: p IS NOT NULL AND list_position(test_file_patterns, p) = i), []),
+        nullif(
+            list_filter(test_file_patterns, lambda p, i: p IS NOT NULL AND list_position(test_file_patterns, p) = i),
+            []
+        ),
         ['test_*.py', '*_test.py', 'spec_*.py', '*_spec.py']
     ) AS patterns
 FROM repo_tracking

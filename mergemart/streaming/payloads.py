@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mergemart.functions.times import utc_date
-from mergemart.operators.upsert import insert_missing
 from mergemart.session import cached
 from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS, REVIEW_PAYLOADS
 from mergemart.sources.store import Store
 from mergemart.sources.tables import BY_EXTRACTION_DAY, Table
-from mergemart.staging.loads import once_per_delivery, quarantine_payloads, usable
+from mergemart.staging.loads import append_deliveries, quarantine_payloads, usable
 from mergemart.staging.payloads import parse_pull_request_payloads, parse_review_payloads
 from mergemart.staging.tables import DELIVERY, QUARANTINED_PR_PAYLOADS, QUARANTINED_REVIEW_PAYLOADS
 from mergemart.streaming.runner import start_merging
@@ -50,8 +49,8 @@ def merge_payloads(store: Store, parsed: DataFrame) -> None:
         pull_requests = parsed.where(F.col("source") == PR_PAYLOADS.name)
         reviews = parsed.where(F.col("source") == REVIEW_PAYLOADS.name)
         store.together(
-            lambda: insert_missing(store, LANDED_PULL_REQUESTS, once_per_delivery(usable(pull_requests))),
-            lambda: insert_missing(store, LANDED_REVIEWS, once_per_delivery(usable(reviews))),
+            lambda: append_deliveries(store, LANDED_PULL_REQUESTS, usable(pull_requests)),
+            lambda: append_deliveries(store, LANDED_REVIEWS, usable(reviews)),
             lambda: quarantine_payloads(store, QUARANTINED_PR_PAYLOADS, pull_requests),
             lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, reviews),
         )

@@ -49,9 +49,8 @@ def merge_review_activity(store: Store, ids: DataFrame) -> None:
     with cached(ids):
         dated = ids.dropna(subset="date_key")
         sightings = dated.unpivot(list(REPOSITORY_DAY), list(MEASURES), "measure", "id").dropna().distinct()
-        months, _ = store.together(
-            lambda: partitions_of(COUNTED_IDS, dated), lambda: insert_missing(store, COUNTED_IDS, sightings)
-        )
+        insert_missing(store, COUNTED_IDS, sightings)
+        months = partitions_of(store, COUNTED_IDS, dated)
         counts = (
             matching(store.read(COUNTED_IDS, months), dated, REPOSITORY_DAY)
             .groupBy(*REPOSITORY_DAY)

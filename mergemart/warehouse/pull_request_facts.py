@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from mergemart.cleaning.pull_requests import PULL_REQUEST_STATES, with_merged_state
 from mergemart.functions.decimals import stored_hours
-from mergemart.operators.joins import lookup
 from mergemart.operators.rules import Rule, first_broken, max_length, not_negative, one_of, required
 from mergemart.operators.upsert import MergePolicy
 from mergemart.sources.store import Store
@@ -13,7 +12,7 @@ from mergemart.warehouse.dates import Calendar, stored_calendar
 from mergemart.warehouse.loading import LoadCounts, load
 from mergemart.warehouse.repositories import with_repo_key
 from mergemart.warehouse.tables import FACT_PULL_REQUESTS, QUARANTINED_PULL_REQUESTS
-from mergemart.warehouse.users import keys_by_login
+from mergemart.warehouse.users import keys_by_login, with_user_key
 
 MAX_TITLE_LENGTH = 1024
 
@@ -42,10 +41,9 @@ def screen_pull_requests(keyed: DataFrame, calendar: Calendar) -> DataFrame:
     return keyed.withColumn("reason", first_broken(rules))
 
 
-def as_pull_request_facts(pull_requests: DataFrame, user_keys: DataFrame) -> DataFrame:
-    """Bring accepted PRs into the form of facts. An author missing from ``user_keys`` gives null."""
-    authors = user_keys.select(F.col("login").alias("author_login"), F.col("user_key").alias("author_key"))
-    return lookup(with_merged_state(pull_requests), authors, ["author_login"]).withColumns(
+def as_pull_request_facts(pull_requests: DataFrame) -> DataFrame:
+    """Bring accepted PRs into the form of facts."""
+    return with_merged_state(pull_requests).withColumns(
         {
             "opened_by": F.col("author_login"),
             "cycle_time_hours": stored_hours(F.col("cycle_time_hours")),
@@ -67,6 +65,6 @@ def load_pull_request_facts(
             FACT_PULL_REQUESTS,
             screen_pull_requests(with_repo_key(store, pull_requests), stored_calendar(store)),
             policy,
-            prepare=lambda rows: as_pull_request_facts(rows, keys_by_login(store)),
+            prepare=lambda rows: with_user_key(as_pull_request_facts(rows), keys_by_login(store), "author"),
             quarantine=QUARANTINED_PULL_REQUESTS,
         )

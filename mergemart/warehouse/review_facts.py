@@ -13,7 +13,7 @@ from mergemart.warehouse.dates import Calendar, stored_calendar
 from mergemart.warehouse.loading import LoadCounts, load
 from mergemart.warehouse.repositories import with_repo_key
 from mergemart.warehouse.tables import FACT_PULL_REQUESTS, FACT_REVIEWS, QUARANTINED_REVIEWS
-from mergemart.warehouse.users import keys_by_login
+from mergemart.warehouse.users import keys_by_login, with_user_key
 
 # Who reviewed which PR, and when, is fixed at the first load. Dismissals and edits show in the rest.
 REVIEW_POLICY = MergePolicy(
@@ -21,8 +21,8 @@ REVIEW_POLICY = MergePolicy(
 )
 
 
-def screen_reviews(keyed: DataFrame, pull_request_facts: DataFrame, calendar: Calendar) -> DataFrame:
-    """Link clean reviews with a ``repo_key`` to their PR fact, and add any ``reason`` not to load them.
+def link_reviews(keyed: DataFrame, pull_request_facts: DataFrame) -> DataFrame:
+    """Add to clean reviews with a ``repo_key`` the key and id of their PR; null if it is no fact.
 
     A review names its PR by number. Should two facts hold the same number, the older key is taken.
     """
@@ -30,6 +30,11 @@ def screen_reviews(keyed: DataFrame, pull_request_facts: DataFrame, calendar: Ca
     targets = pull_request_facts.groupBy(*number).agg(
         F.min("pr_key").alias("pr_key"), F.min_by("github_pr_id", "pr_key").alias("github_pr_id")
     )
+    return lookup(keyed, targets, number)
+
+
+def screen_reviews(linked: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add to linked reviews the first ``reason``, if any, why they cannot be loaded."""
     rules = [
         required("unknown_repository", "repo_key"),
         required("unknown_pull_request", "pr_key"),
@@ -38,13 +43,12 @@ def screen_reviews(keyed: DataFrame, pull_request_facts: DataFrame, calendar: Ca
         not_negative("negative_hours", "response_time_hours"),
         one_of("state_invalid", "review_state", REVIEW_STATES),
     ]
-    return lookup(keyed, targets, number).withColumn("reason", first_broken(rules))
+    return linked.withColumn("reason", first_broken(rules))
 
 
-def as_review_facts(reviews: DataFrame, user_keys: DataFrame) -> DataFrame:
-    """Bring accepted reviews into the form of facts. A login missing from ``user_keys`` gives null."""
-    reviewers = user_keys.select(F.col("login").alias("reviewer_login"), F.col("user_key").alias("reviewer_key"))
-    return lookup(reviews, reviewers, ["reviewer_login"]).withColumns(
+def as_review_facts(reviews: DataFrame) -> DataFrame:
+    """Bring accepted reviews into the form of facts."""
+    return reviews.withColumns(
         {
             "response_time_hours": stored_hours(F.col("response_time_hours")),
             "first_extracted_at": F.col("extracted_at"),
@@ -56,11 +60,12 @@ def as_review_facts(reviews: DataFrame, user_keys: DataFrame) -> DataFrame:
 def load_review_facts(store: Store, reviews: DataFrame) -> LoadCounts:
     """Resolve clean reviews against the stored PRs and users and upsert them; quarantine the unloadable."""
     with store.transaction():
+        linked = link_reviews(with_repo_key(store, reviews), store.read(FACT_PULL_REQUESTS))
         return load(
             store,
             FACT_REVIEWS,
-            screen_reviews(with_repo_key(store, reviews), store.read(FACT_PULL_REQUESTS), stored_calendar(store)),
+            screen_reviews(linked, stored_calendar(store)),
             REVIEW_POLICY,
-            prepare=lambda rows: as_review_facts(rows, keys_by_login(store)),
+            prepare=lambda rows: with_user_key(as_review_facts(rows), keys_by_login(store), "reviewer"),
             quarantine=QUARANTINED_REVIEWS,
         )

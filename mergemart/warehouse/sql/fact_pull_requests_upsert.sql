@@ -12,7 +12,11 @@ SELECT
     first_value(COLUMNS(['pr_number', 'title', 'author_login', 'created_at', 'date_key'])) OVER applied,
     state, merged_at, closed_at, lines_added, lines_deleted, files_changed,
     commits_count, comments_count, review_comments_count, cycle_time_hours,
-    CASE WHEN NOT is_late THEN 'kept' WHEN first_value(is_late) OVER applied THEN 'inserted' ELSE 'updated' END AS action
+    CASE
+        WHEN NOT is_late THEN 'kept'
+        WHEN first_value(is_late) OVER applied THEN 'inserted'
+        ELSE 'updated'
+    END AS action
 FROM offered
 WHERE reason IS NULL
 WINDOW applied AS (PARTITION BY repo_full_name, github_pr_id ORDER BY is_late, ingest_pos)

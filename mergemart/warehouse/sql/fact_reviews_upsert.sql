@@ -4,7 +4,8 @@ WITH offered AS (
         *,
         extracted_at >= '2025-01-01' AS is_late,
         row_number() OVER (
-            PARTITION BY is_late, repo_full_name, pr_number ORDER BY submitted_at NULLS LAST, extracted_at DESC, ingest_pos
+            PARTITION BY is_late, repo_full_name, pr_number
+            ORDER BY submitted_at NULLS LAST, extracted_at DESC, ingest_pos
         ) = 1 AS is_first_review
     FROM typed_reviews
     QUALIFY row_number() OVER (PARTITION BY is_late, github_review_id ORDER BY extracted_at DESC, ingest_pos) = 1
@@ -19,7 +20,11 @@ SELECT
     ((date_diff('second', created_at, r.submitted_at) + 18) // 36 * 0.01)::DECIMAL(10, 2) AS response_time_hours,
     (body_length > 0)::BIGINT AS comments_count,
     is_first_review,
-    CASE WHEN NOT is_late THEN 'kept' WHEN first_value(is_late) OVER applied THEN 'inserted' ELSE 'updated' END AS action
+    CASE
+        WHEN NOT is_late THEN 'kept'
+        WHEN first_value(is_late) OVER applied THEN 'inserted'
+        ELSE 'updated'
+    END AS action
 FROM offered r
 JOIN pull_request_facts USING (repo_full_name, pr_number)
 WHERE year(r.submitted_at) BETWEEN 2020 AND 2030 AND r.submitted_at >= created_at

@@ -1,6 +1,7 @@
 """The star schema as reports see it: read from a warehouse, or derived on the fly from raw records."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from mergemart.warehouse.pull_request_facts import PULL_REQUEST_POLICY, as_pull_
 from mergemart.warehouse.repositories import repositories_seen
 from mergemart.warehouse.review_facts import as_review_facts, screen_reviews
 from mergemart.warehouse.tables import DIM_REPOSITORIES, DIM_USERS, FACT_PULL_REQUESTS, FACT_REVIEWS
-from mergemart.warehouse.users import SIGHTING_ORDER, logins_seen
+from mergemart.warehouse.users import SIGHTING_ORDER, logins_seen, with_user_key
 
 
 class Star(Protocol):
@@ -29,11 +30,11 @@ class Star(Protocol):
     def users(self) -> DataFrame:
         """The user dimension."""
 
-    def pull_requests(self) -> DataFrame:
-        """The PR facts."""
+    def pull_requests(self, *columns: str) -> DataFrame:
+        """These columns of the PR facts."""
 
-    def reviews(self) -> DataFrame:
-        """The review facts."""
+    def reviews(self, *columns: str) -> DataFrame:
+        """These columns of the review facts."""
 
 
 @dataclass(frozen=True)
@@ -48,19 +49,19 @@ class StoredStar(Star):
     def users(self) -> DataFrame:
         return self.store.read(DIM_USERS)
 
-    def pull_requests(self) -> DataFrame:
-        return self.store.read(FACT_PULL_REQUESTS)
+    def pull_requests(self, *columns: str) -> DataFrame:
+        return self.store.read(FACT_PULL_REQUESTS).select(*columns)
 
-    def reviews(self) -> DataFrame:
-        return self.store.read(FACT_REVIEWS)
+    def reviews(self, *columns: str) -> DataFrame:
+        return self.store.read(FACT_REVIEWS).select(*columns)
 
 
 @dataclass(frozen=True)
 class DerivedStar(Star):
     """What a full reload of the raw records would store, as lazy plans that write nothing.
 
-    It applies the loads' own screening and merge rules, with values from the records standing in
-    for surrogate keys. The optimiser drops every column and join that a report does not use.
+    It applies the loads' own screening and merge rules, and joins only what the columns asked for
+    need. Names, ids and landing positions stand in for surrogate keys.
     """
 
     raw_pull_requests: DataFrame
@@ -74,21 +75,28 @@ class DerivedStar(Star):
         logins = accepted(logins_seen(self.raw_pull_requests, self.raw_reviews))
         return fold(logins, DIM_USERS.key, SIGHTING_ORDER).withColumn("user_key", F.col("github_user_id"))
 
-    def pull_requests(self) -> DataFrame:
-        clean = flag_reviewed(clean_pull_requests(self.raw_pull_requests), current_reviews(self.raw_reviews))
-        loadable = accepted(screen_pull_requests(_with_name_as_key(clean), self.calendar))
-        facts = as_pull_request_facts(loadable, self._keys_by_login()).withColumn("pr_key", F.col("ingest_pos"))
-        facts = fold(facts, FACT_PULL_REQUESTS.key, PULL_REQUEST_POLICY.order, PULL_REQUEST_POLICY.keep_first)
-        return FACT_PULL_REQUESTS.narrow(facts)
-
-    def reviews(self) -> DataFrame:
-        clean = clean_reviews(self.raw_reviews, clean_pull_requests(self.raw_pull_requests))
-        loadable = accepted(screen_reviews(_with_name_as_key(clean), self.pull_requests(), self.calendar))
-        return FACT_REVIEWS.narrow(as_review_facts(loadable, self._keys_by_login()))
-
-    def _keys_by_login(self) -> DataFrame:
-        """Logins are unique here already; grouping lets the optimiser see it and drop an unused join."""
-        return self.users().groupBy("login").agg(F.max("user_key").alias("user_key"))
+    def pull_requests(self, *columns: str) -> DataFrame:
+        rows, key, policy = self._loadable_pull_requests, FACT_PULL_REQUESTS.key, PULL_REQUEST_POLICY
+        if "is_reviewed" in columns:
+            rows = flag_reviewed(rows, current_reviews(self.raw_reviews))
+        if "author_key" in columns:
+            rows = with_user_key(rows, self.users(), "author")
+        needed = rows.selectExpr(*dict.fromkeys([*key, *policy.order, *columns]))
+        return fold(needed, key, policy.order, policy.keep_first).selectExpr(*columns)
+
+    def reviews(self, *columns: str) -> DataFrame:
+        links = ("pr_key", "github_pr_id")
+        facts = self.pull_requests("repo_key", "pr_number", "created_at", *links)
+        linked = clean_reviews(self.raw_reviews, facts.withColumnRenamed("repo_key", "repo_full_name"), carry=links)
+        rows = as_review_facts(accepted(screen_reviews(_with_name_as_key(linked), self.calendar)))
+        if "reviewer_key" in columns:
+            rows = with_user_key(rows, self.users(), "reviewer")
+        return rows.selectExpr(*columns)
+
+    @cached_property
+    def _loadable_pull_requests(self) -> DataFrame:
+        screened = screen_pull_requests(_with_name_as_key(clean_pull_requests(self.raw_pull_requests)), self.calendar)
+        return as_pull_request_facts(accepted(screened)).withColumn("pr_key", F.col("ingest_pos"))
 
 
 def repository_names(star: Star, repository: str | None = None, organisation: str | None = None) -> DataFrame:
@@ -102,4 +110,4 @@ def repository_names(star: Star, repository: str | None = None, organisation: st
 
 
 def _with_name_as_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("repo_key", F.when(is_splittable("repo_full_name"), F.col("repo_full_name")))
+    return rows.where(is_splittable("repo_full_name")).withColumn("repo_key", F.col("repo_full_name"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.operators.dedup import fold, repeated_keys
+from mergemart.operators.joins import lookup
 from mergemart.operators.upsert import MergePolicy, upsert
 from mergemart.sources.store import Store
 from mergemart.warehouse.loading import LoadCounts, load
@@ -17,24 +18,26 @@ logger = logging.getLogger(__name__)
 USER_TYPES = ("User", "Bot", "Organization")
 
 # Authors are sighted before reviewers, each in landing order.
-SIGHTING_ORDER = ("role", "ingest_pos")
+SIGHTING_ORDER = ("only_reviews", "ingest_pos")
 
 
 def logins_seen(raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """One screened row per login, from its first sighting; without an id there it cannot be loaded."""
-
-    def first_sightings(records: DataFrame, role: int, login: str, user_id: str) -> DataFrame:
-        return records.groupBy(F.col(login).alias("login")).agg(
-            F.lit(role).alias("role"),
-            F.min("ingest_pos").alias("ingest_pos"),
-            F.min_by(user_id, "ingest_pos").alias("github_user_id"),
+    authors = raw_pull_requests.selectExpr("author_login AS login", "author_id AS id", "ingest_pos AS author_pos")
+    reviewers = raw_reviews.selectExpr("reviewer_login AS login", "reviewer_id AS id", "ingest_pos AS reviewer_pos")
+    is_author = F.min("author_pos").isNotNull()
+    user_id = F.when(is_author, F.min_by("id", "author_pos")).otherwise(F.min_by("id", "reviewer_pos"))
+    return (
+        authors.unionByName(reviewers, allowMissingColumns=True)
+        .where(F.isnotnull("login"))
+        .groupBy("login")
+        .agg(
+            user_id.alias("github_user_id"),
+            (~is_author).alias("only_reviews"),
+            F.coalesce(F.min("author_pos"), F.min("reviewer_pos")).alias("ingest_pos"),
+            F.when(user_id.isNull(), "id_missing").alias("reason"),
         )
-
-    authors = first_sightings(raw_pull_requests, 1, "author_login", "author_id")
-    reviewers = first_sightings(raw_reviews, 2, "reviewer_login", "reviewer_id")
-    sightings = authors.unionByName(reviewers).where(F.isnotnull("login"))
-    first = fold(sightings, ["login"], ["role"], keep_first=sightings.columns)
-    return first.withColumn("reason", F.when(F.isnull("github_user_id"), "id_missing"))
+    )
 
 
 def load_users(store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> LoadCounts:
@@ -95,6 +98,12 @@ def keys_by_login(store: Store) -> DataFrame:
     return store.read(DIM_USERS).groupBy("login").agg(holder["user_key"].alias("user_key"))
 
 
+def with_user_key(rows: DataFrame, users: DataFrame, role: str) -> DataFrame:
+    """Add ``<role>_key`` by looking up ``<role>_login`` in ``users``; null if it is not there."""
+    keys = users.select(F.col("login").alias(f"{role}_login"), F.col("user_key").alias(f"{role}_key"))
+    return lookup(rows, keys, [f"{role}_login"])
+
+
 def bot_ids(profiles: DataFrame, name: str) -> DataFrame:
     """The ids, in a column ``name``, of the users whose latest profile says that they are bots."""
     is_bot = F.max_by(F.col("user_type") == "Bot", "ingest_pos").alias("is_bot")
