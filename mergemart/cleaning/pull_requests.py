@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from mergemart.functions.times import date_key, hours_between, parse_instant, utc_date
 from mergemart.operators.dedup import first_per_key, newest_first
-from mergemart.operators.joins import flag_matching
 from mergemart.sources.landing import PULL_REQUEST
 
 PULL_REQUEST_STATES = ("open", "closed", "merged")
@@ -38,7 +37,10 @@ def pull_request_records(raw: DataFrame) -> DataFrame:
 
 def flag_reviewed(pull_requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Set ``is_reviewed`` to whether a PR has any of the ``reviews``, whatever their state or time."""
-    return flag_matching(pull_requests, reviews, PULL_REQUEST, "is_reviewed")
+    # No PR is frequent on either side, so a plain join may reuse the partitioning that both have.
+    reviewed = reviews.select(*PULL_REQUEST).distinct().withColumn("_found", F.lit(True))
+    joined = pull_requests.join(reviewed, list(PULL_REQUEST), "left")
+    return joined.withColumn("is_reviewed", F.isnotnull("_found")).drop("_found")
 
 
 def with_merged_state(pull_requests: DataFrame) -> DataFrame:

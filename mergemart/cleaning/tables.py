@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.cleaning.pull_requests import clean_pull_requests, flag_reviewed
-from mergemart.cleaning.reviews import clean_reviews, current_reviews
+from mergemart.cleaning.reviews import clean_reviews
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 
@@ -63,8 +63,7 @@ def rebuild_clean_tables(
         known_then = F.col("extracted_at") < F.lit(as_of)
         raw_pull_requests, raw_reviews = raw_pull_requests.where(known_then), raw_reviews.where(known_then)
     pull_requests = clean_pull_requests(raw_pull_requests)
-    flagged = flag_reviewed(pull_requests, current_reviews(raw_reviews))
-    return store.together(
-        lambda: write_clean_table(store, CLEAN_PULL_REQUESTS, flagged, raw_pull_requests),
-        lambda: write_clean_table(store, CLEAN_REVIEWS, clean_reviews(raw_reviews, pull_requests), raw_reviews),
-    )
+    with store.transaction():
+        review_counts = write_clean_table(store, CLEAN_REVIEWS, clean_reviews(raw_reviews, pull_requests), raw_reviews)
+        flagged = flag_reviewed(pull_requests, store.read(CLEAN_REVIEWS))
+        return [write_clean_table(store, CLEAN_PULL_REQUESTS, flagged, raw_pull_requests), review_counts]

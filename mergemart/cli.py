@@ -89,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
-        result.show(shown_rows, truncate=60)
+        _in_reading_order(result, job).show(shown_rows, truncate=60)
     return 0
 
 
@@ -137,6 +137,11 @@ def _query(landing: Landing, name: str) -> DataFrame:
     return ready_made_queries()[name](landing.spark, landing.folder)
 
 
+def _in_reading_order(result: DataFrame, job: Callable) -> DataFrame:
+    """Reports come unsorted, with their key columns first. A SQL statement keeps its own order."""
+    return result if job is _sql else result.orderBy(*result.columns)
+
+
 def _instant(text: str) -> datetime:
     """An ISO date or time; UTC unless it says otherwise."""
     parsed = datetime.fromisoformat(text)

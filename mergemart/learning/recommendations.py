@@ -1,23 +1,18 @@
 """Suggest who should review a new pull request, from who reviewed earlier ones."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.analytics.networks import peer_reviews
-from mergemart.functions.times import seconds_between
 from mergemart.operators.dedup import top_per_key
 from mergemart.operators.joins import lookup
-from mergemart.session import materialize
 from mergemart.sources.landing import PULL_REQUEST
 from mergemart.warehouse.users import bot_ids
 
-# A review of a PR of this age counts half.
-HALF_WEIGHT_AGE = timedelta(days=365)
-
-# How many reviews of an author's own PRs weigh as much as the habits of the whole repository.
-REPOSITORY_WEIGHT = 30.0
+# Opening a PR in a repository counts for this many reviews there.
+AUTHORSHIP_WEIGHT = 0.5
 
 _REPO = "repo_full_name"
 
@@ -27,38 +22,37 @@ def suggest_reviewers(
 ) -> DataFrame:
     """Rank up to ``count`` people for each PR created from ``cut_off`` on, never its author or a bot.
 
-    A person's score is their share of the repository's earlier reviews plus their reviews of this
-    author's PRs there, recent ones weighing more. Someone who never reviewed the author can only
-    lead on the first part. So the best for a PR are among the author's ``count`` best and the
-    repository's ``count + 1`` best, and PRs are never paired with all candidates.
+    Only the author is ever struck from a repository's list, so its best ``count + 1`` serve all its
+    PRs, and no PR is paired with all candidates.
     """
     is_past = F.col("created_at") < F.lit(cut_off)
-    age = seconds_between("created_at", F.lit(cut_off)) / HALF_WEIGHT_AGE.total_seconds()
-    past_reviews = peer_reviews(pull_requests.where(is_past), reviews)
-    history = materialize(
-        lookup(past_reviews, bot_ids(profiles, "reviewer_id"), ["reviewer_id"], "anti")
-        .groupBy(_REPO, "author_id", "reviewer_id")
-        .agg(F.sum(1 / (1 + age)).alias("weight"))
+    candidates = involvement(pull_requests.where(is_past), reviews)
+    people = lookup(candidates, bot_ids(profiles, "reviewer_id"), ["reviewer_id"], "anti")
+    shortlists = (
+        top_per_key(people, [_REPO], [F.desc("score"), "reviewer_id"], count + 1)
+        .groupBy(_REPO)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "reviewer_id")))["reviewer_id"].alias("shortlist"))
     )
-    workloads = history.groupBy(_REPO, "reviewer_id").agg(F.sum("weight").alias("workload"))
-    totals = workloads.groupBy(_REPO).agg(F.sum("workload").alias("total"))
-    standing = lookup(workloads, totals, [_REPO]).select(
-        _REPO, "reviewer_id", (F.col("workload") / F.col("total") * REPOSITORY_WEIGHT).alias("score")
+    suggested = F.slice(F.array_except("shortlist", F.array("author_id")), 1, count)
+    return (
+        lookup(pull_requests.where(~is_past), shortlists, [_REPO], "inner")
+        .select(*PULL_REQUEST, F.posexplode(suggested).alias("rank", "reviewer_id"))
+        .withColumn("rank", F.col("rank") + 1)
     )
-    personal = lookup(history, standing, [_REPO, "reviewer_id"]).withColumn("score", F.col("score") + F.col("weight"))
 
-    targets = pull_requests.where(~is_past).select(*PULL_REQUEST, "author_id")
-    targets = lookup(targets, _shortlist(standing, [_REPO], count + 1, "usual"), [_REPO], "inner")
-    targets = lookup(targets, _shortlist(personal, [_REPO, "author_id"], count, "personal"), [_REPO, "author_id"])
-    best_first = F.sort_array(F.coalesce(F.concat("usual", "personal"), F.col("usual")))["reviewer_id"]
-    suggested = F.slice(F.array_except(best_first, F.array("author_id")), 1, count)
-    ranked = targets.select(*PULL_REQUEST, F.posexplode(suggested).alias("rank", "reviewer_id"))
-    return ranked.withColumn("rank", F.col("rank") + 1)
 
+def involvement(pull_requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """A ``score`` for everyone who has reviewed in a repository: the PRs they reviewed and opened there.
 
-def _shortlist(scores: DataFrame, key: list[str], length: int, name: str) -> DataFrame:
-    """Per key, an array of its ``length`` best candidates, as entries that sort best first."""
-    # Rounded, so that ties are broken by id and not by the order of a parallel sum.
-    order = ["demerit", "reviewer_id"]
-    best = top_per_key(scores.withColumn("demerit", -F.round("score", 6)), key, order, length)
-    return best.groupBy(*key).agg(F.collect_list(F.struct(*order)).alias(name))
+    Reviews alone underrate the core team, who cannot review the many PRs that they write themselves.
+    """
+    reviewed = peer_reviews(pull_requests, reviews).select(_REPO, "reviewer_id", F.lit(True).alias("is_review"))
+    opened = pull_requests.select(_REPO, "author_id", F.lit(False))
+    weight = F.when(F.col("is_review"), 1.0).otherwise(AUTHORSHIP_WEIGHT)
+    return (
+        reviewed.union(opened)
+        .groupBy(_REPO, "reviewer_id")
+        .agg(F.sum(weight).alias("score"), F.bool_or("is_review").alias("has_reviewed"))
+        .where("has_reviewed")
+        .drop("has_reviewed")
+    )

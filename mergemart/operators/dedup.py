@@ -40,15 +40,21 @@ def fold(
     be null. Being a plain aggregation, the fold starts in the map tasks.
     """
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-
-    def survivor(name: str) -> str:
-        if name in keep_first:
-            return f"min_by({name}, {position})"
-        if name in keep_known:
-            return f"max_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL)"
-        return f"max_by({name}, {position})"
-
-    return rows.groupBy(*key).agg(*[F.expr(f"{survivor(name)} AS {name}") for name in rows.columns if name not in key])
+    types = {name: sql_type for name, sql_type in rows.dtypes if name not in key}
+    first = [name for name in types if name in keep_first]
+    known = [name for name in types if name in keep_known and name not in first]
+    last = [name for name in types if name not in first + known]
+
+    aggregates = [f"max_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in known]
+    paths = {name: name for name in types}
+    for pick, names in (("min_by", first), ("max_by", last)):
+        if names and "string" in types.values():
+            # Text rules out hash aggregation. Sort-based aggregation is twice as fast on one struct.
+            aggregates.append(f"{pick}(struct({', '.join(names)}), {position}) AS _{pick}")
+            paths |= {name: f"_{pick}.{name}" for name in names}
+        else:
+            aggregates += [f"{pick}({name}, {position}) AS {name}" for name in names]
+    return rows.groupBy(*key).agg(*map(F.expr, aggregates)).selectExpr(*key, *paths.values())
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """Load the whole history of raw records into the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, CLEAN_REVIEWS, rebuild_clean_tables
-from mergemart.quality.validation import validate_clean_tables
+from mergemart.quality.validation import ValidationError, validate_clean_tables
 from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
@@ -41,21 +43,30 @@ def load_history(
 ) -> dict[Table, LoadCounts]:
     """Clean all raw records and upsert every table of the star schema; return each table's counts.
 
-    Rows that break a table's constraints are always quarantined. With ``validation="report"`` the
-    clean tables are also validated before anything is loaded, and with ``"fail"`` one violation
-    stops the job. The load marks are set, so incremental runs carry on from here.
+    Rows that break a table's constraints are quarantined. With ``validation="report"`` the clean
+    tables are also validated before anything is loaded. With ``"fail"`` one violation, or one row
+    that a table turns away, undoes the whole job. The load marks are set, so incremental runs carry
+    on from here.
     """
     if validation not in VALIDATION_MODES:
         raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {validation!r}")
+    clean, set_marks, dimensions = (
+        partial(step, store, raw_pull_requests, raw_reviews)
+        for step in (rebuild_clean_tables, _restart_increments, load_dimensions)
+    )
     with store.transaction():
         store.require(*tables.STAR_TABLES)
-        store.together(
-            lambda: rebuild_clean_tables(store, raw_pull_requests, raw_reviews),
-            lambda: _restart_increments(store, raw_pull_requests, raw_reviews),
-        )
-        if validation != "skip":
+        if validation == "skip":
+            counts, *_ = store.together(dimensions, clean, set_marks)
+        else:
+            store.together(clean, set_marks)
             validate_clean_tables(store, strict=validation == "fail")
-        return load_dimensions(store, raw_pull_requests, raw_reviews) | _load_facts(store)
+            counts = dimensions()
+        counts |= _load_facts(store)
+        for table, loaded in counts.items():
+            if loaded.skipped and validation == "fail":
+                raise ValidationError(table, {"unloadable": loaded.skipped})
+    return counts
 
 
 def _load_facts(store: Store) -> dict[Table, LoadCounts]:

@@ -28,9 +28,12 @@ from mergemart.session import input_bytes, scratch_path
 from mergemart.sources.filesystem import Folder
 from mergemart.sources.tables import Table
 
-# Below this size, rewriting a whole table costs less than handling a small file per partition.
+# Below this size, rewriting a whole table costs less than handling a small file per month.
 PARTITION_FROM_BYTES = 128 << 20
 
+# A stream appends a folder with every batch. This many in one partition are rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 32
+
 _WHOLE_TABLE = ""
 
 
@@ -156,18 +159,25 @@ class Store:
         """
         with self.transaction():
             if partitions is None:
-                return self._write(table, rows, measures, kept={})
+                return self._write(table, rows, measures, kept={}, partitioned=self._merits_partitions(table, rows))
             if not self.is_partitioned(table):
                 raise ValueError(f"{table.name} has no partitions to replace")
             kept = {name: folders for name, folders in self._folders(table).items() if name not in partitions}
-            return self._write(table, rows, measures, kept)
+            return self._write(table, rows, measures, kept, partitioned=True)
 
     def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> dict[str, Any]:
-        """Add ``rows``. A table that is still too small for its partitions is rewritten with them."""
+        """Add ``rows``, and tidy the table up if it has outgrown one piece or has too many folders."""
         with self.transaction():
-            if table.partitioning and _WHOLE_TABLE in self._folders(table):
-                return self.replace(table, rows.unionByName(self.read(table), True), measures=measures)
-            return self._write(table, rows, measures, kept=self._folders(table))
+            if self.is_empty(table):
+                return self.replace(table, rows, measures=measures)
+            measured = self._write(table, rows, measures, self._folders(table), self.is_partitioned(table))
+            crowded = [name for name, parts in self._folders(table).items() if len(parts) >= MAX_FOLDERS_PER_PARTITION]
+            if self.is_partitioned(table):
+                if crowded:
+                    self.replace(table, self.read(table, crowded), crowded)
+            elif crowded or self._merits_partitions(table, self.read(table)):
+                self.replace(table, self.read(table))
+            return measured
 
     def get_property(self, name: str, default: Any = None) -> Any:
         """The value stored under ``name``."""
@@ -193,14 +203,28 @@ class Store:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._snapshot["tables"].get(table.name, {})
 
+    def _merits_partitions(self, table: Table, rows: DataFrame) -> bool:
+        if table.partitioning is None:
+            return False
+        return input_bytes(rows) >= self._partition_from_bytes * table.partitioning.values_per_month
+
     def _write(
-        self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None, kept: Mapping[str, list[str]]
+        self,
+        table: Table,
+        rows: DataFrame,
+        measures: Mapping[str, Column] | None,
+        kept: Mapping[str, list[str]],
+        partitioned: bool,
     ) -> dict[str, Any]:
         """Write to a new folder, which makes up the table together with the ``kept`` ones."""
         folder = f"{table.name}/write_id=w{uuid.uuid4().hex}"
         measures = {**(measures or {}), "row_count": F.count("*")}
-        rows, column = self._lay_out(table, rows, has_partitions=bool(kept))
+        if table.partitioning:
+            rows = rows.withColumn(table.partitioning.column, table.partitioning.value())
+        column = table.partitioning.column if partitioned else None
         if column:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", column)
             measures["partitions"] = F.collect_set(column)
 
         # Measuring in the writing stage counts each row once, even if tasks are retried.
@@ -217,17 +241,6 @@ class Store:
         self._snapshot["tables"][table.name] = {**kept, **added}
         return measured
 
-    def _lay_out(self, table: Table, rows: DataFrame, has_partitions: bool) -> tuple[DataFrame, str | None]:
-        """Arrange ``rows`` for writing; return them with the column, if any, to partition them by."""
-        if table.partitioning is None:
-            return rows, None
-        column = table.partitioning.column
-        rows = rows.withColumn(column, table.partitioning.value())
-        if has_partitions or input_bytes(rows) >= self._partition_from_bytes:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            return rows.hint("rebalance", column), column
-        return rows, None
-
     def _publish(self) -> None:
         self._snapshot["version"] += 1
         try:

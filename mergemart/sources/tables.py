@@ -25,6 +25,7 @@ class Partitioning:
     column: str
     source: str
     derive: Callable[[Column], Column]
+    values_per_month: int = 1
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -35,7 +36,7 @@ BY_MONTH = Partitioning(
     "month_key", "date_key", lambda key: F.coalesce(F.floor(key / 100).cast("int"), F.lit(0))
 )
 BY_EXTRACTION_MONTH = Partitioning("extract_month", "extracted_at", lambda at: month_key(utc_date(at)))
-BY_EXTRACTION_DAY = Partitioning("extract_date", "extracted_at", utc_date)
+BY_EXTRACTION_DAY = Partitioning("extract_date", "extracted_at", utc_date, values_per_month=30)
 
 
 @dataclass(frozen=True)

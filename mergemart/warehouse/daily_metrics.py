@@ -26,23 +26,33 @@ from mergemart.warehouse.tables import (
 _DROP_EMPTY_DAYS = MergePolicy(delete_where="active_contributors = 0 AND NOT has_file_snapshot")
 
 
-def daily_activity(pull_requests: DataFrame) -> DataFrame:
+def daily_activity(pull_requests: DataFrame, count_deleted_users: bool = True) -> DataFrame:
     """Per repository and creation day: the PRs still open, those merged, their commits and authors.
 
-    PRs of deleted users have no login; together they count as one author.
+    PRs of deleted users have no login. Together they count as one author, or as none without
+    ``count_deleted_users``.
     """
+    authors = F.count_distinct("author_login")
+    if count_deleted_users:
+        authors += F.max(F.isnull("author_login").cast("int"))
     return pull_requests.groupBy(*REPOSITORY_DAY).agg(
         F.count_if(F.isnull("merged_at") & F.isnull("closed_at")).alias("open_prs"),
         F.count("merged_at").alias("merged_prs"),
         F.coalesce(F.sum("commits_count"), F.lit(0)).alias("total_commits"),
-        (F.count_distinct("author_login") + F.max(F.isnull("author_login").cast("int"))).alias("active_contributors"),
+        authors.alias("active_contributors"),
     )
 
 
-def load_daily_activity(store: Store, pull_requests: DataFrame) -> LoadCounts:
-    """Upsert the activity of clean PRs, which must include all PRs of each day that they touch."""
+def load_daily_activity(store: Store, pull_requests: DataFrame, reset_file_counts: bool = False) -> LoadCounts:
+    """Upsert the activity of clean PRs, which must include all PRs of each day that they touch.
+
+    With ``reset_file_counts`` those days are replaced whole, and lose their test-file counts.
+    """
+    days, defaults = daily_activity(pull_requests), FACT_DAILY_REPO_METRICS.defaults
+    if reset_file_counts:
+        days = days.withColumns({name: F.lit(defaults.get(name)) for name in (*FILE_MEASURES, "has_file_snapshot")})
     with store.transaction():
-        return load(store, FACT_DAILY_REPO_METRICS, _screen(store, daily_activity(pull_requests)))
+        return load(store, FACT_DAILY_REPO_METRICS, _screen(store, days))
 
 
 def load_file_counts(store: Store, snapshots: DataFrame) -> LoadCounts:

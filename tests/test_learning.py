@@ -96,14 +96,14 @@ def test_suggestions_are_valid_and_hit_as_often_as_asking_the_busiest(spark, fol
             hits += not peers.isdisjoint(chosen)
             baseline_hits += not peers.isdisjoint(candidates[:3])
     assert not suggested
-    assert hits >= 0.95 * baseline_hits > 95
+    assert hits >= baseline_hits > 100
 
 
-def test_an_authors_usual_partner_outranks_a_slightly_busier_person(spark):
-    pairs = [(1, 5)] * 6 + [(2, 6)] * 7
-    raw = [pull_request(pos, pos, author_id=author) for pos, (author, _) in enumerate(pairs)]
-    raw += [pull_request(pos, pos, author_id=author, **LATER) for pos, author in [(20, 1), (21, None), (22, 6)]]
-    received = reviews(spark, *[review(pos, pos, pos, reviewer_id=user) for pos, (_, user) in enumerate(pairs)])
-    clean = clean_pull_requests(pull_requests(spark, *raw))
-    suggestions = suggest_reviewers(clean, current_reviews(received), USER_PROFILES.empty(spark), CUT_OFF, count=1)
-    assert values(suggestions, "pr_number", "reviewer_id") == [(20, 5), (21, 6), (22, 5)]
+def test_a_frequent_author_outranks_a_slightly_busier_person_except_on_their_own_work(spark):
+    authors_and_reviewers = [(5, 6)] * 3 + [(1, 5)] * 2 + [(1, None)] * 9
+    raw = [pull_request(pos, pos, author_id=author) for pos, (author, _) in enumerate(authors_and_reviewers)]
+    raw += [pull_request(pos, pos, author_id=author, **LATER) for pos, author in [(20, None), (21, 5)]]
+    received = [review(pos, pos, pos, reviewer_id=user) for pos, (_, user) in enumerate(authors_and_reviewers)]
+    clean = clean_pull_requests(pull_requests(spark, *raw)), current_reviews(reviews(spark, *received))
+    suggestions = suggest_reviewers(*clean, USER_PROFILES.empty(spark), CUT_OFF, count=1)
+    assert values(suggestions, "pr_number", "reviewer_id") == [(20, 5), (21, 6)]

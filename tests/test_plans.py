@@ -85,6 +85,15 @@ def test_a_reload_replaces_everything_or_nothing_and_nightly_runs_carry_on_from_
     assert values(store.read(tables.FACT_REVIEWS), "github_review_id") == [(10,)]
 
 
+def test_a_strict_reload_is_undone_by_one_row_that_a_table_turns_away(landing, store):
+    store.create(*tables.STAR_TABLES)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1), pull_request(2, 2, title="x" * 1025))
+    land(landing, RAW_REVIEWS)
+    with pytest.raises(ValidationError, match="fact_pull_requests: 1 x unloadable"):
+        full_load.full_reload(store, landing, validation="fail")
+    assert all(store.is_empty(table) for table in tables.STAR_TABLES)
+
+
 def test_nightly_runs_survive_a_stop_and_take_reviews_in_any_order(landing, partitioned_store, monkeypatch):
     store = partitioned_store
     create_warehouse(store)

@@ -120,6 +120,16 @@ def test_a_table_is_partitioned_once_it_has_grown(spark, store):
     assert values(grown.read(ITEMS), "id", "text") == [(1, "a"), (2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize("table", [NOTES, ITEMS], ids=lambda table: table.name)
+def test_many_small_appends_are_compacted(spark, partitioned_store, monkeypatch, table):
+    monkeypatch.setattr("mergemart.sources.store.MAX_FOLDERS_PER_PARTITION", 3)
+    for number in range(4):
+        partitioned_store.append(table, items(spark, (number, 20240101, "a")))
+    stored = partitioned_store.read(table)
+    assert values(stored, "id") == [(0,), (1,), (2,), (3,)]
+    assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 2
+
+
 def test_keep_best_ignores_a_worse_row_that_arrives_later(spark, partitioned_store):
     table = replace(ITEMS, surrogate_key=None)
     for row in [(1, 20240201, "b"), (1, 20240301, "c"), (1, 20240101, "a")]:

@@ -115,6 +115,17 @@ def test_activity_and_file_counts_load_in_either_order(spark, store):
         stored = values(store.read(tables.FACT_DAILY_REPO_METRICS), *tables.ACTIVITY_MEASURES, *tables.FILE_MEASURES)
         assert stored == [(1, 0, 1, 1, 1, 3, Decimal("0.25"))]
 
+    daily_metrics.load_daily_activity(store, clean_pull_requests(raw), reset_file_counts=True)
+    assert values(store.read(tables.FACT_DAILY_REPO_METRICS), *tables.FILE_MEASURES) == [(0, 0, None)]
+
+
+def test_deleted_users_count_as_one_author_or_none_and_unknown_commits_as_zero(spark):
+    anonymous = [pull_request(number, number, author_login=None, commits=None) for number in (1, 2)]
+    clean = clean_pull_requests(pull_requests(spark, *anonymous))
+    for counted in (True, False):
+        activity = daily_metrics.daily_activity(clean, count_deleted_users=counted)
+        assert values(activity, "active_contributors", "total_commits") == [(int(counted), 0)]
+
 
 def test_late_records_correct_only_the_days_that_they_affect(spark, partitioned_store):
     store, table = partitioned_store, tables.FACT_DAILY_REPO_METRICS
