@@ -58,6 +58,7 @@ def trailing_cycle_time(pull_requests: DataFrame, days: int = 28) -> DataFrame:
     periods = (
         merges.groupBy(_REPO, "day", "bucket")
         .agg(F.count("*").alias("count"), F.sum("seconds").alias("seconds"))
+        # By now a repository is at most its days times the buckets, however many PRs it has.
         .repartition(_REPO)
         .groupBy(_REPO, "day")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, CLEAN_REVIEWS, rebuild_clean_tables
 from mergemart.quality.validation import ValidationError, validate_clean_tables
-from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
+from mergemart.sources.landing import PULL_REQUEST, RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 from mergemart.staging.batches import latest_extraction, set_load_mark
@@ -50,19 +50,19 @@ def load_history(
     """
     if validation not in VALIDATION_MODES:
         raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {validation!r}")
-    clean, set_marks, dimensions = (
+    clean, dimensions, hand_over = (
         partial(step, store, raw_pull_requests, raw_reviews)
-        for step in (rebuild_clean_tables, _restart_increments, load_dimensions)
+        for step in (rebuild_clean_tables, load_dimensions, _hand_over_to_increments)
     )
     with store.transaction():
         store.require(*tables.STAR_TABLES)
         if validation == "skip":
-            counts, *_ = store.together(dimensions, clean, set_marks)
+            counts, _ = store.together(dimensions, clean)
         else:
-            store.together(clean, set_marks)
+            clean()
             validate_clean_tables(store, strict=validation == "fail")
             counts = dimensions()
-        counts |= _load_facts(store)
+        counts |= store.together(partial(_load_facts, store), hand_over)[0]
         for table, loaded in counts.items():
             if loaded.skipped and validation == "fail":
                 raise ValidationError(table, {"unloadable": loaded.skipped})
@@ -82,7 +82,10 @@ def _load_facts(store: Store) -> dict[Table, LoadCounts]:
     return events | days
 
 
-def _restart_increments(store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> None:
-    store.clear(tables.LATEST_PULL_REQUESTS, tables.LATEST_REVIEWS, tables.REVIEWED_PULL_REQUESTS)
+def _hand_over_to_increments(store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> None:
+    """Leave behind what the nightly job and the streams need to know of the loaded history."""
+    store.replace(tables.LATEST_PULL_REQUESTS, store.read(CLEAN_PULL_REQUESTS))
+    store.replace(tables.LATEST_REVIEWS, store.read(CLEAN_REVIEWS))
+    store.replace(tables.REVIEWED_PULL_REQUESTS, raw_reviews.select(*PULL_REQUEST).distinct())
     set_load_mark(store, RAW_PULL_REQUESTS, latest_extraction(raw_pull_requests))
     set_load_mark(store, RAW_REVIEWS, latest_extraction(raw_reviews))

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import replace
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from mergemart.operators.upsert import insert_missing, keep_best, upsert
 from mergemart.session import cached
 from mergemart.sources.landing import PULL_REQUEST, RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
 from mergemart.sources.store import Store
-from mergemart.sources.tables import Table
 from mergemart.staging.batches import extracted_between, extraction_cuts, latest_extraction, load_mark, set_load_mark
 from mergemart.warehouse.daily_metrics import refresh_daily_activity, remember_pull_requests
 from mergemart.warehouse.from_raw import load_dimensions
@@ -42,64 +40,52 @@ _VERSION_POLICY = replace(
 )
 
 
-class _Increment(NamedTuple):
-    """One source's ``new`` records, those that the job's own tables lack, and its next mark."""
+def run_incremental_load(store: Store, landing: Landing, through: datetime | None = None) -> bool:
+    """One scheduled run over the landed raw records; see ``load_increment``."""
+    store.require(*STAR_TABLES)
+    return load_increment(store, landing.pull_requests(), landing.reviews(), through)
 
-    new: DataFrame
-    to_remember: DataFrame
-    next_mark: datetime | None
 
+def backfill(store: Store, landing: Landing, run_count: int) -> None:
+    """Catch up on a long history in ``run_count`` runs of about equal size, each published on its own."""
+    waiting = extracted_between(landing.pull_requests(), load_mark(store, RAW_PULL_REQUESTS), None)
+    for through in [*extraction_cuts(waiting, run_count), None]:
+        run_incremental_load(store, landing, through)
 
-def run_incremental_load(store: Store, landing: Landing, through: datetime | None = None) -> bool:
+
+def load_increment(
+    store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame, through: datetime | None = None
+) -> bool:
     """Load the extractions after the stored marks, up to ``through`` if given; return if there were any.
 
     The marks are published with the tables, so a run that is stopped loses and repeats nothing.
     """
+    sources = (RAW_PULL_REQUESTS, RAW_REVIEWS)
     with store.transaction():
-        store.require(*STAR_TABLES)
-        pull_requests, reviews = store.together(
-            lambda: _increment(store, landing, RAW_PULL_REQUESTS, LATEST_PULL_REQUESTS, through),
-            lambda: _increment(store, landing, RAW_REVIEWS, LATEST_REVIEWS, through),
-        )
-        if not (pull_requests.next_mark or reviews.next_mark):
+        pull_requests = extracted_between(raw_pull_requests, load_mark(store, RAW_PULL_REQUESTS), through)
+        reviews = extracted_between(raw_reviews, load_mark(store, RAW_REVIEWS), through)
+        next_marks = store.together(lambda: latest_extraction(pull_requests), lambda: latest_extraction(reviews))
+        if not any(next_marks):
             logger.info("nothing was extracted since the last run")
             return False
 
-        reviewed = reviews.to_remember.select(*PULL_REQUEST).distinct()
         months, *_ = store.together(
-            lambda: remember_pull_requests(store, pull_requests.to_remember),
-            lambda: keep_best(store, LATEST_REVIEWS, review_records(reviews.to_remember), newest_first()),
-            lambda: insert_missing(store, REVIEWED_PULL_REQUESTS, reviewed),
-            lambda: _flag_stored_facts(store, reviews.new),
-            lambda: load_dimensions(store, pull_requests.new, reviews.new),
+            lambda: remember_pull_requests(store, pull_requests),
+            lambda: keep_best(store, LATEST_REVIEWS, review_records(reviews), newest_first()),
+            lambda: insert_missing(store, REVIEWED_PULL_REQUESTS, reviews.select(*PULL_REQUEST).distinct()),
+            lambda: _flag_stored_facts(store, reviews),
+            lambda: load_dimensions(store, pull_requests, reviews),
         )
         store.together(
-            lambda: _load_facts(store, pull_requests.new, reviews.new),
+            lambda: _load_facts(store, pull_requests, reviews),
             lambda: refresh_daily_activity(store, months),
         )
-        for source, increment in ((RAW_PULL_REQUESTS, pull_requests), (RAW_REVIEWS, reviews)):
-            if increment.next_mark:
-                set_load_mark(store, source, increment.next_mark)
+        for source, mark in zip(sources, next_marks, strict=True):
+            if mark:
+                set_load_mark(store, source, mark)
     return True
 
 
-def backfill(store: Store, landing: Landing, run_count: int) -> None:
-    """Catch up on a long history in ``run_count`` runs of about equal size, each published on its own."""
-    waiting = extracted_between(landing.pull_requests(), load_mark(store, RAW_PULL_REQUESTS), None)
-    for through in [*extraction_cuts(waiting, run_count), None]:
-        run_incremental_load(store, landing, through)
-
-
-def _increment(store: Store, landing: Landing, source: Table, memory: Table, through: datetime | None) -> _Increment:
-    """After a full load ``memory`` is empty, and is filled from the loaded records as well."""
-    records, mark = landing.read(source), load_mark(store, source)
-    new = extracted_between(records, mark, through)
-    next_mark = latest_extraction(new)
-    if mark and store.is_empty(memory):
-        return _Increment(new, extracted_between(records, None, next_mark or mark), next_mark)
-    return _Increment(new, new, next_mark)
-
-
 def _flag_stored_facts(store: Store, new_reviews: DataFrame) -> None:
     """Mark the PRs of earlier runs that get their first review in this one."""
     if store.is_empty(FACT_PULL_REQUESTS):

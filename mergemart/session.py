@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A load generates some hundred classes, and the next batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Row counts come back as listener events, which a full queue would drop on a large cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The default, INT96, has no column statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.

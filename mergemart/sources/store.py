@@ -8,16 +8,18 @@ currently make up each table::
     <root>/_snapshots/<number>.json
 
 Nothing is visible until the next snapshot appears, and no file is ever changed or removed. A frame
-that was read before a write therefore keeps showing the earlier rows. A store has one writer at a
-time, and any number of readers.
+that was read before a write therefore keeps showing the earlier rows. One application at a time writes
+to a store, and any number read it.
 """
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -58,7 +60,8 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._snapshot: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
-        self._in_transaction = False
+        self._writer = threading.Lock()
+        self._in_transaction = ContextVar("in_transaction", default=False)
         self.refresh()
 
     @classmethod
@@ -79,27 +82,31 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes made in the block at once, or none. Inner blocks join the outer one."""
-        if self._in_transaction:
+        """Publish all changes made in the block at once, or none.
+
+        An inner block joins the outer one. Other threads, such as other streams, wait their turn.
+        """
+        if self._in_transaction.get():
             yield
             return
-        self.refresh()
-        before = copy.deepcopy(self._snapshot)
-        self._in_transaction = True
-        try:
-            yield
-            if self._snapshot != before:
-                self._publish()
-        except BaseException:
-            self._snapshot = before
-            raise
-        finally:
-            self._in_transaction = False
+        with self._writer:
+            self.refresh()
+            before = copy.deepcopy(self._snapshot)
+            self._in_transaction.set(True)
+            try:
+                yield
+                if self._snapshot != before:
+                    self._publish()
+            except BaseException:
+                self._snapshot = before
+                raise
+            finally:
+                self._in_transaction.set(False)
 
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run steps that write different tables side by side in one transaction; return their results."""
         with self.transaction(), ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            running = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
             return [step.result() for step in running]
 
     def create(self, *tables: Table) -> None:

@@ -1,5 +1,6 @@
 """Watch a stream of PRs and a stream of reviews for PRs that get no review within a day."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from mergemart.warehouse.tables import LATEST_PULL_REQUESTS, LATEST_REVIEWS
 
 TIME_ALLOWED = timedelta(hours=24)
 
+# The newest record of each PR and review, apart from other jobs', which may be further along.
+WATCHED_PULL_REQUESTS = replace(LATEST_PULL_REQUESTS, name="watched_pull_requests")
+WATCHED_REVIEWS = replace(LATEST_REVIEWS, name="watched_reviews")
 REVIEW_WATCH = Table(
     "review_watch",
     """repo_full_name string, pr_number bigint, created_at timestamp, first_review_at timestamp,
@@ -42,8 +46,8 @@ def watch_first_reviews(
 
 def watch_events(raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """Both kinds of record in one frame, so that one transaction takes in a batch of each."""
-    pull_requests = LATEST_PULL_REQUESTS.conform(pull_request_records(raw_pull_requests))
-    reviews = LATEST_REVIEWS.conform(review_records(raw_reviews))
+    pull_requests = WATCHED_PULL_REQUESTS.conform(pull_request_records(raw_pull_requests))
+    reviews = WATCHED_REVIEWS.conform(review_records(raw_reviews))
     return pull_requests.withColumn("is_review", F.lit(False)).unionByName(
         reviews.withColumn("is_review", F.lit(True)), allowMissingColumns=True
     )
@@ -59,16 +63,16 @@ def merge_watch_events(store: Store, events: DataFrame) -> None:
         reviews = events.where("is_review")
         concerned = (
             events.select(*PULL_REQUEST)
-            .union(matching(store.read(LATEST_REVIEWS), reviews, REVIEW).select(*PULL_REQUEST))
+            .union(matching(store.read(WATCHED_REVIEWS), reviews, REVIEW).select(*PULL_REQUEST))
             .union(store.read(REVIEW_WATCH).where(F.col("status") == "waiting").select(*PULL_REQUEST))
         )
         now = _advance_clock(store, latest_extraction(events))
         store.together(
-            lambda: keep_best(store, LATEST_PULL_REQUESTS, events.where(~F.col("is_review")), newest_first()),
-            lambda: keep_best(store, LATEST_REVIEWS, reviews, newest_first()),
+            lambda: keep_best(store, WATCHED_PULL_REQUESTS, events.where(~F.col("is_review")), newest_first()),
+            lambda: keep_best(store, WATCHED_REVIEWS, reviews, newest_first()),
         )
-        pull_requests = matching(store.read(LATEST_PULL_REQUESTS), concerned, PULL_REQUEST)
-        statuses = review_status(pull_requests, store.read(LATEST_REVIEWS), now)
+        pull_requests = matching(store.read(WATCHED_PULL_REQUESTS), concerned, PULL_REQUEST)
+        statuses = review_status(pull_requests, store.read(WATCHED_REVIEWS), now)
         upsert(store, REVIEW_WATCH, statuses, MergePolicy(delete_where="created_at IS NULL"))
 
 

@@ -67,7 +67,8 @@ def apply_late_records(store: Store, raw_pull_requests: DataFrame) -> int:
 
     Distinct authors cannot be adjusted by adding and subtracting, and a PR may leave its old day.
     So the newest record of every PR is kept, and the affected days are counted again from those.
-    Returns the number of days inserted or updated.
+    The stored activity must therefore come from this function or from one of the end-to-end jobs,
+    which keep those records too. Returns the number of days inserted or updated.
     """
     with store.transaction():
         return refresh_daily_activity(store, remember_pull_requests(store, raw_pull_requests))

@@ -17,10 +17,11 @@ from mergemart.sources.landing import PR_DETAILS, PR_PAYLOADS, RAW_PULL_REQUESTS
 from mergemart.sources.store import Store
 from mergemart.staging.batches import load_mark
 from mergemart.staging.tables import PULL_REQUEST_HISTORY
+from mergemart.streaming.pull_requests import merge_daily_metrics
 from mergemart.warehouse import tables
 from mergemart.warehouse.dates import create_warehouse
 from mergemart.warehouse.star import DerivedStar, StoredStar
-from tests.helpers import at, frame, land, pull_request, review, values
+from tests.helpers import at, frame, land, pull_request, pull_requests, review, values
 
 
 def stop(*_arguments):
@@ -64,7 +65,7 @@ def test_a_load_stops_with_the_names_of_missing_tables(landing, store, capsys):
     assert "missing tables: dim_users, fact_reviews" in capsys.readouterr().err
 
 
-def test_a_reload_replaces_everything_or_nothing_and_nightly_runs_carry_on_from_it(landing, store, monkeypatch):
+def test_a_reload_replaces_everything_or_nothing_and_incremental_jobs_carry_on_from_it(landing, store, monkeypatch):
     create_warehouse(store)
     store.replace(tables.FACT_PULL_REQUESTS, frame(store.spark, "pr_number bigint, date_key int", [(99, 20240101)]))
     land(landing, RAW_PULL_REQUESTS, pull_request(1, 1))
@@ -77,6 +78,8 @@ def test_a_reload_replaces_everything_or_nothing_and_nightly_runs_carry_on_from_
     full_load.full_reload(store, landing)
     assert values(store.read(tables.FACT_PULL_REQUESTS), "pr_number") == [(1,)]
     assert not incremental_load.run_incremental_load(store, landing)
+    merge_daily_metrics(store, pull_requests(store.spark, pull_request(2, 2, seen="2024-06-02")))
+    assert values(store.read(tables.FACT_DAILY_REPO_METRICS), "open_prs") == [(2,)]
 
     land(landing, RAW_PULL_REQUESTS, pull_request(2, 2, seen="2024-06-02"))
     assert incremental_load.run_incremental_load(store, landing)

@@ -1,5 +1,6 @@
 """All-or-nothing writes, and merges that rewrite only what they touch."""
 
+import threading
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -61,6 +62,16 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert Store(spark, store.root).get_property("winner") == "faster"
 
 
+def test_another_thread_waits_for_a_transaction_instead_of_failing_with_it(spark, store):
+    other = threading.Thread(target=store.set_property, args=("kept", True))
+    with pytest.raises(InterruptedError), store.transaction():
+        other.start()
+        other.join(timeout=0.5)
+        raise InterruptedError
+    other.join()
+    assert Store(spark, store.root).get_property("kept")
+
+
 def test_missing_tables_are_named(store):
     store.create(NOTES)
     with pytest.raises(MissingTablesError, match="missing tables: items$"):
