@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergemart.cleaning.pull_requests import clean_pull_requests, flag_reviewed
-from mergemart.cleaning.reviews import clean_reviews, current_reviews
+from mergemart.cleaning.pull_requests import clean_pull_requests
+from mergemart.cleaning.reviews import clean_reviews
 from mergemart.functions.decimals import percentage, quotient
 from mergemart.functions.times import is_weekend, quarter_label, utc_date
 from mergemart.operators.joins import lookup
 from mergemart.operators.subtotals import with_subtotals
+from mergemart.sources.landing import PULL_REQUEST
 from mergemart.warehouse.star import Star, repository_names
 from mergemart.warehouse.users import logins_seen
 
@@ -16,25 +17,31 @@ from mergemart.warehouse.users import logins_seen
 def overall_summary(raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """One row of unrounded figures over the clean records, of which nothing is validated away."""
     pull_requests = clean_pull_requests(raw_pull_requests)
-    first_response = F.when(F.col("is_first_review"), F.col("response_time_hours"))
-    reviews = clean_reviews(raw_reviews, pull_requests).agg(
-        F.struct(
-            F.count("*").alias("review_count"),
-            F.count_if("is_first_review").alias("first_review_count"),
-            F.avg(first_response).alias("avg_first_response_hours"),
+    reviews = (
+        clean_reviews(raw_reviews, pull_requests)
+        .groupBy(*PULL_REQUEST)
+        .agg(
+            F.count("*").alias("reviews"),
+            F.bool_or("is_first_review").alias("has_first_review"),
+            F.max(F.when(F.col("is_first_review"), F.col("response_time_hours"))).alias("first_response_hours"),
         )
     )
-    figures = flag_reviewed(pull_requests, current_reviews(raw_reviews)).agg(
-        F.count("*").alias("pr_count"),
+    # The full join keeps the reviews of unknown PRs, on rows that are no PR.
+    is_pull_request = F.isnotnull("ingest_pos")
+    pr_count, reviewed_count = F.count_if(is_pull_request), F.count_if(is_pull_request & F.isnotnull("reviews"))
+    figures = pull_requests.join(reviews, list(PULL_REQUEST), "full").agg(
+        pr_count.alias("pr_count"),
         F.count("merged_at").alias("merged_count"),
         F.avg("cycle_time_hours").alias("avg_cycle_hours"),
         (F.avg("cycle_time_hours") / 24).alias("avg_cycle_days"),
-        F.count_if("is_reviewed").alias("reviewed_count"),
-        F.try_divide(F.count_if("is_reviewed") * 100, F.count("*")).alias("review_coverage_pct"),
+        reviewed_count.alias("reviewed_count"),
+        F.try_divide(reviewed_count * 100, pr_count).alias("review_coverage_pct"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("review_count"),
+        F.count_if("has_first_review").alias("first_review_count"),
+        F.avg("first_response_hours").alias("avg_first_response_hours"),
     )
-    return figures.withColumn("reviews", reviews.scalar()).select(
-        *figures.columns,
-        "reviews.*",
+    return figures.select(
+        "*",
         raw_pull_requests.agg(F.count_distinct("repo_full_name")).scalar().alias("repo_count"),
         logins_seen(raw_pull_requests, raw_reviews).agg(F.count("*")).scalar().alias("user_count"),
     )

@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mergemart.analytics.cycle_time import cycle_time_by_week
@@ -82,14 +83,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["store"] = Store(spark, options["store"])
     try:
         result = job(**options)
-    except (MissingTablesError, ValidationError, SchemaError, ConcurrentWriteError) as error:
-        print(f"mergemart: {error}", file=sys.stderr)
+        if output:
+            result.write.parquet(output)
+        elif isinstance(result, DataFrame):
+            _in_reading_order(result, job).show(shown_rows, truncate=60)
+    except (AnalysisException, ConcurrentWriteError, MissingTablesError, SchemaError, ValidationError) as error:
+        print(f"mergemart: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
-
-    if output:
-        result.write.parquet(output)
-    elif isinstance(result, DataFrame):
-        _in_reading_order(result, job).show(shown_rows, truncate=60)
     return 0
 
 
@@ -117,6 +117,11 @@ def _stream(store: Store, landing: Landing, name: str, every: str | None, files_
     start(store, *[landing.read_stream(source, files_per_batch) for source in sources], every).awaitTermination()
 
 
+def _list_unused(store: Store) -> None:
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _check(store: Store) -> DataFrame:
     store.require(*STAR_TABLES)
     return constraint_violations(store).where("violating_rows > 0")
@@ -176,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     replay = command("replay", _replay, "rebuild the clean tables as they stood at a past time", reads, stores)
     replay.add_argument("--as-of", type=_instant, required=True)
     command("purge", purge_history, "drop staged records that are loaded and superseded", stores)
+    command("unused", _list_unused, "list the data folders that no table needs any more", stores)
     stream = command("stream", _stream, "keep a table current as files land", reads, stores)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when caught up")

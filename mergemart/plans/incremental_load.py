@@ -20,9 +20,10 @@ from mergemart.warehouse.daily_metrics import refresh_daily_activity, remember_p
 from mergemart.warehouse.from_raw import load_dimensions
 from mergemart.warehouse.pull_request_facts import PULL_REQUEST_POLICY, load_pull_request_facts
 from mergemart.warehouse.repositories import with_repo_key
-from mergemart.warehouse.review_facts import load_review_facts
+from mergemart.warehouse.review_facts import load_review_facts, settle_first_reviews
 from mergemart.warehouse.tables import (
     FACT_PULL_REQUESTS,
+    FACT_REVIEWS,
     LATEST_PULL_REQUESTS,
     LATEST_REVIEWS,
     REVIEWED_PULL_REQUESTS,
@@ -107,6 +108,9 @@ def _load_facts(store: Store, new_pull_requests: DataFrame, new_reviews: DataFra
     versions = flag_reviewed(pull_request_versions(new_pull_requests), store.read(REVIEWED_PULL_REQUESTS))
     load_pull_request_facts(store, versions, _VERSION_POLICY)
     touched = new_pull_requests.select(*PULL_REQUEST).union(new_reviews.select(*PULL_REQUEST))
+    had_reviews = not store.is_empty(FACT_REVIEWS)
     with cached(matching(store.read(LATEST_REVIEWS), touched, PULL_REQUEST)) as reviews:
         pull_requests = matching(store.read(LATEST_PULL_REQUESTS), touched, PULL_REQUEST)
         load_review_facts(store, measure_reviews(reviews, pull_requests, contenders=reviews))
+    if had_reviews:
+        settle_first_reviews(store)

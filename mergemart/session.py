@@ -16,9 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Joined rows are narrow and compress well, so a partition is slow long before it reaches 256 MB.
+    # Shuffled rows are narrow and compress well, so Spark's default sizes hold too many of them.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Cached batches are read two or three times and then dropped; compressing them does not pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -75,9 +76,10 @@ def input_bytes(rows: DataFrame) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions inside the block; lost blocks are recomputed."""
-    rows.persist()
+    """Yield ``rows``, kept for the several actions inside the block; lost parts are recomputed."""
+    # Spark shares a cache among equal plans. The filter, always true, keeps this one to the block.
+    kept = rows.where(f"'{uuid.uuid4().hex}' IS NOT NULL").persist()
     try:
-        yield rows
+        yield kept
     finally:
-        rows.unpersist()
+        kept.unpersist()

@@ -14,6 +14,10 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(root).toString()
 
+    def is_file(self, name: str) -> bool:
+        """Whether ``name`` exists and is no folder."""
+        return self._fs.isFile(self._at(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         return [self._name(status) for status in self._fs.globStatus(self._at(pattern)) or []]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mergemart.sources.filesystem import Folder
 from mergemart.sources.tables import Table
 
 PULL_REQUEST = ("repo_full_name", "pr_number")
@@ -111,11 +112,13 @@ class Landing:
         return self.read(table)
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table's folder as a stream of newly landed files."""
+        """Read a table as a stream of newly landed files."""
         reader = self.spark.readStream.schema(table.ddl).format(self.file_format)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self.path(table))
+        folder, _, name = self.path(table).rpartition("/")
+        # A stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+        return reader.load(f"{folder}/{{{name}}}" if Folder(self.spark, folder).is_file(name) else self.path(table))
 
     def pull_requests(self) -> DataFrame:
         """The raw PR records."""

@@ -45,9 +45,9 @@ def parsed_payloads(pr_payloads: DataFrame, review_payloads: DataFrame) -> DataF
 
 def merge_payloads(store: Store, parsed: DataFrame) -> None:
     """Merge a batch of ``parsed_payloads``, leaving out the deliveries that are stored already."""
-    with cached(parsed):
-        pull_requests = parsed.where(F.col("source") == PR_PAYLOADS.name)
-        reviews = parsed.where(F.col("source") == REVIEW_PAYLOADS.name)
+    with cached(parsed) as batch:
+        pull_requests = batch.where(F.col("source") == PR_PAYLOADS.name)
+        reviews = batch.where(F.col("source") == REVIEW_PAYLOADS.name)
         store.together(
             lambda: append_deliveries(store, LANDED_PULL_REQUESTS, usable(pull_requests)),
             lambda: append_deliveries(store, LANDED_REVIEWS, usable(reviews)),

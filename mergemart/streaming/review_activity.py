@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mergemart.cleaning.reviews import review_records
 from mergemart.operators.joins import matching
-from mergemart.operators.upsert import insert_missing, partitions_of, upsert
+from mergemart.operators.upsert import partitions_of, upsert
 from mergemart.session import cached
 from mergemart.sources.store import Store
 from mergemart.sources.tables import BY_MONTH, Table
@@ -15,11 +15,11 @@ from mergemart.warehouse.tables import REPOSITORY_DAY
 
 MEASURES = ("review_count", "approved_count", "pr_count", "reviewer_count")
 
-# Every measure is a distinct count. This table holds each id once per repository, day and measure.
-COUNTED_IDS = Table(
-    "review_activity_ids",
-    "repo_full_name string, date_key int, measure string, id bigint, month_key int",
-    key=(*REPOSITORY_DAY, "measure", "id"),
+# What the counts are taken from. They are all distinct counts, so a repeated sighting does no harm.
+REVIEW_SIGHTINGS = Table(
+    "review_sightings",
+    """repo_full_name string, date_key int, github_review_id bigint, review_state string,
+    pr_number bigint, reviewer_id bigint, month_key int""",
     partitioning=BY_MONTH,
 )
 REVIEW_ACTIVITY = Table(
@@ -33,27 +33,27 @@ REVIEW_ACTIVITY = Table(
 
 def keep_review_activity_current(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep, per repository and day of submission, the distinct reviews, approvals, PRs and people."""
-    return start_merging(countable_ids(records), store, "review_activity", merge_review_activity, every)
-
-
-def countable_ids(raw_reviews: DataFrame) -> DataFrame:
-    """Each record's repository and day, and under each measure's name the id that it counts."""
-    review_id = F.col("github_review_id")
-    approved_id = F.when(F.col("review_state") == "APPROVED", review_id)
-    ids = review_records(raw_reviews).select(*REPOSITORY_DAY, review_id, approved_id, "pr_number", "reviewer_id")
-    return ids.toDF(*REPOSITORY_DAY, *MEASURES)
-
-
-def merge_review_activity(store: Store, ids: DataFrame) -> None:
-    """Merge a batch of ``countable_ids``: store the unseen ones and recount the days that it touches."""
-    with cached(ids):
-        dated = ids.dropna(subset="date_key")
-        sightings = dated.unpivot(list(REPOSITORY_DAY), list(MEASURES), "measure", "id").dropna().distinct()
-        insert_missing(store, COUNTED_IDS, sightings)
-        months = partitions_of(store, COUNTED_IDS, dated)
-        counts = (
-            matching(store.read(COUNTED_IDS, months), dated, REPOSITORY_DAY)
-            .groupBy(*REPOSITORY_DAY)
-            .agg(*[F.count_if(F.col("measure") == name).alias(name) for name in MEASURES])
-        )
-        upsert(store, REVIEW_ACTIVITY, counts)
+    return start_merging(review_sightings(records), store, "review_activity", merge_review_activity, every)
+
+
+def review_sightings(raw_reviews: DataFrame) -> DataFrame:
+    """The columns of each record that are counted. Choosing them on the stream prunes its scan."""
+    return REVIEW_SIGHTINGS.narrow(review_records(raw_reviews))
+
+
+def merge_review_activity(store: Store, sightings: DataFrame) -> None:
+    """Store a batch of ``review_sightings`` and count the days that it touches again."""
+    with store.transaction(), cached(sightings.dropna(subset="date_key").distinct()) as dated:
+        store.append(REVIEW_SIGHTINGS, dated)
+        known = store.read(REVIEW_SIGHTINGS, partitions_of(store, REVIEW_SIGHTINGS, dated))
+        upsert(store, REVIEW_ACTIVITY, _daily_counts(matching(known, dated, REPOSITORY_DAY)))
+
+
+def _daily_counts(sightings: DataFrame) -> DataFrame:
+    approved_id = F.when(F.col("review_state") == "APPROVED", F.col("github_review_id"))
+    return sightings.groupBy(*REPOSITORY_DAY).agg(
+        F.count_distinct("github_review_id").alias("review_count"),
+        F.count_distinct(approved_id).alias("approved_count"),
+        F.count_distinct("pr_number").alias("pr_count"),
+        F.count_distinct("reviewer_id").alias("reviewer_count"),
+    )

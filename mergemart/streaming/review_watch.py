@@ -59,20 +59,20 @@ def merge_watch_events(store: Store, events: DataFrame) -> None:
     Those are the PRs that it names, those that its reviews belonged to until now, and those still
     waiting, whose deadline may have passed. The clock is the latest extraction seen.
     """
-    with cached(events):
-        reviews = events.where("is_review")
+    with store.transaction(), cached(events) as batch:
+        pull_requests, reviews = batch.where(~F.col("is_review")), batch.where("is_review")
         concerned = (
-            events.select(*PULL_REQUEST)
+            batch.select(*PULL_REQUEST)
             .union(matching(store.read(WATCHED_REVIEWS), reviews, REVIEW).select(*PULL_REQUEST))
             .union(store.read(REVIEW_WATCH).where(F.col("status") == "waiting").select(*PULL_REQUEST))
         )
-        now = _advance_clock(store, latest_extraction(events))
+        now = _advance_clock(store, latest_extraction(batch))
         store.together(
-            lambda: keep_best(store, WATCHED_PULL_REQUESTS, events.where(~F.col("is_review")), newest_first()),
+            lambda: keep_best(store, WATCHED_PULL_REQUESTS, pull_requests, newest_first()),
             lambda: keep_best(store, WATCHED_REVIEWS, reviews, newest_first()),
         )
-        pull_requests = matching(store.read(WATCHED_PULL_REQUESTS), concerned, PULL_REQUEST)
-        statuses = review_status(pull_requests, store.read(WATCHED_REVIEWS), now)
+        to_decide = matching(store.read(WATCHED_PULL_REQUESTS), concerned, PULL_REQUEST)
+        statuses = review_status(to_decide, store.read(WATCHED_REVIEWS), now)
         upsert(store, REVIEW_WATCH, statuses, MergePolicy(delete_where="created_at IS NULL"))
 
 

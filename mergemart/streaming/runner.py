@@ -19,7 +19,7 @@ def start_merging(
     """Apply ``merge`` to each micro-batch, ``every`` interval, or until what has landed is used up.
 
     Each batch is one transaction, and the stream's progress is kept beside the tables. After a stop
-    at most the last batch is offered again, and every merge leaves the tables as they are when it
+    at most the last batch is offered again, and every merge leaves its results as they are when it
     is repeated, so nothing is lost or counted twice.
     """
 

@@ -41,11 +41,11 @@ def load(
 
     ``screened`` has a column ``reason`` that is null for accepted rows. It is computed only once.
     """
-    with cached(screened):
-        offered, skipped = screened.agg(F.count("*"), F.count("reason")).first()
-        steps = [lambda: upsert(store, table, prepare(accepted(screened)), policy) if offered > skipped else 0]
+    with cached(screened) as rows:
+        offered, skipped = rows.agg(F.count("*"), F.count("reason")).first()
+        steps = [lambda: upsert(store, table, prepare(accepted(rows)), policy) if offered > skipped else 0]
         if quarantine and (skipped or not store.is_empty(quarantine)):
-            steps.append(lambda: _update_quarantine(store, quarantine, screened))
+            steps.append(lambda: _update_quarantine(store, quarantine, rows))
         counts = LoadCounts(offered, skipped, upserted=store.together(*steps)[0])
     logger.info("%s: %d rows offered, %d skipped, %d upserted", table.name, *counts)
     return counts

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from mergemart.cleaning.reviews import REVIEW_STATES
 from mergemart.functions.decimals import stored_hours
+from mergemart.operators.dedup import first_per_key
 from mergemart.operators.joins import lookup
 from mergemart.operators.rules import first_broken, not_negative, one_of, required
-from mergemart.operators.upsert import MergePolicy
+from mergemart.operators.upsert import MergePolicy, upsert
+from mergemart.session import cached
 from mergemart.sources.store import Store
 from mergemart.warehouse.dates import Calendar, stored_calendar
 from mergemart.warehouse.loading import LoadCounts, load
@@ -69,3 +71,18 @@ def load_review_facts(store: Store, reviews: DataFrame) -> LoadCounts:
             prepare=lambda rows: with_user_key(as_review_facts(rows), keys_by_login(store), "reviewer"),
             quarantine=QUARANTINED_REVIEWS,
         )
+
+
+def settle_first_reviews(store: Store) -> int:
+    """Where several loads have each flagged a first review of a PR, leave the flag on the earliest.
+
+    That happens when a flagged review's later record is turned away or names another PR, so that
+    its stored row stays as it was. Returns the number of flags cleared.
+    """
+    key = FACT_REVIEWS.key
+    with store.transaction():
+        flagged = store.read(FACT_REVIEWS).where("is_first_review")
+        earliest = first_per_key(flagged, ["pr_key"], ["submitted_at", *key])
+        surplus = lookup(flagged, earliest, key, "anti").select(*key, "date_key", F.lit(False).alias("is_first_review"))
+        with cached(surplus) as cleared:
+            return 0 if cleared.isEmpty() else upsert(store, FACT_REVIEWS, cleared)

@@ -5,6 +5,8 @@ They run over the smallest sample tables together with many odd records.
 
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -36,15 +38,21 @@ def folder(sample_data, tmp_path_factory):
     return landed
 
 
-@pytest.fixture
-def run(spark, folder):
+@pytest.fixture(scope="module")
+def run(spark, folder, request):
+    """Get a query's result by name. One tiny query keeps one core busy, so the selected ones run ahead."""
+
     def result_of(name):
         rows = QUERIES[name](spark, str(folder))
         result = rows.toArrow()
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
         return result
 
-    return result_of
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(4)
+    ahead = {name: pool.submit(result_of, name) for name in [item.callspec.params["name"] for item in selected]}
+    yield lambda name: ahead[name].result() if name in ahead else result_of(name)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_BELOW - LEARNED))
@@ -58,6 +66,11 @@ def test_query_matches_its_sql(run, folder, name):
         assert min(keys) > 0 and len(set(keys)) == len(keys)
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_keys_of_the_second_batch_are_new_and_higher(run, folder):
     result = run("surrogate_key_assignment")
     assert_same_rows(result, expected(folder, "surrogate_key_assignment"))

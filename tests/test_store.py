@@ -12,6 +12,7 @@ from mergemart.session import scratch_path
 from mergemart.sources.landing import Landing
 from mergemart.sources.store import ConcurrentWriteError, MissingTablesError, Store
 from mergemart.sources.tables import BY_MONTH, SchemaError, Table
+from mergemart.warehouse.loading import load
 from tests.helpers import frame, land, values
 
 NOTES = Table("notes", "id bigint, text string", key=("id",))
@@ -148,6 +149,23 @@ def test_keep_best_ignores_a_worse_row_that_arrives_later(spark, partitioned_sto
     assert values(partitioned_store.read(table), "date_key", "text") == [(20240301, "c")]
 
 
+def test_a_load_is_exact_after_losing_its_cached_rows_and_shuffle_files(spark, partitioned_store):
+    def lose_executor_data(rows):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        cache_id, blocks = max(spark._jsc.getPersistentRDDs()), environment.blockManager()
+        first_block = spark._jvm.org.apache.spark.storage.RDDBlockId(cache_id, 0)
+        assert blocks.getStatus(first_block).isDefined()
+        blocks.removeRdd(cache_id)
+        assert blocks.getStatus(first_block).isEmpty()
+        return rows
+
+    offered = spark.range(3000).select(F.floor(F.col("id") / 3).alias("id")).distinct()
+    screened = offered.withColumns({"date_key": F.lit(20240101), "reason": F.when(F.col("id") < 10, "too low")})
+    assert load(partitioned_store, ITEMS, screened, prepare=lose_executor_data) == (1000, 10, 990)
+    assert len(set(values(partitioned_store.read(ITEMS), "item_key"))) == 990
+
+
 def test_conform_turns_any_frame_into_the_declared_columns(spark):
     loose = frame(spark, "id string, extra int", [("7", 1), ("seven", 2)])
     assert values(NOTES.conform(loose)) == [(None, None), (7, None)]

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, REVIEW_PAYLOADS
+from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, REVIEW_PAYLOADS, Landing
 from mergemart.streaming.payloads import LANDED_PULL_REQUESTS, land_payloads, landing_report
 from mergemart.streaming.pull_requests import LIVE_PULL_REQUESTS, merge_live_pull_requests
-from mergemart.streaming.review_activity import MEASURES, REVIEW_ACTIVITY, countable_ids, merge_review_activity
+from mergemart.streaming.review_activity import MEASURES, REVIEW_ACTIVITY, merge_review_activity, review_sightings
 from mergemart.streaming.review_watch import REVIEW_WATCH, merge_watch_events, watch_events
 from mergemart.streaming.runner import replay, start_merging
 from tests.helpers import at, land, pull_request, pull_requests, review, reviews, values
@@ -24,6 +24,13 @@ def test_a_replay_delivers_every_row_in_several_batches_with_adaptive_execution_
     assert len(sizes) == 3 and sum(sizes) == 10
 
 
+def test_a_table_landed_as_a_single_file_can_be_streamed(spark, sample_data, store):
+    single_files, sizes = Landing(spark, sample_data / "sf0.001"), []
+    stream = single_files.read_stream(RAW_PULL_REQUESTS)
+    start_merging(stream, store, "count", lambda _store, batch: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [single_files.pull_requests().count()]
+
+
 def test_a_stream_that_fails_in_a_batch_takes_it_again_on_restart(landing, partitioned_store):
     store = partitioned_store
 
@@ -63,7 +70,7 @@ def test_payloads_land_once_by_extraction_day_however_late_they_are_repeated(lan
 def test_review_activity_counts_each_review_once(spark, partitioned_store):
     later = [review(2, 10, 1, state="DISMISSED"), review(3, 11, 1, state="COMMENTED", reviewer_id=None)]
     for batch in ([review(1, 10, 1)], later, later):
-        merge_review_activity(partitioned_store, countable_ids(reviews(spark, *batch)))
+        merge_review_activity(partitioned_store, review_sightings(reviews(spark, *batch)))
     assert values(partitioned_store.read(REVIEW_ACTIVITY), *MEASURES) == [(2, 1, 1, 1)]
 
 

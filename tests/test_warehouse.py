@@ -12,6 +12,7 @@ from mergemart.warehouse.from_raw import load_dimensions, load_pull_requests
 from mergemart.warehouse.key_registry import register_pull_requests
 from mergemart.warehouse.merge_methods import fill_merge_methods
 from mergemart.warehouse.pull_request_facts import load_pull_request_facts
+from mergemart.warehouse.review_facts import settle_first_reviews
 from mergemart.warehouse.views import VW_PULL_REQUESTS
 from tests.helpers import at, frame, physical_plan, pull_request, pull_requests, reviews, values
 
@@ -58,6 +59,15 @@ def test_a_later_load_updates_the_outcome_but_not_the_key_opening_data_or_merge_
     assert values(after, "loaded_at") > values(before, "loaded_at")
 
 
+def test_a_pull_request_keeps_only_the_earliest_of_several_first_reviews(spark, store):
+    columns = "github_review_id bigint, pr_key bigint, submitted_at timestamp, is_first_review boolean, date_key int"
+    stored = [(1, 7, 9, True), (2, 7, 8, True), (3, 7, 6, False), (4, 8, 9, True)]
+    rows = [(number, pr_key, at(f"2024-05-06T0{hour}:00"), first, 20240506) for number, pr_key, hour, first in stored]
+    store.replace(tables.FACT_REVIEWS, frame(spark, columns, rows))
+    assert [settle_first_reviews(store) for _ in range(2)] == [1, 0]
+    assert values(store.read(tables.FACT_REVIEWS).where("is_first_review"), "github_review_id") == [(2,), (4,)]
+
+
 def test_loading_dimensions_again_keeps_their_keys_and_their_enrichment(spark, store):
     unloadable = pull_request(2, 2, repo_full_name="lost", author_login="x", author_id=None)
     raw = pull_requests(spark, pull_request(1, 1), unloadable)
