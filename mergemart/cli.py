@@ -49,6 +49,7 @@ REPORTS = {
     "activity": activity_by_verdict,
     "scorecard": quarterly_scorecard,
 }
+REPORT_FILTERS = {"repositories": "organisation", "cycle-time": "repository", "responsiveness": "repository"}
 STREAMS = {
     "payloads": (land_payloads, landed.PR_PAYLOADS, landed.REVIEW_PAYLOADS),
     "pull-requests": (keep_pull_requests_live, landed.RAW_PULL_REQUESTS),
@@ -127,9 +128,9 @@ def _check(store: Store) -> DataFrame:
     return constraint_violations(store).where("violating_rows > 0")
 
 
-def _report(store: Store, name: str) -> DataFrame:
+def _report(store: Store, name: str, **only: str | None) -> DataFrame:
     store.require(*STAR_TABLES)
-    return REPORTS[name](StoredStar(store))
+    return REPORTS[name](StoredStar(store), **only)
 
 
 def _sql(store: Store, statement: str) -> DataFrame:
@@ -187,7 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
     command("check", _check, "list the constraints that stored rows break", stores, shows)
-    command("report", _report, "run a report on the warehouse", stores, shows).add_argument("name", choices=REPORTS)
+    reports = command("report", _report, "run a report on the warehouse", stores)
+    report_names = reports.add_subparsers(required=True, dest="name")
+    for name in REPORTS:
+        report = report_names.add_parser(name, parents=[shows])
+        if name in REPORT_FILTERS:
+            report.add_argument(f"--{REPORT_FILTERS[name]}", help="report on this one only")
     command("sql", _sql, "run SQL on the warehouse's tables and views", stores, shows).add_argument("statement")
     query = command("query", _query, "run a ready-made query on landed Parquet tables", shows)
     query.add_argument("landing", help="folder of landed tables")

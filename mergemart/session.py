@@ -1,6 +1,7 @@
 """Spark session settings, and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -22,7 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Cached batches are read two or three times and then dropped; compressing them does not pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A load generates some hundred classes, and the next batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Row counts come back as listener events, which a full queue would drop on a large cluster.
@@ -33,6 +33,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_ADAPTIVE_CACHING_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them, only speed."""
@@ -78,8 +81,20 @@ def input_bytes(rows: DataFrame) -> int:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Yield ``rows``, kept for the several actions inside the block; lost parts are recomputed."""
     # Spark shares a cache among equal plans. The filter, always true, keeps this one to the block.
-    kept = rows.where(f"'{uuid.uuid4().hex}' IS NOT NULL").persist()
+    kept = _persist_adaptively(rows.where(f"'{uuid.uuid4().hex}' IS NOT NULL"))
     try:
         yield kept
     finally:
         kept.unpersist()
+
+
+def _persist_adaptively(rows: DataFrame) -> DataFrame:
+    """By default a cache keeps every shuffle partition, so a small batch would cost thousands of tasks."""
+    settings = rows.sparkSession.conf
+    with _ADAPTIVE_CACHING_LOCK:
+        earlier = settings.get(_ADAPTIVE_CACHING)
+        settings.set(_ADAPTIVE_CACHING, "true")
+        try:
+            return rows.persist()
+        finally:
+            settings.set(_ADAPTIVE_CACHING, earlier)

@@ -34,6 +34,7 @@ def _purge(store: Store, history: Table, source: Table) -> None:
 
     seen_again = records.where(~is_loaded).select(*source.key).distinct()
     newest_loaded = first_per_key(affected.where(is_loaded), source.key, newest_first())
+    # Not an anti join, which the optimiser would move ahead of the deduplication, onto all the copies.
     still_current = newest_loaded.join(seen_again.withColumn("_seen", F.lit(True)), list(source.key), "left")
     kept = still_current.where(F.isnull("_seen")).drop("_seen").unionByName(affected.where(~is_loaded))
     store.replace(history, kept, partitions)

@@ -59,6 +59,21 @@ def test_sql_runs_on_the_views(spark, sample_warehouse, tmp_path):
     assert values(spark.read.parquet(output)) == [(sample_warehouse.read(tables.FACT_REVIEWS).count(),)]
 
 
+def test_a_report_for_one_repository_is_printed(sample_warehouse, capsys):
+    first, second = (name for (name,) in values(sample_warehouse.read(tables.DIM_REPOSITORIES), "full_name")[:2])
+    assert main(["report", sample_warehouse.root, "responsiveness", "--repository", first]) == 0
+    printed = capsys.readouterr().out
+    assert first in printed and second not in printed
+
+
+def test_enrichment_and_file_counts_load_from_the_command_line(spark, sample_data, sample_warehouse):
+    for job in ("enrich", "load-files"):
+        assert main([job, str(sample_data / "sf0.001"), sample_warehouse.root]) == 0
+    store = Store(spark, sample_warehouse.root)
+    assert not store.read(tables.DIM_USERS).where("is_enriched").isEmpty()
+    assert not store.read(tables.FACT_DAILY_REPO_METRICS).where("test_file_count > 0").isEmpty()
+
+
 def test_a_load_stops_with_the_names_of_missing_tables(landing, store, capsys):
     store.create(*[table for table in tables.STAR_TABLES if table not in (tables.DIM_USERS, tables.FACT_REVIEWS)])
     assert main(["reload", landing.folder, store.root]) == 1

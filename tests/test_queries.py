@@ -13,7 +13,8 @@ import pytest
 
 from mergemart.cli import ready_made_queries
 from mergemart.expected_results import expected_sql
-from tests.helpers import assert_same_rows, database, expected, physical_plan, values
+from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS
+from tests.helpers import assert_same_rows, database, expected, land, physical_plan, values
 from tests.odd_records import write_with_odd_records
 
 QUERIES = ready_made_queries()
@@ -66,6 +67,25 @@ def test_query_matches_its_sql(run, folder, name):
         assert min(keys) > 0 and len(set(keys)) == len(keys)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_record_validation",
+        "column_limit_audit",
+        "open_pr_backlog_daily",
+        "org_quarter_scorecard",
+        "referential_integrity_audit",
+        "stream_pull_request_upsert",
+        "transform_kpi_summary",
+        "warehouse_full_reload",
+    ],
+)
+def test_empty_input_gives_zero_counts_or_no_rows(spark, landing, name):
+    for table in (RAW_PULL_REQUESTS, RAW_REVIEWS, PR_PAYLOADS):
+        land(landing, table)
+    assert_same_rows(QUERIES[name](spark, landing.folder), expected(landing.folder, name))
+
+
 def test_the_catalogue_lists_every_query():
     catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergemart.operators.upsert import MergePolicy, insert_missing, keep_best, upsert
-from mergemart.session import scratch_path
+from mergemart.session import cached, scratch_path
 from mergemart.sources.landing import Landing
 from mergemart.sources.store import ConcurrentWriteError, MissingTablesError, Store
 from mergemart.sources.tables import BY_MONTH, SchemaError, Table
@@ -184,6 +184,15 @@ def test_landed_files_with_other_columns_are_refused(spark, tmp_path):
         landing.read_checked(NOTES)
 
 
+def test_a_small_cached_batch_has_few_partitions_and_leaves_the_callers_cache_alone(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    own = spark.range(10).persist()
+    with cached(own), cached(own.groupBy(F.col("id") > 4).count()) as batch:
+        assert batch.count() == 2 and batch.rdd.getNumPartitions() == 1
+    assert own.storageLevel.useMemory
+    own.unpersist()
+
+
 def test_a_cluster_must_name_a_shared_folder_for_scratch_data():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
