@@ -1,5 +1,5 @@
 """End-to-end jobs: the steps from landed tables to the warehouse, in dependency order.
 
-Each job is one transaction. Readers see the warehouse as it was until the job has finished, and a
+Each load is one transaction. Readers see the warehouse as it was until the load has finished, and a
 job that is stopped leaves nothing behind but unused files, so it is simply started again.
 """

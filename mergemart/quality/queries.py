@@ -29,18 +29,18 @@ from mergemart.warehouse.from_raw import load_pull_requests_and_reviews
 
 def raw_pull_request_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every rule that a raw PR record breaks. If ``strict``, any violation fails the job."""
-    store, checks = Store.scratch(spark), validation.raw_pull_request_checks()
-    checks.split(store, Landing(spark, data_dir).read_checked(RAW_PULL_REQUESTS), strict)
-    return checks.violations(store).select("ingest_pos", "rule", *PULL_REQUEST, "bad_value")
+    store, validator = Store.scratch(spark), validation.raw_pull_request_validator()
+    validator.split(store, Landing(spark, data_dir).read_checked(RAW_PULL_REQUESTS), strict)
+    return validator.violations(store).select("ingest_pos", "rule", *PULL_REQUEST, "bad_value")
 
 
 def raw_review_validation(
     spark: SparkSession, data_dir: str, allowed_states: Sequence[str] = SUBMITTED_STATES, strict: bool = False
 ) -> DataFrame:
     """Every rule that a raw review record breaks. If ``strict``, any violation fails the job."""
-    store, checks = Store.scratch(spark), validation.raw_review_checks(allowed_states)
-    checks.split(store, Landing(spark, data_dir).read_checked(RAW_REVIEWS), strict)
-    return checks.violations(store).select("ingest_pos", "rule", "github_review_id", "bad_value")
+    store, validator = Store.scratch(spark), validation.raw_review_validator(allowed_states)
+    validator.split(store, Landing(spark, data_dir).read_checked(RAW_REVIEWS), strict)
+    return validator.violations(store).select("ingest_pos", "rule", "github_review_id", "bad_value")
 
 
 def clean_record_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -48,10 +48,13 @@ def clean_record_validation(spark: SparkSession, data_dir: str, strict: bool = F
     landing, store = Landing(spark, data_dir), Store.scratch(spark)
     rebuild_clean_tables(store, landing.pull_requests(), landing.reviews())
     validation.validate_clean_tables(store, strict)
-    sources = {"pr_clean": validation.clean_pull_request_checks(), "review_clean": validation.clean_review_checks()}
+    sources = {
+        "pr_clean": validation.clean_pull_request_validator(),
+        "review_clean": validation.clean_review_validator(),
+    }
     pull_requests, reviews = (
-        checks.failure_counts(store.read(checks.table)).withColumn("source", F.lit(source))
-        for source, checks in sources.items()
+        validator.failure_counts(store.read(validator.table)).withColumn("source", F.lit(source))
+        for source, validator in sources.items()
     )
     return pull_requests.union(reviews).select("source", "rule", "checked", "failed")
 

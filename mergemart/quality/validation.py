@@ -27,7 +27,7 @@ class ValidationError(ValueError):
         self.failures = failures
 
 
-class Validation(NamedTuple):
+class Validator(NamedTuple):
     """A table's declared schema together with the rules for its rows."""
 
     table: Table
@@ -79,7 +79,7 @@ class Validation(NamedTuple):
         return counts.unpivot("checked", list(tests), "rule", "failed")
 
 
-def raw_pull_request_checks() -> Validation:
+def raw_pull_request_validator() -> Validator:
     """A raw PR needs a positive number, readable times in the right order and a known state."""
     created_at, merged_at = parse_instant(F.col("created_at")), parse_instant(F.col("merged_at"))
     rules = [
@@ -89,10 +89,10 @@ def raw_pull_request_checks() -> Validation:
         Rule("merged_before_created", "merged_at", merged_at < created_at),
         one_of("state_invalid", "state", PULL_REQUEST_STATES),
     ]
-    return Validation(RAW_PULL_REQUESTS, rules)
+    return Validator(RAW_PULL_REQUESTS, rules)
 
 
-def raw_review_checks(allowed_states: Sequence[str] = SUBMITTED_STATES) -> Validation:
+def raw_review_validator(allowed_states: Sequence[str] = SUBMITTED_STATES) -> Validator:
     """A raw review needs an id, a positive PR number, a readable time, an allowed state and a login."""
     rules = [
         required("review_id_missing", "github_review_id"),
@@ -101,10 +101,10 @@ def raw_review_checks(allowed_states: Sequence[str] = SUBMITTED_STATES) -> Valid
         one_of("state_invalid", "state", allowed_states),
         required("reviewer_missing", "reviewer_login"),
     ]
-    return Validation(RAW_REVIEWS, rules)
+    return Validator(RAW_REVIEWS, rules)
 
 
-def clean_pull_request_checks() -> Validation:
+def clean_pull_request_validator() -> Validator:
     """The rules for raw PRs on typed columns, and no negative cycle time."""
     rules = [
         positive("pr_number_not_positive", "pr_number"),
@@ -113,10 +113,10 @@ def clean_pull_request_checks() -> Validation:
         not_negative("cycle_time_negative", "cycle_time_hours"),
         one_of("state_invalid", "state", PULL_REQUEST_STATES),
     ]
-    return Validation(CLEAN_PULL_REQUESTS, rules)
+    return Validator(CLEAN_PULL_REQUESTS, rules)
 
 
-def clean_review_checks(allowed_states: Sequence[str] = SUBMITTED_STATES) -> Validation:
+def clean_review_validator(allowed_states: Sequence[str] = SUBMITTED_STATES) -> Validator:
     """The rules for raw reviews on typed columns, and no negative response time."""
     rules = [
         positive("pr_number_not_positive", "pr_number"),
@@ -125,12 +125,12 @@ def clean_review_checks(allowed_states: Sequence[str] = SUBMITTED_STATES) -> Val
         required("reviewer_missing", "reviewer_login"),
         not_negative("response_time_negative", "response_time_hours"),
     ]
-    return Validation(CLEAN_REVIEWS, rules)
+    return Validator(CLEAN_REVIEWS, rules)
 
 
 def validate_clean_tables(store: Store, strict: bool = False) -> list[dict[str, int]]:
     """Report on both stored clean tables; return the failures per rule of each."""
     return store.together(
-        lambda: clean_pull_request_checks().report(store, store.read(CLEAN_PULL_REQUESTS), strict),
-        lambda: clean_review_checks().report(store, store.read(CLEAN_REVIEWS), strict),
+        lambda: clean_pull_request_validator().report(store, store.read(CLEAN_PULL_REQUESTS), strict),
+        lambda: clean_review_validator().report(store, store.read(CLEAN_REVIEWS), strict),
     )

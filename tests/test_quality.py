@@ -7,7 +7,7 @@ import pytest
 from mergemart.cleaning.reviews import REVIEW_STATES
 from mergemart.quality.constraints import STAR_CONSTRAINTS, constraint_violations
 from mergemart.quality.gate import BATCH_OUTCOMES, COMMITTED_PULL_REQUESTS, gate_batches
-from mergemart.quality.validation import ValidationError, raw_pull_request_checks, raw_review_checks
+from mergemart.quality.validation import ValidationError, raw_pull_request_validator, raw_review_validator
 from mergemart.sources.tables import SchemaError
 from mergemart.warehouse.dates import load_calendar
 from mergemart.warehouse.tables import FACT_DAILY_REPO_METRICS
@@ -15,24 +15,24 @@ from tests.helpers import frame, pull_request, pull_requests, review, reviews, v
 
 
 def test_every_record_is_either_valid_or_rejected_with_all_its_violations(spark, store):
-    checks = raw_pull_request_checks()
-    failures = checks.split(store, pull_requests(spark, pull_request(1, 1), pull_request(2, 0, state="Open")))
+    validator = raw_pull_request_validator()
+    failures = validator.split(store, pull_requests(spark, pull_request(1, 1), pull_request(2, 0, state="Open")))
     assert failures == {"pr_number_not_positive": 1, "state_invalid": 1}
-    assert values(store.read(checks.valid_table), "ingest_pos") == [(1,)]
-    assert values(checks.violations(store), "ingest_pos", "bad_value") == [(2, "0"), (2, "Open")]
+    assert values(store.read(validator.valid_table), "ingest_pos") == [(1,)]
+    assert values(validator.violations(store), "ingest_pos", "bad_value") == [(2, "0"), (2, "Open")]
 
 
 def test_strict_mode_fails_on_one_violation_and_publishes_nothing(spark, store):
     records = reviews(spark, review(1, 10, 1), review(2, 11, 1, state="PENDING"))
     with pytest.raises(ValidationError, match="1 x state_invalid"):
-        raw_review_checks().split(store, records, strict=True)
+        raw_review_validator().split(store, records, strict=True)
     assert store.version == 0
-    assert raw_review_checks(REVIEW_STATES).split(store, records, strict=True) == {}
+    assert raw_review_validator(REVIEW_STATES).split(store, records, strict=True) == {}
 
 
 def test_records_without_a_declared_column_are_refused(spark, store):
     with pytest.raises(SchemaError, match="submitted_at is missing"):
-        raw_review_checks().split(store, reviews(spark).drop("submitted_at"))
+        raw_review_validator().split(store, reviews(spark).drop("submitted_at"))
 
 
 def test_one_bad_row_holds_back_its_own_batch_only(spark, store):
