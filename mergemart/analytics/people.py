@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from mergemart.functions.decimals import quotient
 from mergemart.functions.names import org_name
-from mergemart.functions.times import month_label, parse_instant, utc_date
+from mergemart.functions.times import SECONDS_PER_HOUR, month_label, parse_instant, seconds_between, utc_date
 from mergemart.operators.dedup import top_per_key
 from mergemart.operators.joins import lookup
+from mergemart.operators.medians import exact_median
 from mergemart.operators.subtotals import with_subtotals
+from mergemart.session import materialize
+from mergemart.sources.landing import PULL_REQUEST
 from mergemart.warehouse.star import Star
 
 
@@ -59,6 +62,39 @@ def busiest_reviewers(reviews: DataFrame, count: int = 3) -> DataFrame:
     return busiest.join(reviewed, repo).select(repo, "rank", "reviewer_id", "pr_count", "review_count", share)
 
 
+def delivery_by_author(pull_requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per author id, across login changes: PRs, merges, median cycle time, and peer reviews received and given.
+
+    A peer review is any review of a known PR that is not its author's own.
+    """
+    seconds = seconds_between("created_at", "merged_at").alias("seconds")
+    opened = materialize(pull_requests.select(*PULL_REQUEST, "author_id", "merged_at", seconds))
+    counted = lookup(reviews.groupBy(*PULL_REQUEST, "reviewer_id").count(), opened, PULL_REQUEST, "inner")
+    peer = materialize(counted.where("(reviewer_id = author_id) IS NOT TRUE").select(*PULL_REQUEST, "reviewer_id", "count"))
+    received = peer.groupBy(*PULL_REQUEST).agg(F.sum("count").alias("received"))
+    given = peer.groupBy(F.col("reviewer_id").alias("author_id")).agg(F.sum("count").alias("given"))
+
+    authored = opened.dropna(subset="author_id")
+    totals = authored.join(received, list(PULL_REQUEST), "left").groupBy("author_id").agg(
+        F.count("*").alias("pr_count"),
+        F.count_distinct("repo_full_name").alias("repo_count"),
+        F.count("merged_at").alias("merged_count"),
+        F.coalesce(F.sum("received"), F.lit(0)).alias("reviews_received"),
+        F.count_if(F.isnotnull("merged_at") & F.isnull("received")).alias("merged_unreviewed"),
+    )
+    medians = exact_median(authored, ["author_id"], "seconds")
+    return totals.join(medians, "author_id", "left").join(given, "author_id", "left").select(
+        "author_id",
+        "pr_count",
+        "repo_count",
+        "merged_count",
+        (F.col("median") / SECONDS_PER_HOUR).alias("median_cycle_hours"),
+        "reviews_received",
+        "merged_unreviewed",
+        F.coalesce("given", F.lit(0)).alias("reviews_given"),
+    )
+
+
 def active_contributors(raw_pull_requests: DataFrame, raw_reviews: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Approximate distinct active logins per organisation and month, with subtotals and a total.
 
@@ -77,7 +113,6 @@ def active_contributors(raw_pull_requests: DataFrame, raw_reviews: DataFrame, sk
     sketches = (
         activities(raw_pull_requests, "author_login", "created_at")
         .union(activities(raw_reviews, "reviewer_login", "submitted_at"))
-        .distinct()
         .dropna(subset="month")
         .groupBy("org_name", month_label(F.col("month")).alias("month"))
         .agg(F.hll_sketch_agg("login_hash", sketch_bits).alias("sketch"))

@@ -8,12 +8,15 @@ from mergemart.analytics.file_trends import snapshot_changes
 from mergemart.cleaning.pull_requests import clean_pull_requests
 from mergemart.cleaning.reviews import current_reviews
 from mergemart.defaults import ORGANISATION
+from mergemart.operators.joins import matching
+from mergemart.session import materialize
 from mergemart.sources.landing import (
     PULL_REQUEST,
     RAW_REVIEWS,
     REPO_FILES,
     REPO_METADATA,
     REPO_TRACKING,
+    REVIEW,
     USER_PROFILES,
     Landing,
 )
@@ -32,9 +35,12 @@ def transform_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_repo_summary(spark: SparkSession, data_dir: str, organisation: str = ORGANISATION) -> DataFrame:
     """One organisation's repositories with their PRs, reviews, mean cycle time and review coverage."""
     landing = Landing(spark, data_dir)
-    # A review can move between repositories, so only the PR records can be narrowed at the scan.
-    own_records = landing.pull_requests().where(F.col("repo_full_name").startswith(f"{organisation}/"))
-    return summaries.repository_summary(DerivedStar(own_records, landing.reviews()), organisation).drop("org_name")
+    is_own = F.col("repo_full_name").startswith(f"{organisation}/")
+    # A review can move between repositories, so all records count of those ever seen in the organisation.
+    raw_reviews = landing.reviews()
+    reviews = materialize(matching(raw_reviews, raw_reviews.where(is_own), REVIEW).drop("commit_id", "html_url"))
+    star = DerivedStar(landing.pull_requests().where(is_own), reviews)
+    return summaries.repository_summary(star, organisation).drop("org_name")
 
 
 def org_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +59,11 @@ def rolling_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_time.trailing_cycle_time(_pull_requests(spark, data_dir))
 
 
+def cycle_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merged PR's hours waiting for a review, in review and waiting to merge."""
+    return review_coverage.cycle_phases(_pull_requests(spark, data_dir), _reviews(spark, data_dir))
+
+
 def pr_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How PR size relates to merges, reviews and cycle time, per repository language."""
     metadata = Landing(spark, data_dir).read(REPO_METADATA)
@@ -120,6 +131,11 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.activity_by_verdict(_star(spark, data_dir))
 
 
+def author_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, across login changes: PRs, merges, typical cycle time, and reviews received and given."""
+    return people.delivery_by_author(_pull_requests(spark, data_dir), _reviews(spark, data_dir))
+
+
 def top_reviewers_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three people who review most in each repository, and the share of PRs that each carries."""
     return people.busiest_reviewers(_reviews(spark, data_dir))

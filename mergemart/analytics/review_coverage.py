@@ -109,6 +109,35 @@ def approvals_at_merge(pull_requests: DataFrame, reviews: DataFrame) -> DataFram
     return counted.withColumn("verdict", verdict).drop("author_id")
 
 
+def cycle_phases(pull_requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Split each merged PR's cycle time into waiting for a review, being in review and waiting to merge.
+
+    Reviews by others between creation and merge count. Review runs from the first of them to the last
+    approval; either is taken to be the merge if there is none. The three parts sum to the cycle time.
+    """
+    merged = pull_requests.where("cycle_time_hours >= 0")
+    spans = merged.select(*PULL_REQUEST, "created_at", "merged_at", "author_id")
+    counting = lookup(reviews, spans, PULL_REQUEST, "inner").where(
+        "submitted_at BETWEEN created_at AND merged_at AND (reviewer_id = author_id) IS NOT TRUE"
+    )
+    reviewed = _with_per_pull_request(
+        merged,
+        counting,
+        first_at=F.min("submitted_at"),
+        approved_at=F.max(F.when(F.col("review_state") == "APPROVED", F.col("submitted_at"))),
+        change_requests=F.count_if(F.col("review_state") == "CHANGES_REQUESTED"),
+    )
+    start, end = F.coalesce("first_at", "merged_at"), F.coalesce("approved_at", "merged_at")
+    return reviewed.select(
+        *PULL_REQUEST,
+        "cycle_time_hours",
+        hours_between("created_at", start).alias("pickup_hours"),
+        hours_between(start, end).alias("review_hours"),
+        hours_between(end, "merged_at").alias("merge_wait_hours"),
+        F.coalesce("change_requests", F.lit(0)).alias("change_requests"),
+    )
+
+
 def _with_per_pull_request(pull_requests: DataFrame, reviews: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over each PR's reviews; they are null for a PR without any."""
     summary = reviews.groupBy(*PULL_REQUEST).agg(*[value.alias(name) for name, value in aggregates.items()])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.functions.times import date_key, hours_between, parse_instant, utc_date
@@ -15,6 +15,11 @@ SUBMITTED_STATES = ("APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED")
 REVIEW_STATES = (*SUBMITTED_STATES, "PENDING")
 
 
+def earliest_first() -> list[Column]:
+    """The order in which records contend to be their PR's first review."""
+    return [F.asc_nulls_last("submitted_at"), *newest_first()]
+
+
 def review_records(raw: DataFrame) -> DataFrame:
     """Every raw record, typed, for jobs that choose among the records themselves."""
     return _with_date_key(_typed(raw))
@@ -46,7 +51,7 @@ def measure_reviews(
     Both are null for a review without a time. A PR's reviews are never ranked in one task: the
     earliest is found by a top-1 reduction and joined back together with the PR's creation time.
     """
-    earliest = first_per_key(contenders, PULL_REQUEST, [F.asc_nulls_last("submitted_at"), *newest_first()])
+    earliest = first_per_key(contenders, PULL_REQUEST, earliest_first())
     per_pull_request = pull_requests.select(*PULL_REQUEST, *carry, F.col("created_at").alias("_pr_created_at")).join(
         earliest.select(*PULL_REQUEST, F.col("ingest_pos").alias("_first_pos")), list(PULL_REQUEST), "full"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mergemart.cleaning.pull_requests import clean_pull_requests, flag_reviewed
 from mergemart.cleaning.reviews import clean_reviews
+from mergemart.sources.landing import PULL_REQUEST, REVIEW
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 
@@ -23,6 +24,7 @@ CLEAN_PULL_REQUESTS = Table(
     commits_count bigint, comments_count bigint, review_comments_count bigint,
     cycle_time_hours double, is_reviewed boolean, date_key int,
     ingest_pos bigint, extracted_at timestamp""",
+    key=PULL_REQUEST,
 )
 CLEAN_REVIEWS = Table(
     "clean_reviews",
@@ -30,6 +32,7 @@ CLEAN_REVIEWS = Table(
     reviewer_login string, reviewer_id bigint, review_state string, submitted_at timestamp,
     response_time_hours double, comments_count bigint, is_first_review boolean, date_key int,
     ingest_pos bigint, extracted_at timestamp""",
+    key=REVIEW,
 )
 
 
@@ -62,8 +65,8 @@ def rebuild_clean_tables(
     if as_of is not None:
         known_then = F.col("extracted_at") < F.lit(as_of)
         raw_pull_requests, raw_reviews = raw_pull_requests.where(known_then), raw_reviews.where(known_then)
-    pull_requests = clean_pull_requests(raw_pull_requests)
     with store.transaction():
+        pull_requests = store.hold(CLEAN_PULL_REQUESTS.narrow(clean_pull_requests(raw_pull_requests)))
         review_counts = write_clean_table(store, CLEAN_REVIEWS, clean_reviews(raw_reviews, pull_requests), raw_reviews)
         flagged = flag_reviewed(pull_requests, store.read(CLEAN_REVIEWS))
         return [write_clean_table(store, CLEAN_PULL_REQUESTS, flagged, raw_pull_requests), review_counts]

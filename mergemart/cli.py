@@ -11,21 +11,27 @@ from datetime import UTC, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from mergemart.analytics import headline
 from mergemart.analytics.cycle_time import cycle_time_by_week
 from mergemart.analytics.people import activity_by_verdict
 from mergemart.analytics.review_coverage import first_response_times
 from mergemart.analytics.summaries import quarterly_scorecard, repository_summary
+from mergemart.cleaning.pull_requests import clean_pull_requests
 from mergemart.cleaning.tables import rebuild_clean_tables
-from mergemart.plans.full_load import VALIDATION_MODES, full_reload
-from mergemart.plans.incremental_load import run_incremental_load
-from mergemart.plans.payload_load import load_payloads
+from mergemart.plans.full_load import full_reload, reload_by_repository_id
+from mergemart.plans.graphql_sweep import load_sweeps, sweep_report
+from mergemart.plans.incremental_load import backfill
+from mergemart.plans.payload_load import load_from_staging, load_payloads
+from mergemart.plans.upkeep import compact
 from mergemart.quality.constraints import constraint_violations
-from mergemart.quality.validation import ValidationError
+from mergemart.quality.reconciliation import fact_differences
+from mergemart.quality.validation import VALIDATION_MODES, ValidationError
 from mergemart.session import build_session
 from mergemart.sources import landing as landed
 from mergemart.sources.landing import Landing
 from mergemart.sources.store import ConcurrentWriteError, MissingTablesError, Store
 from mergemart.sources.tables import SchemaError
+from mergemart.staging.loads import PAYLOAD_INPUTS, stage_new_payloads
 from mergemart.staging.retention import purge_history
 from mergemart.streaming.payloads import land_payloads
 from mergemart.streaming.pull_requests import keep_daily_metrics_current, keep_pull_requests_live
@@ -34,7 +40,9 @@ from mergemart.streaming.review_watch import watch_first_reviews
 from mergemart.warehouse.daily_metrics import load_file_counts
 from mergemart.warehouse.dates import create_warehouse
 from mergemart.warehouse.file_snapshots import load_file_snapshots
-from mergemart.warehouse.repositories import enrich_repositories
+from mergemart.warehouse.merge_methods import MERGE_METHODS, fill_merge_methods
+from mergemart.warehouse.renames import under_lasting_names
+from mergemart.warehouse.repositories import KEYED_BY_ID, KeyedByIdError, enrich_repositories
 from mergemart.warehouse.star import StoredStar
 from mergemart.warehouse.tables import FILE_SNAPSHOTS, STAR_TABLES
 from mergemart.warehouse.users import enrich_users
@@ -48,8 +56,10 @@ REPORTS = {
     "responsiveness": first_response_times,
     "activity": activity_by_verdict,
     "scorecard": quarterly_scorecard,
+    "merges": headline.weekly_merges,
+    "coverage": headline.coverage_of_merges,
 }
-REPORT_FILTERS = {"repositories": "organisation", "cycle-time": "repository", "responsiveness": "repository"}
+REPORT_FILTERS = {"repositories": "organisation", "activity": None, "scorecard": None}
 STREAMS = {
     "payloads": (land_payloads, landed.PR_PAYLOADS, landed.REVIEW_PAYLOADS),
     "pull-requests": (keep_pull_requests_live, landed.RAW_PULL_REQUESTS),
@@ -58,6 +68,8 @@ STREAMS = {
     "review-watch": (watch_first_reviews, landed.RAW_PULL_REQUESTS, landed.RAW_REVIEWS),
 }
 
+_EXPECTED_ERRORS = (AnalysisException, ConcurrentWriteError, KeyedByIdError, MissingTablesError, SchemaError, ValidationError)
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's ``queries`` module, by name."""
@@ -88,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(output)
         elif isinstance(result, DataFrame):
             _in_reading_order(result, job).show(shown_rows, truncate=60)
-    except (AnalysisException, ConcurrentWriteError, MissingTablesError, SchemaError, ValidationError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"mergemart: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
@@ -106,7 +118,34 @@ def _load_files(store: Store, landing: Landing) -> None:
     with store.transaction():
         store.require(*STAR_TABLES)
         load_file_snapshots(store, landing.read(landed.REPO_FILES), landing.read(landed.REPO_TRACKING))
-        load_file_counts(store, store.read(FILE_SNAPSHOTS))
+        load_file_counts(store, _as_stored(store, landing, store.read(FILE_SNAPSHOTS)))
+
+
+def _fill_merge_methods(store: Store, landing: Landing, default: str | None) -> None:
+    store.require(*STAR_TABLES)
+    fill_merge_methods(store, clean_pull_requests(_as_stored(store, landing, landing.pull_requests())), default)
+
+
+def _as_stored(store: Store, landing: Landing, rows: DataFrame) -> DataFrame:
+    """The rows under the repository names by which this warehouse looks them up."""
+    return under_lasting_names(rows, landing.read(landed.REPO_METADATA)) if store.get_property(KEYED_BY_ID) else rows
+
+
+def _nightly_payloads(store: Store, landing: Landing, run_id: str, streamed: bool, purge: bool) -> None:
+    stage_new_payloads(store, landing, run_id, sources=[landed.PR_DETAILS] if streamed else PAYLOAD_INPUTS)
+    load_from_staging(store)
+    if purge:
+        purge_history(store)
+        store.release_replaced()
+
+
+def _sweep(store: Store, landing: Landing) -> DataFrame:
+    load_sweeps(store, landing)
+    return sweep_report(store)
+
+
+def _reconcile(store: Store, reloaded: str) -> DataFrame:
+    return fact_differences(store, Store(store.spark, reloaded))
 
 
 def _replay(store: Store, landing: Landing, as_of: datetime) -> None:
@@ -130,6 +169,11 @@ def _check(store: Store) -> DataFrame:
 
 def _report(store: Store, name: str, **only: str | None) -> DataFrame:
     store.require(*STAR_TABLES)
+    if name == "test-files":
+        return headline.stored_file_trend(store, **only)
+    if name == "kpis":
+        create_views(store)
+        return headline.weekly_kpis(store.spark, **only)
     return REPORTS[name](StoredStar(store), **only)
 
 
@@ -158,11 +202,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mergemart", description="Pull-request and code-review analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    reads, stores, validates, shows = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reads, stores, validates, resumes, shows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("landing", help="folder of landed tables")
     reads.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
     stores.add_argument("store", help="warehouse folder")
     validates.add_argument("--validation", choices=VALIDATION_MODES, default="report")
+    resumes.add_argument("--run-id", required=True, help="give the same id again to resume from staging")
     shows.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
     shows.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
@@ -173,15 +218,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command("init", create_warehouse, "create the warehouse tables and the calendar", stores)
     command("reload", full_reload, "rebuild the star schema from all raw records", reads, stores, validates)
-    nightly = command("nightly", run_incremental_load, "load what was extracted since the last run", reads, stores)
-    nightly.add_argument("--through", type=_instant, help="leave later extractions for the next run")
-    payloads = command("load-payloads", load_payloads, "stage JSON responses and load them", reads, stores, validates)
-    payloads.add_argument("--run-id", required=True, help="give the same id again to resume from staging")
+    command("reload-by-id", reload_by_repository_id, "rebuild it with renamed repositories as one", reads, stores)
+    nightly = command("nightly", backfill, "load the raw records that landed since the last run", reads, stores)
+    nightly.add_argument("--runs", dest="run_count", type=int, default=1, help="catch up in this many steps")
+    payloads = command("nightly-payloads", _nightly_payloads, "the same for JSON responses", reads, stores, resumes)
+    payloads.add_argument("--streamed", action="store_true", help="the payloads stream stages all but the details")
+    payloads.add_argument("--purge", action="store_true", help="then purge staging and free what this run wrote")
+    summary = "load new JSON responses through the clean tables"
+    command("load-payloads", load_payloads, summary, reads, stores, resumes, validates)
+    command("sweep", _sweep, "load GraphQL pages and report on their repositories", reads, stores, shows)
+    methods = command("merge-methods", _fill_merge_methods, "infer how merged PRs were merged", reads, stores)
+    methods.add_argument("--default", choices=MERGE_METHODS, help="assume this where there is no evidence")
     command("enrich", _enrich, "fill the dimensions from descriptions and profiles", reads, stores)
     command("load-files", _load_files, "load daily test-file counts", reads, stores)
     replay = command("replay", _replay, "rebuild the clean tables as they stood at a past time", reads, stores)
     replay.add_argument("--as-of", type=_instant, required=True)
     command("purge", purge_history, "drop staged records that are loaded and superseded", stores)
+    command("compact", compact, "fold the changes of past loads into their tables", stores)
     command("unused", _list_unused, "list the data folders that no table needs any more", stores)
     stream = command("stream", _stream, "keep a table current as files land", reads, stores)
     stream.add_argument("name", choices=STREAMS)
@@ -190,10 +243,12 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "list the constraints that stored rows break", stores, shows)
     reports = command("report", _report, "run a report on the warehouse", stores)
     report_names = reports.add_subparsers(required=True, dest="name")
-    for name in REPORTS:
+    for name in (*REPORTS, "test-files", "kpis"):
         report = report_names.add_parser(name, parents=[shows])
-        if name in REPORT_FILTERS:
-            report.add_argument(f"--{REPORT_FILTERS[name]}", help="report on this one only")
+        if option := REPORT_FILTERS.get(name, "repository"):
+            report.add_argument(f"--{option}", help="report on this one only")
+    reconcile = command("reconcile", _reconcile, "list the facts that a reload would change", stores, shows)
+    reconcile.add_argument("reloaded", help="a second warehouse folder, reloaded from the same records")
     command("sql", _sql, "run SQL on the warehouse's tables and views", stores, shows).add_argument("statement")
     query = command("query", _query, "run a ready-made query on landed Parquet tables", shows)
     query.add_argument("landing", help="folder of landed tables")

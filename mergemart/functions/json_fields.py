@@ -5,10 +5,13 @@ a null one. A ``variant`` keeps both distinctions, so payloads are parsed into o
 fields are read from it by type.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of payload"
+# Drawn anew by each application, so that no payload can contain it.
+_END_MARK = uuid.uuid4().hex
 
 
 def with_json_object(rows: DataFrame, text: str, target: str) -> DataFrame:

@@ -50,6 +50,27 @@ def trace_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return paths.drop("settled")
 
 
+def reachable(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The ``(scope, node)`` that directed ``(scope, node, parent)`` links lead to from a null parent.
+
+    A node may have several parents, and links may form cycles. Each pass skips over the parents that are
+    reached or have one parent themselves, so a chain of length n takes about log2(n) passes.
+    """
+    known = -1
+    while True:
+        links = materialize(links.distinct())
+        reached = links.where(F.isnull("parent")).select(*scope, "node")
+        before, known = known, reached.count()
+        if known == before:
+            return reached
+        ways = links.groupBy(*scope, "node").agg(
+            F.bool_or(F.isnull("parent")).alias("reached"), F.min("parent").alias("least"), F.max("parent").alias("most")
+        )
+        skipped = F.when(F.col("reached"), None).when(F.expr("least = most"), F.col("least")).otherwise(F.col("parent"))
+        onward = lookup(links, ways.withColumnRenamed("node", "parent"), [*scope, "parent"])
+        links = onward.select(*scope, "node", skipped.alias("parent"))
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009, steps_per_pass: int = 8) -> DataFrame:
     """Weighted PageRank over ``(source, target, weight)`` edges, which are read several times.
 

@@ -27,6 +27,15 @@ def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame
     return lookup(rows, others.select(*on).distinct(), on, "semi")
 
 
+def agreeing(rows: DataFrame, wanted: DataFrame, how: str = "semi") -> DataFrame:
+    """The ``rows`` that equal some row of ``wanted`` in all its columns, nulls too; with ``anti``, the others.
+
+    If ``wanted`` is read from files, Spark knows its size, and while that is small shuffles none of the ``rows``.
+    """
+    same = " AND ".join(f"{name} <=> _wanted_{name}" for name in wanted.columns)
+    return rows.join(wanted.toDF(*[f"_wanted_{name}" for name in wanted.columns]), F.expr(same), how)
+
+
 def flag_matching(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Set the boolean column ``flag`` to whether a row's key occurs in ``others``."""
     found = others.select(*on).distinct().withColumn(flag, F.lit(True))

@@ -1,24 +1,20 @@
 """Merge batches into stored tables.
 
-Every merge is all or nothing and can be repeated without changing the result. Of a partitioned
-table it rewrites only the partitions that the batch touches; in the others it reads the key columns
-at most.
+Every merge is all or nothing, and repeating it changes and writes nothing. The batch is written out first,
+so that Spark knows its size and can pick the stored rows with its keys while scanning. Only those meet
+the batch in a shuffle, and only the rows that differ are written.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergemart.operators.dedup import first_per_key, fold
-from mergemart.operators.joins import lookup, matching
+from mergemart.operators.joins import agreeing
 from mergemart.operators.keys import LANE, fill_keys, spread_over_lanes
-from mergemart.session import cached
-from mergemart.sources.store import Store
+from mergemart.sources.store import Changes, Store
 from mergemart.sources.tables import Table
 
 LOAD_TIME = "loaded_at"
@@ -31,95 +27,109 @@ class MergePolicy:
 
     ``keep_first`` columns are set on insert only; ``keep_known`` columns are not overwritten by
     null. ``order`` ranks the rows of one batch that share a key, and may be left out only if no
-    key repeats. Merged rows for which the SQL condition ``delete_where`` holds are removed.
+    key repeats. Merged rows for which the SQL condition ``delete_where`` holds are removed. A row
+    that differs only in its ``stamps`` counts as unchanged.
     """
 
     order: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
     keep_known: tuple[str, ...] = ()
-    delete_where: str | None = None
+    delete_where: str = "false"
+    stamps: tuple[str, ...] = (LOAD_TIME,)
+
+    def fold(self, table: Table, rows: DataFrame) -> DataFrame:
+        """One row per key of ``table``, as if the ``rows`` had been merged one by one."""
+        if not self.order:
+            return rows
+        ranked = rows.drop(*set(rows.columns) - {*table.columns, *self.order})
+        return fold(ranked, table.key, self.order, self.keep_first, self.keep_known)
 
 
 OVERWRITE = MergePolicy()
 
 
-def upsert(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE) -> int:
-    """Insert the batch's new keys and update its known ones; return how many rows that made.
+def merge(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE) -> Changes:
+    """Insert the batch's new keys and update its known ones.
 
     Columns that the batch lacks stay as stored, or get the table's default in a new row, so that
     several loads can share a table. Stored rows keep their surrogate key.
     """
-    present = set(batch.columns)
-    absent = [name for name in table.columns if name not in (*present, LOAD_TIME)]
-    if policy.order:
-        ranked = batch.drop(*present - {*table.columns, *policy.order})
-        batch = fold(ranked, table.key, policy.order, policy.keep_first, policy.keep_known)
-
-    with store.transaction(), _touched_by(store, table, batch) as (batch, partitions):
-        rows, key = _as_new_rows(table, batch), table.key
-        has_stored_rows = not store.is_empty(table)
-        if has_stored_rows:
-            rows = store.read(table, partitions).withColumn(_FROM_BATCH, F.lit(False)).unionByName(rows)
-        if table.surrogate_key:
-            rows, key = spread_over_lanes(rows, key), (LANE, *key)
-        if has_stored_rows:
-            rows = fold(rows, key, [_FROM_BATCH], [*policy.keep_first, *absent], policy.keep_known)
-        if policy.delete_where:
-            rows = rows.where(f"({policy.delete_where}) IS NOT TRUE")
-        return _number_and_write(store, table, rows, partial(store.replace, partitions=partitions))
+    brought = {*batch.columns, LOAD_TIME} - set(policy.keep_first)
+    with store.transaction():
+        rows = _winners(store, table, _as_new_rows(table, policy.fold(table, batch)), [F.desc(_FROM_BATCH)])
+        deleted = f"({policy.delete_where}) IS TRUE"
+        if store.is_empty(table):
+            return _number_and_write(store, table, rows.where(f"NOT {deleted}"), store.append)
+
+        merged = {name: f"coalesce({name}, replaced.{name})" for name in policy.keep_known}
+        merged |= {name: f"if(replaced IS NULL, {name}, replaced.{name})" for name in table.types.keys() - brought}
+        same = " AND ".join(f"{name} <=> replaced.{name}" for name in table.columns if name not in policy.stamps)
+        changed = (
+            rows.selectExpr(*[f"{merged.get(name, name)} AS {name}" for name in rows.columns])
+            .where(f"if(replaced IS NULL, NOT {deleted}, {deleted} OR NOT ({same}))")
+            .withColumn("change", F.expr(f"if({deleted}, 'delete', change)"))
+        )
+        return _number_and_write(store, table, changed, store.apply)
+
+
+def upsert(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE) -> int:
+    """``merge``, returning the number of rows that were inserted or changed."""
+    return merge(store, table, batch, policy).measured["upserted"]
 
 
-def insert_missing(store: Store, table: Table, batch: DataFrame) -> int:
-    """Append the rows whose key is not stored yet, changing no other; return their number.
+def insert_missing(store: Store, table: Table, batch: DataFrame) -> Changes:
+    """Append the rows whose key is not stored yet, changing no other.
 
     The batch holds each key once. In a partitioned table a key always falls in the same partition.
     """
-    with store.transaction(), _touched_by(store, table, batch, keys_move=False) as (batch, partitions):
-        if not store.is_empty(table):
-            batch = lookup(batch, store.read(table, partitions), table.key, "anti")
+    with store.transaction():
         rows = _as_new_rows(table, batch)
+        if not store.is_empty(table):
+            rows = store.hold(rows)
+            stored = store.read(table, partitions_of(table, rows), like=rows.select(*table.key))
+            rows = agreeing(rows, stored.select(*table.key), "anti")
         if table.surrogate_key:
             rows = spread_over_lanes(rows, table.key)
-        return _number_and_write(store, table, rows, store.append)
+        return _number_and_write(store, table, rows.withColumn("change", F.lit("insert")), store.append)
 
 
-def keep_best(store: Store, table: Table, batch: DataFrame, order: Sequence[Column]) -> list[str] | None:
+def keep_best(store: Store, table: Table, batch: DataFrame, order: Sequence[Column]) -> Changes:
     """Keep per key the whole row, stored or from the batch, that comes first in ``order``.
 
     The order is a property of the rows, so it does not matter in which batch a row arrives.
-    Returns the partitions that were rewritten, or ``None`` if the whole table was.
     """
-    with store.transaction(), _touched_by(store, table, batch) as (batch, partitions):
-        rows = store.read(table, partitions).unionByName(table.conform(batch, strict=True))
-        store.replace(table, first_per_key(rows, table.key, order), partitions)
-        return partitions
+    with store.transaction():
+        best = first_per_key(table.conform(batch, strict=True), table.key, order)
+        return store.apply(table, _winners(store, table, best, [*order, F.asc(_FROM_BATCH)]))
 
 
-def partitions_of(store: Store, table: Table, rows: DataFrame) -> list[str] | None:
-    """The partitions that ``rows`` fall in, or ``None`` while the table is stored in one piece.
+def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
+    """The partitions that ``rows`` fall in, or ``None`` if the table has none.
 
     They are days or months, so the calendar bounds their number.
     """
-    if not store.is_partitioned(table):
+    if not table.partitioning:
         return None
-    values = rows.select(table.partitioning.value().cast("string")).distinct()
-    return [value for (value,) in values.collect()]
-
-
-@contextmanager
-def _touched_by(
-    store: Store, table: Table, batch: DataFrame, keys_move: bool = True
-) -> Iterator[tuple[DataFrame, list[str] | None]]:
-    """Yield the batch and the partitions that hold or will hold its keys; ``None`` means all."""
-    if not store.is_partitioned(table):
-        yield batch, None
-        return
-    source = table.partitioning.source
-    with cached(table.narrow(batch)) as batch:
-        places = batch.select(source)
-        if keys_move and source not in table.key:
-            places = places.union(matching(store.read(table), batch, table.key).select(source))
-        yield batch, partitions_of(store, table, places)
+    return [value for (value,) in rows.select(table.partitioning.value().cast("string")).distinct().collect()]
+
+
+def _winners(store: Store, table: Table, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The batch's rows that come before the stored row of their key, if any, with it as ``replaced``."""
+    rows, key = batch, table.key
+    if not store.is_empty(table):
+        batch = store.hold(batch)
+        keys_stay = table.partitioning and table.partitioning.source in key
+        stored = store.read(table, partitions_of(table, batch) if keys_stay else None, like=batch.select(*key))
+        rows = batch.withColumn(_FROM_BATCH, F.lit(True)).unionByName(stored.withColumn(_FROM_BATCH, F.lit(False)))
+    if table.surrogate_key:
+        rows, key = spread_over_lanes(rows, key), (LANE, *key)
+    if store.is_empty(table):
+        return rows.withColumn("change", F.lit("insert"))
+    pair = Window.partitionBy(*key).orderBy(*order)
+    whole_row = F.expr(f"struct({', '.join(table.columns)})")
+    ranked = rows.withColumns({"_rank": F.row_number().over(pair), "replaced": F.lead(whole_row).over(pair)})
+    change = F.expr("if(replaced IS NULL, 'insert', 'update')")
+    return ranked.where(f"_rank = 1 AND {_FROM_BATCH}").withColumn("change", change)
 
 
 def _as_new_rows(table: Table, batch: DataFrame) -> DataFrame:
@@ -127,18 +137,18 @@ def _as_new_rows(table: Table, batch: DataFrame) -> DataFrame:
     filled = {name: F.lit(table.defaults[name]).cast(table.types[name]) for name in sorted(lacking)}
     if LOAD_TIME in table.types:
         filled[LOAD_TIME] = F.current_timestamp()
-    return table.conform(batch, strict=True).withColumns({**filled, _FROM_BATCH: F.lit(True)})
+    return table.conform(batch, strict=True).withColumns(filled)
 
 
-def _number_and_write(store: Store, table: Table, rows: DataFrame, write: Callable[..., dict[str, Any]]) -> int:
+def _number_and_write(store: Store, table: Table, rows: DataFrame, write: Callable[..., Changes]) -> Changes:
     """The highest surrogate key is remembered, so none is given out twice, even after a delete."""
     counter = f"last_key.{table.name}"
     last_key = store.get_property(counter, 0)
-    measures = {"upserted": F.count_if(_FROM_BATCH)}
+    measures = {"upserted": F.count_if(F.col("change") != "delete")}
     if table.surrogate_key:
         rows = fill_keys(rows, table.key, table.surrogate_key, last_key)
         measures["highest_key"] = F.max(table.surrogate_key)
-    measured = write(table, rows, measures=measures)
-    if (measured.get("highest_key") or 0) > last_key:
-        store.set_property(counter, measured["highest_key"])
-    return measured["upserted"]
+    changes = write(table, rows, measures)
+    if (changes.measured.get("highest_key") or 0) > last_key:
+        store.set_property(counter, changes.measured["highest_key"])
+    return changes

@@ -4,23 +4,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from mergemart.cleaning.pull_requests import pull_request_records
+from mergemart.cleaning.reviews import review_records
 from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, CLEAN_REVIEWS, rebuild_clean_tables
-from mergemart.quality.validation import ValidationError, validate_clean_tables
-from mergemart.sources.landing import PULL_REQUEST, RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
+from mergemart.plans.incremental_load import FLAT_INPUTS
+from mergemart.quality.constraints import require_constraints
+from mergemart.quality.validation import ValidationError, validate_clean_rows
+from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS, REPO_METADATA, Landing
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
-from mergemart.staging.batches import latest_extraction, set_load_mark
+from mergemart.staging.batches import last_position, set_load_mark
+from mergemart.staging.loads import LOADED_THROUGH
 from mergemart.warehouse import tables
 from mergemart.warehouse.daily_metrics import load_daily_activity
+from mergemart.warehouse.dates import load_calendar
 from mergemart.warehouse.from_raw import load_dimensions
+from mergemart.warehouse.increments import remember
 from mergemart.warehouse.loading import LoadCounts
 from mergemart.warehouse.pull_request_facts import load_pull_request_facts
+from mergemart.warehouse.renames import load_repositories_by_id, under_lasting_names
+from mergemart.warehouse.repositories import KEYED_BY_ID
 from mergemart.warehouse.review_facts import load_review_facts
+from mergemart.warehouse.users import load_users
 
-VALIDATION_MODES = ("skip", "report", "fail")
-
-_EMPTIED_BY_RELOAD = (
-    *[table for table in tables.STAR_TABLES if table is not tables.DIM_DATE],
+_FACTS_AND_QUARANTINES = (
+    tables.FACT_PULL_REQUESTS,
+    tables.FACT_REVIEWS,
+    tables.FACT_DAILY_REPO_METRICS,
     tables.QUARANTINED_REPOSITORY_NAMES,
     tables.QUARANTINED_PULL_REQUESTS,
     tables.QUARANTINED_REVIEWS,
@@ -30,12 +40,36 @@ _EMPTIED_BY_RELOAD = (
 def full_reload(store: Store, landing: Landing, validation: str = "skip") -> dict[Table, LoadCounts]:
     """Empty the facts and dimensions, except the calendar, and load them from all raw records.
 
-    Raises ``MissingTablesError`` if the warehouse has not been created.
+    The nightly job and the streams carry on from here, and the next payload load brings back all that is
+    staged. Raises ``MissingTablesError`` if the warehouse has not been created.
     """
     with store.transaction():
-        store.require(*tables.STAR_TABLES)
-        store.clear(*_EMPTIED_BY_RELOAD)
-        return load_history(store, landing.pull_requests(), landing.reviews(), validation)
+        _start_afresh(store, tables.DIM_REPOSITORIES, tables.DIM_USERS)
+        store.set_property(KEYED_BY_ID, False)
+        pull_requests, reviews = landing.pull_requests(), landing.reviews()
+        return store.together(
+            lambda: load_history(store, pull_requests, reviews, validation),
+            lambda: remember(store, pull_request_records(pull_requests), review_records(reviews)),
+            lambda: set_load_mark(store, RAW_PULL_REQUESTS, last_position(pull_requests)),
+            lambda: set_load_mark(store, RAW_REVIEWS, last_position(reviews)),
+        )[0]
+
+
+def reload_by_repository_id(store: Store, landing: Landing) -> dict[Table, LoadCounts]:
+    """Reload the facts so that a renamed repository keeps those of all its names, under one row and key.
+
+    Jobs that go by name refuse such a warehouse, until ``full_reload`` turns it back.
+    """
+    with store.transaction():
+        _start_afresh(store)
+        pull_requests, reviews, metadata = landing.pull_requests(), landing.reviews(), landing.read(REPO_METADATA)
+        store.together(
+            lambda: load_calendar(store),
+            lambda: load_users(store, pull_requests, reviews),
+            lambda: load_repositories_by_id(store, pull_requests, metadata),
+            lambda: rebuild_clean_tables(store, *[under_lasting_names(raw, metadata) for raw in (pull_requests, reviews)]),
+        )
+        return _load_facts(store)
 
 
 def load_history(
@@ -43,32 +77,33 @@ def load_history(
 ) -> dict[Table, LoadCounts]:
     """Clean all raw records and upsert every table of the star schema; return each table's counts.
 
-    Rows that break a table's constraints are quarantined. With ``validation="report"`` the clean
-    tables are also validated before anything is loaded. With ``"fail"`` one violation, or one row
-    that a table turns away, undoes the whole job. The load marks are set, so incremental runs carry
-    on from here.
+    Rows that break a fact table's constraints are quarantined. With ``validation="report"`` the clean
+    tables are also validated before any fact is loaded. With ``"fail"`` the whole job is undone by one
+    violation, one row that a table turns away, or one stored row that breaks a constraint. No load mark moves.
     """
-    if validation not in VALIDATION_MODES:
-        raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {validation!r}")
-    clean, dimensions, hand_over = (
-        partial(step, store, raw_pull_requests, raw_reviews)
-        for step in (rebuild_clean_tables, load_dimensions, _hand_over_to_increments)
-    )
     with store.transaction():
         store.require(*tables.STAR_TABLES)
-        if validation == "skip":
-            counts, _ = store.together(dimensions, clean)
-        else:
-            clean()
-            validate_clean_tables(store, strict=validation == "fail")
-            counts = dimensions()
-        counts |= store.together(partial(_load_facts, store), hand_over)[0]
-        for table, loaded in counts.items():
-            if loaded.skipped and validation == "fail":
-                raise ValidationError(table, {"unloadable": loaded.skipped})
+        steps = (partial(step, store, raw_pull_requests, raw_reviews) for step in (load_dimensions, rebuild_clean_tables))
+        counts, _ = store.together(*steps)
+        validate_clean_rows(store, store.read(CLEAN_PULL_REQUESTS), store.read(CLEAN_REVIEWS), validation)
+        counts |= _load_facts(store)
+        if validation == "fail":
+            for table, loaded in counts.items():
+                if loaded.skipped:
+                    raise ValidationError(table, {"unloadable": loaded.skipped})
+            require_constraints(store)
     return counts
 
 
+def _start_afresh(store: Store, *dimensions: Table) -> None:
+    """Empty the facts, and forget with them what each feed had loaded."""
+    store.require(*tables.STAR_TABLES)
+    store.clear(*_FACTS_AND_QUARANTINES, *tables.REMEMBERED, *dimensions)
+    store.set_property(LOADED_THROUGH, 0)
+    for source in FLAT_INPUTS:
+        set_load_mark(store, source, None)
+
+
 def _load_facts(store: Store) -> dict[Table, LoadCounts]:
     """Reviews need their PR's key. The daily metrics need neither, and load alongside."""
     pull_requests = store.read(CLEAN_PULL_REQUESTS)
@@ -80,12 +115,3 @@ def _load_facts(store: Store) -> dict[Table, LoadCounts]:
         lambda: {tables.FACT_DAILY_REPO_METRICS: load_daily_activity(store, pull_requests)},
     )
     return events | days
-
-
-def _hand_over_to_increments(store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> None:
-    """Leave behind what the nightly job and the streams need to know of the loaded history."""
-    store.replace(tables.LATEST_PULL_REQUESTS, store.read(CLEAN_PULL_REQUESTS))
-    store.replace(tables.LATEST_REVIEWS, store.read(CLEAN_REVIEWS))
-    store.replace(tables.REVIEWED_PULL_REQUESTS, raw_reviews.select(*PULL_REQUEST).distinct())
-    set_load_mark(store, RAW_PULL_REQUESTS, latest_extraction(raw_pull_requests))
-    set_load_mark(store, RAW_REVIEWS, latest_extraction(raw_reviews))

@@ -1,116 +1,55 @@
-"""The nightly job: upsert what was extracted since the last run, and move the load marks."""
+"""The nightly job: take what has landed since the last run, upsert it, and move the load marks."""
 
 import logging
-from dataclasses import replace
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mergemart.cleaning.pull_requests import flag_reviewed, pull_request_versions
-from mergemart.cleaning.reviews import measure_reviews, review_records
-from mergemart.operators.dedup import newest_first
-from mergemart.operators.joins import matching
-from mergemart.operators.upsert import insert_missing, keep_best, upsert
-from mergemart.session import cached
-from mergemart.sources.landing import PULL_REQUEST, RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
+from mergemart.cleaning.pull_requests import pull_request_records
+from mergemart.cleaning.reviews import review_records
+from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS, Landing
 from mergemart.sources.store import Store
-from mergemart.staging.batches import extracted_between, extraction_cuts, latest_extraction, load_mark, set_load_mark
-from mergemart.warehouse.daily_metrics import refresh_daily_activity, remember_pull_requests
+from mergemart.staging.batches import Cut, landing_cuts, take_new_rows
+from mergemart.warehouse.daily_metrics import refresh_daily_activity
 from mergemart.warehouse.from_raw import load_dimensions
-from mergemart.warehouse.pull_request_facts import PULL_REQUEST_POLICY, load_pull_request_facts
-from mergemart.warehouse.repositories import with_repo_key
-from mergemart.warehouse.review_facts import load_review_facts, settle_first_reviews
-from mergemart.warehouse.tables import (
-    FACT_PULL_REQUESTS,
-    FACT_REVIEWS,
-    LATEST_PULL_REQUESTS,
-    LATEST_REVIEWS,
-    REVIEWED_PULL_REQUESTS,
-    STAR_TABLES,
-)
-
-logger = logging.getLogger(__name__)
-
-# A run may span several extractions. Applying them in order gives what one run for each would have.
-# A stored fact's reviewed flag follows its stored PR number, so later versions leave it alone.
-_VERSION_POLICY = replace(
-    PULL_REQUEST_POLICY,
-    order=("extracted_at", "ingest_pos"),
-    keep_first=(*PULL_REQUEST_POLICY.keep_first, "is_reviewed"),
-)
-
-
-def run_incremental_load(store: Store, landing: Landing, through: datetime | None = None) -> bool:
-    """One scheduled run over the landed raw records; see ``load_increment``."""
-    store.require(*STAR_TABLES)
-    return load_increment(store, landing.pull_requests(), landing.reviews(), through)
+from mergemart.warehouse.increments import Arrivals, remember, restate_from_versions
+from mergemart.warehouse.tables import STAR_TABLES
 
+FLAT_INPUTS = (RAW_PULL_REQUESTS, RAW_REVIEWS)
 
-def backfill(store: Store, landing: Landing, run_count: int) -> None:
-    """Catch up on a long history in ``run_count`` runs of about equal size, each published on its own."""
-    waiting = extracted_between(landing.pull_requests(), load_mark(store, RAW_PULL_REQUESTS), None)
-    for through in [*extraction_cuts(waiting, run_count), None]:
-        run_incremental_load(store, landing, through)
+logger = logging.getLogger(__name__)
 
 
-def load_increment(
-    store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame, through: datetime | None = None
-) -> bool:
-    """Load the extractions after the stored marks, up to ``through`` if given; return if there were any.
+def run_incremental_load(store: Store, landing: Landing, through: Cut | None = None) -> bool:
+    """Load the raw records that landed after the stored marks, however old their extraction; return if there were any.
 
     The marks are published with the tables, so a run that is stopped loses and repeats nothing.
     """
-    sources = (RAW_PULL_REQUESTS, RAW_REVIEWS)
     with store.transaction():
-        pull_requests = extracted_between(raw_pull_requests, load_mark(store, RAW_PULL_REQUESTS), through)
-        reviews = extracted_between(raw_reviews, load_mark(store, RAW_REVIEWS), through)
-        next_marks = store.together(lambda: latest_extraction(pull_requests), lambda: latest_extraction(reviews))
-        if not any(next_marks):
-            logger.info("nothing was extracted since the last run")
+        store.require(*STAR_TABLES)
+        arrived = take_new_rows(store, landing, FLAT_INPUTS, through)
+        if not arrived:
+            logger.info("nothing has landed since the last run")
             return False
-
-        months, *_ = store.together(
-            lambda: remember_pull_requests(store, pull_requests),
-            lambda: keep_best(store, LATEST_REVIEWS, review_records(reviews), newest_first()),
-            lambda: insert_missing(store, REVIEWED_PULL_REQUESTS, reviews.select(*PULL_REQUEST).distinct()),
-            lambda: _flag_stored_facts(store, reviews),
-            lambda: load_dimensions(store, pull_requests, reviews),
-        )
-        store.together(
-            lambda: _load_facts(store, pull_requests, reviews),
-            lambda: refresh_daily_activity(store, months),
-        )
-        for source, mark in zip(sources, next_marks, strict=True):
-            if mark:
-                set_load_mark(store, source, mark)
+        load_records(store, pull_request_records(arrived[RAW_PULL_REQUESTS]), review_records(arrived[RAW_REVIEWS]))
     return True
 
 
-def _flag_stored_facts(store: Store, new_reviews: DataFrame) -> None:
-    """Mark the PRs of earlier runs that get their first review in this one."""
-    if store.is_empty(FACT_PULL_REQUESTS):
-        return
-    unreviewed = store.read(FACT_PULL_REQUESTS).where(~F.col("is_reviewed"))
-    reviewed = with_repo_key(store, new_reviews.select(*PULL_REQUEST).distinct())
-    flags = matching(unreviewed, reviewed, ["repo_key", "pr_number"]).select(
-        *FACT_PULL_REQUESTS.key, "date_key", F.lit(True).alias("is_reviewed")
-    )
-    upsert(store, FACT_PULL_REQUESTS, flags)
-
+def backfill(store: Store, landing: Landing, run_count: int) -> None:
+    """Catch up on a long history in ``run_count`` runs of about equal size, each published on its own."""
+    for through in landing_cuts(store, landing, FLAT_INPUTS, run_count):
+        run_incremental_load(store, landing, through)
 
-def _load_facts(store: Store, new_pull_requests: DataFrame, new_reviews: DataFrame) -> None:
-    """Load the new PR versions, then all known reviews of every PR that this run touches.
 
-    That picks up reviews which arrived before their PR, and moves the first-review flag when an
-    earlier review turns up late.
-    """
-    versions = flag_reviewed(pull_request_versions(new_pull_requests), store.read(REVIEWED_PULL_REQUESTS))
-    load_pull_request_facts(store, versions, _VERSION_POLICY)
-    touched = new_pull_requests.select(*PULL_REQUEST).union(new_reviews.select(*PULL_REQUEST))
-    had_reviews = not store.is_empty(FACT_REVIEWS)
-    with cached(matching(store.read(LATEST_REVIEWS), touched, PULL_REQUEST)) as reviews:
-        pull_requests = matching(store.read(LATEST_PULL_REQUESTS), touched, PULL_REQUEST)
-        load_review_facts(store, measure_reviews(reviews, pull_requests, contenders=reviews))
-    if had_reviews:
-        settle_first_reviews(store)
+def load_records(
+    store: Store,
+    pull_requests: DataFrame,
+    reviews: DataFrame,
+    restate: Callable[[Store, Arrivals], None] = restate_from_versions,
+) -> None:
+    """Take typed records of any feed into the dimensions, the facts and the daily metrics, all or nothing."""
+    with store.transaction():
+        arrivals, _ = store.together(
+            lambda: remember(store, pull_requests, reviews), lambda: load_dimensions(store, pull_requests, reviews)
+        )
+        store.together(lambda: restate(store, arrivals), lambda: refresh_daily_activity(store, arrivals.newest))

@@ -1,34 +1,108 @@
-"""The whole way from landed JSON responses, through staging and the clean tables, to the star schema."""
+"""From landed JSON responses, through staging, to the star schema. Each run parses and loads only new ones.
 
-from mergemart.plans.full_load import load_history
-from mergemart.sources.landing import PR_DETAILS, PR_PAYLOADS, REVIEW_PAYLOADS, Landing
+Staging is published before the load starts, and each has its own marks. If the load fails, a restart with the
+same ``run_id`` resumes from staging and does not read the payloads again.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mergemart.cleaning.pull_requests import flag_reviewed, pull_request_records
+from mergemart.cleaning.reviews import measure_reviews, review_records
+from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, CLEAN_REVIEWS
+from mergemart.operators.dedup import first_per_key, newest_first
+from mergemart.operators.joins import agreeing
+from mergemart.operators.upsert import merge
+from mergemart.plans.incremental_load import load_records
+from mergemart.quality.constraints import require_constraints
+from mergemart.quality.validation import ValidationError, validate_clean_rows
+from mergemart.sources.landing import PULL_REQUEST, REVIEW, Landing
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
-from mergemart.staging.loads import append_to_history
-from mergemart.staging.tables import PULL_REQUEST_HISTORY, REVIEW_HISTORY
-from mergemart.warehouse.loading import LoadCounts
-from mergemart.warehouse.tables import STAR_TABLES
+from mergemart.staging import tables as staging
+from mergemart.staging.batches import Cut
+from mergemart.staging.loads import LOADED_THROUGH, STAGED_THROUGH, stage_new_payloads
+from mergemart.staging.payloads import DETAIL_CALL, with_details
+from mergemart.warehouse import increments, tables
+from mergemart.warehouse.increments import Arrivals, restate_from_versions
+from mergemart.warehouse.pull_request_facts import PULL_REQUEST_POLICY
 
-_STAGED_RUN = "staged_run_id"
+# In the warehouse, a payload's position is counted on from here, so that it follows every flat record's.
+FIRST_PAYLOAD_POSITION = 1 << 62
 
 
-def load_payloads(store: Store, landing: Landing, run_id: str, validation: str = "report") -> dict[Table, LoadCounts]:
-    """Stage the landed payloads under ``run_id``, then load the warehouse from staging.
+def run_payload_load(store: Store, landing: Landing, run_id: str, through: Cut | None = None) -> bool:
+    """One scheduled run, which gives the facts that the nightly job would; return if there was anything to load."""
+    stage_new_payloads(store, landing, run_id, through)
+    return load_from_staging(store)
 
-    Staging is published before the load starts. If the load fails, a restart with the same
-    ``run_id`` resumes from staging and does not read the payloads again.
+
+def load_payloads(store: Store, landing: Landing, run_id: str, validation: str = "report") -> bool:
+    """One run by way of the clean tables, which gives the facts that a reload would: only newest records count.
+
+    See ``full_load.load_history`` for the modes of ``validation``.
     """
+    stage_new_payloads(store, landing, run_id)
     with store.transaction():
-        if store.get_property(_STAGED_RUN) != run_id:
-            inputs = [landing.read(table) for table in (PR_PAYLOADS, PR_DETAILS, REVIEW_PAYLOADS)]
-            append_to_history(store, *inputs, run_id=run_id)
-            store.set_property(_STAGED_RUN, run_id)
-    return load_from_staging(store, validation)
+        loaded = load_from_staging(store, partial(_restate_from_newest, validation=validation))
+        if loaded and validation == "fail":
+            require_constraints(store)
+    return loaded
 
 
-def load_from_staging(store: Store, validation: str = "report") -> dict[Table, LoadCounts]:
-    """Upsert the warehouse from the staged history, creating its tables if need be."""
+def load_from_staging(store: Store, restate: Callable[[Store, Arrivals], None] = restate_from_versions) -> bool:
+    """Load what jobs and streams have staged since the last load, creating the star schema if need be."""
     with store.transaction():
-        store.require(PULL_REQUEST_HISTORY, REVIEW_HISTORY)
-        store.create(*STAR_TABLES)
-        return load_history(store, store.read(PULL_REQUEST_HISTORY), store.read(REVIEW_HISTORY), validation)
+        store.create(*tables.STAR_TABLES)
+        staged, loaded = store.get_property(STAGED_THROUGH, 0), store.get_property(LOADED_THROUGH, 0)
+        if staged == loaded:
+            return False
+
+        def unloaded(*sources: Table) -> DataFrame:
+            rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(store.read, sources))
+            position = F.col("ingest_pos") + FIRST_PAYLOAD_POSITION
+            return rows.where(F.col("staging_no") > loaded).drop("raw_payload").withColumn("ingest_pos", position)
+
+        pull_requests = pull_request_records(unloaded(staging.PULL_REQUEST_HISTORY, staging.LANDED_PULL_REQUESTS))
+        reviews = review_records(unloaded(staging.REVIEW_HISTORY, staging.LANDED_REVIEWS))
+        load_records(store, _with_sizes(store, pull_requests, unloaded(staging.DETAIL_HISTORY)), reviews, restate)
+        store.set_property(LOADED_THROUGH, staged)
+    return True
+
+
+def _with_sizes(store: Store, new_records: DataFrame, new_details: DataFrame) -> DataFrame:
+    """The new PR records, and the known ones whose detail response came late, each with the last such response."""
+    answered = store.read(tables.PULL_REQUEST_VERSIONS, like=store.hold(new_details.select(*DETAIL_CALL).distinct()))
+    records = tables.PULL_REQUEST_VERSIONS.conform(new_records).unionByName(answered)
+    records = store.hold(records.drop("lines_added", "lines_deleted", "files_changed", "detail_pos"))
+    details = store.read(staging.DETAIL_HISTORY, like=records.select(*DETAIL_CALL).distinct())
+    return store.hold(with_details(records, details).withColumnRenamed("changed_files", "files_changed"))
+
+
+def _restate_from_newest(store: Store, arrivals: Arrivals, validation: str) -> None:
+    """Clean, validate and load again the PRs that the new records name, or that their reviews have ever named."""
+    named = store.read(tables.REVIEW_RECORDS, like=arrivals.reviews.touched(*REVIEW)).select(*PULL_REQUEST)
+    numbers = store.hold(named.union(arrivals.versions.after.select(*PULL_REQUEST)).distinct())
+    review_ids = store.hold(store.read(tables.REVIEW_RECORDS, like=numbers).select(*REVIEW).distinct())
+    reviews = store.hold(first_per_key(store.read(tables.REVIEW_RECORDS, like=review_ids), REVIEW, newest_first()))
+    newest = first_per_key(store.read(tables.PULL_REQUEST_VERSIONS, like=numbers), PULL_REQUEST, newest_first())
+    pull_requests = store.hold(flag_reviewed(newest, reviews))
+    firsts = store.read(tables.FIRST_REVIEW_RECORDS, like=numbers)
+    cleaned = store.together(
+        lambda: merge(store, CLEAN_PULL_REQUESTS, pull_requests),
+        lambda: merge(store, CLEAN_REVIEWS, measure_reviews(agreeing(reviews, numbers), pull_requests, firsts)),
+    )
+    validate_clean_rows(store, cleaned[0].after, cleaned[1].after, validation)
+
+    ids = store.hold(cleaned[0].touched(*increments.PULL_REQUEST_ID))
+    records = store.read(CLEAN_PULL_REQUESTS, like=ids)
+    facts = increments.restate_pull_requests(store, ids, records, PULL_REQUEST_POLICY)
+    numbers = store.hold(numbers.union(increments.relinked_numbers(store, facts)))
+    increments.restate_reviews(store, store.read(CLEAN_REVIEWS, like=numbers))
+    if validation == "fail":
+        for quarantine in (tables.QUARANTINED_PULL_REQUESTS, tables.QUARANTINED_REVIEWS):
+            if count := store.read(quarantine, like=numbers).count():
+                raise ValidationError(quarantine, {"unloadable": count})

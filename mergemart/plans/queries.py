@@ -6,17 +6,34 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergemart.analytics.headline import weekly_kpis
 from mergemart.analytics.summaries import repository_summary
-from mergemart.plans.full_load import full_reload, load_history
-from mergemart.plans.incremental_load import backfill
-from mergemart.plans.payload_load import load_payloads
+from mergemart.operators.joins import lookup
+from mergemart.plans.full_load import full_reload, load_history, reload_by_repository_id
+from mergemart.plans.graphql_sweep import load_sweeps, sweep_report
+from mergemart.plans.incremental_load import FLAT_INPUTS, backfill, run_incremental_load
+from mergemart.plans.payload_load import load_payloads, run_payload_load
 from mergemart.quality.constraints import constraint_violations
-from mergemart.sources.landing import Landing
+from mergemart.quality.reconciliation import fact_differences
+from mergemart.sources.landing import REPO_FILES, REPO_TRACKING, Landing
 from mergemart.sources.store import Store
+from mergemart.staging.batches import landing_cuts
+from mergemart.staging.loads import PAYLOAD_INPUTS
+from mergemart.staging.retention import purge_history
+from mergemart.warehouse import tables
+from mergemart.warehouse.daily_metrics import load_file_counts
 from mergemart.warehouse.dates import create_warehouse
-from mergemart.warehouse.star import StoredStar, repository_names
-from mergemart.warehouse.tables import FACT_DAILY_REPO_METRICS
-from mergemart.warehouse.views import VW_PULL_REQUESTS
+from mergemart.warehouse.file_snapshots import count_files
+from mergemart.warehouse.repositories import repository_keys
+from mergemart.warehouse.star import StoredStar
+from mergemart.warehouse.views import VW_PULL_REQUESTS, VW_REVIEWS, create_views
+
+_NIGHTLY_FACT = (
+    *("repo_full_name", "github_pr_id", "pr_number", "title", "created_at"),
+    *("state", "merged_at", "cycle_time_hours", "is_reviewed", "last_extracted_at"),
+)
+_PULL_REQUEST_COUNTS = ("pr_count", "merged_count", "reviewed_count")
+_OTHER_COUNTS = ("review_count", "first_review_count", "daily_rows")
 
 
 def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,36 +70,107 @@ def payloads_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take landed JSON responses all the way to the star schema and count what arrived per repository."""
     store = Store.scratch(spark)
     load_payloads(store, Landing(spark, data_dir), run_id=str(uuid.uuid4()))
-    star = StoredStar(store)
-    pull_requests = (
-        star.pull_requests("repo_key", "state", "is_reviewed", "lines_added")
-        .groupBy("repo_key")
-        .agg(
-            F.count("*").alias("pr_count"),
-            F.count_if(F.col("state") == "merged").alias("merged_count"),
-            F.count_if("is_reviewed").alias("reviewed_count"),
-            F.sum("lines_added").alias("lines_added"),
-        )
+    name = F.col("full_name").alias("repo_full_name")
+    return _repository_accounts(store).select(name, *_PULL_REQUEST_COUNTS, "lines_added", *_OTHER_COUNTS)
+
+
+def renamed_repository_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema by repository id, and count each repository's names and facts."""
+    store = _new_warehouse(spark)
+    reload_by_repository_id(store, Landing(spark, data_dir))
+    identity = ("github_repo_id", "full_name", "name_count")
+    return _repository_accounts(store).select(*identity, *_PULL_REQUEST_COUNTS, *_OTHER_COUNTS)
+
+
+def daily_incremental_load(spark: SparkSession, data_dir: str, run_count: int = 3) -> DataFrame:
+    """The PR facts after taking all landed records in ``run_count`` runs of the nightly job."""
+    return VW_PULL_REQUESTS.read(_nightly_warehouse(spark, data_dir, run_count), *_NIGHTLY_FACT)
+
+
+def incremental_review_facts(spark: SparkSession, data_dir: str, run_count: int = 3) -> DataFrame:
+    """The review facts after the same runs: early reviews are loaded, and first reviews decided across runs."""
+    submission = ("github_review_id", "review_key", "repo_full_name", "github_pr_id", "submitted_at", "date_key")
+    outcome = ("review_state", "response_time_hours", "comments_count", "is_first_review")
+    return VW_REVIEWS.read(_nightly_warehouse(spark, data_dir, run_count), *submission, *outcome)
+
+
+def incremental_payload_load(spark: SparkSession, data_dir: str, run_count: int = 3) -> DataFrame:
+    """The PR facts, with sizes and reviews, after taking all JSON responses in ``run_count`` nightly runs."""
+    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+    for through in landing_cuts(store, landing, PAYLOAD_INPUTS, run_count):
+        run_payload_load(store, landing, str(uuid.uuid4()), through)
+    reviews = store.read(tables.FACT_REVIEWS).groupBy("pr_key").agg(
+        F.count("*").alias("review_count"),
+        F.max(F.when(F.col("is_first_review"), F.col("response_time_hours"))).alias("first_response_hours"),
     )
-    reviews = (
-        star.reviews("repo_key", "is_first_review")
-        .groupBy("repo_key")
-        .agg(F.count("*").alias("review_count"), F.count_if("is_first_review").alias("first_review_count"))
+    facts = VW_PULL_REQUESTS.read(store, "pr_key", *_NIGHTLY_FACT, "lines_added", "lines_deleted", "files_changed")
+    return facts.join(reviews, "pr_key", "left").fillna({"review_count": 0}).drop("pr_key")
+
+
+def shared_warehouse_upkeep(spark: SparkSession, data_dir: str, run_count: int = 2) -> DataFrame:
+    """Facts and activity per repository and day, after both feeds took turns on one warehouse with purges between."""
+    landing, store = Landing(spark, data_dir), _new_warehouse(spark)
+    cuts = [landing_cuts(store, landing, inputs, run_count) for inputs in (FLAT_INPUTS, PAYLOAD_INPUTS)]
+    for flat_cut, payload_cut in zip(*cuts, strict=True):
+        run_incremental_load(store, landing, flat_cut)
+        run_payload_load(store, landing, str(uuid.uuid4()), payload_cut)
+        purge_history(store)
+        store.release_replaced()
+
+    day = list(tables.FACT_DAILY_REPO_METRICS.key)
+    days = store.read(tables.FACT_DAILY_REPO_METRICS)
+    for table, name in ((tables.FACT_PULL_REQUESTS, "pr_facts"), (tables.FACT_REVIEWS, "review_facts")):
+        days = days.join(store.read(table).groupBy(day).agg(F.count("*").alias(name)), day, "full")
+    named = lookup(days.fillna(0, ["pr_facts", "review_facts"]), repository_keys(store), ["repo_key"])
+    return named.select(*tables.REPOSITORY_DAY, "pr_facts", "review_facts", *tables.ACTIVITY_MEASURES)
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, run_count: int = 3) -> DataFrame:
+    """The facts in which a warehouse kept by nightly runs differs from a reload of the same records."""
+    landing, reloaded = Landing(spark, data_dir), _new_warehouse(spark)
+    load_history(reloaded, landing.pull_requests(), landing.reviews())
+    return fact_differences(_nightly_warehouse(spark, data_dir, run_count), reloaded)
+
+
+def warehouse_kpi_report(spark: SparkSession, data_dir: str, repository: str | None = None) -> DataFrame:
+    """All five headline figures per repository and week, through views that were defined before the load."""
+    landing, store = Landing(spark, data_dir), _new_warehouse(spark)
+    create_views(store, prefix="kpi_")
+    with store.transaction():
+        load_history(store, landing.pull_requests(), landing.reviews())
+        load_file_counts(store, count_files(landing.read(REPO_FILES), landing.read(REPO_TRACKING)))
+    return weekly_kpis(spark, repository, prefix="kpi_")
+
+
+def graphql_sweep_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of each repository fetched as GraphQL pages, and whether its latest listing reached its end."""
+    store = Store.scratch(spark)
+    load_sweeps(store, Landing(spark, data_dir))
+    return sweep_report(store)
+
+
+def _repository_accounts(store: Store) -> DataFrame:
+    """Each row of the repository dimension with the counts of its facts."""
+    pull_requests = store.read(tables.FACT_PULL_REQUESTS).groupBy("repo_key").agg(
+        F.count("*").alias("pr_count"),
+        F.count_if(F.col("state") == "merged").alias("merged_count"),
+        F.count_if("is_reviewed").alias("reviewed_count"),
+        F.sum("lines_added").alias("lines_added"),
     )
-    days = store.read(FACT_DAILY_REPO_METRICS).groupBy("repo_key").agg(F.count("*").alias("daily_rows"))
-    account = repository_names(star)
+    reviews = store.read(tables.FACT_REVIEWS).groupBy("repo_key").agg(
+        F.count("*").alias("review_count"), F.count_if("is_first_review").alias("first_review_count")
+    )
+    days = store.read(tables.FACT_DAILY_REPO_METRICS).groupBy("repo_key").agg(F.count("*").alias("daily_rows"))
+    account = store.read(tables.DIM_REPOSITORIES)
     for counts in (pull_requests, reviews, days):
         account = account.join(counts, "repo_key", "left")
-    return account.drop("repo_key", "org_name").fillna(0)
+    return account.fillna(0)
 
 
-def daily_incremental_load(spark: SparkSession, data_dir: str, run_count: int = 3) -> DataFrame:
-    """The PR facts after catching up on all extractions in ``run_count`` runs of the nightly job."""
+def _nightly_warehouse(spark: SparkSession, data_dir: str, run_count: int) -> Store:
     store = _new_warehouse(spark)
     backfill(store, Landing(spark, data_dir), run_count)
-    opening = ("repo_full_name", "github_pr_id", "pr_number", "title", "created_at")
-    outcome = ("state", "merged_at", "cycle_time_hours", "is_reviewed", "last_extracted_at")
-    return VW_PULL_REQUESTS.read(store, *opening, *outcome)
+    return store
 
 
 def _new_warehouse(spark: SparkSession) -> Store:

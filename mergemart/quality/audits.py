@@ -10,6 +10,7 @@ from mergemart.cleaning.pull_requests import clean_pull_requests
 from mergemart.cleaning.reviews import current_reviews
 from mergemart.functions.names import numbered, stand_in_repo_id
 from mergemart.operators.dedup import repeated_keys
+from mergemart.operators.joins import lookup
 from mergemart.sources.landing import PULL_REQUEST, RAW_PULL_REQUESTS, RAW_REVIEWS
 from mergemart.sources.tables import Table
 from mergemart.warehouse.dates import calendar_days
@@ -133,20 +134,18 @@ def column_limits(raw: DataFrame, table: Table) -> DataFrame:
 def repeats_per_extraction(raw: DataFrame, table: Table) -> DataFrame:
     """Per extraction: its new keys, its keys known from earlier ones, and the repeats within it.
 
-    A repeat conflicts if it differs from the kept record in more than position and run id. Records
-    are compared by a 64-bit fingerprint, so that only their keys are shuffled.
+    A repeat conflicts if it differs from the kept record in more than position and run id. Only the
+    records of keys that an extraction repeats are compared, and so shuffled whole.
     """
+    sighting = [*table.key, "extracted_at"]
     content = [name for name in table.columns if name not in ("ingest_pos", "run_id")]
-    # The hash skips nulls, so which columns are null is hashed as well.
-    fingerprint = F.xxhash64(*content, *map(F.isnull, content))
-    variants = raw.groupBy(*table.key, "extracted_at", fingerprint).agg(
+    counted = raw.groupBy(sighting).count()
+    variants = lookup(raw, counted.where("count > 1"), sighting, "semi").groupBy(content).agg(
         F.count("*").alias("copies"), F.min("ingest_pos").alias("first_pos")
     )
-    per_key = variants.groupBy(*table.key, "extracted_at").agg(
-        F.sum("copies").alias("records"), F.min_by("copies", "first_pos").alias("like_kept")
-    )
-    per_extraction = per_key.groupBy("extracted_at").agg(
-        F.sum("records").alias("row_count"), F.count("*").alias("key_count"), F.sum("like_kept").alias("like_kept")
+    like_kept = variants.groupBy(sighting).agg(F.min_by("copies", "first_pos").alias("like_kept"))
+    per_extraction = counted.join(like_kept, sighting, "left").fillna({"like_kept": 1}).groupBy("extracted_at").agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("key_count"), F.sum("like_kept").alias("like_kept")
     )
     first_seen = raw.groupBy(*table.key).agg(F.min("extracted_at").alias("extracted_at"))
     newcomers = first_seen.groupBy("extracted_at").agg(F.count("*").alias("new_keys"))

@@ -11,6 +11,7 @@ from mergemart.cleaning.pull_requests import PULL_REQUEST_STATES
 from mergemart.cleaning.reviews import REVIEW_STATES
 from mergemart.operators.dedup import repeated_keys
 from mergemart.operators.rules import Rule, max_length, not_negative, required
+from mergemart.quality.validation import ValidationError
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 from mergemart.warehouse import tables
@@ -102,6 +103,15 @@ def constraint_violations(store: Store, constraints: Sequence[Constraints] = STA
     return reduce(lambda left, right: left.union(right), counts)
 
 
+def require_constraints(store: Store, constraints: Sequence[Constraints] = STAR_CONSTRAINTS) -> None:
+    """Raise ``ValidationError`` for the first table with a broken constraint, which undoes an open transaction."""
+    broken = constraint_violations(store, constraints).where("violating_rows > 0").collect()
+    for declared in constraints:
+        failures = {row.constraint_name: row.violating_rows for row in broken if row.table_name == declared.table.name}
+        if failures:
+            raise ValidationError(declared.table, failures)
+
+
 def _violation_counts(store: Store, declared: Constraints) -> list[DataFrame]:
     rows = store.read(declared.table)
     per_rule = rows.agg(*[F.count_if(rule.broken).alias(rule.name) for rule in declared.row_rules()])

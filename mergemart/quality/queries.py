@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergemart.cleaning.reviews import SUBMITTED_STATES
-from mergemart.cleaning.tables import rebuild_clean_tables
+from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, CLEAN_REVIEWS, rebuild_clean_tables
 from mergemart.quality import audits, validation
 from mergemart.quality.gate import BATCH_OUTCOMES, gate_batches
 from mergemart.quality.payload_schemas import field_report
@@ -47,7 +47,8 @@ def clean_record_validation(spark: SparkSession, data_dir: str, strict: bool = F
     """How many clean PRs and reviews break each rule. If ``strict``, any violation fails the job."""
     landing, store = Landing(spark, data_dir), Store.scratch(spark)
     rebuild_clean_tables(store, landing.pull_requests(), landing.reviews())
-    validation.validate_clean_tables(store, strict)
+    clean = store.read(CLEAN_PULL_REQUESTS), store.read(CLEAN_REVIEWS)
+    validation.validate_clean_rows(store, *clean, "fail" if strict else "report")
     sources = {
         "pr_clean": validation.clean_pull_request_validator(),
         "review_clean": validation.clean_review_validator(),

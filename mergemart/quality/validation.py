@@ -16,6 +16,8 @@ from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 
+VALIDATION_MODES = ("skip", "report", "fail")
+
 logger = logging.getLogger(__name__)
 
 
@@ -128,9 +130,12 @@ def clean_review_validator(allowed_states: Sequence[str] = SUBMITTED_STATES) ->
     return Validator(CLEAN_REVIEWS, rules)
 
 
-def validate_clean_tables(store: Store, strict: bool = False) -> list[dict[str, int]]:
-    """Report on both stored clean tables; return the failures per rule of each."""
-    return store.together(
-        lambda: clean_pull_request_validator().report(store, store.read(CLEAN_PULL_REQUESTS), strict),
-        lambda: clean_review_validator().report(store, store.read(CLEAN_REVIEWS), strict),
-    )
+def validate_clean_rows(store: Store, pull_requests: DataFrame, reviews: DataFrame, mode: str = "report") -> None:
+    """Report on clean PRs and reviews, ``skip`` that, or ``fail`` at any violation."""
+    if mode not in VALIDATION_MODES:
+        raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {mode!r}")
+    if mode != "skip":
+        store.together(
+            lambda: clean_pull_request_validator().report(store, pull_requests, strict=mode == "fail"),
+            lambda: clean_review_validator().report(store, reviews, strict=mode == "fail"),
+        )

@@ -9,6 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mergemart.sources.filesystem import Folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a year of day folders directly takes less time than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Cached batches are read two or three times and then dropped; compressing them does not pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A load generates some hundred classes, and the next batch needs the same ones.
@@ -50,7 +54,7 @@ def scratch_path(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{_single_machine_folder().name}"
     return f"{root.rstrip('/')}/mergemart-{uuid.uuid4().hex}"
@@ -71,10 +75,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are computed from. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the new folder is removed again when the block ends."""
+    root, _, name = scratch_path(rows.sparkSession).rpartition("/")
+    rows.write.parquet(f"{root}/{name}")
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
+    finally:
+        Folder(rows.sparkSession, root).remove(name)
 
 
 @contextmanager

@@ -22,11 +22,6 @@ class Folder:
         """The names that match ``pattern``, sorted."""
         return [self._name(status) for status in self._fs.globStatus(self._at(pattern)) or []]
 
-    def last(self, pattern: str) -> str | None:
-        """The last name that ``glob`` would return, without fetching the others."""
-        found = self._fs.globStatus(self._at(pattern))
-        return self._name(found[len(found) - 1]) if found else None
-
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -47,6 +42,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller made, with all that is in it."""
+        self._fs.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

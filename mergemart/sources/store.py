@@ -7,9 +7,10 @@ currently make up each table::
     <root>/<table>/write_id=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/_snapshots/<number>.json
 
-Nothing is visible until the next snapshot appears, and no file is ever changed or removed. A frame
-that was read before a write therefore keeps showing the earlier rows. One application at a time writes
-to a store, and any number read it.
+Nothing is visible until the next snapshot appears, and no file is ever changed. A merge therefore
+rewrites nothing: it appends the rows that change to ``<table>_changes``, and reading leaves out the rows
+that they replace, until ``plans.upkeep.compact`` folds them in. One application at a time writes to a
+store, and any number read it.
 """
 
 import copy
@@ -18,26 +19,26 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mergemart.session import input_bytes, scratch_path
+from mergemart.operators.joins import agreeing
+from mergemart.session import scratch_path, written
 from mergemart.sources.filesystem import Folder
 from mergemart.sources.tables import Table
 
-# Below this size, rewriting a whole table costs less than handling a small file per month.
-PARTITION_FROM_BYTES = 128 << 20
-
-# A stream appends a folder with every batch. This many in one partition are rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 32
-
 _WHOLE_TABLE = ""
 
+# By name: the root of a store, and what to do whenever this application publishes to it.
+_followers: dict[str, tuple[str, Callable[["Store"], object]]] = {}
+
 
 class MissingTablesError(LookupError):
     """A job needs tables that have not been created; ``names`` lists them."""
@@ -51,17 +52,48 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing of this transaction is visible; run it again."""
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What one merge did to a table, read back from just the files that it wrote."""
+
+    table: Table
+    measured: Mapping[str, Any]
+    read_written: Callable[[], DataFrame]
+
+    def __bool__(self) -> bool:
+        return self.measured["row_count"] > 0
+
+    @property
+    def before(self) -> DataFrame:
+        """The rows that were updated or deleted, as they had been."""
+        return self._log.where("change <> 'insert'").select("replaced.*")
+
+    @property
+    def after(self) -> DataFrame:
+        """The rows that were inserted or updated, as they are now."""
+        return self.table.narrow(self._log.where("change IS DISTINCT FROM 'delete'"))
+
+    def touched(self, *columns: str) -> DataFrame:
+        """The distinct values that ``columns`` had before or have now."""
+        return self.before.select(*columns).union(self.after.select(*columns)).distinct()
+
+    @cached_property
+    def _log(self) -> DataFrame:
+        return self.table.change_log.conform(self.read_written())
+
+
 class Store:
     """A folder of tables and of small named properties, such as load marks, that change with them."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_from_bytes: int = PARTITION_FROM_BYTES) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._partition_from_bytes = partition_from_bytes
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._snapshot: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
         self._writer = threading.Lock()
         self._in_transaction = ContextVar("in_transaction", default=False)
+        self._held = ExitStack()
+        self._own_folders: set[str] = set()
         self.refresh()
 
     @classmethod
@@ -75,10 +107,20 @@ class Store:
         return self._snapshot["version"]
 
     def refresh(self) -> None:
-        """Move on to the latest published snapshot."""
-        latest = self._folder.last("_snapshots/*.json")
-        if latest:
-            self._snapshot = json.loads(self._folder.read_text(latest))
+        """Move on to the latest published snapshot. They are numbered without gaps, so a few probes find it."""
+        latest, step = self.version, 1
+        while step:
+            if self._folder.is_file(_snapshot_name(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        if latest > self.version:
+            self._snapshot = json.loads(self._folder.read_text(_snapshot_name(latest)))
+
+    def follow(self, name: str, update: Callable[["Store"], object]) -> None:
+        """Call ``update`` now, and whenever this application publishes to the same folder, until ``name`` is reused."""
+        _followers[name] = (self.root, update)
+        update(self)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -89,7 +131,7 @@ class Store:
         if self._in_transaction.get():
             yield
             return
-        with self._writer:
+        with self._writer, self._held:
             self.refresh()
             before = copy.deepcopy(self._snapshot)
             self._in_transaction.set(True)
@@ -102,6 +144,9 @@ class Store:
                 raise
             finally:
                 self._in_transaction.set(False)
+            for root, update in list(_followers.values()):
+                if root == self.root and self.version > before["version"]:
+                    update(self)
 
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run steps that write different tables side by side in one transaction; return their results."""
@@ -109,6 +154,10 @@ class Store:
             running = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
             return [step.result() for step in running]
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once for the open transaction; see ``session.written``."""
+        return self._held.enter_context(written(rows))
+
     def create(self, *tables: Table) -> None:
         """Create, empty, those of the tables that do not exist yet."""
         with self.transaction():
@@ -126,32 +175,32 @@ class Store:
         with self.transaction():
             for table in tables:
                 self._snapshot["tables"][table.name] = {}
+                self._snapshot["tables"].pop(table.change_log.name, None)
 
     def is_empty(self, table: Table) -> bool:
-        """Whether the table has no rows, answered without a Spark job."""
-        return not self._folders(table)
-
-    def is_partitioned(self, table: Table) -> bool:
-        """Whether the table's rows lie in partition folders, which can be replaced one by one."""
-        return not self.is_empty(table) and _WHOLE_TABLE not in self._folders(table)
-
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some ``partitions``. A table never written has none."""
-        paths = [
-            f"{self.root}/{folder}"
-            for partition, folders in self._folders(table).items()
-            if partitions is None or partition in (*partitions, _WHOLE_TABLE)
-            for folder in folders
-        ]
-        if not paths:
-            return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl)
-        if self.is_partitioned(table):
-            return table.narrow(reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths))
-        rows = reader.parquet(*paths)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(table.partitioning.column).cast("string").isin(*partitions))
+        """Whether the table has no files, answered without a Spark job. Deleted rows count until compaction."""
+        return not (self.folders(table) or self.folders(table.change_log))
+
+    def folders(self, table: Table) -> dict[str, list[str]]:
+        """The folders of each of the table's partitions, relative to the root."""
+        return self._snapshot["tables"].get(table.name, {})
+
+    def read(self, table: Table, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The table's rows: all, those of some ``partitions``, or those ``agreeing`` with a row of ``like``."""
+        wanted = {name: paths for name, paths in self.folders(table).items() if partitions is None or name in partitions}
+        rows = self._scan(table, wanted)
+        if not self.folders(table.change_log):
+            return rows if like is None else agreeing(rows, like)
+
+        log = self._scan(table.change_log, self.folders(table.change_log))
+        logged = log.where("change <> 'delete'").select(*table.columns, "change_no")
+        if partitions is not None:
+            logged = logged.where(F.col(table.partitioning.column).cast("string").isin(*partitions))
+        rows = rows.withColumn("change_no", F.lit(0)).unionByName(logged)
+        identity = [table.surrogate_key] if table.surrogate_key else table.key
+        later = log.where("change <> 'insert'").selectExpr(*[f"{name} AS _{name}" for name in (*identity, "change_no")])
+        outdated = " AND ".join([*(f"{name} <=> _{name}" for name in identity), "change_no < _change_no"])
+        return (rows if like is None else agreeing(rows, like)).join(later, F.expr(outdated), "anti").drop("change_no")
 
     def replace(
         self,
@@ -160,31 +209,31 @@ class Store:
         partitions: Collection[str] | None = None,
         measures: Mapping[str, Column] | None = None,
     ) -> dict[str, Any]:
-        """Put ``rows`` in place of the whole table, or of some ``partitions`` of a partitioned one.
+        """Put ``rows`` in place of the whole table, or of ``partitions``, which include all with logged changes.
 
         Returns ``row_count`` and the aggregates in ``measures``, both taken while writing.
         """
         with self.transaction():
-            if partitions is None:
-                return self._write(table, rows, measures, kept={}, partitioned=self._merits_partitions(table, rows))
-            if not self.is_partitioned(table):
-                raise ValueError(f"{table.name} has no partitions to replace")
-            kept = {name: folders for name, folders in self._folders(table).items() if name not in partitions}
-            return self._write(table, rows, measures, kept, partitioned=True)
-
-    def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> dict[str, Any]:
-        """Add ``rows``, and tidy the table up if it has outgrown one piece or has too many folders."""
+            kept = {name: paths for name, paths in self.folders(table).items() if name not in (partitions or ())}
+            self.clear(table)
+            if partitions is not None:
+                self._snapshot["tables"][table.name] = kept
+            return self._write(table, rows, measures)[0]
+
+    def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Changes:
+        """Add ``rows``, none of whose keys the table has ever held."""
+        with self.transaction():
+            measured, folders = self._write(table, rows, measures)
+        return Changes(table, measured, lambda: self._scan(table, folders))
+
+    def apply(self, table: Table, changed: DataFrame, measures: Mapping[str, Column] | None = None) -> Changes:
+        """Take in rows with the ``change`` that each makes and the stored row that it has ``replaced``."""
         with self.transaction():
             if self.is_empty(table):
-                return self.replace(table, rows, measures=measures)
-            measured = self._write(table, rows, measures, self._folders(table), self.is_partitioned(table))
-            crowded = [name for name, parts in self._folders(table).items() if len(parts) >= MAX_FOLDERS_PER_PARTITION]
-            if self.is_partitioned(table):
-                if crowded:
-                    self.replace(table, self.read(table, crowded), crowded)
-            elif crowded or self._merits_partitions(table, self.read(table)):
-                self.replace(table, self.read(table))
-            return measured
+                return self.append(table, changed, measures)
+            number = len(self.folders(table.change_log).get(_WHOLE_TABLE, ())) + 1
+            logged = self.append(table.change_log, table.placed(changed).withColumn("change_no", F.lit(number)), measures)
+        return Changes(table, logged.measured, logged.read_written)
 
     def get_property(self, name: str, default: Any = None) -> Any:
         """The value stored under ``name``."""
@@ -200,38 +249,48 @@ class Store:
 
         They can be expired while no writer is running and no reader holds an earlier snapshot.
         """
-        tables = self._snapshot["tables"].values()
-        used = {folder for contents in tables for folders in contents.values() for folder in folders}
+        used = self._used_folders()
         partly_used = {folder.rpartition("/")[0] for folder in used}
         writes = self._folder.glob("*/write_id=*")
         parts = [name for name in self._folder.glob("*/write_id=*/*=*") if name.rpartition("/")[0] in partly_used]
         return [f"{self.root}/{name}" for name in sorted({*writes, *parts} - used - partly_used)]
 
-    def _folders(self, table: Table) -> dict[str, list[str]]:
-        return self._snapshot["tables"].get(table.name, {})
+    def release_replaced(self) -> int:
+        """Remove the unused folders that this very object wrote, and no others; return their number.
+
+        Frames that were read before those folders were replaced stop working.
+        """
+        if self._in_transaction.get():
+            raise RuntimeError("replaced folders are still published until the transaction ends")
+        with self.transaction():
+            replaced = self._own_folders - self._used_folders()
+            for folder in replaced:
+                self._folder.remove(folder)
+            self._own_folders -= replaced
+        return len(replaced)
+
+    def _used_folders(self) -> set[str]:
+        return {path for table in self._snapshot["tables"].values() for paths in table.values() for path in paths}
 
-    def _merits_partitions(self, table: Table, rows: DataFrame) -> bool:
-        if table.partitioning is None:
-            return False
-        return input_bytes(rows) >= self._partition_from_bytes * table.partitioning.values_per_month
+    def _scan(self, table: Table, folders: Mapping[str, list[str]]) -> DataFrame:
+        paths = [f"{self.root}/{path}" for paths in folders.values() for path in paths]
+        if not paths:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.ddl)
+        if table.partitioning:
+            return table.narrow(reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths))
+        return reader.parquet(*paths)
 
     def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        measures: Mapping[str, Column] | None,
-        kept: Mapping[str, list[str]],
-        partitioned: bool,
-    ) -> dict[str, Any]:
-        """Write to a new folder, which makes up the table together with the ``kept`` ones."""
+        self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None
+    ) -> tuple[dict[str, Any], dict[str, list[str]]]:
+        """Add a new folder to the table; return what was measured, and its path for each partition."""
         folder = f"{table.name}/write_id=w{uuid.uuid4().hex}"
         measures = {**(measures or {}), "row_count": F.count("*")}
-        if table.partitioning:
-            rows = rows.withColumn(table.partitioning.column, table.partitioning.value())
-        column = table.partitioning.column if partitioned else None
+        column = table.partitioning.column if table.partitioning else None
         if column:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", column)
+            rows = table.placed(rows).hint("rebalance", column)
             measures["partitions"] = F.collect_set(column)
 
         # Measuring in the writing stage counts each row once, even if tasks are retried.
@@ -241,16 +300,23 @@ class Store:
         measured = dict(observation.get)
 
         if column:
-            written = {str(value): f"{folder}/{column}={value}" for value in measured.pop("partitions")}
+            added = {str(value): [f"{folder}/{column}={value}"] for value in measured.pop("partitions")}
         else:
-            written = {_WHOLE_TABLE: folder} if measured["row_count"] else {}
-        added = {partition: [*kept.get(partition, []), path] for partition, path in written.items()}
-        self._snapshot["tables"][table.name] = {**kept, **added}
-        return measured
+            added = {_WHOLE_TABLE: [folder]} if measured["row_count"] else {}
+        if not added:
+            self._folder.remove(folder)
+        self._own_folders.update(*added.values())
+        kept = self.folders(table)
+        self._snapshot["tables"][table.name] = kept | {name: kept.get(name, []) + added[name] for name in added}
+        return measured, added
 
     def _publish(self) -> None:
         self._snapshot["version"] += 1
         try:
-            self._folder.create_text(f"_snapshots/{self.version:012d}.json", json.dumps(self._snapshot))
+            self._folder.create_text(_snapshot_name(self.version), json.dumps(self._snapshot))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from taken
+
+
+def _snapshot_name(version: int) -> str:
+    return f"_snapshots/{version:012d}.json"

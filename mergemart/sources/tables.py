@@ -17,15 +17,11 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A never-null ``column`` that is derived from ``source`` whenever rows are written.
-
-    A table is cut into one folder per value once it is large enough to gain from that.
-    """
+    """A never-null ``column``, derived from ``source`` whenever rows are written, with a folder per value."""
 
     column: str
     source: str
     derive: Callable[[Column], Column]
-    values_per_month: int = 1
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -36,7 +32,7 @@ BY_MONTH = Partitioning(
     "month_key", "date_key", lambda key: F.coalesce(F.floor(key / 100).cast("int"), F.lit(0))
 )
 BY_EXTRACTION_MONTH = Partitioning("extract_month", "extracted_at", lambda at: month_key(utc_date(at)))
-BY_EXTRACTION_DAY = Partitioning("extract_date", "extracted_at", utc_date, values_per_month=30)
+BY_EXTRACTION_DAY = Partitioning("extract_date", "extracted_at", utc_date)
 
 
 @dataclass(frozen=True)
@@ -69,6 +65,16 @@ class Table:
         """The column names in declared order."""
         return list(self.types)
 
+    @cached_property
+    def change_log(self) -> "Table":
+        """Where merges append rows, each with its ``change`` (insert, update or delete) and what it ``replaced``."""
+        replaced = ", ".join(f"{name}: {sql_type}" for name, sql_type in self.types.items())
+        return Table(f"{self.name}_changes", f"{self.ddl}, change string, replaced struct<{replaced}>, change_no int")
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Set the partition column, if the table has one."""
+        return rows.withColumn(self.partitioning.column, self.partitioning.value()) if self.partitioning else rows
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the columns that the table does not declare."""
         present = set(rows.columns)

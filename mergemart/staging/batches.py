@@ -1,26 +1,55 @@
 """Load marks, and ways to cut landed rows into batches that together hold every row."""
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergemart.sources.landing import Landing
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# The last position that a run may take of each input. Of an input that is left out, it takes all.
+type Cut = Mapping[Table, int]
 
-def load_mark(store: Store, source: Table) -> datetime | None:
-    """The instant up to which, inclusive, extractions of ``source`` are loaded; ``None`` at first."""
-    text = store.get_property(f"loaded_through.{source.name}")
-    return datetime.fromisoformat(text) if text else None
 
+def load_mark(store: Store, source: Table) -> int | None:
+    """The ``ingest_pos`` up to which, inclusive, the landed table ``source`` has been taken; ``None`` at first."""
+    return store.get_property(f"taken_through.{source.name}")
 
-def set_load_mark(store: Store, source: Table, mark: datetime | None) -> None:
+
+def set_load_mark(store: Store, source: Table, mark: int | None) -> None:
     """Store the mark. Inside a transaction it moves together with the tables."""
-    store.set_property(f"loaded_through.{source.name}", mark.isoformat() if mark else None)
+    store.set_property(f"taken_through.{source.name}", mark)
+
+
+def take_new_rows(
+    store: Store, landing: Landing, sources: Sequence[Table], through: Cut | None = None
+) -> dict[Table, DataFrame]:
+    """Each source's rows after its mark, or nothing at all if none has any. Moves the marks in the open transaction."""
+    new = {source: _waiting(store, landing, source, (through or {}).get(source)) for source in sources}
+    marks = store.together(*[partial(last_position, rows) for rows in new.values()])
+    for source, mark in zip(sources, marks, strict=True):
+        if mark is not None:
+            set_load_mark(store, source, mark)
+    return new if any(mark is not None for mark in marks) else {}
+
+
+def landing_cuts(store: Store, landing: Landing, sources: Sequence[Table], run_count: int) -> list[Cut]:
+    """Where to stop so that ``run_count`` runs of about equal size take all that is waiting."""
+    waiting = [_waiting(store, landing, source, None) for source in sources]
+    positions = store.together(*[partial(_even_cuts, rows, run_count) for rows in waiting])
+    return [{source: own[run] for source, own in zip(sources, positions) if run < len(own)} for run in range(run_count)]
+
+
+def last_position(rows: DataFrame) -> int | None:
+    """The greatest ``ingest_pos``; ``None`` without rows."""
+    return rows.agg(F.max("ingest_pos")).first()[0]
 
 
 def latest_extraction(rows: DataFrame) -> datetime | None:
@@ -29,11 +58,6 @@ def latest_extraction(rows: DataFrame) -> datetime | None:
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
-def extracted_between(rows: DataFrame, after: datetime | None, through: datetime | None) -> DataFrame:
-    """The rows extracted later than ``after`` and no later than ``through``; ``None`` sets no bound."""
-    return _between(rows, "extracted_at", after, through)
-
-
 def split_at(rows: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows extracted before ``instant``, and the rest."""
     earlier = F.col("extracted_at") < F.lit(instant)
@@ -42,26 +66,24 @@ def split_at(rows: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
 
 def in_landing_order(rows: DataFrame, batch_count: int) -> list[DataFrame]:
     """Consecutive ranges of ``ingest_pos`` that hold about the same number of rows."""
-    cuts = [None, *_even_cuts(rows, F.col("ingest_pos"), batch_count), None]
-    return [_between(rows, "ingest_pos", after, through) for after, through in pairwise(cuts)]
+    cuts = [None, *_even_cuts(rows, batch_count), None]
+    return [_landed_between(rows, after, through) for after, through in pairwise(cuts)]
 
 
-def extraction_cuts(rows: DataFrame, batch_count: int) -> list[datetime]:
-    """The extraction times at which to stop so that a backfill takes runs of about equal size."""
-    cuts = _even_cuts(rows, F.unix_micros("extracted_at"), batch_count)
-    return [_EPOCH + timedelta(microseconds=micros) for micros in cuts]
+def _waiting(store: Store, landing: Landing, source: Table, through: int | None) -> DataFrame:
+    return _landed_between(landing.read(source), load_mark(store, source), through)
 
 
-def _even_cuts(rows: DataFrame, value: Column, batch_count: int) -> list[int]:
+def _even_cuts(rows: DataFrame, batch_count: int) -> list[int]:
     fractions = [step / batch_count for step in range(1, batch_count)]
     if not fractions:
         return []
-    return rows.agg(F.percentile_approx(value, fractions, 100)).first()[0] or []
+    return rows.agg(F.percentile_approx("ingest_pos", fractions, 100)).first()[0] or []
 
 
-def _between(rows: DataFrame, column: str, after: object, through: object) -> DataFrame:
+def _landed_between(rows: DataFrame, after: int | None, through: int | None) -> DataFrame:
     if after is not None:
-        rows = rows.where(F.col(column) > F.lit(after))
+        rows = rows.where(F.col("ingest_pos") > after)
     if through is not None:
-        rows = rows.where(F.col(column) <= F.lit(through))
+        rows = rows.where(F.col("ingest_pos") <= through)
     return rows

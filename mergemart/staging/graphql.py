@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mergemart.functions.names import full_name
 from mergemart.operators.dedup import first_per_key, newest_first
-from mergemart.operators.joins import lookup
+from mergemart.operators.graphs import reachable
+from mergemart.operators.joins import flag_matching, lookup
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,21 @@ def flatten_review_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def listing_status(pages: DataFrame) -> DataFrame:
+    """Per repository, ``listing_complete``: whether its latest extraction's cursors lead from first page to last."""
+    named = pages.withColumn("repo_full_name", full_name("owner", "repo"))
+    latest = named.groupBy("repo_full_name").agg(F.max("extracted_at").alias("extracted_at"))
+    answered = lookup(named.where(F.isnotnull("nodes")), latest, latest.columns, "semi")
+    leads_to = [F.concat(F.lit("at "), "page_info.end_cursor"), F.when(~F.col("page_info.has_next_page"), "end")]
+    links = answered.select(
+        "repo_full_name",
+        F.explode(F.array_compact(F.array(leads_to))).alias("node"),
+        F.concat(F.lit("at "), "after_cursor").alias("parent"),
+    )
+    ended = reachable(links, ["repo_full_name"]).where(F.col("node") == "end")
+    return flag_matching(latest.select("repo_full_name"), ended, ["repo_full_name"], "listing_complete")
+
+
 def failed_pages(pages: DataFrame) -> DataFrame:
     """The requests that came back without a list, with the cursor from which to fetch them again."""
     return pages.where(F.isnull("nodes")).drop("nodes", "page_info").dropDuplicates(["ingest_pos"])

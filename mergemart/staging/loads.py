@@ -5,125 +5,135 @@ same input without repeating a row in either.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergemart.functions.names import stand_in_repo_id
+from mergemart.functions.names import full_name, stand_in_repo_id
 from mergemart.operators.dedup import first_per_key, newest_first
 from mergemart.operators.joins import lookup, matching
 from mergemart.operators.upsert import insert_missing, keep_best
-from mergemart.sources.landing import PULL_REQUEST
+from mergemart.session import cached
+from mergemart.sources.landing import PR_DETAILS, PR_PAYLOADS, PULL_REQUEST, REVIEW_PAYLOADS, Landing
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
+from mergemart.staging import tables
+from mergemart.staging.batches import Cut, take_new_rows
 from mergemart.staging.payloads import UNREADABLE, parse_pull_request_payloads, parse_review_payloads, with_details
-from mergemart.staging.tables import (
-    FLAT_PULL_REQUESTS,
-    FLAT_REVIEWS,
-    PULL_REQUEST_HISTORY,
-    QUARANTINED_PR_PAYLOADS,
-    QUARANTINED_REVIEW_PAYLOADS,
-    REVIEW_HISTORY,
-    STAGED_PULL_REQUESTS,
-    STAGED_REVIEWS,
-)
+
+PAYLOAD_INPUTS = (PR_PAYLOADS, PR_DETAILS, REVIEW_PAYLOADS)
+
+# Properties of a store: the last ``staging_no`` given out, and the last that has reached the warehouse.
+STAGED_THROUGH = "staging.staged_through"
+LOADED_THROUGH = "staging.loaded_through"
+_STAGED_RUN = "staging.run_id"
 
 logger = logging.getLogger(__name__)
 
 
 def flatten_pull_requests(store: Store, payloads: DataFrame, details: DataFrame) -> dict[str, int]:
     """Replace the flat PR records; return their ``row_count`` and how many are ``without_detail``."""
-    parsed = parse_pull_request_payloads(payloads)
-    unreadable = F.col("reason").eqNullSafe(UNREADABLE)
-    records = _once_per_delivery(FLAT_PULL_REQUESTS, with_details(parsed.where(~unreadable), details))
-    measures = {"without_detail": F.count_if(~F.col("has_detail"))}
-    counts, _ = store.together(
-        lambda: store.replace(FLAT_PULL_REQUESTS, records, measures=measures),
-        lambda: quarantine_payloads(store, QUARANTINED_PR_PAYLOADS, parsed.where(unreadable)),
-    )
+    with cached(_without_readable_text(parse_pull_request_payloads(payloads))) as parsed:
+        records = tables.FLAT_PULL_REQUESTS.narrow(with_details(usable(parsed), details)).distinct()
+        measures = {"without_detail": F.count_if(~F.col("has_detail"))}
+        counts, _ = store.together(
+            lambda: store.replace(tables.FLAT_PULL_REQUESTS, records, measures=measures),
+            lambda: quarantine_payloads(store, tables.QUARANTINED_PR_PAYLOADS, parsed),
+        )
     logger.info("%(without_detail)d of %(row_count)d PR records have no detail response", counts)
     return counts
 
 
 def flatten_reviews(store: Store, payloads: DataFrame) -> None:
     """Replace the flat review records, which keep only the length of each review's text."""
-    parsed = parse_review_payloads(payloads)
-    unreadable = F.col("reason").eqNullSafe(UNREADABLE)
-    store.together(
-        lambda: store.replace(FLAT_REVIEWS, _once_per_delivery(FLAT_REVIEWS, parsed.where(~unreadable))),
-        lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, parsed.where(unreadable)),
-    )
+    with cached(_without_readable_text(parse_review_payloads(payloads).drop("body"))) as parsed:
+        store.together(
+            lambda: store.replace(tables.FLAT_REVIEWS, tables.FLAT_REVIEWS.narrow(usable(parsed)).distinct()),
+            lambda: quarantine_payloads(store, tables.QUARANTINED_REVIEW_PAYLOADS, parsed),
+        )
 
 
-def append_to_history(
-    store: Store, pr_payloads: DataFrame, details: DataFrame, review_payloads: DataFrame, run_id: str
+def stage_new_payloads(
+    store: Store, landing: Landing, run_id: str, through: Cut | None = None, sources: Sequence[Table] = PAYLOAD_INPUTS
 ) -> None:
-    """Add every usable payload that is not there yet to the history tables, tagged with ``run_id``."""
-    pull_requests = parse_pull_request_payloads(pr_payloads).withColumn("run_id", F.lit(run_id))
-    reviews = parse_review_payloads(review_payloads).withColumn("run_id", F.lit(run_id))
-    store.together(
-        lambda: append_deliveries(store, PULL_REQUEST_HISTORY, with_details(usable(pull_requests), details)),
-        lambda: append_deliveries(store, REVIEW_HISTORY, usable(reviews)),
-        lambda: quarantine_payloads(store, QUARANTINED_PR_PAYLOADS, pull_requests),
-        lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, reviews),
-    )
+    """Parse the responses that landed after their marks, and add them to the history tables under ``run_id``.
+
+    If the last run that staged any had the same id, this is its restart, and the landing folder is not read.
+    """
+    with store.transaction():
+        arrived = store.get_property(_STAGED_RUN) != run_id and take_new_rows(store, landing, sources, through)
+        if not arrived:
+            return
+        number = store.get_property(STAGED_THROUGH, 0) + 1
+        tags = {"run_id": F.lit(run_id), "staging_no": F.lit(number)}
+        new = {source: arrived.get(source, source.empty(store.spark)).withColumns(tags) for source in PAYLOAD_INPUTS}
+
+        def stage(source: Table, parse: Callable[[DataFrame], DataFrame], history: Table, quarantine: Table) -> None:
+            with cached(parse(once_per_delivery(new[source])).drop("body")) as parsed:
+                store.together(
+                    lambda: store.append(history, usable(parsed)), lambda: quarantine_payloads(store, quarantine, parsed)
+                )
+
+        store.together(
+            lambda: stage(PR_PAYLOADS, parse_pull_request_payloads, tables.PULL_REQUEST_HISTORY, tables.QUARANTINED_PR_PAYLOADS),
+            lambda: stage(REVIEW_PAYLOADS, parse_review_payloads, tables.REVIEW_HISTORY, tables.QUARANTINED_REVIEW_PAYLOADS),
+            lambda: store.append(tables.DETAIL_HISTORY, new[PR_DETAILS]),
+        )
+        store.set_property(STAGED_THROUGH, number)
+        store.set_property(_STAGED_RUN, run_id)
 
 
 def stage_tracked_pull_requests(
     store: Store, payloads: DataFrame, details: DataFrame, tracking: DataFrame, metadata: DataFrame, run_id: str
 ) -> None:
-    """Keep the newest record of each PR of the repositories in ``tracking``.
+    """Keep the newest record of each PR of the repositories in ``tracking``. Other payloads are not parsed.
 
     A PR is identified by its id and its repository's, so it stays one row when the repository is
     renamed. A repository that ``metadata`` does not describe gets a stand-in id.
     """
     tracked = tracking.select(F.col("org").alias("owner"), "repo")
-    parsed = parse_pull_request_payloads(payloads)
     repo_ids = metadata.groupBy(F.col("full_name").alias("repo_full_name")).agg(
         F.max_by("github_repo_id", "ingest_pos").alias("github_repo_id")
     )
-    records = with_details(matching(usable(parsed), tracked, tracked.columns), details)
-    records = lookup(records, repo_ids, ["repo_full_name"]).withColumns(
-        {
-            "github_repo_id": F.coalesce("github_repo_id", stand_in_repo_id("repo_full_name")),
-            "run_id": F.lit(run_id),
-        }
-    )
-    store.together(
-        lambda: keep_best(store, STAGED_PULL_REQUESTS, records, newest_first()),
-        lambda: quarantine_payloads(store, QUARANTINED_PR_PAYLOADS, matching(parsed, tracked, tracked.columns)),
-    )
+    tags = {"github_repo_id": F.coalesce("github_repo_id", stand_in_repo_id("repo_full_name")), "run_id": F.lit(run_id)}
+    with cached(parse_pull_request_payloads(matching(payloads, tracked, tracked.columns))) as parsed:
+        records = lookup(with_details(usable(parsed), details), repo_ids, ["repo_full_name"]).withColumns(tags)
+        store.together(
+            lambda: keep_best(store, tables.STAGED_PULL_REQUESTS, records, newest_first()),
+            lambda: quarantine_payloads(store, tables.QUARANTINED_PR_PAYLOADS, parsed),
+        )
 
 
 def stage_tracked_reviews(store: Store, payloads: DataFrame, run_id: str) -> None:
-    """Keep the newest record of each review of a staged PR, with that PR's ids."""
-    ids = STAGED_PULL_REQUESTS.key
-    staged = first_per_key(store.read(STAGED_PULL_REQUESTS), PULL_REQUEST, ids).select(*PULL_REQUEST, *ids)
-    parsed = parse_review_payloads(payloads).withColumn("run_id", F.lit(run_id))
-    wanted = lookup(parsed, staged, PULL_REQUEST, "inner")
-    store.together(
-        lambda: keep_best(store, STAGED_REVIEWS, usable(wanted), newest_first()),
-        lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, wanted),
-    )
+    """Keep the newest record of each review of a staged PR, with that PR's ids. Other payloads are not parsed."""
+    ids = tables.STAGED_PULL_REQUESTS.key
+    staged = first_per_key(store.read(tables.STAGED_PULL_REQUESTS), PULL_REQUEST, ids).select(*PULL_REQUEST, *ids)
+    named = payloads.withColumns({"repo_full_name": full_name("owner", "repo"), "run_id": F.lit(run_id)})
+    with cached(parse_review_payloads(lookup(named, staged, PULL_REQUEST, "inner"))) as parsed:
+        store.together(
+            lambda: keep_best(store, tables.STAGED_REVIEWS, usable(parsed), newest_first()),
+            lambda: quarantine_payloads(store, tables.QUARANTINED_REVIEW_PAYLOADS, parsed),
+        )
 
 
 def usable(parsed: DataFrame) -> DataFrame:
-    """The parsed payloads that are readable and have their key."""
+    """The parsed payloads that have no ``reason`` to be set aside."""
     return parsed.where(F.isnull("reason"))
 
 
-def append_deliveries(store: Store, table: Table, rows: DataFrame) -> int:
-    """Add each delivered row that ``table`` does not hold yet, once; return their number."""
-    return insert_missing(store, table, _once_per_delivery(table, rows))
+def once_per_delivery(rows: DataFrame) -> DataFrame:
+    """A row that is delivered again is an exact copy, position included, so the position alone is compared."""
+    return first_per_key(rows, tables.DELIVERY, ["extracted_at"])
 
 
-def quarantine_payloads(store: Store, table: Table, parsed: DataFrame) -> int:
+def quarantine_payloads(store: Store, table: Table, parsed: DataFrame) -> None:
     """Add the unusable ones of the ``parsed`` payloads to ``table``, with their text and the reason."""
-    count = append_deliveries(store, table, parsed.where(F.isnotnull("reason")))
-    logger.info("%s: %d payloads set aside", table.name, count)
-    return count
+    added = insert_missing(store, table, once_per_delivery(parsed.where(F.isnotnull("reason"))))
+    logger.info("%s: %d payloads set aside", table.name, added.measured["row_count"])
 
 
-def _once_per_delivery(table: Table, rows: DataFrame) -> DataFrame:
-    """A row that is delivered again is an exact copy, position included."""
-    return table.narrow(rows).distinct()
+def _without_readable_text(parsed: DataFrame) -> DataFrame:
+    """Flattening sets aside only the unreadable payloads, and needs the text of no others."""
+    unreadable = F.col("reason") == UNREADABLE
+    return parsed.withColumns({name: F.when(unreadable, F.col(name)) for name in ("reason", "raw_payload")})

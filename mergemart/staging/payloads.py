@@ -44,6 +44,9 @@ REVIEW_FIELDS = {
     "html_url": ("html_url", "string"),
 }
 
+# What a PR record and its detail response have in common.
+DETAIL_CALL = ("owner", "repo", "pr_number", "extracted_at")
+
 _DOCUMENT = "_document"
 
 
@@ -70,16 +73,15 @@ def with_details(pull_requests: DataFrame, details: DataFrame) -> DataFrame:
 
     Where the detail call failed they are null, ``has_detail`` is false, and the record stays.
     """
-    call = ["owner", "repo", "pr_number", "extracted_at"]
-    answers = first_per_key(details, call, [F.desc("ingest_pos")]).select(
-        *call,
+    answers = first_per_key(details, DETAIL_CALL, [F.desc("ingest_pos")]).select(
+        *DETAIL_CALL,
         F.col("additions").alias("lines_added"),
         F.col("deletions").alias("lines_deleted"),
         "changed_files",
         "merge_commit_sha",
-        F.lit(True).alias("has_detail"),
+        F.col("ingest_pos").alias("detail_pos"),
     )
-    return lookup(pull_requests, answers, call).withColumn("has_detail", F.isnotnull("has_detail"))
+    return lookup(pull_requests, answers, DETAIL_CALL).withColumn("has_detail", F.isnotnull("detail_pos"))
 
 
 def _parse(payloads: DataFrame, fields: Mapping[str, tuple[str, str]], key: Sequence[str]) -> DataFrame:

@@ -1,40 +1,38 @@
 """Purge staging history that has been loaded and superseded, keeping what a replay needs."""
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mergemart.operators.dedup import first_per_key, newest_first
+from mergemart.operators.joins import agreeing
 from mergemart.operators.upsert import partitions_of
-from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS
+from mergemart.sources.landing import PULL_REQUEST, REVIEW
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
-from mergemart.staging.batches import load_mark
-from mergemart.staging.tables import PULL_REQUEST_HISTORY, REVIEW_HISTORY
+from mergemart.staging.loads import LOADED_THROUGH
+from mergemart.staging.tables import DELIVERY, PULL_REQUEST_HISTORY, REVIEW_HISTORY
 
 
-def purge_history(store: Store) -> None:
-    """Drop from both history tables the records up to the load mark that are not their key's newest.
+def purge_history(store: Store, is_loaded: Column | None = None) -> None:
+    """Drop from both history tables the records that are loaded and are not their key's newest.
 
-    Before the first successful load nothing is purged. The tables change together or not at all;
-    the files that they no longer need then show in ``Store.unused_folders``.
+    By default a record is loaded if it was staged before the last successful load from staging; no other
+    job's progress counts. The tables change together or not at all. ``Store.release_replaced`` and
+    ``Store.unused_folders`` deal with the files that they no longer need.
     """
-    store.together(
-        lambda: _purge(store, PULL_REQUEST_HISTORY, RAW_PULL_REQUESTS),
-        lambda: _purge(store, REVIEW_HISTORY, RAW_REVIEWS),
-    )
+    with store.transaction():
+        if is_loaded is None:
+            is_loaded = F.col("staging_no") <= store.get_property(LOADED_THROUGH, 0)
+        store.together(
+            lambda: _purge(store, PULL_REQUEST_HISTORY, PULL_REQUEST, is_loaded),
+            lambda: _purge(store, REVIEW_HISTORY, REVIEW, is_loaded),
+        )
 
 
-def _purge(store: Store, history: Table, source: Table) -> None:
-    mark = load_mark(store, source)
-    if mark is None:
-        return
-    is_loaded = F.col("extracted_at") <= F.lit(mark)
+def _purge(store: Store, history: Table, key: tuple[str, ...], is_loaded: Column) -> None:
+    """The records to drop are found without reading any payload, and only their partitions are rewritten."""
     records = store.read(history)
-    partitions = partitions_of(store, history, records.where(is_loaded))
-    affected = store.read(history, partitions)
-
-    seen_again = records.where(~is_loaded).select(*source.key).distinct()
-    newest_loaded = first_per_key(affected.where(is_loaded), source.key, newest_first())
-    # Not an anti join, which the optimiser would move ahead of the deduplication, onto all the copies.
-    still_current = newest_loaded.join(seen_again.withColumn("_seen", F.lit(True)), list(source.key), "left")
-    kept = still_current.where(F.isnull("_seen")).drop("_seen").unionByName(affected.where(~is_loaded))
-    store.replace(history, kept, partitions)
+    current = first_per_key(records, key, newest_first()).select(*DELIVERY)
+    obsolete = store.hold(agreeing(records.where(is_loaded).select(*DELIVERY, "extracted_at"), current, "anti"))
+    if partitions := partitions_of(history, obsolete):
+        store.replace(history, agreeing(store.read(history, partitions), obsolete, "anti"), partitions)

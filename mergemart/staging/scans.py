@@ -77,7 +77,7 @@ def scan_updates(store: Store, new_records: DataFrame) -> int:
         records = lookup(new_records, marks, ["repo_full_name"])
         records = records.withColumn("_updated", parse_instant(F.col("updated_at")))
         is_selected = F.coalesce(F.col("_updated") > F.col("old_mark"), F.lit(True))
-        stored_count = insert_missing(store, UPDATED_PULL_REQUESTS, records.where(is_selected))
+        stored_count = insert_missing(store, UPDATED_PULL_REQUESTS, records.where(is_selected)).measured["row_count"]
 
         found = records.groupBy("repo_full_name").agg(
             F.max("_updated").alias("_updated"),

@@ -1,7 +1,7 @@
 """The staging tables. All keep times as the text that the code host sent."""
 
-from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS, REVIEW
-from mergemart.sources.tables import BY_EXTRACTION_MONTH, Table
+from mergemart.sources.landing import PR_DETAILS, RAW_PULL_REQUESTS, RAW_REVIEWS, REVIEW
+from mergemart.sources.tables import BY_EXTRACTION_DAY, BY_EXTRACTION_MONTH, Table
 
 DELIVERY = ("ingest_pos",)
 
@@ -9,19 +9,23 @@ DELIVERY = ("ingest_pos",)
 FLAT_PULL_REQUESTS = Table("flat_pull_requests", f"{RAW_PULL_REQUESTS.ddl}, has_detail boolean")
 FLAT_REVIEWS = Table("flat_reviews", RAW_REVIEWS.ddl)
 
-# Every usable record with its payload, until retention purges it.
+# Every usable record with its payload, until retention purges it. ``staging_no`` counts the batches staged.
+_PULL_REQUEST = f"{RAW_PULL_REQUESTS.ddl}, owner string, repo string, raw_payload string, staging_no bigint"
+_REVIEW = f"{RAW_REVIEWS.ddl}, raw_payload string, staging_no bigint"
 PULL_REQUEST_HISTORY = Table(
-    "pull_request_history",
-    f"{RAW_PULL_REQUESTS.ddl}, raw_payload string, extract_month int",
-    key=DELIVERY,
-    partitioning=BY_EXTRACTION_MONTH,
+    "pull_request_history", f"{_PULL_REQUEST}, extract_month int", key=DELIVERY, partitioning=BY_EXTRACTION_MONTH
 )
 REVIEW_HISTORY = Table(
-    "review_history",
-    f"{RAW_REVIEWS.ddl}, raw_payload string, extract_month int",
-    key=DELIVERY,
-    partitioning=BY_EXTRACTION_MONTH,
+    "review_history", f"{_REVIEW}, extract_month int", key=DELIVERY, partitioning=BY_EXTRACTION_MONTH
+)
+# PR sizes are kept apart, since a detail response may land before or after its PR.
+DETAIL_HISTORY = Table("detail_history", f"{PR_DETAILS.ddl}, run_id string, staging_no bigint")
+
+# The same records from a stream. One that is delivered again falls on the same day, so only that is searched for it.
+LANDED_PULL_REQUESTS = Table(
+    "landed_pull_requests", f"{_PULL_REQUEST}, extract_date date", key=DELIVERY, partitioning=BY_EXTRACTION_DAY
 )
+LANDED_REVIEWS = Table("landed_reviews", f"{_REVIEW}, extract_date date", key=DELIVERY, partitioning=BY_EXTRACTION_DAY)
 
 # The newest record of each PR of a tracked repository, and of each of its reviews.
 STAGED_PULL_REQUESTS = Table(

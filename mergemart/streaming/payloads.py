@@ -1,59 +1,37 @@
-"""Land arriving JSON responses in staging, each exactly once, with the unusable ones set aside."""
+"""Land arriving JSON responses in staging, each exactly once, with the unusable ones set aside.
+
+``plans.payload_load.load_from_staging`` takes them on to the warehouse.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mergemart.functions.times import utc_date
-from mergemart.session import cached
-from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS, REVIEW_PAYLOADS
+from mergemart.operators.upsert import insert_missing
+from mergemart.sources.landing import PR_PAYLOADS, REVIEW_PAYLOADS
 from mergemart.sources.store import Store
-from mergemart.sources.tables import BY_EXTRACTION_DAY, Table
-from mergemart.staging.loads import append_deliveries, quarantine_payloads, usable
+from mergemart.sources.tables import Table
+from mergemart.staging.loads import STAGED_THROUGH, once_per_delivery, quarantine_payloads, usable
 from mergemart.staging.payloads import parse_pull_request_payloads, parse_review_payloads
-from mergemart.staging.tables import DELIVERY, QUARANTINED_PR_PAYLOADS, QUARANTINED_REVIEW_PAYLOADS
-from mergemart.streaming.runner import start_merging
-
-# A row that is delivered again falls on the same day, so only a batch's own days are searched for it.
-LANDED_PULL_REQUESTS = Table(
-    "landed_pull_requests",
-    f"{RAW_PULL_REQUESTS.ddl}, raw_payload string, extract_date date",
-    key=DELIVERY,
-    partitioning=BY_EXTRACTION_DAY,
-)
-LANDED_REVIEWS = Table(
-    "landed_reviews",
-    f"{RAW_REVIEWS.ddl}, raw_payload string, extract_date date",
-    key=DELIVERY,
-    partitioning=BY_EXTRACTION_DAY,
+from mergemart.staging.tables import (
+    LANDED_PULL_REQUESTS,
+    LANDED_REVIEWS,
+    QUARANTINED_PR_PAYLOADS,
+    QUARANTINED_REVIEW_PAYLOADS,
 )
+from mergemart.streaming.runner import start_merging
 
 
 def land_payloads(
     store: Store, pr_payloads: DataFrame, review_payloads: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Flatten both streams and append their records, with the payload, to staging by extraction day."""
-    return start_merging(parsed_payloads(pr_payloads, review_payloads), store, "payloads", merge_payloads, every)
-
-
-def parsed_payloads(pr_payloads: DataFrame, review_payloads: DataFrame) -> DataFrame:
-    """Both kinds of payload, flattened, in one frame; ``source`` is the name of the landed table."""
-    pull_requests = parse_pull_request_payloads(pr_payloads).withColumn("source", F.lit(PR_PAYLOADS.name))
-    reviews = parse_review_payloads(review_payloads).drop("body").withColumn("source", F.lit(REVIEW_PAYLOADS.name))
-    return pull_requests.unionByName(reviews, allowMissingColumns=True)
-
-
-def merge_payloads(store: Store, parsed: DataFrame) -> None:
-    """Merge a batch of ``parsed_payloads``, leaving out the deliveries that are stored already."""
-    with cached(parsed) as batch:
-        pull_requests = batch.where(F.col("source") == PR_PAYLOADS.name)
-        reviews = batch.where(F.col("source") == REVIEW_PAYLOADS.name)
-        store.together(
-            lambda: append_deliveries(store, LANDED_PULL_REQUESTS, usable(pull_requests)),
-            lambda: append_deliveries(store, LANDED_REVIEWS, usable(reviews)),
-            lambda: quarantine_payloads(store, QUARANTINED_PR_PAYLOADS, pull_requests),
-            lambda: quarantine_payloads(store, QUARANTINED_REVIEW_PAYLOADS, reviews),
-        )
+    pull_requests = pr_payloads.withColumn("source", F.lit(PR_PAYLOADS.name))
+    reviews = review_payloads.withColumn("source", F.lit(REVIEW_PAYLOADS.name))
+    return start_merging(pull_requests.unionByName(reviews, allowMissingColumns=True), store, "payloads", _merge, every)
 
 
 def landing_report(store: Store) -> DataFrame:
@@ -74,3 +52,23 @@ def landing_report(store: Store) -> DataFrame:
             F.count_distinct("id").alias("distinct_ids"),
         )
     )
+
+
+def _merge(store: Store, batch: DataFrame) -> None:
+    """Parse each delivery of the batch once, and add those that are not stored already."""
+    number = store.get_property(STAGED_THROUGH, 0) + 1
+
+    def land(source: Table, parse: Callable[[DataFrame], DataFrame], table: Table, quarantine: Table) -> bool:
+        payloads = once_per_delivery(source.narrow(batch.where(F.col("source") == source.name)))
+        parsed = store.hold(parse(payloads).drop("body").withColumn("staging_no", F.lit(number)))
+        added, _ = store.together(
+            lambda: insert_missing(store, table, usable(parsed)), lambda: quarantine_payloads(store, quarantine, parsed)
+        )
+        return bool(added)
+
+    added = store.together(
+        lambda: land(PR_PAYLOADS, parse_pull_request_payloads, LANDED_PULL_REQUESTS, QUARANTINED_PR_PAYLOADS),
+        lambda: land(REVIEW_PAYLOADS, parse_review_payloads, LANDED_REVIEWS, QUARANTINED_REVIEW_PAYLOADS),
+    )
+    if any(added):
+        store.set_property(STAGED_THROUGH, number)

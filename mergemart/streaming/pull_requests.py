@@ -11,7 +11,7 @@ from mergemart.sources.landing import PULL_REQUEST
 from mergemart.sources.store import Store
 from mergemart.sources.tables import BY_MONTH, Table
 from mergemart.streaming.runner import start_merging
-from mergemart.warehouse.daily_metrics import refresh_daily_activity, remember_pull_requests
+from mergemart.warehouse.daily_metrics import apply_late_records
 from mergemart.warehouse.repositories import load_repositories
 
 LIVE_PULL_REQUESTS = Table(
@@ -42,7 +42,6 @@ def keep_daily_metrics_current(store: Store, records: DataFrame, every: str | No
 
 def merge_daily_metrics(store: Store, records: DataFrame) -> None:
     """Merge a batch: add its repositories, remember its PRs, and recount the days that they touch."""
-    months, _ = store.together(
-        lambda: remember_pull_requests(store, records), lambda: load_repositories(store, records)
-    )
-    refresh_daily_activity(store, months)
+    with store.transaction():
+        load_repositories(store, records)
+        apply_late_records(store, records)

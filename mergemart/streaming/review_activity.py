@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mergemart.cleaning.reviews import review_records
-from mergemart.operators.joins import matching
-from mergemart.operators.upsert import partitions_of, upsert
-from mergemart.session import cached
+from mergemart.operators.upsert import insert_missing, partitions_of, upsert
 from mergemart.sources.store import Store
 from mergemart.sources.tables import BY_MONTH, Table
 from mergemart.streaming.runner import start_merging
@@ -15,11 +13,12 @@ from mergemart.warehouse.tables import REPOSITORY_DAY
 
 MEASURES = ("review_count", "approved_count", "pr_count", "reviewer_count")
 
-# What the counts are taken from. They are all distinct counts, so a repeated sighting does no harm.
+# What the counts are taken from: each different sighting, once.
 REVIEW_SIGHTINGS = Table(
     "review_sightings",
     """repo_full_name string, date_key int, github_review_id bigint, review_state string,
     pr_number bigint, reviewer_id bigint, month_key int""",
+    key=(*REPOSITORY_DAY, "github_review_id", "review_state", "pr_number", "reviewer_id"),
     partitioning=BY_MONTH,
 )
 REVIEW_ACTIVITY = Table(
@@ -42,11 +41,12 @@ def review_sightings(raw_reviews: DataFrame) -> DataFrame:
 
 
 def merge_review_activity(store: Store, sightings: DataFrame) -> None:
-    """Store a batch of ``review_sightings`` and count the days that it touches again."""
-    with store.transaction(), cached(sightings.dropna(subset="date_key").distinct()) as dated:
-        store.append(REVIEW_SIGHTINGS, dated)
-        known = store.read(REVIEW_SIGHTINGS, partitions_of(store, REVIEW_SIGHTINGS, dated))
-        upsert(store, REVIEW_ACTIVITY, _daily_counts(matching(known, dated, REPOSITORY_DAY)))
+    """Store the unseen ones of a batch of ``review_sightings``, and count just their days again."""
+    with store.transaction():
+        if unseen := insert_missing(store, REVIEW_SIGHTINGS, sightings.dropna(subset="date_key").distinct()):
+            days = unseen.touched(*REPOSITORY_DAY)
+            known = store.read(REVIEW_SIGHTINGS, partitions_of(REVIEW_SIGHTINGS, days), like=days)
+            upsert(store, REVIEW_ACTIVITY, _daily_counts(known))
 
 
 def _daily_counts(sightings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mergemart.cleaning.pull_requests import pull_request_records
 from mergemart.cleaning.reviews import review_records
 from mergemart.operators.dedup import newest_first
-from mergemart.operators.joins import lookup, matching
+from mergemart.operators.joins import lookup
 from mergemart.operators.upsert import MergePolicy, keep_best, upsert
 from mergemart.session import cached
 from mergemart.sources.landing import PULL_REQUEST, REVIEW
@@ -18,13 +18,19 @@ from mergemart.sources.store import Store
 from mergemart.sources.tables import BY_MONTH, Table
 from mergemart.staging.batches import latest_extraction
 from mergemart.streaming.runner import start_merging
-from mergemart.warehouse.tables import LATEST_PULL_REQUESTS, LATEST_REVIEWS
+from mergemart.warehouse.tables import LATEST_PULL_REQUESTS
 
 TIME_ALLOWED = timedelta(hours=24)
 
 # The newest record of each PR and review, apart from other jobs', which may be further along.
 WATCHED_PULL_REQUESTS = replace(LATEST_PULL_REQUESTS, name="watched_pull_requests")
-WATCHED_REVIEWS = replace(LATEST_REVIEWS, name="watched_reviews")
+WATCHED_REVIEWS = Table(
+    "watched_reviews",
+    """github_review_id bigint, repo_full_name string, pr_number bigint, submitted_at timestamp,
+    date_key int, ingest_pos bigint, extracted_at timestamp, month_key int""",
+    key=REVIEW,
+    partitioning=BY_MONTH,
+)
 REVIEW_WATCH = Table(
     "review_watch",
     """repo_full_name string, pr_number bigint, created_at timestamp, first_review_at timestamp,
@@ -56,23 +62,20 @@ def watch_events(raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> DataFr
 def merge_watch_events(store: Store, events: DataFrame) -> None:
     """Merge a batch of ``watch_events`` and decide again the status of every PR that it may affect.
 
-    Those are the PRs that it names, those that its reviews belonged to until now, and those still
-    waiting, whose deadline may have passed. The clock is the latest extraction seen.
+    Those are the PRs that it changes, those that its reviews join or leave, and those still waiting,
+    whose deadline may have passed. The clock is the latest extraction seen.
     """
     with store.transaction(), cached(events) as batch:
-        pull_requests, reviews = batch.where(~F.col("is_review")), batch.where("is_review")
-        concerned = (
-            batch.select(*PULL_REQUEST)
-            .union(matching(store.read(WATCHED_REVIEWS), reviews, REVIEW).select(*PULL_REQUEST))
-            .union(store.read(REVIEW_WATCH).where(F.col("status") == "waiting").select(*PULL_REQUEST))
-        )
-        now = _advance_clock(store, latest_extraction(batch))
-        store.together(
-            lambda: keep_best(store, WATCHED_PULL_REQUESTS, pull_requests, newest_first()),
-            lambda: keep_best(store, WATCHED_REVIEWS, reviews, newest_first()),
+        waiting = _waiting(store)
+        now, pull_requests, reviews = store.together(
+            lambda: _advance_clock(store, latest_extraction(batch)),
+            lambda: keep_best(store, WATCHED_PULL_REQUESTS, batch.where("NOT is_review"), newest_first()),
+            lambda: keep_best(store, WATCHED_REVIEWS, batch.where("is_review"), newest_first()),
         )
-        to_decide = matching(store.read(WATCHED_PULL_REQUESTS), concerned, PULL_REQUEST)
-        statuses = review_status(to_decide, store.read(WATCHED_REVIEWS), now)
+        changed = pull_requests.touched(*PULL_REQUEST).union(reviews.touched(*PULL_REQUEST))
+        concerned = store.hold(changed.union(waiting).distinct())
+        to_decide = store.hold(store.read(WATCHED_PULL_REQUESTS, like=concerned))
+        statuses = review_status(to_decide, store.read(WATCHED_REVIEWS, like=concerned), now)
         upsert(store, REVIEW_WATCH, statuses, MergePolicy(delete_where="created_at IS NULL"))
 
 
@@ -94,9 +97,19 @@ def review_status(pull_requests: DataFrame, reviews: DataFrame, now: datetime |
     return pull_requests.join(answers, list(PULL_REQUEST), "left").withColumn("status", status)
 
 
-def _advance_clock(store: Store, seen: datetime | None) -> datetime | None:
+def _clock(store: Store) -> datetime | None:
     text = store.get_property(_CLOCK)
-    now = datetime.fromisoformat(text) if text else None
+    return datetime.fromisoformat(text) if text else None
+
+
+def _waiting(store: Store) -> DataFrame:
+    """Only PRs opened within the time allowed can be waiting, so earlier months are not read."""
+    first_month = int(f"{now - TIME_ALLOWED:%Y%m}") if (now := _clock(store)) else 0
+    return store.read(REVIEW_WATCH).where(f"month_key >= {first_month} AND status = 'waiting'").select(*PULL_REQUEST)
+
+
+def _advance_clock(store: Store, seen: datetime | None) -> datetime | None:
+    now = _clock(store)
     if seen and (now is None or seen > now):
         store.set_property(_CLOCK, seen.isoformat())
         return seen

@@ -34,11 +34,10 @@ def start_merging(
 def replay(landing: Landing, table: Table, batch_count: int = 3) -> DataFrame:
     """All rows of a landed table as a stream of about ``batch_count`` micro-batches.
 
-    A stream takes whole files, so a table that has too few is first copied into smaller ones.
+    A stream takes whole files, of which the table may have just one, so it is first copied into smaller ones.
+    Use ``Landing.read_stream`` to follow files as they land.
     """
     rows = landing.read(table)
-    if len(rows.inputFiles()) < batch_count:
-        landing = replace(landing, folder=scratch_path(landing.spark), file_format="parquet")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batch_count)).parquet(landing.path(table))
-        rows = landing.read(table)
-    return landing.read_stream(table, files_per_batch=math.ceil(len(rows.inputFiles()) / batch_count))
+    copy = replace(landing, folder=scratch_path(landing.spark), file_format="parquet")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batch_count)).parquet(copy.path(table))
+    return copy.read_stream(table, files_per_batch=math.ceil(len(copy.read(table).inputFiles()) / batch_count))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from mergemart.cleaning.pull_requests import pull_request_records
 from mergemart.operators.dedup import newest_first
 from mergemart.operators.rules import first_broken, required
-from mergemart.operators.upsert import MergePolicy, keep_best, upsert
-from mergemart.sources.store import Store
+from mergemart.operators.upsert import MergePolicy, keep_best, partitions_of, upsert
+from mergemart.sources.store import Changes, Store
 from mergemart.warehouse.dates import stored_calendar
 from mergemart.warehouse.loading import LoadCounts, accepted, load
 from mergemart.warehouse.repositories import with_repo_key
@@ -71,23 +71,22 @@ def apply_late_records(store: Store, raw_pull_requests: DataFrame) -> int:
     which keep those records too. Returns the number of days inserted or updated.
     """
     with store.transaction():
-        return refresh_daily_activity(store, remember_pull_requests(store, raw_pull_requests))
+        newest = keep_best(store, LATEST_PULL_REQUESTS, pull_request_records(raw_pull_requests), newest_first())
+        return refresh_daily_activity(store, newest)
 
 
-def remember_pull_requests(store: Store, raw_pull_requests: DataFrame) -> list[str] | None:
-    """Keep each PR's newest record; return the months that PRs entered or left, or ``None`` for all."""
-    return keep_best(store, LATEST_PULL_REQUESTS, pull_request_records(raw_pull_requests), newest_first())
-
-
-def refresh_daily_activity(store: Store, months: list[str] | None) -> int:
-    """Count ``months`` again from the remembered records, and merge only the days that now differ.
+def refresh_daily_activity(store: Store, newest: Changes) -> int:
+    """Count again the repositories' days that PRs have entered, left or changed in, and merge those that differ.
 
     A day left without PRs is removed, unless it holds a file snapshot.
     """
+    if not newest:
+        return 0
+    days = newest.touched(*REPOSITORY_DAY)
     with store.transaction():
-        counted = accepted(_screen(store, daily_activity(store.read(LATEST_PULL_REQUESTS, months))))
-        changed = _changed_days(counted, store.read(FACT_DAILY_REPO_METRICS, months))
-        return upsert(store, FACT_DAILY_REPO_METRICS, changed, _DROP_EMPTY_DAYS)
+        pull_requests = store.read(LATEST_PULL_REQUESTS, partitions_of(LATEST_PULL_REQUESTS, days), like=days)
+        counted = days.join(daily_activity(pull_requests), list(REPOSITORY_DAY), "left").fillna(0, ACTIVITY_MEASURES)
+        return upsert(store, FACT_DAILY_REPO_METRICS, accepted(_screen(store, counted)), _DROP_EMPTY_DAYS)
 
 
 def _screen(store: Store, days: DataFrame) -> DataFrame:
@@ -97,15 +96,3 @@ def _screen(store: Store, days: DataFrame) -> DataFrame:
         stored_calendar(store).rule(),
     ]
     return with_repo_key(store, days).withColumn("reason", first_broken(rules))
-
-
-def _changed_days(counted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The days whose activity differs from what is stored; a day without PRs has zeros."""
-    key = list(FACT_DAILY_REPO_METRICS.key)
-    activity = F.struct(*ACTIVITY_MEASURES)
-    return (
-        counted.select(*key, *ACTIVITY_MEASURES)
-        .join(stored.select(*key, activity.alias("_stored")), key, "full")
-        .fillna(0, subset=ACTIVITY_MEASURES)
-        .where(~activity.eqNullSafe(F.col("_stored")))
-    )

@@ -76,7 +76,7 @@ def load_calendar(store: Store, calendar: Calendar | None = None) -> LoadCounts:
             calendar = Calendar(min(calendar.first, stored.first), max(calendar.last, stored.last))
             if calendar == stored:
                 return LoadCounts(calendar.day_count, skipped=0, upserted=0)
-        added = insert_missing(store, DIM_DATE, calendar_days(store.spark, calendar))
+        added = insert_missing(store, DIM_DATE, calendar_days(store.spark, calendar)).measured["row_count"]
         store.set_property("calendar", [day.isoformat() for day in calendar])
     return LoadCounts(calendar.day_count, skipped=0, upserted=added)
 

@@ -1,9 +1,10 @@
-"""Load part of the star schema straight from raw records, without writing the clean tables."""
+"""Load part of the star schema from raw records."""
 
 from pyspark.sql import DataFrame
 
 from mergemart.cleaning.pull_requests import clean_pull_requests, flag_reviewed
-from mergemart.cleaning.reviews import clean_reviews, current_reviews
+from mergemart.cleaning.reviews import current_reviews
+from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, CLEAN_REVIEWS, rebuild_clean_tables
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 from mergemart.warehouse.dates import load_calendar
@@ -34,7 +35,11 @@ def load_pull_requests(store: Store, raw_pull_requests: DataFrame, raw_reviews:
 
 
 def load_pull_requests_and_reviews(store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFrame) -> None:
-    """Upsert the dimensions, the PR facts and then the review facts, in one transaction."""
+    """Clean both kinds of record once, and upsert the dimensions and both facts, in one transaction."""
     with store.transaction():
-        load_pull_requests(store, raw_pull_requests, raw_reviews)
-        load_review_facts(store, clean_reviews(raw_reviews, clean_pull_requests(raw_pull_requests)))
+        store.together(
+            lambda: load_dimensions(store, raw_pull_requests, raw_reviews),
+            lambda: rebuild_clean_tables(store, raw_pull_requests, raw_reviews),
+        )
+        load_pull_request_facts(store, store.read(CLEAN_PULL_REQUESTS))
+        load_review_facts(store, store.read(CLEAN_REVIEWS))

@@ -17,5 +17,5 @@ PULL_REQUEST_KEYS = Table(
 
 def register_pull_requests(store: Store, records: DataFrame, batch_no: int) -> int:
     """Give the PRs that have no key yet one above all earlier keys; return how many there were."""
-    seen = records.select(*PULL_REQUEST_KEYS.key).distinct()
-    return insert_missing(store, PULL_REQUEST_KEYS, seen.withColumn("first_batch", F.lit(batch_no)))
+    seen = records.select(*PULL_REQUEST_KEYS.key).distinct().withColumn("first_batch", F.lit(batch_no))
+    return insert_missing(store, PULL_REQUEST_KEYS, seen).measured["row_count"]

@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 
 class LoadCounts(NamedTuple):
-    """Rows offered to a load, those it turned away, and the stored rows that the others became."""
+    """Rows offered to a load, those it turned away, and the stored rows that the others added or changed."""
 
     offered: int
     skipped: int
@@ -45,14 +45,14 @@ def load(
         offered, skipped = rows.agg(F.count("*"), F.count("reason")).first()
         steps = [lambda: upsert(store, table, prepare(accepted(rows)), policy) if offered > skipped else 0]
         if quarantine and (skipped or not store.is_empty(quarantine)):
-            steps.append(lambda: _update_quarantine(store, quarantine, rows))
+            steps.append(lambda: update_quarantine(store, quarantine, rows))
         counts = LoadCounts(offered, skipped, upserted=store.together(*steps)[0])
     logger.info("%s: %d rows offered, %d skipped, %d upserted", table.name, *counts)
     return counts
 
 
-def _update_quarantine(store: Store, quarantine: Table, screened: DataFrame) -> None:
-    """Add the rejected rows, and release those that were held before and are accepted now."""
+def update_quarantine(store: Store, quarantine: Table, screened: DataFrame) -> None:
+    """Hold the rejected rows, and release the held row of each key that is accepted now."""
     changes = screened.where(F.isnotnull("reason"))
     if not store.is_empty(quarantine):
         held = store.read(quarantine).select(*quarantine.key)

@@ -2,7 +2,7 @@
 
 The code host's PR responses do not say, and the merge commit's parents, which would, are not
 extracted. So the method is inferred from how teams use the three methods, and every value is stored
-with its basis, so that reports can leave out the ones that are a mere default.
+with its basis. Where there is no evidence it stays null, unless the caller knows a default.
 """
 
 from pyspark.sql import DataFrame
@@ -18,15 +18,15 @@ from mergemart.warehouse.tables import FACT_PULL_REQUESTS
 MERGE_METHODS = ("merge", "squash", "rebase")
 
 
-def infer_merge_methods(pull_requests: DataFrame, default: str = "squash") -> DataFrame:
+def infer_merge_methods(pull_requests: DataFrame, default: str | None = None) -> DataFrame:
     """Add ``merge_method`` and ``merge_method_basis`` to the merged ones of the clean PRs.
 
     ``branch_built_on``: another PR still targeted the head branch after the merge. Squashing or
     rebasing would have rewritten the commits under it, so this is taken for a ``merge``.
     ``single_commit``: there was nothing to squash, so this is taken for a ``rebase``.
-    ``default``: nothing is known, and the organisation's ``default`` method is assumed.
+    ``default``: nothing is known, and the given ``default`` is assumed. Without one, both stay null.
     """
-    if default not in MERGE_METHODS:
+    if default not in (*MERGE_METHODS, None):
         raise ValueError(f"default must be one of {', '.join(MERGE_METHODS)}, not {default!r}")
     ended_at = F.coalesce("merged_at", "closed_at")
     targeted = (
@@ -36,15 +36,16 @@ def infer_merge_methods(pull_requests: DataFrame, default: str = "squash") -> Da
     )
     built_on = F.col("_still_targeted") | (F.col("_targeted_until") > F.col("merged_at"))
     single = F.col("commits_count") == 1
+    basis = F.when(built_on, "branch_built_on").when(single, "single_commit")
     inferred = {
         "merge_method": F.when(built_on, "merge").when(single, "rebase").otherwise(default),
-        "merge_method_basis": F.when(built_on, "branch_built_on").when(single, "single_commit").otherwise("default"),
+        "merge_method_basis": basis.otherwise("default" if default else None),
     }
     merged = lookup(pull_requests.where(F.isnotnull("merged_at")), targeted, ["repo_full_name", "head_branch"])
     return merged.withColumns(inferred).drop("_still_targeted", "_targeted_until")
 
 
-def fill_merge_methods(store: Store, pull_requests: DataFrame, default: str = "squash") -> int:
+def fill_merge_methods(store: Store, pull_requests: DataFrame, default: str | None = None) -> int:
     """Store the inferred method with each merged PR fact; later loads leave it in place."""
     key = FACT_PULL_REQUESTS.key
     with store.transaction():

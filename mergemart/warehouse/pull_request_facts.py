@@ -55,16 +55,14 @@ def as_pull_request_facts(pull_requests: DataFrame) -> DataFrame:
     )
 
 
-def load_pull_request_facts(
-    store: Store, pull_requests: DataFrame, policy: MergePolicy = PULL_REQUEST_POLICY
-) -> LoadCounts:
+def load_pull_request_facts(store: Store, pull_requests: DataFrame) -> LoadCounts:
     """Resolve clean PRs against the stored dimensions and upsert them; quarantine the unloadable."""
     with store.transaction():
         return load(
             store,
             FACT_PULL_REQUESTS,
             screen_pull_requests(with_repo_key(store, pull_requests), stored_calendar(store)),
-            policy,
+            PULL_REQUEST_POLICY,
             prepare=lambda rows: with_user_key(as_pull_request_facts(rows), keys_by_login(store), "author"),
             quarantine=QUARANTINED_PULL_REQUESTS,
         )

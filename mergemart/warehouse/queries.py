@@ -136,8 +136,8 @@ def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, cut_off: datet
     return facts.select(*_PULL_REQUEST_ID, *opening, "state", *_PULL_REQUEST_OUTCOME, _action(cut_off))
 
 
-def merge_method_derivation(spark: SparkSession, data_dir: str, default: str = "squash") -> DataFrame:
-    """The PR facts with the inferred merge method of each merged PR, and what it is based on."""
+def merge_method_derivation(spark: SparkSession, data_dir: str, default: str | None = None) -> DataFrame:
+    """The PR facts with the merge method of each merged PR that gives evidence of one, and that evidence."""
     raw, store = Landing(spark, data_dir).pull_requests(), Store.scratch(spark)
     load_pull_requests(store, raw, RAW_REVIEWS.empty(spark))
     fill_merge_methods(store, clean_pull_requests(raw), default)

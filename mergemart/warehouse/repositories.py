@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.functions.names import is_splittable, org_name, repo_name, stand_in_repo_id
@@ -20,17 +20,25 @@ from mergemart.warehouse.tables import (
     QUARANTINED_REPOSITORY_NAMES,
 )
 
+# The property that is set in a warehouse whose repositories are told apart by id; see ``renames``.
+KEYED_BY_ID = "repositories_keyed_by_id"
+
 logger = logging.getLogger(__name__)
 
 
+class KeyedByIdError(RuntimeError):
+    """A job that goes by repository name was run on a warehouse that goes by id."""
+
+
 def repositories_seen(pull_requests: DataFrame) -> DataFrame:
     """One screened row per repository name. PR records carry no repository id, so a stand-in is used."""
     names = pull_requests.select(F.col("repo_full_name").alias("full_name")).dropna().distinct()
-    return _screen_names(names).withColumn("github_repo_id", stand_in_repo_id("full_name"))
+    return screen_names(names).withColumn("github_repo_id", stand_in_repo_id("full_name"))
 
 
 def load_repositories(store: Store, pull_requests: DataFrame) -> LoadCounts:
     """Upsert the repositories that PR records name. What enrichment has filled in stays."""
+    _require_keyed_by_name(store)
     policy = MergePolicy(keep_first=("github_repo_id",))
     screened = repositories_seen(pull_requests)
     return load(store, DIM_REPOSITORIES, screened, policy, quarantine=QUARANTINED_REPOSITORY_NAMES)
@@ -39,14 +47,14 @@ def load_repositories(store: Store, pull_requests: DataFrame) -> LoadCounts:
 def upsert_repositories_by_name(store: Store, metadata: DataFrame) -> LoadCounts:
     """Apply repository descriptions in landing order. A known language is never replaced by null."""
     policy = MergePolicy(order=("ingest_pos",), keep_known=("language", "created_at"))
-    return load(store, DIM_REPOSITORIES, _screen_names(metadata), policy, _described, QUARANTINED_REPO_METADATA)
+    return load(store, DIM_REPOSITORIES, screen_names(metadata), policy, described, QUARANTINED_REPO_METADATA)
 
 
 def upsert_repositories_by_id(store: Store, metadata: DataFrame) -> LoadCounts:
     """Apply descriptions in landing order to the dimension in which a rename keeps the row and its key."""
     policy = MergePolicy(order=("ingest_pos",), keep_first=("created_at",))
-    screened = _screen_names(metadata)
-    return load(store, DIM_REPOSITORIES_BY_ID, screened, policy, _described, QUARANTINED_REPO_METADATA)
+    screened = screen_names(metadata)
+    return load(store, DIM_REPOSITORIES_BY_ID, screened, policy, described, QUARANTINED_REPO_METADATA)
 
 
 def clashing_names(store: Store) -> DataFrame:
@@ -55,22 +63,34 @@ def clashing_names(store: Store) -> DataFrame:
 
 
 def enrich_repositories(store: Store, metadata: DataFrame) -> int:
-    """Fill stored repositories from their latest description, adding none; return how many have one."""
+    """Fill stored repositories from their latest description, adding none; return how many changed."""
     with store.transaction():
+        _require_keyed_by_name(store)
         latest = first_per_key(metadata, ["full_name"], [F.desc("ingest_pos")])
         known = latest.join(store.read(DIM_REPOSITORIES).select("full_name"), "full_name")
-        enriched = upsert(store, DIM_REPOSITORIES, _described(known))
+        enriched = upsert(store, DIM_REPOSITORIES, described(known))
     logger.info("%s: %d rows enriched", DIM_REPOSITORIES.name, enriched)
     return enriched
 
 
+def lasting_name() -> Column:
+    """What a repository is called while loading by id: that id, and for a stand-in the name that it stands for."""
+    return F.concat("github_repo_id", F.lit("/"), F.coalesce("stand_in_for", F.lit("")))
+
+
+def repository_keys(store: Store) -> DataFrame:
+    """Each ``repo_key`` with the ``repo_full_name`` by which loads look it up."""
+    name = lasting_name() if store.get_property(KEYED_BY_ID) else F.col("full_name")
+    return store.read(DIM_REPOSITORIES).select(name.alias("repo_full_name"), "repo_key")
+
+
 def with_repo_key(store: Store, rows: DataFrame) -> DataFrame:
     """Add the ``repo_key`` of ``repo_full_name``; null if the dimension lacks the name."""
-    keys = store.read(DIM_REPOSITORIES).select(F.col("full_name").alias("repo_full_name"), "repo_key")
-    return lookup(rows, keys, ["repo_full_name"])
+    return lookup(rows, repository_keys(store), ["repo_full_name"])
 
 
-def _screen_names(rows: DataFrame) -> DataFrame:
+def screen_names(rows: DataFrame) -> DataFrame:
+    """Split each ``full_name`` into its parts, or give the ``reason`` why it cannot be."""
     return rows.withColumns(
         {
             "org_name": org_name("full_name"),
@@ -80,7 +100,8 @@ def _screen_names(rows: DataFrame) -> DataFrame:
     )
 
 
-def _described(metadata: DataFrame) -> DataFrame:
+def described(metadata: DataFrame) -> DataFrame:
+    """Bring repository descriptions into the form of the dimension."""
     return metadata.withColumns(
         {
             "default_branch": F.coalesce("default_branch", F.lit(DEFAULT_BRANCH)),
@@ -90,3 +111,8 @@ def _described(metadata: DataFrame) -> DataFrame:
             "is_enriched": F.lit(True),
         }
     )
+
+
+def _require_keyed_by_name(store: Store) -> None:
+    if store.get_property(KEYED_BY_ID):
+        raise KeyedByIdError(f"{store.root} tells repositories apart by id; load it with reload-by-id")

@@ -11,7 +11,6 @@ WITH evidence AS (
                     AND coalesce(coalesce(c.merged_at, c.closed_at) > p.merged_at, true)
             ) THEN 'branch_built_on'
             WHEN commits = 1 THEN 'single_commit'
-            ELSE 'default'
         END AS basis
     FROM current_pull_requests p
     WHERE merged_at IS NOT NULL
@@ -19,8 +18,7 @@ WITH evidence AS (
 )
 SELECT
     f.repo_full_name, f.github_pr_id, pr_number, state, merged_at,
-    CASE basis WHEN 'branch_built_on' THEN 'merge' WHEN 'single_commit' THEN 'rebase' WHEN 'default' THEN 'squash'
-        END AS merge_method,
+    CASE basis WHEN 'branch_built_on' THEN 'merge' WHEN 'single_commit' THEN 'rebase' END AS merge_method,
     basis AS merge_method_basis
 FROM pull_request_facts f
 LEFT JOIN evidence e

@@ -1,4 +1,4 @@
-"""The warehouse tables. Facts are partitioned by month, so a load rewrites only the months it touches."""
+"""The warehouse tables. Facts are partitioned by month, so reports and compaction can leave most of them alone."""
 
 from dataclasses import replace
 
@@ -19,12 +19,15 @@ DIM_REPOSITORIES = Table(
     "dim_repositories",
     """full_name string, repo_key bigint, github_repo_id bigint, org_name string, repo_name string,
     default_branch string, language string, is_private boolean,
-    created_at timestamp, updated_at timestamp, is_enriched boolean, loaded_at timestamp""",
+    created_at timestamp, updated_at timestamp, is_enriched boolean,
+    stand_in_for string, name_count bigint, loaded_at timestamp""",
     key=("full_name",),
     surrogate_key="repo_key",
-    defaults={"default_branch": DEFAULT_BRANCH, "is_private": False, "is_enriched": False},
+    defaults={"default_branch": DEFAULT_BRANCH, "is_private": False, "is_enriched": False, "name_count": 1},
 )
-# The same dimension keyed by the code host's id, in which a renamed repository stays one row.
+# The same table in a warehouse that goes by the code host's id. Stand-in ids may collide, so they carry their name.
+DIM_REPOSITORIES_FOLLOWING_RENAMES = replace(DIM_REPOSITORIES, key=("github_repo_id", "stand_in_for"))
+# Every described repository by its id, whether or not it has PRs.
 DIM_REPOSITORIES_BY_ID = replace(DIM_REPOSITORIES, name="dim_repositories_by_id", key=("github_repo_id",))
 DIM_USERS = Table(
     "dim_users",
@@ -94,19 +97,17 @@ QUARANTINED_REPOSITORY_NAMES = Table(
 QUARANTINED_REPO_METADATA = Table("quarantined_repo_metadata", f"{REPO_METADATA.ddl}, reason string", key=DELIVERY)
 QUARANTINED_USER_PROFILES = Table("quarantined_user_profiles", f"{USER_PROFILES.ddl}, reason string", key=DELIVERY)
 QUARANTINED_PULL_REQUESTS = Table(
-    "quarantined_pull_requests",
-    f"{CLEAN_PULL_REQUESTS.ddl}, reason string, extract_month int",
-    key=(*DELIVERY, "extracted_at"),
-    partitioning=BY_EXTRACTION_MONTH,
+    "quarantined_pull_requests", f"{CLEAN_PULL_REQUESTS.ddl}, reason string", key=PULL_REQUEST
 )
-QUARANTINED_REVIEWS = Table(
-    "quarantined_reviews",
-    f"{CLEAN_REVIEWS.ddl}, reason string, extract_month int",
-    key=REVIEW,
+QUARANTINED_REVIEWS = Table("quarantined_reviews", f"{CLEAN_REVIEWS.ddl}, reason string", key=REVIEW)
+
+# What incremental jobs remember between runs. A version from a payload names the detail call that sizes it.
+PULL_REQUEST_VERSIONS = Table(
+    "pull_request_versions",
+    f"{CLEAN_PULL_REQUESTS.ddl}, owner string, repo string, detail_pos bigint, extract_month int",
+    key=(*PULL_REQUEST, "extracted_at"),
     partitioning=BY_EXTRACTION_MONTH,
 )
-
-# What incremental jobs remember between runs: the newest record per key, cut to the columns they need.
 LATEST_PULL_REQUESTS = Table(
     "latest_pull_requests",
     """repo_full_name string, pr_number bigint, author_login string, commits_count bigint,
@@ -115,14 +116,20 @@ LATEST_PULL_REQUESTS = Table(
     key=PULL_REQUEST,
     partitioning=BY_MONTH,
 )
-LATEST_REVIEWS = Table(
-    "latest_reviews",
+REVIEW_RECORDS = Table(
+    "review_records",
     """github_review_id bigint, repo_full_name string, pr_number bigint, reviewer_login string,
     reviewer_id bigint, review_state string, submitted_at timestamp, comments_count bigint,
-    date_key int, ingest_pos bigint, extracted_at timestamp, month_key int""",
-    key=REVIEW,
-    partitioning=BY_MONTH,
+    date_key int, ingest_pos bigint, extracted_at timestamp, extract_month int""",
+    partitioning=BY_EXTRACTION_MONTH,
+)
+FIRST_REVIEW_RECORDS = Table(
+    "first_review_records",
+    """repo_full_name string, pr_number bigint, github_review_id bigint, submitted_at timestamp,
+    ingest_pos bigint, extracted_at timestamp, extract_month int""",
+    key=PULL_REQUEST,
+    partitioning=BY_EXTRACTION_MONTH,
 )
-REVIEWED_PULL_REQUESTS = Table("reviewed_pull_requests", "repo_full_name string, pr_number bigint", key=PULL_REQUEST)
+REMEMBERED = (PULL_REQUEST_VERSIONS, LATEST_PULL_REQUESTS, REVIEW_RECORDS, FIRST_REVIEW_RECORDS)
 
 STAR_TABLES = (DIM_DATE, DIM_REPOSITORIES, DIM_USERS, FACT_PULL_REQUESTS, FACT_REVIEWS, FACT_DAILY_REPO_METRICS)

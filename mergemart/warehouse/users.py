@@ -47,7 +47,7 @@ def load_users(store: Store, raw_pull_requests: DataFrame, raw_reviews: DataFram
         store,
         DIM_USERS,
         logins_seen(raw_pull_requests, raw_reviews),
-        MergePolicy(order=SIGHTING_ORDER, keep_first=("first_seen_at",)),
+        MergePolicy(order=SIGHTING_ORDER, keep_first=("first_seen_at",), stamps=("updated_at",)),
         prepare=lambda users: users.withColumns({"first_seen_at": now, "updated_at": now}),
     )
 
@@ -72,7 +72,7 @@ def upsert_user_profiles(store: Store, profiles: DataFrame) -> LoadCounts:
 
 
 def enrich_users(store: Store, profiles: DataFrame) -> int:
-    """Fill stored users' names, pictures and types from profiles; return how many users have one.
+    """Fill stored users' names, pictures and types from profiles; return how many users changed.
 
     No user is added and no login changes. An account type that the host does not know is ignored.
     """

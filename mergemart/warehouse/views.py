@@ -1,6 +1,7 @@
 """Reporting views: each fact table with the attributes of its dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,10 +56,14 @@ class View(NamedTuple):
                 rows = lookup(rows, link.targets(store), [link.foreign_key])
         return rows.select(*columns)
 
-    def create(self, store: Store) -> DataFrame:
-        """Create or replace the session's SQL view of this name, as of the store's current snapshot."""
-        self.read(store).createOrReplaceTempView(self.name)
-        return store.spark.table(self.name)
+    def create(self, store: Store, prefix: str = "") -> DataFrame:
+        """Create or replace the session's SQL view of this name; see ``create_views``."""
+        _keep_current(store, prefix + self.name, self.read)
+        return store.spark.table(prefix + self.name)
+
+
+def _keep_current(store: Store, name: str, read: Callable[[Store], DataFrame]) -> None:
+    store.follow(name, lambda published: read(published).createOrReplaceTempView(name))
 
 
 def _user(role: str) -> Link:
@@ -77,9 +82,13 @@ VW_DAILY_METRICS = View("vw_daily_metrics", FACT_DAILY_REPO_METRICS, (_REPOSITOR
 VIEWS = (VW_PULL_REQUESTS, VW_REVIEWS, VW_DAILY_METRICS)
 
 
-def create_views(store: Store) -> None:
-    """Make the three views and the six tables behind them available to ``spark.sql`` by name."""
+def create_views(store: Store, prefix: str = "") -> None:
+    """Make the three views and the six tables behind them available to ``spark.sql`` by name.
+
+    They show each load that this application publishes. After another application's load, call
+    ``store.refresh()`` and this again. A ``prefix`` tells the names of several warehouses apart.
+    """
     for table in (DIM_DATE, DIM_REPOSITORIES, DIM_USERS, *[view.fact for view in VIEWS]):
-        store.read(table).createOrReplaceTempView(table.name)
+        _keep_current(store, prefix + table.name, partial(Store.read, table=table))
     for view in VIEWS:
-        view.create(store)
+        view.create(store, prefix)

@@ -32,21 +32,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """An empty store, in which tables as small as the tests' stay in one piece."""
+    """An empty store."""
     return Store(spark, tmp_path / "store")
 
 
-@pytest.fixture
-def partitioned_store(spark, tmp_path):
-    """An empty store that partitions every table, as it would a large one."""
-    return Store(spark, tmp_path / "partitioned", partition_from_bytes=0)
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -1,12 +1,15 @@
 """Build small inputs and compare results. All records here are made up for the tests."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,6 +109,42 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def inspecting_writes(inspect):
+    """Pass every frame that is written as Parquet within the block to ``inspect`` first."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer, *arguments, **options):
+        inspect(writer._df)
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspected):
+        yield
+
+
+@contextmanager
+def counting_shuffles():
+    """Yield a list that gets the row count of each shuffle in the frames written within the block."""
+    counts = []
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        for index in range(node.children().size()):
+            walk(node.children().apply(index))
+
+    def run(rows):
+        rows.collect()
+        walk(rows._jdf.queryExecution().executedPlan())
+
+    with inspecting_writes(run):
+        yield counts
+
+
 def _arrow_table(ddl, rows):
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,6 +1,7 @@
 """The end-to-end jobs through stops, restarts and late arrivals."""
 
 import json
+import re
 from dataclasses import replace
 from decimal import Decimal
 
@@ -10,24 +11,41 @@ from mergemart.analytics.cycle_time import cycle_time_by_week
 from mergemart.analytics.review_coverage import first_response_times
 from mergemart.analytics.summaries import repository_summary
 from mergemart.cli import REPORTS, main
-from mergemart.plans import full_load, incremental_load
-from mergemart.plans.payload_load import load_payloads
+from mergemart.plans import full_load, incremental_load, payload_load
+from mergemart.plans.payload_load import load_payloads, run_payload_load
+from mergemart.quality.reconciliation import fact_differences
 from mergemart.quality.validation import ValidationError
-from mergemart.sources.landing import PR_DETAILS, PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS, REVIEW_PAYLOADS, Landing
+from mergemart.sources.landing import (
+    PR_DETAILS,
+    PR_PAYLOADS,
+    RAW_PULL_REQUESTS,
+    RAW_REVIEWS,
+    REPO_METADATA,
+    REVIEW_PAYLOADS,
+    Landing,
+)
 from mergemart.sources.store import Store
 from mergemart.staging.batches import load_mark
+from mergemart.staging.retention import purge_history
 from mergemart.staging.tables import PULL_REQUEST_HISTORY
 from mergemart.streaming.pull_requests import merge_daily_metrics
-from mergemart.warehouse import tables
+from mergemart.warehouse import increments, tables
 from mergemart.warehouse.dates import create_warehouse
 from mergemart.warehouse.star import DerivedStar, StoredStar
-from tests.helpers import at, frame, land, pull_request, pull_requests, review, values
+from mergemart.warehouse.views import VW_PULL_REQUESTS
+from tests.helpers import assert_same_rows, at, expected, frame, land, pull_request, pull_requests, review, values
 
 
 def stop(*_arguments):
     raise InterruptedError
 
 
+def listed(pos, number, seen="2024-06-01", **changes):
+    """A landed PR payload, made up for the tests."""
+    content = {"id": 100 + number, "number": number, "state": "open", "created_at": "2024-05-07T08:00:00Z"} | changes
+    return pos, "acme", "app", json.dumps(content), at(seen)
+
+
 @pytest.fixture(scope="module")
 def sample_warehouse(spark, sample_data, tmp_path_factory):
     """The smallest sample, loaded through the command line."""
@@ -66,12 +84,36 @@ def test_a_report_for_one_repository_is_printed(sample_warehouse, capsys):
     assert first in printed and second not in printed
 
 
-def test_enrichment_and_file_counts_load_from_the_command_line(spark, sample_data, sample_warehouse):
-    for job in ("enrich", "load-files"):
+def test_enrichment_and_file_counts_load_from_the_command_line(spark, sample_data, sample_warehouse, tmp_path):
+    for job in ("enrich", "load-files", "merge-methods"):
         assert main([job, str(sample_data / "sf0.001"), sample_warehouse.root]) == 0
     store = Store(spark, sample_warehouse.root)
     assert not store.read(tables.DIM_USERS).where("is_enriched").isEmpty()
     assert not store.read(tables.FACT_DAILY_REPO_METRICS).where("test_file_count > 0").isEmpty()
+    assert not store.read(tables.FACT_PULL_REQUESTS).where("merge_method = 'rebase'").isEmpty()
+
+    assert main(["compact", store.root]) == 0
+    for name in ("test-files", "kpis"):
+        assert main(["report", store.root, name, "--output", str(tmp_path / name)]) == 0
+    known = {name for (name,) in values(store.read(tables.DIM_REPOSITORIES), "full_name")}
+    trend = [row for row in values(expected(sample_data / "sf0.001", "file_snapshot_trend")) if row[0] in known]
+    assert values(spark.read.parquet(str(tmp_path / "test-files"))) == trend
+    assert_same_rows(spark.read.parquet(str(tmp_path / "kpis")), expected(sample_data / "sf0.001", "warehouse_kpi_report"))
+
+
+def test_a_printed_report_is_sorted_and_cut_to_the_rows_asked_for(sample_warehouse, capsys):
+    assert main(["report", sample_warehouse.root, "merges", "--show", "3"]) == 0
+    _, *printed = [line.replace("|", " ").split() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert printed == [list(map(str, row)) for row in values(REPORTS["merges"](StoredStar(sample_warehouse)))[:3]]
+
+
+def test_a_statement_is_printed_in_its_own_order(sample_warehouse, capsys):
+    assert main(["sql", sample_warehouse.root, "SELECT DISTINCT year FROM dim_date ORDER BY 1 DESC", "--show", "2"]) == 0
+    assert re.findall(r"\d{4}", capsys.readouterr().out) == ["2030", "2029"]
+
+
+def test_a_warehouse_does_not_differ_from_itself(sample_warehouse):
+    assert fact_differences(sample_warehouse, sample_warehouse).isEmpty()
 
 
 def test_a_load_stops_with_the_names_of_missing_tables(landing, store, capsys):
@@ -112,8 +154,94 @@ def test_a_strict_reload_is_undone_by_one_row_that_a_table_turns_away(landing, s
     assert all(store.is_empty(table) for table in tables.STAR_TABLES)
 
 
-def test_nightly_runs_survive_a_stop_and_take_reviews_in_any_order(landing, partitioned_store, monkeypatch):
-    store = partitioned_store
+def test_a_strict_reload_is_undone_by_an_overlong_login(landing, store):
+    store.create(*tables.STAR_TABLES)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1, author_login="x" * 256))
+    land(landing, RAW_REVIEWS)
+    with pytest.raises(ValidationError, match=r"dim_users: 1 x max_length\(login\)"):
+        full_load.full_reload(store, landing, validation="fail")
+    assert all(store.is_empty(table) for table in tables.STAR_TABLES)
+
+
+def test_a_renamed_repository_keeps_its_key_and_jobs_that_go_by_name_refuse_it(landing, store, capsys):
+    create_warehouse(store)
+    land(landing, RAW_REVIEWS)
+    stored = []
+    for pos, name in enumerate(["acme/app", "acme/renamed"]):
+        land(landing, REPO_METADATA, {"ingest_pos": pos, "github_repo_id": 7, "full_name": name})
+        land(landing, RAW_PULL_REQUESTS, pull_request(pos, 1, repo_full_name=name))
+        full_load.reload_by_repository_id(store, landing)
+        stored += values(VW_PULL_REQUESTS.read(store, "repo_key", "repo_full_name"))
+    assert stored == [(stored[0][0], "acme/app"), (stored[0][0], "acme/renamed")]
+    assert main(["nightly", landing.folder, store.root]) == 1
+    assert "reload-by-id" in capsys.readouterr().err
+
+
+def test_late_records_take_back_facts_and_first_reviews_as_a_reload_would(spark, landing, store, tmp_path):
+    create_warehouse(store)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1), pull_request(2, 2), pull_request(3, 3))
+    land(landing, RAW_REVIEWS, review(1, 10, 1), review(2, 20, 2), review(3, 30, 3))
+    incremental_load.run_incremental_load(store, landing)
+    # An older extraction dates PR 3 after its review. Review 10 moves to PR 2, and review 20 to a later time.
+    land(landing, RAW_PULL_REQUESTS, pull_request(4, 3, seen="2024-05-20", created_at="2024-05-07T00:00:00Z"))
+    later = {"seen": "2024-07-01", "submitted_at": "2024-05-06T11:00:00Z"}
+    land(landing, RAW_REVIEWS, review(4, 10, 2, **later), review(5, 20, 2, **later))
+    incremental_load.run_incremental_load(store, landing)
+
+    reloaded = Store(spark, tmp_path / "reloaded")
+    create_warehouse(reloaded)
+    full_load.full_reload(reloaded, landing)
+    assert values(store.read(tables.FACT_REVIEWS), "github_review_id", "is_first_review") == [(10, False), (20, False)]
+    assert values(fact_differences(store, reloaded), "record_key", "finding", "changed_columns") == [
+        ("10", "changed", "github_pr_id,submitted_at"),
+        ("20", "changed", "submitted_at"),
+        ("30", "only_reload", None),
+        ("acme/app#103", "changed", "created_at"),
+    ]
+
+
+def test_both_feeds_and_a_purge_share_a_warehouse_without_losing_anything(landing, store, tmp_path, monkeypatch):
+    def staged_bytes():
+        return sum(path.stat().st_size for path in tmp_path.glob(f"store/{PULL_REQUEST_HISTORY.name}/**/*.parquet"))
+
+    create_warehouse(store)
+    for empty in (RAW_REVIEWS, PR_DETAILS, REVIEW_PAYLOADS):
+        land(landing, empty)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1), pull_request(2, 2))
+    incremental_load.run_incremental_load(store, landing)
+    land(landing, RAW_PULL_REQUESTS, pull_request(3, 3))
+    land(landing, PR_PAYLOADS, listed(7, 5, seen="2024-05-20"), listed(8, 5))
+    load_payloads(store, landing, "first")
+
+    land(landing, PR_PAYLOADS, listed(9, 6, seen="2024-05-20"), listed(10, 6))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(payload_load, "load_records", stop)
+        load_payloads(store, landing, "second")
+    land(landing, RAW_PULL_REQUESTS, pull_request(11, 4, seen="2024-06-02"))
+    incremental_load.run_incremental_load(store, landing)
+
+    before = staged_bytes()
+    purge_history(store)
+    store.release_replaced()
+    assert staged_bytes() < before
+    assert values(store.read(PULL_REQUEST_HISTORY), "ingest_pos", "run_id") == [(8, "first"), (9, "second"), (10, "second")]
+    load_payloads(store, landing, "third")
+    assert values(store.read(tables.FACT_PULL_REQUESTS), "pr_number") == [(number,) for number in range(1, 7)]
+    assert values(store.read(tables.FACT_DAILY_REPO_METRICS), "date_key", "open_prs") == [(20240506, 4), (20240507, 2)]
+
+
+def test_a_detail_response_counts_whether_it_lands_before_or_after_its_pull_request(landing, store):
+    land(landing, REVIEW_PAYLOADS)
+    for run, (listed_number, detailed_number) in enumerate([(1, 2), (2, 1)]):
+        land(landing, PR_PAYLOADS, listed(run, listed_number))
+        land(landing, PR_DETAILS, (run, "acme", "app", detailed_number, detailed_number * 10, 0, 1, None, at("2024-06-01")))
+        assert run_payload_load(store, landing, f"run {run}")
+    assert values(store.read(tables.FACT_PULL_REQUESTS), "pr_number", "lines_added") == [(1, 10), (2, 20)]
+    version = store.version
+    assert not run_payload_load(store, landing, "idle run") and store.version == version
+
+
+def test_nightly_runs_survive_a_stop_and_take_reviews_in_any_order(landing, store, monkeypatch):
     create_warehouse(store)
     land(landing, RAW_PULL_REQUESTS, pull_request(1, 1), pull_request(2, 2), pull_request(3, 3, seen="2024-07-01"))
     land(
@@ -124,15 +252,15 @@ def test_nightly_runs_survive_a_stop_and_take_reviews_in_any_order(landing, part
         review(3, 11, 1, seen="2024-07-01", submitted_at="2024-05-06T09:00:00Z"),
         review(4, 20, 2, seen="2024-07-01"),
     )
-    assert incremental_load.run_incremental_load(store, landing, through=at("2024-06-15"))
+    assert incremental_load.run_incremental_load(store, landing, through={RAW_PULL_REQUESTS: 2, RAW_REVIEWS: 2})
     first_keys = values(store.read(tables.FACT_PULL_REQUESTS), "pr_number", "pr_key")
     waiting = store.read(tables.QUARANTINED_REVIEWS)
     assert values(waiting, "github_review_id", "reason") == [(30, "unknown_pull_request")]
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(incremental_load, "load_pull_request_facts", stop)
+        patched.setattr(increments, "restate_reviews", stop)
         incremental_load.run_incremental_load(store, landing)
-    assert load_mark(Store(store.spark, store.root), RAW_PULL_REQUESTS) == at("2024-06-01")
+    assert load_mark(Store(store.spark, store.root), RAW_PULL_REQUESTS) == 2
 
     assert incremental_load.run_incremental_load(store, landing)
     facts = store.read(tables.FACT_PULL_REQUESTS)
@@ -145,7 +273,7 @@ def test_nightly_runs_survive_a_stop_and_take_reviews_in_any_order(landing, part
         (30, True, Decimal(2)),
     ]
     assert values(store.read(tables.FACT_DAILY_REPO_METRICS), "open_prs") == [(3,)]
-    assert store.is_empty(tables.QUARANTINED_REVIEWS)
+    assert store.read(tables.QUARANTINED_REVIEWS).isEmpty()
 
     version = store.version
     assert not incremental_load.run_incremental_load(store, landing)

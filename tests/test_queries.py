@@ -14,17 +14,27 @@ import pytest
 from mergemart.cli import ready_made_queries
 from mergemart.expected_results import expected_sql
 from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS
-from tests.helpers import assert_same_rows, database, expected, land, physical_plan, values
+from tests.helpers import assert_same_rows, database, expected, inspecting_writes, land, physical_plan, values
 from tests.odd_records import write_with_odd_records
 
 QUERIES = ready_made_queries()
 
 SURROGATE_KEYS = {"repo_key", "user_key", "pr_key", "review_key"}
 SAME_RESULT_AS = {"stream_daily_metrics": "daily_activity"}
+
+# Jobs on other inputs: the statement that gives their result once these rows stand in for each raw table.
+FROM_PAYLOADS = "SELECT * REPLACE (ingest_pos + (1::BIGINT << 60) AS ingest_pos) FROM ({flattened}) WHERE {has_key}"
+ON_OTHER_RECORDS = {
+    "payloads_to_warehouse": ("warehouse_account", FROM_PAYLOADS),
+    "incremental_payload_load": ("sized_nightly_facts", FROM_PAYLOADS),
+    "shared_warehouse_upkeep": ("nightly_facts_per_day", f"SELECT * FROM {{raw}} UNION ALL BY NAME {FROM_PAYLOADS}"),
+}
+UNDER_ONE_NAME = """SELECT r.* REPLACE (coalesce(repository, repo_full_name) AS repo_full_name)
+    FROM {raw} r LEFT JOIN identities USING (repo_full_name)"""
 TESTED_BELOW = {
     "approx_active_contributors",
     "approx_latency_percentiles",
-    "payloads_to_warehouse",
+    "renamed_repository_load",
     "reviewer_influence_rank",
     "surrogate_key_assignment",
     "warehouse_constraint_audit",
@@ -45,22 +55,46 @@ def run(spark, folder, request):
 
     def result_of(name):
         rows = QUERIES[name](spark, str(folder))
-        result = rows.toArrow()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
-        return result
+        assert_native_joins_on_keys(rows)
+        return rows.toArrow()
 
     selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(4)
-    ahead = {name: pool.submit(result_of, name) for name in [item.callspec.params["name"] for item in selected]}
-    yield lambda name: ahead[name].result() if name in ahead else result_of(name)
-    pool.shutdown(cancel_futures=True)
+    with inspecting_writes(assert_native_joins_on_keys):
+        ahead = {name: pool.submit(result_of, name) for name in [item.callspec.params["name"] for item in selected]}
+        yield lambda name: ahead[name].result() if name in ahead else result_of(name)
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_native_joins_on_keys(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+
+
+def with_other_records(connection, statement):
+    for raw, flat, has_key in [
+        ("raw_pull_requests", "pr_payload_flatten", "github_pr_id IS NOT NULL AND pr_number IS NOT NULL"),
+        ("raw_reviews", "review_payload_flatten", "github_review_id IS NOT NULL"),
+    ]:
+        connection.execute(f"CREATE TABLE other AS {statement.format(raw=raw, flattened=expected_sql(flat), has_key=has_key)}")
+        connection.execute(f"DROP VIEW {raw}; ALTER TABLE other RENAME TO {raw}")
+    return connection
+
+
+def column_types(table):
+    return [(column.name, str(column.type).partition("[")[0]) for column in table.schema if column.name not in SURROGATE_KEYS]
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_BELOW - LEARNED))
 def test_query_matches_its_sql(run, folder, name):
-    result, wanted = run(name), expected(folder, SAME_RESULT_AS.get(name, name))
+    if name in ON_OTHER_RECORDS:
+        statement, records = ON_OTHER_RECORDS[name]
+        wanted = with_other_records(database(folder), records).sql(expected_sql(statement)).to_arrow_table()
+    else:
+        wanted = expected(folder, SAME_RESULT_AS.get(name, name))
+    result = run(name)
     assert wanted.num_rows > 0
-    assert [column for column in result.column_names if column not in SURROGATE_KEYS] == wanted.column_names
+    assert column_types(result) == column_types(wanted)
     assert_same_rows(result, wanted)
     for column in SURROGATE_KEYS.intersection(result.column_names):
         keys = result[column].to_pylist()
@@ -100,16 +134,38 @@ def test_keys_of_the_second_batch_are_new_and_higher(run, folder):
     assert all(first_key == (key if batch == 1 else None) for key, batch, first_key in keys)
 
 
-def test_payloads_fill_the_warehouse_as_their_flat_records_would(run, folder):
-    connection = database(folder)
-    for raw, flat, has_key in [
-        ("raw_pull_requests", "pr_payload_flatten", "github_pr_id IS NOT NULL AND pr_number IS NOT NULL"),
-        ("raw_reviews", "review_payload_flatten", "github_review_id IS NOT NULL"),
-    ]:
-        connection.execute(f"DROP VIEW {raw}")
-        connection.execute(f"CREATE TABLE {raw} AS SELECT * FROM ({expected_sql(flat)}) WHERE {has_key}")
-    wanted = connection.sql(expected_sql("warehouse_account")).to_arrow_table()
-    assert_same_rows(run("payloads_to_warehouse"), wanted)
+def test_a_renamed_repository_is_loaded_as_if_it_had_always_had_one_name(spark, sample_data):
+    with_renames = sample_data / "sf0.01"
+    connection = database(with_renames)
+    connection.execute(f"CREATE TABLE identities AS {expected_sql('repository_identities')}")
+    connection.execute("""CREATE TABLE loaded AS
+        SELECT repository, repository_id AS github_repo_id, repository_name AS full_name, count(*) AS name_count
+        FROM identities SEMI JOIN raw_pull_requests USING (repo_full_name) GROUP BY ALL""")
+    wanted = with_other_records(connection, UNDER_ONE_NAME).sql(f"""
+        SELECT * EXCLUDE (repository, repo_full_name, lines_added)
+        FROM loaded JOIN ({expected_sql("warehouse_account")}) ON repository = repo_full_name""").to_arrow_table()
+    result = QUERIES["renamed_repository_load"](spark, str(with_renames)).toArrow()
+    assert column_types(result) == column_types(wanted)
+    assert_same_rows(result, wanted)
+    assert max(result["name_count"].to_pylist()) > 1
+
+
+def test_a_cross_join_inside_a_load_would_be_noticed(spark, store):
+    with inspecting_writes(assert_native_joins_on_keys), pytest.raises(AssertionError):
+        store.replace(RAW_REVIEWS, spark.range(2).toDF("ingest_pos").crossJoin(spark.range(2).toDF("pr_number")))
+
+
+def test_contributors_are_sketched_before_any_shuffle(spark, folder):
+    plan = physical_plan(QUERIES["approx_active_contributors"](spark, str(folder)))
+    assert "Exchange" not in plan[plan.rindex("partial_hll_sketch_agg") :]
+
+
+def test_an_organisations_summary_narrows_the_raw_reviews_once(spark, folder):
+    plans = []
+    with inspecting_writes(lambda rows: plans.append(physical_plan(rows))):
+        summary = QUERIES["org_repo_summary"](spark, str(folder))
+    assert len(plans) == 1 and "StartsWith" in plans[0]
+    assert not any("raw_reviews" in path for path in summary.inputFiles())
 
 
 def test_loaded_warehouse_breaks_only_the_login_length_that_loads_let_through(run, folder):

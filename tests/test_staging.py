@@ -8,14 +8,13 @@ from mergemart.sources.landing import (
     GRAPHQL_PR_PAGES,
     PR_DETAILS,
     PR_PAYLOADS,
-    RAW_PULL_REQUESTS,
     REPO_METADATA,
     REPO_TRACKING,
 )
 from mergemart.staging import scans, tables
-from mergemart.staging.batches import in_landing_order, set_load_mark
-from mergemart.staging.graphql import failed_pages
-from mergemart.staging.loads import flatten_pull_requests, stage_tracked_pull_requests
+from mergemart.staging.batches import in_landing_order
+from mergemart.staging.graphql import failed_pages, listing_status
+from mergemart.staging.loads import LOADED_THROUGH, flatten_pull_requests, stage_tracked_pull_requests
 from mergemart.staging.retention import purge_history
 from tests.helpers import at, frame, pull_request, pull_requests, values
 
@@ -35,8 +34,7 @@ def test_flattening_reports_missing_details_and_keeps_unreadable_text(spark, sto
     assert values(store.read(tables.QUARANTINED_PR_PAYLOADS), "reason", "raw_payload") == [("unreadable", "<html>")]
 
 
-def test_staging_keeps_the_newest_record_across_runs_and_renames(spark, partitioned_store):
-    store = partitioned_store
+def test_staging_keeps_the_newest_record_across_runs_and_renames(spark, store):
     tracking = frame(spark, REPO_TRACKING.ddl, [{"org": "acme", "repo": repo} for repo in ("app", "renamed")])
     described = [{"ingest_pos": 1, "github_repo_id": 7, "full_name": name} for name in ("acme/app", "acme/renamed")]
     runs = {
@@ -55,6 +53,29 @@ def test_a_failed_page_is_listed_once_and_an_empty_one_is_not(spark):
     assert values(failed_pages(frame(spark, GRAPHQL_PR_PAGES.ddl, pages)), "after_cursor") == [("c1",)]
 
 
+def test_a_payload_cannot_close_the_list_that_it_is_parsed_in(spark, store):
+    text = '{"id":1,"number":1},"end of payload"] junk'
+    flatten_pull_requests(store, frame(spark, PR_PAYLOADS.ddl, [payload(1, text)]), PR_DETAILS.empty(spark))
+    assert values(store.read(tables.QUARANTINED_PR_PAYLOADS), "reason", "raw_payload") == [("unreadable", text)]
+
+
+def test_a_listing_is_complete_only_if_its_cursors_lead_from_the_first_page_to_a_last_one(spark):
+    steps = {
+        "long": [(None, "0"), *[(str(number), str(number + 1)) for number in range(20)], ("20", None)],
+        "gap": [(None, "a"), ("b", None)],
+        "loop apart": [(None, "a"), ("b", "c"), ("c", "d"), ("d", "b"), ("d", None)],
+        "retried": [(None, "a"), ("a", "b"), ("a", "c"), ("x", "c"), ("c", "a"), ("c", None)],
+    }
+    pages = [
+        {"owner": "", "repo": repo, "after_cursor": after, "page_info": (end is not None, end), "nodes": []}
+        | {"extracted_at": at("2024-06-01")}
+        for repo, links in steps.items()
+        for after, end in links
+    ]
+    status = listing_status(frame(spark, GRAPHQL_PR_PAGES.ddl, pages))
+    assert dict(values(status)) == {"/long": True, "/gap": False, "/loop apart": False, "/retried": True}
+
+
 def test_the_scan_keeps_pull_requests_at_the_cut_off_and_of_unknown_age(spark):
     raw = pull_requests(
         spark,
@@ -82,15 +103,16 @@ def test_batches_in_landing_order_hold_every_row_once(spark):
     assert [pos for batch in batches for (pos,) in batch] == list(range(100))
 
 
-def test_retention_purges_only_loaded_records_that_are_superseded(spark, partitioned_store):
-    store, history = partitioned_store, tables.PULL_REQUEST_HISTORY
+def test_retention_purges_only_loaded_records_that_are_superseded(spark, store):
+    history = tables.PULL_REQUEST_HISTORY
     sightings = [(1, "2024-05-07"), (2, "2024-05-07"), (2, "2024-06-01"), (1, "2024-06-02"), (1, "2024-07-01")]
-    store.replace(history, pull_requests(spark, *[pull_request(pos, *seen) for pos, seen in enumerate(sightings)]))
+    staged = [pull_request(pos, *seen, staging_no=pos + 1) for pos, seen in enumerate(sightings)]
+    store.replace(history, frame(spark, history.ddl, staged))
     july = store.read(history, ["202407"]).inputFiles()
 
     purge_history(store)
     assert store.read(history).count() == 5
-    set_load_mark(store, RAW_PULL_REQUESTS, at("2024-06-01"))
+    store.set_property(LOADED_THROUGH, 3)
     for _ in range(2):
         purge_history(store)
         assert values(store.read(history), "ingest_pos") == [(2,), (3,), (4,)]

@@ -1,19 +1,23 @@
-"""All-or-nothing writes, and merges that rewrite only what they touch."""
+"""All-or-nothing writes, and merges that write only what they change."""
 
 import threading
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from mergemart.operators.upsert import MergePolicy, insert_missing, keep_best, upsert
+from mergemart.operators.upsert import MergePolicy, insert_missing, keep_best, merge, upsert
+from mergemart.plans.upkeep import compact
 from mergemart.session import cached, scratch_path
 from mergemart.sources.landing import Landing
 from mergemart.sources.store import ConcurrentWriteError, MissingTablesError, Store
 from mergemart.sources.tables import BY_MONTH, SchemaError, Table
 from mergemart.warehouse.loading import load
-from tests.helpers import frame, land, values
+from tests.helpers import counting_shuffles, frame, land, physical_plan, values
 
 NOTES = Table("notes", "id bigint, text string", key=("id",))
 ITEMS = Table(
@@ -79,31 +83,52 @@ def test_missing_tables_are_named(store):
         store.require(NOTES, ITEMS)
 
 
-@pytest.mark.parametrize("layout", ["store", "partitioned_store"])
-def test_upsert_keeps_keys_and_the_columns_that_a_batch_lacks(spark, request, layout):
-    target = request.getfixturevalue(layout)
-    upsert(target, ITEMS, items(spark, (1, 20240101, "a"), (2, None, "b")).withColumn("size", F.lit(5)))
-    keys = dict(values(target.read(ITEMS), "id", "item_key"))
+def test_upsert_keeps_keys_and_the_columns_that_a_batch_lacks(spark, store):
+    upsert(store, ITEMS, items(spark, (1, 20240101, "a"), (2, None, "b")).withColumn("size", F.lit(5)))
+    keys = dict(values(store.read(ITEMS), "id", "item_key"))
 
     batch = items(spark, (1, 20240301, None), (3, 20240302, "c"))
-    for _ in range(2):
-        assert upsert(target, ITEMS, batch, MergePolicy(keep_first=("date_key",))) == 2
-        stored = values(target.read(ITEMS))
+    for changed in (2, 0):
+        assert upsert(store, ITEMS, batch, MergePolicy(keep_first=("date_key",))) == changed
+        stored = values(store.read(ITEMS))
         assert stored[:2] == [(1, keys[1], 20240101, None, 5, 202401), (2, keys[2], None, "b", 5, 0)]
         assert stored[2:] == [(3, keys.setdefault(3, stored[2][1]), 20240302, "c", 0, 202403)]
     assert keys[3] > max(keys[1], keys[2])
 
 
-def test_upsert_rewrites_only_the_months_that_a_row_leaves_and_enters(spark, partitioned_store):
-    store = partitioned_store
+def test_a_merge_writes_only_changed_rows_and_compaction_only_the_months_they_leave_and_enter(spark, store):
     upsert(store, ITEMS, items(spark, (1, 20240101, "moves"), (2, 20240201, "stays")))
     january, february = files_of(store, "202401"), files_of(store, "202402")
-    upsert(store, ITEMS, items(spark, (1, 20240301, "moved")))
+    changes = merge(store, ITEMS, items(spark, (1, 20240301, "moved"), (2, 20240201, "stays")))
+    assert (values(changes.before, "text"), values(changes.after, "text")) == ([("moves",)], [("moved",)])
+    assert values(store.read(ITEMS, ["202401"])) == store.unused_folders() == []
 
+    compact(store, [ITEMS])
     assert values(store.read(ITEMS), "month_key", "text") == [(202402, "stays"), (202403, "moved")]
     assert files_of(store, "202402") == february
-    (unused,) = store.unused_folders()
-    assert unused.removeprefix("file:") in january[0]
+    assert "Join" not in physical_plan(store.read(ITEMS))
+    assert store.unused_folders()[0].removeprefix("file:") in january[0]
+
+
+@pytest.mark.parametrize("take", [upsert, insert_missing, partial(keep_best, order=["text"])])
+def test_a_batch_that_changes_nothing_leaves_no_file_and_no_snapshot(spark, store, tmp_path, take):
+    batch = items(spark, (1, 20240101, "a"), (2, None, None))
+    take(store, ITEMS, batch)
+    files = set(tmp_path.rglob("*.*"))
+    take(store, ITEMS, batch)
+    assert set(tmp_path.rglob("*.*")) == files
+
+
+def test_a_merge_shuffles_as_many_rows_whatever_the_size_of_the_table(spark, store):
+    def shuffled_rows(stored_rows):
+        store.clear(ITEMS)
+        upsert(store, ITEMS, spark.range(stored_rows).withColumns({"date_key": F.lit(20240101), "text": F.lit("a")}))
+        upsert(store, ITEMS, items(spark, (1, 20240101, "b")))
+        with counting_shuffles() as counts:
+            upsert(store, ITEMS, items(spark, *[(number, 20240101, "c") for number in range(10)]))
+        return sum(counts)
+
+    assert shuffled_rows(100) == shuffled_rows(10_000) == 20
 
 
 def test_a_deleted_or_cleared_key_is_not_given_out_again(spark, store):
@@ -116,40 +141,42 @@ def test_a_deleted_or_cleared_key_is_not_given_out_again(spark, store):
         upsert(store, ITEMS, items(spark, (1, 20240101, "a")))
         keys += values(store.read(ITEMS), "item_key")
         remove()
-        assert store.is_empty(ITEMS)
-    assert keys == sorted(set(keys))
+        assert store.read(ITEMS).isEmpty()
+    assert len(keys) == 3 and keys == sorted(set(keys))
 
 
-def test_a_table_is_partitioned_once_it_has_grown(spark, store):
-    insert_missing(store, ITEMS, items(spark, (1, 20240101, "a")))
-    assert not store.is_partitioned(ITEMS)
-    assert values(store.read(ITEMS, ["202402"])) == []
+@pytest.mark.parametrize("table", [NOTES, ITEMS], ids=lambda table: table.name)
+def test_small_appends_are_compacted_and_only_the_writers_own_folders_released(spark, store, table):
+    Store(spark, store.root).append(table, items(spark, (0, 20240101, "a")))
+    for number in (1, 2):
+        assert insert_missing(store, table, items(spark, (0, 20240101, "again"), (number, 20240101, "a")))
+    compact(store, [table])
+    assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 1
+    assert (store.release_replaced(), len(store.unused_folders())) == (2, 1)
+    assert values(store.read(table), "id", "text") == [(0, "a"), (1, "a"), (2, "a")]
 
-    grown = Store(spark, store.root, partition_from_bytes=1)
-    assert insert_missing(grown, ITEMS, items(spark, (1, 20240101, "again"), (2, 20240201, "b"))) == 1
-    assert insert_missing(grown, ITEMS, items(spark, (2, 20240201, "again"), (3, 20240202, "c"))) == 1
-    assert grown.is_partitioned(ITEMS)
-    assert values(grown.read(ITEMS), "id", "text") == [(1, "a"), (2, "b"), (3, "c")]
 
+def test_the_latest_of_many_snapshots_is_found(spark, store):
+    for number in range(1, 12):
+        store.set_property("number", number)
+        assert Store(spark, store.root).get_property("number") == number
 
-@pytest.mark.parametrize("table", [NOTES, ITEMS], ids=lambda table: table.name)
-def test_many_small_appends_are_compacted(spark, partitioned_store, monkeypatch, table):
-    monkeypatch.setattr("mergemart.sources.store.MAX_FOLDERS_PER_PARTITION", 3)
-    for number in range(4):
-        partitioned_store.append(table, items(spark, (number, 20240101, "a")))
-    stored = partitioned_store.read(table)
-    assert values(stored, "id") == [(0,), (1,), (2,), (3,)]
-    assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 2
+
+def test_rows_held_for_a_transaction_are_removed_with_it(spark, store):
+    with store.transaction():
+        (path,) = store.hold(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(urlparse(path).path).exists()
+    assert not Path(urlparse(path).path).parent.exists()
 
 
-def test_keep_best_ignores_a_worse_row_that_arrives_later(spark, partitioned_store):
+def test_keep_best_ignores_a_worse_row_that_arrives_later(spark, store):
     table = replace(ITEMS, surrogate_key=None)
     for row in [(1, 20240201, "b"), (1, 20240301, "c"), (1, 20240101, "a")]:
-        keep_best(partitioned_store, table, items(spark, row), [F.desc("text")])
-    assert values(partitioned_store.read(table), "date_key", "text") == [(20240301, "c")]
+        keep_best(store, table, items(spark, row), [F.desc("text")])
+    assert values(store.read(table), "date_key", "text") == [(20240301, "c")]
 
 
-def test_a_load_is_exact_after_losing_its_cached_rows_and_shuffle_files(spark, partitioned_store):
+def test_a_load_is_exact_after_losing_its_cached_rows_and_shuffle_files(spark, store):
     def lose_executor_data(rows):
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
@@ -162,8 +189,8 @@ def test_a_load_is_exact_after_losing_its_cached_rows_and_shuffle_files(spark, p
 
     offered = spark.range(3000).select(F.floor(F.col("id") / 3).alias("id")).distinct()
     screened = offered.withColumns({"date_key": F.lit(20240101), "reason": F.when(F.col("id") < 10, "too low")})
-    assert load(partitioned_store, ITEMS, screened, prepare=lose_executor_data) == (1000, 10, 990)
-    assert len(set(values(partitioned_store.read(ITEMS), "item_key"))) == 990
+    assert load(store, ITEMS, screened, prepare=lose_executor_data) == (1000, 10, 990)
+    assert len(set(values(store.read(ITEMS), "item_key"))) == 990
 
 
 def test_conform_turns_any_frame_into_the_declared_columns(spark):

@@ -3,12 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mergemart.plans.payload_load import load_from_staging
 from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, REVIEW_PAYLOADS, Landing
-from mergemart.streaming.payloads import LANDED_PULL_REQUESTS, land_payloads, landing_report
+from mergemart.staging.tables import LANDED_PULL_REQUESTS
+from mergemart.streaming.payloads import land_payloads, landing_report
 from mergemart.streaming.pull_requests import LIVE_PULL_REQUESTS, merge_live_pull_requests
 from mergemart.streaming.review_activity import MEASURES, REVIEW_ACTIVITY, merge_review_activity, review_sightings
 from mergemart.streaming.review_watch import REVIEW_WATCH, merge_watch_events, watch_events
 from mergemart.streaming.runner import replay, start_merging
+from mergemart.warehouse.tables import QUARANTINED_PULL_REQUESTS
 from tests.helpers import at, land, pull_request, pull_requests, review, reviews, values
 
 
@@ -31,8 +34,7 @@ def test_a_table_landed_as_a_single_file_can_be_streamed(spark, sample_data, sto
     assert sizes == [single_files.pull_requests().count()]
 
 
-def test_a_stream_that_fails_in_a_batch_takes_it_again_on_restart(landing, partitioned_store):
-    store = partitioned_store
+def test_a_stream_that_fails_in_a_batch_takes_it_again_on_restart(landing, store):
 
     def run(merge):
         start_merging(landing.read_stream(RAW_PULL_REQUESTS), store, "live", merge).awaitTermination()
@@ -53,8 +55,7 @@ def test_a_stream_that_fails_in_a_batch_takes_it_again_on_restart(landing, parti
     assert run(merge_live_pull_requests) == [(1, "fresh"), (2, "new")]
 
 
-def test_payloads_land_once_by_extraction_day_however_late_they_are_repeated(landing, partitioned_store):
-    store = partitioned_store
+def test_payloads_land_once_by_extraction_day_however_late_they_are_repeated(landing, store):
     # Payloads made up for the test; the second is cut off.
     old = [(pos, "acme", "app", text, at("2024-06-01")) for pos, text in enumerate(['{"id": 1, "number": 1}', '{"id'])]
     new = (2, "acme", "app", '{"id": "1", "number": 1}', at("2025-03-01T23:00"))
@@ -66,19 +67,22 @@ def test_payloads_land_once_by_extraction_day_however_late_they_are_repeated(lan
     folders = sorted(path.split("/")[-2] for path in store.read(LANDED_PULL_REQUESTS).inputFiles())
     assert folders == ["extract_date=2024-06-01", "extract_date=2025-03-01"]
 
+    assert [load_from_staging(store) for _ in range(2)] == [True, False]
+    assert values(store.read(QUARANTINED_PULL_REQUESTS), "extracted_at", "reason") == [(new[-1], "time_missing")]
 
-def test_review_activity_counts_each_review_once(spark, partitioned_store):
+
+def test_review_activity_counts_each_review_once(spark, store):
     later = [review(2, 10, 1, state="DISMISSED"), review(3, 11, 1, state="COMMENTED", reviewer_id=None)]
     for batch in ([review(1, 10, 1)], later, later):
-        merge_review_activity(partitioned_store, review_sightings(reviews(spark, *batch)))
-    assert values(partitioned_store.read(REVIEW_ACTIVITY), *MEASURES) == [(2, 1, 1, 1)]
+        merge_review_activity(store, review_sightings(reviews(spark, *batch)))
+    assert values(store.read(REVIEW_ACTIVITY), *MEASURES) == [(2, 1, 1, 1)]
 
 
-def test_the_review_watch_follows_early_reviews_moved_reviews_and_the_clock(spark, partitioned_store):
+def test_the_review_watch_follows_early_reviews_moved_reviews_and_the_clock(spark, store):
     def after(new_pull_requests, new_reviews):
         events = watch_events(pull_requests(spark, *new_pull_requests), reviews(spark, *new_reviews))
-        merge_watch_events(partitioned_store, events)
-        return dict(values(partitioned_store.read(REVIEW_WATCH), "pr_number", "status"))
+        merge_watch_events(store, events)
+        return dict(values(store.read(REVIEW_WATCH), "pr_number", "status"))
 
     same_day, next_week = "2024-05-06T20:00", "2024-05-13"
     assert after([], [review(1, 10, 1, same_day)]) == {}

@@ -5,14 +5,14 @@ from decimal import Decimal
 
 from mergemart.cleaning.pull_requests import clean_pull_requests
 from mergemart.sources.landing import REPO_FILES, REPO_METADATA, REPO_TRACKING, USER_PROFILES
+from mergemart.sources.store import Store
 from mergemart.warehouse import daily_metrics, repositories, tables, users
 from mergemart.warehouse.dates import Calendar, calendar_days, load_calendar
 from mergemart.warehouse.file_snapshots import load_file_snapshots
 from mergemart.warehouse.from_raw import load_dimensions, load_pull_requests
 from mergemart.warehouse.key_registry import register_pull_requests
-from mergemart.warehouse.merge_methods import fill_merge_methods
+from mergemart.warehouse.merge_methods import fill_merge_methods, infer_merge_methods
 from mergemart.warehouse.pull_request_facts import load_pull_request_facts
-from mergemart.warehouse.review_facts import settle_first_reviews
 from mergemart.warehouse.views import VW_PULL_REQUESTS
 from tests.helpers import at, frame, physical_plan, pull_request, pull_requests, reviews, values
 
@@ -30,8 +30,7 @@ def test_calendar_attributes(spark):
     assert values(padded, "month_name", "day_name") == [("January  ", "Sunday   ")]
 
 
-def test_a_quarantined_pull_request_is_listed_once_and_released_when_it_can_be_loaded(spark, partitioned_store):
-    store = partitioned_store
+def test_a_quarantined_pull_request_is_listed_once_and_released_when_it_can_be_loaded(spark, store):
     raw = pull_requests(spark, pull_request(1, 1, created_at="2019-12-31T00:00:00Z"))
     load_pull_requests(store, raw, reviews(spark))
     assert load_pull_request_facts(store, clean_pull_requests(raw)) == (1, 1, 0)
@@ -39,7 +38,7 @@ def test_a_quarantined_pull_request_is_listed_once_and_released_when_it_can_be_l
 
     assert load_calendar(store, Calendar(date(2019, 12, 1), date(2019, 12, 2))).upserted == 31
     assert load_pull_request_facts(store, clean_pull_requests(raw)) == (1, 0, 1)
-    assert store.is_empty(tables.QUARANTINED_PULL_REQUESTS)
+    assert store.read(tables.QUARANTINED_PULL_REQUESTS).isEmpty()
 
 
 def test_a_later_load_updates_the_outcome_but_not_the_key_opening_data_or_merge_method(spark, store):
@@ -59,13 +58,16 @@ def test_a_later_load_updates_the_outcome_but_not_the_key_opening_data_or_merge_
     assert values(after, "loaded_at") > values(before, "loaded_at")
 
 
-def test_a_pull_request_keeps_only_the_earliest_of_several_first_reviews(spark, store):
-    columns = "github_review_id bigint, pr_key bigint, submitted_at timestamp, is_first_review boolean, date_key int"
-    stored = [(1, 7, 9, True), (2, 7, 8, True), (3, 7, 6, False), (4, 8, 9, True)]
-    rows = [(number, pr_key, at(f"2024-05-06T0{hour}:00"), first, 20240506) for number, pr_key, hour, first in stored]
-    store.replace(tables.FACT_REVIEWS, frame(spark, columns, rows))
-    assert [settle_first_reviews(store) for _ in range(2)] == [1, 0]
-    assert values(store.read(tables.FACT_REVIEWS).where("is_first_review"), "github_review_id") == [(2,), (4,)]
+def test_a_repaired_record_releases_the_quarantined_one(spark, store):
+    for record in (pull_request(1, 1, state="odd"), pull_request(2, 1, seen="2024-06-02")):
+        load_pull_requests(store, pull_requests(spark, record), reviews(spark))
+        assert store.read(tables.QUARANTINED_PULL_REQUESTS).count() + store.read(tables.FACT_PULL_REQUESTS).count() == 1
+
+
+def test_a_merge_without_evidence_has_no_method_unless_a_default_is_given(spark):
+    merged = clean_pull_requests(pull_requests(spark, pull_request(1, 1, commits=3, **MERGED)))
+    inferred = [values(infer_merge_methods(merged, default), "merge_method", "merge_method_basis") for default in (None, "squash")]
+    assert inferred == [[(None, None)], [("squash", "default")]]
 
 
 def test_loading_dimensions_again_keeps_their_keys_and_their_enrichment(spark, store):
@@ -137,8 +139,8 @@ def test_deleted_users_count_as_one_author_or_none_and_unknown_commits_as_zero(s
         assert values(activity, "active_contributors", "total_commits") == [(int(counted), 0)]
 
 
-def test_late_records_correct_only_the_days_that_they_affect(spark, partitioned_store):
-    store, table = partitioned_store, tables.FACT_DAILY_REPO_METRICS
+def test_late_records_correct_only_the_days_that_they_affect(spark, store):
+    table = tables.FACT_DAILY_REPO_METRICS
     on_time = [pull_request(day, day, created_at=f"2024-04-0{day}T08:00:00Z") for day in (1, 2, 3)]
     repositories.load_repositories(store, pull_requests(spark, *on_time))
     daily_metrics.apply_late_records(store, pull_requests(spark, *on_time))
@@ -153,6 +155,7 @@ def test_late_records_correct_only_the_days_that_they_affect(spark, partitioned_
         (20240506, 2, 1, 0),
     ]
     assert values(store.read(table).where("date_key = 20240403")) == unaffected
+    assert store.read(table.change_log).where("date_key = 20240403").isEmpty()
 
 
 def test_a_rerun_replaces_the_same_days_file_snapshot(spark, store):
@@ -172,3 +175,9 @@ def test_a_view_keeps_facts_without_dimensions_and_joins_only_what_is_asked_for(
     VW_PULL_REQUESTS.create(store)
     assert values(spark.sql("SELECT pr_key, repo_full_name, year FROM vw_pull_requests")) == [(1, None, None)]
     assert "Join" not in physical_plan(VW_PULL_REQUESTS.read(store, "pr_key", "date_key"))
+
+
+def test_a_view_shows_a_later_load_through_any_handle_on_its_warehouse(spark, store):
+    VW_PULL_REQUESTS.create(store, prefix="live_")
+    load_pull_requests(Store(spark, store.root), pull_requests(spark, pull_request(1, 1)), reviews(spark))
+    assert values(spark.sql("SELECT repo_full_name, author_login FROM live_vw_pull_requests")) == [("acme/app", "ada")]
