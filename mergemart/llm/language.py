@@ -112,7 +112,12 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, in one of ``languages`` (by default any learned one) with at least ``min_score``."""
+    """The rows, unchanged, in one of ``languages`` (by default any learned one) with at least ``min_score``.
+
+    A model that learned no language cannot tell, and rejects only the texts that are null or have no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col(text).cast("string").rlike(_LETTER))
     name = unused_name(docs, "language")
     wanted = F.col(name)["lang_pred"].isin(list(model.languages if languages is None else languages))
     return docs.withColumn(name, model.predict(text)).where(wanted & (F.col(name)["score"] >= min_score)).drop(name)

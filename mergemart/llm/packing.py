@@ -12,18 +12,37 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mergemart.llm.batches import whole_groups
-from mergemart.llm.tokenization import Tokenizer
+from mergemart.llm.batches import map_texts, whole_groups
+from mergemart.llm.simhash import cluster_fingerprints, simhashes
+from mergemart.llm.tokenization import ENCODING_SLICE_BYTES, Tokenizer
 from mergemart.session import materialize
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 2048
 
 
+def measure_documents(
+    docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
+    """What ``plan_sequences`` needs of each row: key, ``source``, ``n_tokens`` and SimHash ``cluster``, in one scan."""
+
+    def measure(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = tokenizer.encoder()
+        for texts in parts:
+            fields = [pc.list_value_length(encode(texts)), simhashes(texts)]
+            yield pa.StructArray.from_arrays(fields, ["n_tokens", "fingerprint"])
+
+    measures = map_texts(text, measure, "n_tokens int, fingerprint long", ENCODING_SLICE_BYTES).alias("measures")
+    measured = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), measures)
+    clustered = cluster_fingerprints(measured.select("id", "source", "measures.*"))
+    return clustered.select(F.col("id").alias(key), "source", "n_tokens", F.col("component_id").alias("cluster"))
+
+
 def plan_sequences(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
@@ -86,16 +105,13 @@ def fill_sequences(
     places = plan.where(F.isnotnull("sequence_id")).groupBy(identity).agg(F.collect_list(place).alias("places"))
     texts = docs.select(identity, F.col(text).alias("text")).join(places, "identity").dropDuplicates(["identity"])
     encoded = texts.select("places", tokenizer.encode("text").alias("ids"))
-
-    def filled(place: Column) -> Column:
-        start, count = place["piece"]["token_start"] + 1, place["piece"]["n_tokens"]
-        return place.withField("ids", F.slice("ids", start.cast("int"), count.cast("int")))
-
-    parts = encoded.select(F.inline(F.transform("places", filled))).repartition("sequence_id")
+    own_ids = F.slice("ids", (F.col("piece.token_start") + 1).cast("int"), F.col("piece.n_tokens").cast("int"))
+    parts = encoded.select(F.inline("places"), "ids").withColumn("ids", own_ids).repartition("sequence_id")
     content = F.array_sort(F.collect_list(F.struct("sequence_start", "piece", "ids")))
+    last = F.element_at("content", -1)
     return parts.groupBy("sequence_id").agg(content.alias("content")).select(
         "sequence_id",
-        F.aggregate("content.piece.n_tokens", F.lit(0).cast("long"), lambda total, count: total + count).alias("n_tokens"),
+        (last["sequence_start"] + last["piece"]["n_tokens"]).alias("n_tokens"),
         F.col("content.piece").alias("pieces"),
         F.flatten("content.ids").alias("token_ids"),
     )

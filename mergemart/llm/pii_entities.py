@@ -25,7 +25,7 @@ _SECRET_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # Every mention holds a match of this, which Arrow finds far faster than Python finds mentions.
-HINT = rf"[0-9@]|::|{_GIVEN}|{_TITLE}|{_SECRET_PREFIX}|(?i:{_SECRET_WORD})"
+HINT = rf"[0-9@]|[a-fA-F:]:[a-fA-F]|{_GIVEN}|{_TITLE}|{_SECRET_PREFIX}|(?i:{_SECRET_WORD})"
 
 # Group 1 is the part that is replaced. Where matches overlap, the earlier pattern wins.
 _PATTERNS = (
@@ -71,7 +71,7 @@ class Detector:
         """The mentions in a text, in order and without overlaps."""
         taken, found = bytearray(len(text)), []
         for kind, (start, end) in self._candidates(text):
-            value = "".join(_lower(letter) for letter in text[start:end] if _is_significant(kind, letter))
+            value = "".join(letter for letter in text[start:end] if _is_significant(kind, letter)).lower()
             if not any(taken[start:end]) and _is_valid(kind, value):
                 taken[start:end] = b"\1" * (end - start)
                 found.append(Mention(start, end, kind, value))
@@ -176,10 +176,6 @@ def _family_name(dice: _Dice, name: str, extra: int) -> str:
     return "".join(dice.choose(letters[index % 2]) for index in range(length)) + ending
 
 
-def _lower(letter: str) -> str:
-    return letter.lower()[0]
-
-
 def _is_significant(kind: str, letter: str) -> bool:
     return kind not in _NUMBERS or letter.isalnum()
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from mergemart.llm.decontamination import flag_contamination
 from mergemart.llm.language import fit_language_model, identify_language
 from mergemart.llm.neighbours import embedding_clusters
-from mergemart.llm.packing import plan_sequences
+from mergemart.llm.packing import measure_documents, plan_sequences
 from mergemart.llm.pii import SPANS, replace_pii
 from mergemart.llm.sampling import in_fold
-from mergemart.llm.simhash import cluster_fingerprints, fingerprint, simhash_clusters
+from mergemart.llm.simhash import simhash_clusters
 from mergemart.llm.tokenization import Tokenizer
 from mergemart.llm.toxicity import fit_toxicity_model, score_toxicity
 from mergemart.llm.url_filters import ALLOW, BLOCK, judge_urls
@@ -44,13 +44,7 @@ def surrogate_secret(spark: SparkSession) -> bytes:
 
 def sequence_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes, with sources and SimHash clusters kept apart."""
-    measured = read_table(spark, data_dir, "documents").select(
-        F.col("doc_id").alias("id"),
-        "source",
-        Tokenizer.load(TOKENIZER_FILE).count("text").alias("n_tokens"),
-        fingerprint("text").alias("fingerprint"),
-    )
-    return plan_sequences(cluster_fingerprints(measured).withColumnRenamed("id", "doc_id"), cluster="component_id")
+    return plan_sequences(measure_documents(read_table(spark, data_dir, "documents"), Tokenizer.load(TOKENIZER_FILE)))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

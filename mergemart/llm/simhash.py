@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergemart.llm.batches import as_bytes, map_texts, unused_name, whole_groups
+from mergemart.llm.batches import as_bytes, map_texts, slices, unused_name, whole_groups
 from mergemart.llm.clusters import merge_labels, with_clusters
 from mergemart.llm.hashing import xxh64
 from mergemart.operators.joins import lookup
@@ -42,7 +42,12 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     over half the shingles, repeats included. A text shorter than a shingle is its own shingle, and one
     that is null or has no word gives 0.
     """
-    return map_texts(text, lambda parts: (_simhashes(as_bytes(texts), shingle_words) for texts in parts), "long")
+    return map_texts(text, lambda parts: (simhashes(texts, shingle_words) for texts in parts), "long")
+
+
+def simhashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:
+    """The ``fingerprint`` of each text in a batch, for tasks that compute it alongside something else."""
+    return pa.concat_arrays([_simhashes(as_bytes(part), shingle_words) for part in slices(texts)])
 
 
 def simhash_clusters(

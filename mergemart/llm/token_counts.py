@@ -59,7 +59,7 @@ class TokenRollup:
             changes = counted.unionByName(self._retractions(counted, deletes), allowMissingColumns=True)
             entries = materialize(_net(changes, "document", *_GROUP))
             moved = {"n_tokens": F.coalesce(F.sum("n_tokens"), F.lit(0))}
-            added = self.store.append(TOKEN_LEDGER, entries.withColumn("batch_id", F.lit(batch_id)), measures=moved)
+            added = self.store.append(TOKEN_LEDGER, entries.withColumn("batch_id", F.lit(batch_id)), moved).measured
             if added["row_count"]:
                 self.store.replace(TOKEN_TOTALS, _net(self.totals().unionByName(entries.drop("document")), *_GROUP))
             record = [F.lit(batch_id), F.lit(added["row_count"]), F.lit(added["n_tokens"]), F.current_timestamp()]

@@ -22,7 +22,7 @@ from mergemart.llm.batches import as_bytes, as_strings, map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words repeat more often within a larger slice, and each is encoded once per slice.
-_SLICE_BYTES = 8 << 20
+ENCODING_SLICE_BYTES = 8 << 20
 # Parts words that are encoded in one call. No word holds it, since a word is cut at such a space.
 _WORD_BREAK = "\0~ ~\0"
 
@@ -53,7 +53,7 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text."""
-        return map_texts(text, lambda parts: map(self.encoder(), parts), "array<int>", _SLICE_BYTES)
+        return map_texts(text, lambda parts: map(self.encoder(), parts), "array<int>", ENCODING_SLICE_BYTES)
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens in each whole text."""
@@ -62,7 +62,7 @@ class Tokenizer:
             for ids in map(self.encoder(), parts):
                 yield pc.list_value_length(ids).cast(pa.int64())
 
-        return map_texts(text, compute, "long", _SLICE_BYTES)
+        return map_texts(text, compute, "long", ENCODING_SLICE_BYTES)
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to their ids. It is slow to make, so a task makes it once."""

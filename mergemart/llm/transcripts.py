@@ -6,10 +6,11 @@ which roles take turns, so it can tell who is who behind unknown names, and a qu
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,11 @@ TURN_END = "<|im_end|>"
 _STATES = 1 + 2 * len(ROLES)
 _OPENS = np.arange(_STATES) % 2 == 1
 _START = "after start"
-_SMOOTHING = 0.05
+_UNSEEN_MOVES = 0.05
+# How far each state's chance of a feature is blended with its chance overall. The look of a line varies much
+# from one source to the next, so it may tip a decision but not overrule a marker.
+_BLEND = {"length": 0.3, "asks": 0.3, "spoke": 0.02, "set": 0.02}
+_LEAST_BLEND = 0.001
 
 _NAME = r"(?P<name>[^\W\d_][\w.'-]{0,23}(?: [\w.'-]{1,24})?)"
 _TIME = r"[\[(]?\d{1,2}:\d\d(?::\d\d)?(?: ?[AaPp][Mm])?[\])]?"
@@ -58,6 +63,24 @@ class TranscriptModel:
     transitions: np.ndarray
     emissions: Mapping[str, np.ndarray]
 
+    @classmethod
+    def from_counts(cls, counts: Mapping[str, np.ndarray]) -> "TranscriptModel":
+        """From how often each state showed each feature, among which is the state before. Unseen roles are ruled out."""
+        earlier = [*(f"after {state}" for state in range(_STATES)), _START]
+        moves = np.stack([counts.get(name, np.zeros(_STATES)) for name in earlier])
+        visits = moves.sum(axis=0)
+        # A turn may open after any line, but only its own lines continue it. Preamble comes first or not at all.
+        allowed = np.tile(_OPENS & (visits > 0), (len(earlier), 1))
+        allowed[np.arange(_STATES), (np.arange(_STATES) + 1) // 2 * 2] = allowed[-1, 0] = True
+        chances = (moves + _UNSEEN_MOVES) * allowed
+        with np.errstate(divide="ignore"):
+            transitions = np.log(chances / chances.sum(axis=1, keepdims=True))
+        emissions = {}
+        for feature in counts.keys() - earlier:
+            seen, blend = counts[feature], _BLEND.get(feature.split()[0], _LEAST_BLEND)
+            emissions[feature] = np.log((1 - blend) * seen / visits.clip(min=1) + blend * seen.sum() / visits.sum())
+        return cls(transitions[-1], transitions[:-1], emissions)
+
     def parse(self, transcript: Column | str) -> Column:
         """The ``(role, speaker, text)`` of each turn; see ``format_chats``."""
 
@@ -73,6 +96,7 @@ class TranscriptModel:
         scores = np.zeros((len(lines), _STATES))
         for own, line in zip(scores, lines):
             own += sum(self.emissions[feature] for feature in line.features if feature in self.emissions)
+        scores[np.ix_([line.speaker is None for line in lines], _OPENS)] = -np.inf
         states = viterbi(self.start, self.transitions, scores)
         openings = np.flatnonzero(_OPENS[states])
         if not len(openings):
@@ -99,22 +123,7 @@ def fit_transcript_model(
     counted = partial.groupBy("feature").agg(F.array(per_state).alias("counts"), F.sum("n").alias("total"))
     is_name = F.col("feature").startswith("name ")
     commonest = counted.orderBy(is_name, F.desc("total"), "feature").limit(max_features).collect()
-    counts = {row.feature: np.array(row.counts, float) for row in commonest}
-
-    nothing = np.zeros(_STATES)
-    moves = np.stack([counts.pop(name, nothing) for name in (*(f"after {state}" for state in range(_STATES)), _START)])
-    # A turn may open after any line, but only its own lines continue it. Preamble comes first or not at all.
-    allowed = np.tile(_OPENS, (_STATES + 1, 1))
-    allowed[np.arange(_STATES), (np.arange(_STATES) + 1) // 2 * 2] = allowed[-1, 0] = True
-    chances = (moves + _SMOOTHING) * allowed
-    with np.errstate(divide="ignore"):
-        transitions = np.log(chances / chances.sum(axis=1, keepdims=True))
-    visits = moves.sum(axis=0)
-    emissions = {
-        feature: np.log((seen + _SMOOTHING * seen.sum() / visits.sum()) / (visits + _SMOOTHING))
-        for feature, seen in counts.items()
-    }
-    return TranscriptModel(transitions[-1], transitions[:-1], emissions)
+    return TranscriptModel.from_counts({row.feature: np.array(row.counts, float) for row in commonest})
 
 
 def format_chats(chats: DataFrame, model: TranscriptModel, transcript: str = "transcript") -> DataFrame:
@@ -163,25 +172,27 @@ def _read_lines(transcript: str) -> list[_Line]:
     """Each line with its features. Markers are described by how they fit in, which carries over to new layouts."""
     texts = re.split(r"\r?\n", transcript)
     markers = [_marker(text) for text in texts]
-    styles = Counter(style for style, _, _ in markers if style)
-    first_style = next(iter(styles), None)
-    set_apart = [not before.strip() for before, marker in zip(texts, markers[1:]) if marker[0] == first_style]
-    spaced_layout = 2 * sum(set_apart) >= max(1, len(set_apart))
-
-    lines, speakers, fenced, after_blank = [], [], False, True
-    for text, (style, speaker, said) in zip(texts, markers):
-        if style:
-            name = speaker.lower()
-            fit = "first" if style == first_style else "commonest" if styles[style] == max(styles.values()) else "odd"
-            spoke = speakers[:-3:-1].index(name) if name in speakers[-2:] else "earlier or never"
-            features = [f"marker {fit} {fenced} {after_blank == spaced_layout}", f"name {name}", f"spoke {spoke}"]
-            speakers += [name] * (fit != "odd" and not fenced)
+    fenced = [False, *accumulate((said.lstrip().startswith("```") for _, _, said in markers), xor)]
+    after_blank = [None, *(not text.strip() for text in texts)]
+    uses = defaultdict(list)
+    for (style, _, _), in_code, set_apart in zip(markers, fenced, after_blank):
+        if style and not in_code:
+            uses[style].append(set_apart)
+    most = max(map(len, uses.values()), default=0)
+    standing = {style: f"{rank == 0} {len(own) == most} {style == 'colon'}" for rank, (style, own) in enumerate(uses.items())}
+    spaced = {style for style, own in uses.items() if any(own[1:])}
+
+    lines, speakers = [], defaultdict(list)
+    for text, (style, speaker, said), in_code, set_apart in zip(texts, markers, fenced, after_blank):
+        features = [f"length {min(len(said).bit_length() // 2, 5)}", f"asks {said.rstrip().endswith('?')}"]
+        if style and not in_code:
+            name, recent = speaker.lower(), speakers[style][:-4:-1]
+            features += [f"marker {standing[style]}", f"set apart {set_apart} {style in spaced}", f"name {name}"]
+            features.append(f"spoke {recent.index(name) if name in recent else 'earlier or never'}")
+            speakers[style].append(name)
         else:
-            features = ["unmarked"]
-        features += [f"length {min(len(said).bit_length() // 2, 5)}", f"asks {said.rstrip().endswith('?')}"]
+            features.append("marker in code" if style else "unmarked")
         lines.append(_Line(text, speaker, said, features))
-        fenced ^= said.lstrip().startswith("```")
-        after_blank = not text.strip()
     return lines
 
 
