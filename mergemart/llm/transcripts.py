@@ -28,7 +28,8 @@ TURN_END = "<|im_end|>"
 _STATES = 1 + 2 * len(ROLES)
 _OPENS = np.arange(_STATES) % 2 == 1
 _START = "after start"
-_UNSEEN_MOVES = 0.05
+_RARE_NAME = "rare name"
+_UNSEEN = 0.05
 # How far each state's chance of a feature is blended with its chance overall. The look of a line varies much
 # from one source to the next, so it may tip a decision but not overrule a marker.
 _BLEND = {"length": 0.3, "asks": 0.3, "spoke": 0.02, "set": 0.02}
@@ -72,13 +73,19 @@ class TranscriptModel:
         # A turn may open after any line, but only its own lines continue it. Preamble comes first or not at all.
         allowed = np.tile(_OPENS & (visits > 0), (len(earlier), 1))
         allowed[np.arange(_STATES), (np.arange(_STATES) + 1) // 2 * 2] = allowed[-1, 0] = True
-        chances = (moves + _UNSEEN_MOVES) * allowed
+        chances = (moves + _UNSEEN) * allowed
         with np.errstate(divide="ignore"):
             transitions = np.log(chances / chances.sum(axis=1, keepdims=True))
-        emissions = {}
+        named, well_known = (
+            sum((seen for feature, seen in counts.items() if feature.startswith(kind)), np.zeros(_STATES))
+            for kind in ("spoke ", "name ")
+        )
+        counts, emissions = {**counts, _RARE_NAME: named - well_known + _UNSEEN * (named > 0)}, {}
         for feature in counts.keys() - earlier:
             seen, blend = counts[feature], _BLEND.get(feature.split()[0], _LEAST_BLEND)
-            emissions[feature] = np.log((1 - blend) * seen / visits.clip(min=1) + blend * seen.sum() / visits.sum())
+            if seen.any():
+                # The added visits keep a state that was hardly seen from explaining its few features too well.
+                emissions[feature] = np.log((1 - blend) * seen / (visits + 10) + blend * seen.sum() / visits.sum())
         return cls(transitions[-1], transitions[:-1], emissions)
 
     def parse(self, transcript: Column | str) -> Column:
@@ -89,13 +96,17 @@ class TranscriptModel:
 
         return map_texts(transcript, compute, "array<struct<role string, speaker string, text string>>")
 
+    def _emission(self, feature: str) -> np.ndarray | float:
+        is_rare_name = feature.startswith("name ") and feature not in self.emissions
+        return self.emissions.get(_RARE_NAME if is_rare_name else feature, 0.0)
+
     def _turns(self, transcript: str) -> list[tuple[str, str | None, str]]:
         if not transcript.strip():
             return []
         lines = _read_lines(transcript)
         scores = np.zeros((len(lines), _STATES))
         for own, line in zip(scores, lines):
-            own += sum(self.emissions[feature] for feature in line.features if feature in self.emissions)
+            own += sum(self._emission(feature) for feature in line.features)
         scores[np.ix_([line.speaker is None for line in lines], _OPENS)] = -np.inf
         states = viterbi(self.start, self.transitions, scores)
         openings = np.flatnonzero(_OPENS[states])
@@ -109,20 +120,26 @@ class TranscriptModel:
 
 
 def fit_transcript_model(
-    labelled: DataFrame, transcript: str = "transcript", openings: str = "openings", max_features: int = 5000
+    labelled: DataFrame,
+    transcript: str = "transcript",
+    openings: str = "openings",
+    max_features: int = 5000,
+    min_name_uses: int = 5,
 ) -> TranscriptModel:
     """Count transitions and features over all labelled transcripts.
 
     ``openings`` lists the ``(line, role)`` at which each turn opens, with lines numbered from 0. A role that is
     null or not in ``ROLES`` counts as ``unknown``, and a row with a null in either column teaches nothing. The
-    model keeps the ``max_features`` commonest features; a rarer speaker name is read by its other features.
+    model keeps the ``max_features`` commonest features. Speaker names beyond them, or with fewer than
+    ``min_name_uses``, all count as one.
     """
     rows = labelled.select(F.col(transcript).alias("transcript"), F.col(openings).alias("openings")).dropna()
     partial = rows.mapInArrow(_count_features, "feature string, state int, n long")
     per_state = [F.sum(F.when(F.col("state") == state, F.col("n")).otherwise(0)) for state in range(_STATES)]
     counted = partial.groupBy("feature").agg(F.array(per_state).alias("counts"), F.sum("n").alias("total"))
     is_name = F.col("feature").startswith("name ")
-    commonest = counted.orderBy(is_name, F.desc("total"), "feature").limit(max_features).collect()
+    known = counted.where(~is_name | (F.col("total") >= min_name_uses))
+    commonest = known.orderBy(is_name, F.desc("total"), "feature").limit(max_features).collect()
     return TranscriptModel.from_counts({row.feature: np.array(row.counts, float) for row in commonest})
 
 

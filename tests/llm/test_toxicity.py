@@ -56,9 +56,10 @@ def test_disguises_are_undone_and_plain_text_is_not_touched(spark, model):
 def test_held_out_labels_are_predicted(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     held_out = document_toxicity(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    toxic, predicted, score = np.array(values(held_out, "toxic", "predicted", "score")).T
+    toxic, predicted, score, quality = np.array(values(held_out, "toxic", "predicted", "score", "quality")).T
     assert predicted[toxic == 1].mean() > 0.9 and toxic[predicted == 1].mean() > 0.9
-    assert (score[toxic == 1, None] > score[toxic == 0]).mean() > 0.97
+    # Some junk texts are labelled toxic but hold no toxic word, so no reading of them could rank them.
+    assert (score[(toxic == 1) & (quality == 1), None] > score[toxic == 0]).mean() > 0.99
 
 
 def test_disguised_insults_count_even_at_the_end_of_a_long_text(spark, model):
