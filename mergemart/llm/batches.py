@@ -1,4 +1,7 @@
-"""Running numpy and Arrow code on batches of bounded size, and fitting its results into a frame."""
+"""Running numpy and Arrow code on batches of bounded size, and fitting its results into a frame.
+
+Sending texts to Python lowers the session's limit on the bytes in an Arrow batch, unless you have set one.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -6,12 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+# Spark's default of 64 MB is held several times over per task, outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts of about ``slice_bytes`` each."""
@@ -64,7 +70,7 @@ def map_texts(
         yield from compute(part for batch in batches for part in slices(batch, slice_bytes))
 
     # The results are deterministic. The mark stops Spark from computing them again for each filter on them.
-    return F.arrow_udf(over_texts, returns).asNondeterministic()(_as_text(text))
+    return F.arrow_udf(over_texts, returns).asNondeterministic()(_sent_as_text(text))
 
 
 def count_slots(docs: DataFrame, text: str, slots_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -78,7 +84,7 @@ def count_slots(docs: DataFrame, text: str, slots_of: Callable[[pa.Array], np.nd
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used.astype(np.int32), "n": counts[used]})
 
-    partial = docs.select(_as_text(text).alias("text")).mapInArrow(count, "slot int, n long")
+    partial = docs.select(_sent_as_text(text).alias("text")).mapInArrow(count, "slot int, n long")
     summed = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(size, np.int64)
     totals[summed["slot"].to_numpy()] = summed["n"].to_numpy()
@@ -100,5 +106,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def _as_text(text: Column | str) -> Column:
+def _sent_as_text(text: Column | str) -> Column:
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return (F.col(text) if isinstance(text, str) else text).cast("string")
