@@ -51,11 +51,8 @@ def weekly_merges(star: Star, repository: str | None = None) -> DataFrame:
 
 def coverage_of_merges(star: Star, repository: str | None = None) -> DataFrame:
     """Per repository, the share of merged PR facts with a review fact at all, and with one before the merge."""
-    pull_requests, reviews = (
-        _named(star, facts, repository).withColumnRenamed("pr_key", "pr_number")
-        for facts in (star.pull_requests("repo_key", "pr_key", "merged_at"), star.reviews("repo_key", "pr_key", "submitted_at"))
-    )
-    return merged_coverage(pull_requests, reviews)
+    facts = star.pull_requests("repo_key", "pr_key", "merged_at"), star.reviews("repo_key", "pr_key", "submitted_at")
+    return merged_coverage(*[_named(star, rows, repository).withColumnRenamed("pr_key", "pr_number") for rows in facts])
 
 
 def stored_file_trend(store: Store, repository: str | None = None) -> DataFrame:

@@ -70,7 +70,8 @@ def delivery_by_author(pull_requests: DataFrame, reviews: DataFrame) -> DataFram
     seconds = seconds_between("created_at", "merged_at").alias("seconds")
     opened = materialize(pull_requests.select(*PULL_REQUEST, "author_id", "merged_at", seconds))
     counted = lookup(reviews.groupBy(*PULL_REQUEST, "reviewer_id").count(), opened, PULL_REQUEST, "inner")
-    peer = materialize(counted.where("(reviewer_id = author_id) IS NOT TRUE").select(*PULL_REQUEST, "reviewer_id", "count"))
+    by_peers = counted.where("(reviewer_id = author_id) IS NOT TRUE")
+    peer = materialize(by_peers.select(*PULL_REQUEST, "reviewer_id", "count"))
     received = peer.groupBy(*PULL_REQUEST).agg(F.sum("count").alias("received"))
     given = peer.groupBy(F.col("reviewer_id").alias("author_id")).agg(F.sum("count").alias("given"))
 

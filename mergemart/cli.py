@@ -68,7 +68,14 @@ STREAMS = {
     "review-watch": (watch_first_reviews, landed.RAW_PULL_REQUESTS, landed.RAW_REVIEWS),
 }
 
-_EXPECTED_ERRORS = (AnalysisException, ConcurrentWriteError, KeyedByIdError, MissingTablesError, SchemaError, ValidationError)
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    KeyedByIdError,
+    MissingTablesError,
+    SchemaError,
+    ValidationError,
+)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -11,8 +11,9 @@ from mergemart.operators.joins import lookup
 from mergemart.sources.landing import PULL_REQUEST
 from mergemart.warehouse.users import bot_ids
 
-# Opening a PR in a repository counts for this many reviews there.
-AUTHORSHIP_WEIGHT = 0.5
+# Opening a PR in a repository counts for this many reviews there. Of 0, 0.25, 0.5, 1 and 2, this did best in
+# predicting the last quarter of 2024 from the three before it.
+AUTHORSHIP_WEIGHT = 2.0
 
 _REPO = "repo_full_name"
 

@@ -64,7 +64,9 @@ def reachable(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         if known == before:
             return reached
         ways = links.groupBy(*scope, "node").agg(
-            F.bool_or(F.isnull("parent")).alias("reached"), F.min("parent").alias("least"), F.max("parent").alias("most")
+            F.bool_or(F.isnull("parent")).alias("reached"),
+            F.min("parent").alias("least"),
+            F.max("parent").alias("most"),
         )
         skipped = F.when(F.col("reached"), None).when(F.expr("least = most"), F.col("least")).otherwise(F.col("parent"))
         onward = lookup(links, ways.withColumnRenamed("node", "parent"), [*scope, "parent"])

@@ -1,7 +1,5 @@
 """Load the whole history of raw records into the star schema."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from mergemart.cleaning.pull_requests import pull_request_records
@@ -63,11 +61,12 @@ def reload_by_repository_id(store: Store, landing: Landing) -> dict[Table, LoadC
     with store.transaction():
         _start_afresh(store)
         pull_requests, reviews, metadata = landing.pull_requests(), landing.reviews(), landing.read(REPO_METADATA)
+        renamed = [under_lasting_names(raw, metadata) for raw in (pull_requests, reviews)]
         store.together(
             lambda: load_calendar(store),
             lambda: load_users(store, pull_requests, reviews),
             lambda: load_repositories_by_id(store, pull_requests, metadata),
-            lambda: rebuild_clean_tables(store, *[under_lasting_names(raw, metadata) for raw in (pull_requests, reviews)]),
+            lambda: rebuild_clean_tables(store, *renamed),
         )
         return _load_facts(store)
 
@@ -83,8 +82,8 @@ def load_history(
     """
     with store.transaction():
         store.require(*tables.STAR_TABLES)
-        steps = (partial(step, store, raw_pull_requests, raw_reviews) for step in (load_dimensions, rebuild_clean_tables))
-        counts, _ = store.together(*steps)
+        raw = raw_pull_requests, raw_reviews
+        counts, _ = store.together(lambda: load_dimensions(store, *raw), lambda: rebuild_clean_tables(store, *raw))
         validate_clean_rows(store, store.read(CLEAN_PULL_REQUESTS), store.read(CLEAN_REVIEWS), validation)
         counts |= _load_facts(store)
         if validation == "fail":

@@ -1,4 +1,4 @@
-"""The whole job for repositories that are fetched as GraphQL pages. Their records have no ids, so they make no facts."""
+"""The whole job for repositories that are fetched as GraphQL pages. Lacking ids, their records make no facts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def sweep_report(store: Store) -> DataFrame:
         _mean_hours_until("first_at").alias("avg_response_hours"),
     )
     listed = store.read(SWEPT_REPOSITORIES).join(figures, "repo_full_name", "left")
-    return listed.select(*figures.columns, "listing_complete").fillna(0, ["pr_count", "merged_count", "reviewed_merged"])
+    filled = listed.fillna(0, ["pr_count", "merged_count", "reviewed_merged"])
+    return filled.select(*figures.columns, "listing_complete")
 
 
 def _typed(rows: DataFrame, *times: str) -> DataFrame:

@@ -33,7 +33,8 @@ def fact_differences(nightly: Store, reload: Store) -> DataFrame:
             view.read(store, *ids, *compared).select(key.alias("record_key"), F.struct(*compared).alias(side))
             for side, store in (("nightly", nightly), ("reload", reload))
         )
-        finding = F.when(F.isnull("reload"), "only_nightly").when(F.isnull("nightly"), "only_reload").otherwise("changed")
+        one_sided = F.when(F.isnull("reload"), "only_nightly").when(F.isnull("nightly"), "only_reload")
+        finding = one_sided.otherwise("changed")
         differing = [F.when(F.expr(f"NOT nightly.{name} <=> reload.{name}"), name) for name in compared]
         return left.join(right, "record_key", "full").where("NOT nightly <=> reload").select(
             F.lit(view.fact.name).alias("table_name"),

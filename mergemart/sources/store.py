@@ -187,7 +187,8 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table's rows: all, those of some ``partitions``, or those ``agreeing`` with a row of ``like``."""
-        wanted = {name: paths for name, paths in self.folders(table).items() if partitions is None or name in partitions}
+        folders = self.folders(table)
+        wanted = folders if partitions is None else {name: folders[name] for name in partitions if name in folders}
         rows = self._scan(table, wanted)
         if not self.folders(table.change_log):
             return rows if like is None else agreeing(rows, like)
@@ -232,7 +233,8 @@ class Store:
             if self.is_empty(table):
                 return self.append(table, changed, measures)
             number = len(self.folders(table.change_log).get(_WHOLE_TABLE, ())) + 1
-            logged = self.append(table.change_log, table.placed(changed).withColumn("change_no", F.lit(number)), measures)
+            numbered = table.placed(changed).withColumn("change_no", F.lit(number))
+            logged = self.append(table.change_log, numbered, measures)
         return Changes(table, logged.measured, logged.read_written)
 
     def get_property(self, name: str, default: Any = None) -> Any:
@@ -250,9 +252,9 @@ class Store:
         They can be expired while no writer is running and no reader holds an earlier snapshot.
         """
         used = self._used_folders()
-        partly_used = {folder.rpartition("/")[0] for folder in used}
+        partly_used = set(map(_write_of, used))
         writes = self._folder.glob("*/write_id=*")
-        parts = [name for name in self._folder.glob("*/write_id=*/*=*") if name.rpartition("/")[0] in partly_used]
+        parts = [name for name in self._folder.glob("*/write_id=*/*=*") if _write_of(name) in partly_used]
         return [f"{self.root}/{name}" for name in sorted({*writes, *parts} - used - partly_used)]
 
     def release_replaced(self) -> int:
@@ -264,8 +266,9 @@ class Store:
             raise RuntimeError("replaced folders are still published until the transaction ends")
         with self.transaction():
             replaced = self._own_folders - self._used_folders()
+            live_writes = set(map(_write_of, self._used_folders()))
             for folder in replaced:
-                self._folder.remove(folder)
+                self._folder.remove(folder if _write_of(folder) in live_writes else _write_of(folder))
             self._own_folders -= replaced
         return len(replaced)
 
@@ -305,9 +308,9 @@ class Store:
             added = {_WHOLE_TABLE: [folder]} if measured["row_count"] else {}
         if not added:
             self._folder.remove(folder)
-        self._own_folders.update(*added.values())
-        kept = self.folders(table)
-        self._snapshot["tables"][table.name] = kept | {name: kept.get(name, []) + added[name] for name in added}
+        for name, paths in added.items():
+            self._snapshot["tables"].setdefault(table.name, {}).setdefault(name, []).extend(paths)
+            self._own_folders.update(paths)
         return measured, added
 
     def _publish(self) -> None:
@@ -320,3 +323,8 @@ class Store:
 
 def _snapshot_name(version: int) -> str:
     return f"_snapshots/{version:012d}.json"
+
+
+def _write_of(folder: str) -> str:
+    """The ``<table>/write_id=<id>`` that a folder is, or is a partition of."""
+    return "/".join(folder.split("/")[:2])

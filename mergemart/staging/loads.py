@@ -5,7 +5,7 @@ same input without repeating a row in either.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,16 +68,19 @@ def stage_new_payloads(
         number = store.get_property(STAGED_THROUGH, 0) + 1
         tags = {"run_id": F.lit(run_id), "staging_no": F.lit(number)}
         new = {source: arrived.get(source, source.empty(store.spark)).withColumns(tags) for source in PAYLOAD_INPUTS}
+        pull_requests = parse_pull_request_payloads(once_per_delivery(new[PR_PAYLOADS]))
+        reviews = parse_review_payloads(once_per_delivery(new[REVIEW_PAYLOADS])).drop("body")
 
-        def stage(source: Table, parse: Callable[[DataFrame], DataFrame], history: Table, quarantine: Table) -> None:
-            with cached(parse(once_per_delivery(new[source])).drop("body")) as parsed:
+        def stage(records: DataFrame, history: Table, quarantine: Table) -> None:
+            with cached(records) as parsed:
                 store.together(
-                    lambda: store.append(history, usable(parsed)), lambda: quarantine_payloads(store, quarantine, parsed)
+                    lambda: store.append(history, usable(parsed)),
+                    lambda: quarantine_payloads(store, quarantine, parsed),
                 )
 
         store.together(
-            lambda: stage(PR_PAYLOADS, parse_pull_request_payloads, tables.PULL_REQUEST_HISTORY, tables.QUARANTINED_PR_PAYLOADS),
-            lambda: stage(REVIEW_PAYLOADS, parse_review_payloads, tables.REVIEW_HISTORY, tables.QUARANTINED_REVIEW_PAYLOADS),
+            lambda: stage(pull_requests, tables.PULL_REQUEST_HISTORY, tables.QUARANTINED_PR_PAYLOADS),
+            lambda: stage(reviews, tables.REVIEW_HISTORY, tables.QUARANTINED_REVIEW_PAYLOADS),
             lambda: store.append(tables.DETAIL_HISTORY, new[PR_DETAILS]),
         )
         store.set_property(STAGED_THROUGH, number)

@@ -64,7 +64,8 @@ def remember(store: Store, pull_requests: DataFrame, reviews: DataFrame) -> Arri
 def restate_from_versions(store: Store, arrivals: Arrivals) -> None:
     """Bring the PR and review facts up to date, taking every extraction's version of each in turn."""
     newly_reviewed = store.read(tables.PULL_REQUEST_VERSIONS, like=arrivals.first_reviews.after.select(*PULL_REQUEST))
-    ids = store.hold(arrivals.versions.touched(*PULL_REQUEST_ID).union(newly_reviewed.select(*PULL_REQUEST_ID)).distinct())
+    ids = arrivals.versions.touched(*PULL_REQUEST_ID).union(newly_reviewed.select(*PULL_REQUEST_ID))
+    ids = store.hold(ids.distinct())
     versions = store.hold(store.read(tables.PULL_REQUEST_VERSIONS, like=ids))
     reviewed = store.read(tables.FIRST_REVIEW_RECORDS, like=versions.select(*PULL_REQUEST).distinct())
     facts = restate_pull_requests(store, ids, flag_reviewed(versions, reviewed), _VERSION_POLICY)
@@ -106,7 +107,8 @@ def restate_reviews(store: Store, versions: DataFrame) -> None:
     table = tables.FACT_REVIEWS
     versions = store.hold(with_repo_key(store, versions))
     candidates = store.read(tables.FACT_PULL_REQUESTS, like=versions.select(*_NUMBER).distinct())
-    targets = first_per_key(candidates.select(*_NUMBER, "pr_key", "github_pr_id", "created_at"), _NUMBER, ["github_pr_id"])
+    candidates = candidates.select(*_NUMBER, "pr_key", "github_pr_id", "created_at")
+    targets = first_per_key(candidates, _NUMBER, ["github_pr_id"])
     firsts = store.read(tables.FIRST_REVIEW_RECORDS, like=versions.select(*PULL_REQUEST).distinct())
     firsts = firsts.select(*PULL_REQUEST, F.col("ingest_pos").alias("first_pos"))
     measures = {

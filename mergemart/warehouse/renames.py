@@ -37,7 +37,9 @@ def load_repositories_by_id(store: Store, raw_pull_requests: DataFrame, metadata
         joined = counted.join(
             current.withColumnRenamed("github_repo_id", "id"), is_described & F.expr("github_repo_id = id"), "left"
         )
-        named = described(joined).withColumns({"full_name": F.coalesce("stand_in_for", "full_name"), "is_enriched": is_described})
+        named = described(joined).withColumns(
+            {"full_name": F.coalesce("stand_in_for", "full_name"), "is_enriched": is_described}
+        )
         store.together(
             lambda: upsert(store, table, screen_names(named)),
             lambda: update_quarantine(store, QUARANTINED_REPOSITORY_NAMES, seen),

@@ -98,7 +98,8 @@ def test_enrichment_and_file_counts_load_from_the_command_line(spark, sample_dat
     known = {name for (name,) in values(store.read(tables.DIM_REPOSITORIES), "full_name")}
     trend = [row for row in values(expected(sample_data / "sf0.001", "file_snapshot_trend")) if row[0] in known]
     assert values(spark.read.parquet(str(tmp_path / "test-files"))) == trend
-    assert_same_rows(spark.read.parquet(str(tmp_path / "kpis")), expected(sample_data / "sf0.001", "warehouse_kpi_report"))
+    kpis = spark.read.parquet(str(tmp_path / "kpis"))
+    assert_same_rows(kpis, expected(sample_data / "sf0.001", "warehouse_kpi_report"))
 
 
 def test_a_printed_report_is_sorted_and_cut_to_the_rows_asked_for(sample_warehouse, capsys):
@@ -108,7 +109,8 @@ def test_a_printed_report_is_sorted_and_cut_to_the_rows_asked_for(sample_warehou
 
 
 def test_a_statement_is_printed_in_its_own_order(sample_warehouse, capsys):
-    assert main(["sql", sample_warehouse.root, "SELECT DISTINCT year FROM dim_date ORDER BY 1 DESC", "--show", "2"]) == 0
+    statement = "SELECT DISTINCT year FROM dim_date ORDER BY 1 DESC"
+    assert main(["sql", sample_warehouse.root, statement, "--show", "2"]) == 0
     assert re.findall(r"\d{4}", capsys.readouterr().out) == ["2030", "2029"]
 
 
@@ -196,6 +198,7 @@ def test_late_records_take_back_facts_and_first_reviews_as_a_reload_would(spark,
         ("10", "changed", "github_pr_id,submitted_at"),
         ("20", "changed", "submitted_at"),
         ("30", "only_reload", None),
+        ("acme/app#101", "changed", "is_reviewed"),
         ("acme/app#103", "changed", "created_at"),
     ]
 
@@ -224,7 +227,8 @@ def test_both_feeds_and_a_purge_share_a_warehouse_without_losing_anything(landin
     purge_history(store)
     store.release_replaced()
     assert staged_bytes() < before
-    assert values(store.read(PULL_REQUEST_HISTORY), "ingest_pos", "run_id") == [(8, "first"), (9, "second"), (10, "second")]
+    staged = values(store.read(PULL_REQUEST_HISTORY), "ingest_pos", "run_id")
+    assert staged == [(8, "first"), (9, "second"), (10, "second")]
     load_payloads(store, landing, "third")
     assert values(store.read(tables.FACT_PULL_REQUESTS), "pr_number") == [(number,) for number in range(1, 7)]
     assert values(store.read(tables.FACT_DAILY_REPO_METRICS), "date_key", "open_prs") == [(20240506, 4), (20240507, 2)]
@@ -234,7 +238,8 @@ def test_a_detail_response_counts_whether_it_lands_before_or_after_its_pull_requ
     land(landing, REVIEW_PAYLOADS)
     for run, (listed_number, detailed_number) in enumerate([(1, 2), (2, 1)]):
         land(landing, PR_PAYLOADS, listed(run, listed_number))
-        land(landing, PR_DETAILS, (run, "acme", "app", detailed_number, detailed_number * 10, 0, 1, None, at("2024-06-01")))
+        detail = (run, "acme", "app", detailed_number, detailed_number * 10, 0, 1, None, at("2024-06-01"))
+        land(landing, PR_DETAILS, detail)
         assert run_payload_load(store, landing, f"run {run}")
     assert values(store.read(tables.FACT_PULL_REQUESTS), "pr_number", "lines_added") == [(1, 10), (2, 20)]
     version = store.version

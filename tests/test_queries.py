@@ -76,13 +76,16 @@ def with_other_records(connection, statement):
         ("raw_pull_requests", "pr_payload_flatten", "github_pr_id IS NOT NULL AND pr_number IS NOT NULL"),
         ("raw_reviews", "review_payload_flatten", "github_review_id IS NOT NULL"),
     ]:
-        connection.execute(f"CREATE TABLE other AS {statement.format(raw=raw, flattened=expected_sql(flat), has_key=has_key)}")
+        records = statement.format(raw=raw, flattened=expected_sql(flat), has_key=has_key)
+        connection.execute(f"CREATE TABLE other AS {records}")
         connection.execute(f"DROP VIEW {raw}; ALTER TABLE other RENAME TO {raw}")
     return connection
 
 
 def column_types(table):
-    return [(column.name, str(column.type).partition("[")[0]) for column in table.schema if column.name not in SURROGATE_KEYS]
+    """Names and types, without surrogate keys and the time zones that the two engines label differently."""
+    compared = [column for column in table.schema if column.name not in SURROGATE_KEYS]
+    return [(column.name, str(column.type).partition("[")[0]) for column in compared]
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_BELOW - LEARNED))

@@ -66,8 +66,8 @@ def test_a_repaired_record_releases_the_quarantined_one(spark, store):
 
 def test_a_merge_without_evidence_has_no_method_unless_a_default_is_given(spark):
     merged = clean_pull_requests(pull_requests(spark, pull_request(1, 1, commits=3, **MERGED)))
-    inferred = [values(infer_merge_methods(merged, default), "merge_method", "merge_method_basis") for default in (None, "squash")]
-    assert inferred == [[(None, None)], [("squash", "default")]]
+    for default, wanted in {None: (None, None), "squash": ("squash", "default")}.items():
+        assert values(infer_merge_methods(merged, default), "merge_method", "merge_method_basis") == [wanted]
 
 
 def test_loading_dimensions_again_keeps_their_keys_and_their_enrichment(spark, store):
