@@ -39,7 +39,8 @@ class LanguageModel:
         stride = self.window_bytes - self.network.width + 1
         encoded = [_encode(text) for text in texts]
         counts = np.array([-(-len(text) // stride) for text in encoded])
-        filled = [text.ljust(count * stride + self.window_bytes, bytes([PADDING])) for text, count in zip(encoded, counts)]
+        sizes = counts * stride + self.window_bytes
+        filled = [text.ljust(size, bytes([PADDING])) for text, size in zip(encoded, sizes)]
         starts = np.arange(counts.sum()) * stride + np.repeat(np.arange(len(texts)), counts) * self.window_bytes
         windows = sliding_window_view(np.frombuffer(b"".join(filled), np.uint8), self.window_bytes)[starts]
         weighted = self.network.probabilities(windows) * (windows[:, :stride] != PADDING).sum(axis=1, keepdims=True)

@@ -84,8 +84,12 @@ def embedding_clusters(
     scope = F.struct(group.alias("label"), F.size(values).alias("dimensions")).alias("scope")
     described = rows.select(F.col(key).alias("id"), content, scope, values.alias("vector"))
 
-    summary = [F.min("id").alias("first_id"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("scope", "vector")]]
-    distinct = described.where(F.isnotnull("content")).groupBy("content").agg(*summary)
+    distinct = described.where(F.isnotnull("content")).groupBy("content").agg(
+        F.min("id").alias("first_id"),
+        F.count("*").alias("copies"),
+        F.first("scope").alias("scope"),
+        F.first("vector").alias("vector"),
+    )
     # The numbers are fixed once written. Random choices go by content, so no result depends on them.
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     graph = find_links(nodes, descent)
@@ -134,7 +138,8 @@ def audit_recall(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int
     Each node weighs the same, so that one large cluster cannot hide missed pairs.
     """
     compared = nodes.select("node", "scope_id", "vector")
-    sample = bounded_sample(nodes, descent.audit_size, uniform("content", F.lit(-seed))).select(compared.columns).toArrow()
+    draw = uniform("content", F.lit(-seed))
+    sample = bounded_sample(nodes, descent.audit_size, draw).select(compared.columns).toArrow()
     # Rounding differs between matrix shapes, so a pair right on the threshold is not held against the search.
     count_links = partial(_count_true_links, sample=sample, threshold=descent.threshold + 1e-12)
     expected = compared.mapInArrow(count_links, "node long, n long").groupBy("node").agg(F.sum("n").alias("expected"))
@@ -161,13 +166,15 @@ def _neighbourhoods(graph: DataFrame, nodes: DataFrame, descent: Descent, seed:
     with a chance that leaves a few pivots per cluster, which keeps the work in proportion to the links.
     """
     is_link = F.col("cosine") >= descent.threshold
-    backwards = graph.where(~is_link).withColumnsRenamed({"node": "owner"}).withColumnsRenamed({"other": "node"})
-    listed = graph.select(F.col("other").alias("owner"), "node", "cosine", "fresh")
-    adjacent = listed.unionByName(backwards)
+    # Links are in the graph in both directions already.
+    listed_by = graph.where(~is_link).selectExpr("other AS owner", "node", "cosine", "fresh")
+    adjacent = graph.selectExpr("node AS owner", "other AS node", "cosine", "fresh").union(listed_by)
     owners = adjacent.groupBy("owner").agg(F.count_if(is_link).alias("links"), F.bool_or("fresh").alias("changed"))
-    drawn = owners.join(nodes.select(F.col("node").alias("owner"), uniform("content", F.lit(seed)).alias("draw")), "owner")
+    draws = nodes.select(F.col("node").alias("owner"), uniform("content", F.lit(seed)).alias("draw"))
+    drawn = owners.join(draws, "owner")
     pivots = drawn.where(f"(changed OR links > 0) AND draw * links <= {_PIVOTS_PER_NEIGHBOURHOOD}").select("owner")
-    members = adjacent.join(pivots, "owner", "left_semi").select("owner", F.explode(F.array("owner", "node")).alias("node"))
+    with_pivot = F.explode(F.array("owner", "node")).alias("node")
+    members = adjacent.join(pivots, "owner", "left_semi").select("owner", with_pivot)
     with_vectors = lookup(members.distinct(), nodes.select("node", "content", "vector"), ["node"], "inner")
     return with_vectors.withColumn("group", F.lit(-1).cast("long"))
 
@@ -234,12 +241,15 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], tile: list[str], descent:
                 yield pa.record_batch(edges, ["node", "other", "cosine"])
 
 
-def _count_true_links(batches: Iterator[pa.RecordBatch], sample: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+def _count_true_links(
+    batches: Iterator[pa.RecordBatch], sample: pa.Table, threshold: float
+) -> Iterator[pa.RecordBatch]:
     sample = sample.sort_by("scope_id")
     audited, scopes, queries = sample["node"].to_numpy(), sample["scope_id"].to_numpy(), _unit_vectors(sample["vector"])
     counts = np.zeros(len(audited), np.int64)
     for batch in batches:
-        nodes, own_scopes, units = batch["node"].to_numpy(), batch["scope_id"].to_numpy(), _unit_vectors(batch["vector"])
+        nodes, own_scopes = batch["node"].to_numpy(), batch["scope_id"].to_numpy()
+        units = _unit_vectors(batch["vector"])
         width = min(units.shape[1], queries.shape[1])
         for start, end in pairwise(run_bounds(scopes)):
             peers = own_scopes == scopes[start]

@@ -9,6 +9,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,15 @@ SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 2048
 
 
+class _Bin(NamedTuple):
+    """A sequence that is being filled, with bitmaps of what it holds. Bins sort by the room left."""
+
+    room: int
+    number: int
+    sources: int = 0
+    clusters: int = 0
+
+
 def measure_documents(
     docs: DataFrame, tokenizer: Tokenizer, key: str = "doc_id", text: str = "text", source: str = "source"
 ) -> DataFrame:
@@ -69,7 +79,8 @@ def plan_sequences(
     distinct = materialize(described.groupBy(*described.columns).count())
     items = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     shards = max(1, -(-items.count() // shard_pieces))
-    dealt = items.select(*described.columns, F.pmod(F.xxhash64(*described.columns, "copy"), F.lit(shards)).alias("shard"))
+    shard = F.pmod(F.xxhash64(*described.columns, "copy"), F.lit(shards))
+    dealt = items.select(*described.columns, shard.alias("shard"))
 
     schema = StructType([*dealt.schema, *StructType.fromDDL("rest_bin long, rest_start long, first_full_bin long")])
     ordered = dealt.repartition("shard").sortWithinPartitions("shard", *described.columns)
@@ -117,7 +128,9 @@ def fill_sequences(
     )
 
 
-def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def best_fit(
+    sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's bin and its start in it. Sources and clusters are numbered from 0, with -1 for none.
 
     The pieces of the commonest source need a bin each, so they open the first bins; placed late, its small
@@ -128,23 +141,22 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
     counts = np.bincount(sources[sources >= 0], minlength=1)
     leading = (sources == counts.argmax()) & (counts.max() > 1)
     bins, starts = np.zeros((2, len(sizes)), np.int64)
-    open_bins: list[tuple[int, int, int, int]] = []
+    open_bins: list[_Bin] = []
     opened = 0
     for piece in np.lexsort((-sizes, ~leading)).tolist():
         size, source, cluster = int(sizes[piece]), source_bits[piece], cluster_bits[piece]
         place = None if leading[piece] else _tightest_compatible(open_bins, size, source, cluster)
-        room, number, held_sources, held_clusters = (capacity, opened, 0, 0) if place is None else open_bins.pop(place)
+        chosen = _Bin(capacity, opened) if place is None else open_bins.pop(place)
         opened += place is None
-        bins[piece], starts[piece] = number, capacity - room
-        if room > size:
-            insort(open_bins, (room - size, number, held_sources | source, held_clusters | cluster))
+        bins[piece], starts[piece] = chosen.number, capacity - chosen.room
+        if room := chosen.room - size:
+            insort(open_bins, _Bin(room, chosen.number, chosen.sources | source, chosen.clusters | cluster))
     return bins, starts
 
 
-def _tightest_compatible(open_bins: Sequence[tuple[int, int, int, int]], size: int, source: int, cluster: int) -> int | None:
+def _tightest_compatible(open_bins: Sequence[_Bin], size: int, source: int, cluster: int) -> int | None:
     for place in range(bisect_left(open_bins, (size,)), len(open_bins)):
-        _, _, held_sources, held_clusters = open_bins[place]
-        if not (held_sources & source or held_clusters & cluster):
+        if not (open_bins[place].sources & source or open_bins[place].clusters & cluster):
             return place
     return None
 
@@ -162,13 +174,17 @@ def _pack_shards(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[p
             shard = rows[start:end]
             full, rest = np.divmod(shard["size"].to_numpy(), capacity)
             has_rest = rest > 0
-            groups = [shard[name].dictionary_encode().indices.fill_null(-1).to_numpy() for name in ("source", "cluster")]
+            groups = [_numbered(shard[name])[has_rest] for name in ("source", "cluster")]
             bins, starts = np.full((2, len(rest)), -1)
-            bins[has_rest], starts[has_rest] = best_fit(rest[has_rest], *[ids[has_rest] for ids in groups], capacity)
+            bins[has_rest], starts[has_rest] = best_fit(rest[has_rest], *groups, capacity)
             shard = shard.append_column("rest_bin", pa.array(bins, mask=~has_rest))
             shard = shard.append_column("rest_start", pa.array(starts, mask=~has_rest))
             yield shard.append_column("first_full_bin", pa.array(bins.max() + 1 + np.cumsum(full) - full))
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
 def _optional(column: str | None, name: str) -> Column:
     return (F.col(column) if column else F.lit(None).cast("string")).alias(name)

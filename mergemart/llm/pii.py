@@ -64,7 +64,8 @@ def replace_pii(docs: DataFrame, secret: bytes, text: str = "text", spans: str =
     used = affected.select(F.col(digest).alias("digest"), F.inline(entities)).distinct()
     registry = assign_surrogates(affected.select(F.inline(entities)), secret)
     per_text = lookup(used, registry, _ENTITY, "inner").groupBy(F.col("digest").alias(digest))
-    supplied = lookup(affected, per_text.agg(F.collect_list(F.struct(*_ENTITY, "surrogate")).alias(surrogates)), [digest])
+    granted = per_text.agg(F.collect_list(F.struct(*_ENTITY, "surrogate")).alias(surrogates))
+    supplied = lookup(affected, granted, [digest])
 
     rewrite = F.arrow_udf(_rewrite, f"text string, spans {_SPANS_DDL}").asNondeterministic()
     rewritten = supplied.withColumn(mentions, rewrite(text, mentions, surrogates))
@@ -90,7 +91,7 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     grants = []
     while not grants or not waiting.isEmpty():
         first = len(grants) * _ATTEMPTS_PER_PASS
-        attempts = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + _ATTEMPTS_PER_PASS - 1))))
+        attempts = waiting.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
         claims = attempts.select("kind", candidate.alias("surrogate"), F.struct("attempt", "value").alias("claim"))
         contests = claims.unionByName(barred, allowMissingColumns=True).groupBy("kind", "surrogate")
         won = contests.agg(F.min("claim").alias("claim"), F.every(F.isnotnull("claim")).alias("free")).where("free")

@@ -22,7 +22,12 @@ from mergemart.llm.url_filters import ALLOW, BLOCK, judge_urls
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SECRET_SETTING = "spark.mergemart.pii.secret"
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 _PUBLIC_SECRET = "not a secret"
 

@@ -143,7 +143,8 @@ def _bucket_entries(nodes: DataFrame, radius: int, crowded_bucket: int) -> DataF
     if not split:
         return entries
     finer = [_longs([mask | part for part in covering_masks(radius, _ALL_BITS & ~mask)]) for mask in split]
-    parts = crowded.select("mask", "bucket", F.map_from_arrays(_longs(split), F.array(finer))[F.col("mask")].alias("finer"))
+    finer_by_mask = F.map_from_arrays(_longs(split), F.array(finer))
+    parts = crowded.select("mask", "bucket", finer_by_mask[F.col("mask")].alias("finer"))
     chosen = F.explode(F.coalesce("finer", F.array("mask")))
     return lookup(bucketed, parts, ["mask", "bucket"]).select("node", chosen.alias("mask"))
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.llm.tokenization import Tokenizer
-from mergemart.session import materialize
 from mergemart.sources.store import Store
 from mergemart.sources.tables import Table
 
@@ -57,13 +56,12 @@ class TokenRollup:
                 return False
             counted = TOKEN_LEDGER.empty(self.store.spark) if upserts is None else self._count(upserts, tokenizers)
             changes = counted.unionByName(self._retractions(counted, deletes), allowMissingColumns=True)
-            entries = materialize(_net(changes, "document", *_GROUP))
+            entries = self.store.hold(_net(changes, "document", *_GROUP))
             moved = {"n_tokens": F.coalesce(F.sum("n_tokens"), F.lit(0))}
             added = self.store.append(TOKEN_LEDGER, entries.withColumn("batch_id", F.lit(batch_id)), moved).measured
             if added["row_count"]:
                 self.store.replace(TOKEN_TOTALS, _net(self.totals().unionByName(entries.drop("document")), *_GROUP))
-            record = [F.lit(batch_id), F.lit(added["row_count"]), F.lit(added["n_tokens"]), F.current_timestamp()]
-            self.store.append(TOKEN_BATCHES, self.store.spark.range(0, 1, 1, 1).select(record).toDF(*TOKEN_BATCHES.columns))
+            self._record(batch_id, added["row_count"], added["n_tokens"])
             return True
 
     def totals(self) -> DataFrame:
@@ -88,7 +86,11 @@ class TokenRollup:
             F.coalesce(F.octet_length(self.text), F.lit(0)).cast("long").alias("n_bytes"),
             F.array(counts).alias("counts"),
         )
-        return materialize(counted.select("*", F.inline("counts")).drop("counts"))
+        return self.store.hold(counted.select("*", F.inline("counts")).drop("counts"))
+
+    def _record(self, *summary: object) -> None:
+        row = self.store.spark.range(1, numPartitions=1).select(*map(F.lit, summary), F.current_timestamp())
+        self.store.append(TOKEN_BATCHES, row.toDF(*TOKEN_BATCHES.columns))
 
     def _retractions(self, counted: DataFrame, deletes: DataFrame | None) -> DataFrame:
         """The ledger entries that the batch supersedes, negated."""

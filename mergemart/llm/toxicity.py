@@ -29,6 +29,8 @@ MIN_SIGNIFICANCE = 20.0
 FADING = 0.002
 
 _FOLDS = 5
+_CELLS_OF = {label: [f"{label}_{fold}" for fold in range(_FOLDS)] for label in ("clean", "toxic")}
+_CELLS = [*_CELLS_OF["clean"], *_CELLS_OF["toxic"]]
 _CUE_LETTERS = range(3, 11)
 _RIDGE = 0.1
 _LETTER_OR_SPACE = np.where(SYMBOL_OF > 0, FOLDED, ord(" ")).astype(np.uint16)
@@ -90,7 +92,7 @@ def fit_toxicity_model(
     sample = sample.select("toxic", map_texts("text", restored_words, "string").alias("words"))
     sample = materialize(sample.withColumn("fold", F.pmod(F.hash("words"), F.lit(_FOLDS))))
 
-    cues, cues_without_fold = _choose_cues(sample, max_cues)
+    cues, cues_without_fold = _choose_cues(_count_candidates(sample), max_cues)
     return ToxicityModel(characters, cues, _calibrate(sample, cues_without_fold, class_sizes))
 
 
@@ -137,27 +139,30 @@ def _plain_words(texts: Sequence[str]) -> list[str]:
     return [plain[start - 1 : end] for start, end in zip(offsets[:-1], offsets[1:])]
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> tuple[dict[str, float], list[dict[str, float]]]:
-    """The cues of the whole sample, and those of the sample without each fold. A text counts each word once."""
+def _count_candidates(sample: DataFrame) -> DataFrame:
+    """Each word and word beginning that toxic texts repeat, with a count per class and fold.
+
+    A text counts each word once. The lone space begins every word, so its row holds the totals.
+    """
+    uses = sample.select("toxic", "fold", F.explode(F.array_distinct(F.split("words", " "))).alias("word"))
     cell = F.col("toxic") * _FOLDS + F.col("fold")
-    uses = sample.select(cell.alias("cell"), F.explode(F.array_distinct(F.split("words", " "))).alias("word"))
-    cells = [f"n{index}" for index in range(2 * _FOLDS)]
-    words = uses.groupBy("word").agg(*[F.count_if(F.col("cell") == index).alias(name) for index, name in enumerate(cells)])
+    words = uses.groupBy("word").agg(*[F.count_if(cell == index).alias(name) for index, name in enumerate(_CELLS)])
     marked = F.concat(F.lit(" "), "word", F.lit(" "))
-    # The cue without letters begins every word, so its counts are the totals.
     beginnings = [F.left(marked, F.lit(1 + letters)) for letters in (0, *_CUE_LETTERS)]
-    per_cue = words.select(F.explode(F.array_distinct(F.array(marked, *beginnings))).alias("cue"), *cells)
-    counts = materialize(per_cue.groupBy("cue").agg(*[F.sum(name).alias(name) for name in cells]).where(
-        (F.expr(" + ".join(cells[_FOLDS:])) > 1) | (F.col("cue") == " ")
-    ))
-
-    everything = counts.where(F.col("cue") == " ").select(cells).first()
-    totals = np.reshape(everything or [0] * len(cells), (2, _FOLDS))
-    clean, toxic = F.expr(" + ".join(cells[:_FOLDS])), F.expr(" + ".join(cells[_FOLDS:]))
-    excess = toxic - clean * float(MIN_RATE_RATIO / 2 * (totals[1].sum() + 1) / (totals[0].sum() + 1))
+    per_cue = words.select(F.explode(F.array_distinct(F.array(marked, *beginnings))).alias("cue"), *_CELLS)
+    counts = per_cue.groupBy("cue").agg(*[F.sum(name).alias(name) for name in _CELLS])
+    summed = counts.withColumns({name: F.expr(" + ".join(cells)) for name, cells in _CELLS_OF.items()})
+    return materialize(summed.where("toxic > 1 OR cue = ' '"))
+
+
+def _choose_cues(counts: DataFrame, max_cues: int) -> tuple[dict[str, float], list[dict[str, float]]]:
+    """The cues of the whole sample, and those of the sample without each fold."""
+    totals = np.reshape(counts.where("cue = ' '").select(_CELLS).first() or [0] * len(_CELLS), (2, _FOLDS))
+    clean_words, toxic_words = totals.sum(axis=1) + 1
+    excess = F.col("toxic") - F.col("clean") * float(MIN_RATE_RATIO / 2 * toxic_words / clean_words)
     leading = counts.where((excess > 0) & (F.trim("cue") != "")).orderBy(excess.desc(), "cue").limit(max_cues).toArrow()
     names = np.array(leading["cue"].to_pylist(), object)
-    seen = np.stack([leading[name].to_numpy() for name in cells]).reshape(2, _FOLDS, len(names))
+    seen = np.stack([leading[name].to_numpy() for name in _CELLS]).reshape(2, _FOLDS, len(names))
 
     def table(folds: np.ndarray) -> dict[str, float]:
         weights = _cue_weights(seen[:, folds], totals[:, folds])

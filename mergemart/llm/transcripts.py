@@ -7,7 +7,7 @@ which roles take turns, so it can tell who is who behind unknown names, and a qu
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from operator import xor
@@ -46,6 +46,7 @@ _MARKERS = {
     "bracket": re.compile(rf"[\[<]{_NAME}[\]>]:?(?: |$)"),
     "colon": re.compile(rf"{_NAME} ?[:：](?: |$)"),
 }
+_FEATURE_COUNTS = pa.schema({"feature": pa.string(), "state": pa.int32(), "n": pa.int64()})
 _TURN = pa.struct([("role", pa.string()), ("speaker", pa.string()), ("text", pa.string())])
 
 
@@ -66,7 +67,10 @@ class TranscriptModel:
 
     @classmethod
     def from_counts(cls, counts: Mapping[str, np.ndarray]) -> "TranscriptModel":
-        """From how often each state showed each feature, among which is the state before. Unseen roles are ruled out."""
+        """From how often each state showed each feature, among which is the state before it.
+
+        Roles that never occurred are ruled out.
+        """
         earlier = [*(f"after {state}" for state in range(_STATES)), _START]
         moves = np.stack([counts.get(name, np.zeros(_STATES)) for name in earlier])
         visits = moves.sum(axis=0)
@@ -158,7 +162,8 @@ def render_turns(turns: Column | str) -> Column:
 
     def rendered(turn: Column) -> Column:
         text = F.regexp_replace(F.coalesce(turn["text"], F.lit("")), r"<\|(?=im_(start|end)\|>)", "< |")
-        return F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit("unknown")), F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
+        role = F.coalesce(turn["role"], F.lit("unknown"))
+        return F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
 
     return F.array_join(F.transform(turns, rendered), "")
 
@@ -196,7 +201,10 @@ def _read_lines(transcript: str) -> list[_Line]:
         if style and not in_code:
             uses[style].append(set_apart)
     most = max(map(len, uses.values()), default=0)
-    standing = {style: f"{rank == 0} {len(own) == most} {style == 'colon'}" for rank, (style, own) in enumerate(uses.items())}
+    standing = {
+        style: f"first={rank == 0} commonest={len(own) == most} plain={style == 'colon'}"
+        for rank, (style, own) in enumerate(uses.items())
+    }
     spaced = {style for style, own in uses.items() if any(own[1:])}
 
     lines, speakers = [], defaultdict(list)
@@ -228,4 +236,4 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 counts.update((feature, state) for feature in (previous, *line.features))
                 previous = f"after {state}"
         rows = [{"feature": feature, "state": state, "n": n} for (feature, state), n in counts.items()]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema({"feature": pa.string(), "state": pa.int32(), "n": pa.int64()}))
+        yield pa.RecordBatch.from_pylist(rows, _FEATURE_COUNTS)

@@ -53,11 +53,13 @@ def test_edited_copies_are_found_and_mere_shared_words_are_not(spark):
         "part of a long item": long_item[300:330],
     }
     innocent = [item[:6], sorted(item), []]
-    texts = [f"{prose(seed, 300)} {' '.join(words)} {prose(-seed - 1, 50)}" for seed, words in enumerate([*copies.values(), *innocent])]
+    passages = map(" ".join, [*copies.values(), *innocent])
+    texts = [f"{prose(seed, 300)} {passage} {prose(-seed - 1, 50)}" for seed, passage in enumerate(passages)]
     leaks = values(find_leaks(documents(spark, texts), benchmark(spark, " ".join(item), " ".join(long_item))))
     assert [leak[:2] for leak in leaks] == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1)]
     assert leaks[0][2:] == leaks[1][2:] == (1.0, 300, 340)
-    assert [score * 80 for _, _, score, _, _ in leaks[2:5]] == [plain_score(item, words) for words in list(copies.values())[2:5]]
+    edited = list(copies.values())[2:5]
+    assert [score * 80 for _, _, score, _, _ in leaks[2:5]] == [plain_score(item, words) for words in edited]
 
 
 def test_an_item_of_common_words_that_most_documents_hold_is_still_found(spark):

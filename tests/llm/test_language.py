@@ -38,7 +38,8 @@ def test_held_out_documents_are_identified(spark, data_dir, sample_docs):
 
 
 def test_the_whole_text_decides_and_not_its_beginning(spark, sample_docs, model):
-    english, german = (" ".join(text for (text,) in values(sample_docs.where(F.col("lang") == lang), "text")) for lang in ("en", "de"))
+    labelled = values(sample_docs, "lang", "text")
+    english, german = (" ".join(text for lang, text in labelled if lang == wanted) for wanted in ("en", "de"))
     mixed = documents(spark, [english[:30_000] + german[:90_000]])
     assert values(identify_language(mixed, model), "lang_pred", "score") == [("de", pytest.approx(0.75, abs=0.05))]
     assert keep_identified(mixed, model, min_score=0.9).isEmpty()

@@ -12,8 +12,8 @@ EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 def test_a_poor_start_is_refined_until_nearly_all_links_and_no_false_ones_are_found(spark):
     rng = np.random.default_rng(0)
     sizes_and_spreads = [(150, 0.05), (60, 0.27), *[(2, 0.2)] * 60, *[(1, 0)] * 200]
-    vectors = np.vstack([rng.normal(size=24) + spread * rng.normal(size=(size, 24)) for size, spread in sizes_and_spreads])
-    vectors = np.vstack([vectors, vectors[:5]])
+    clusters = [rng.normal(size=24) + spread * rng.normal(size=(size, 24)) for size, spread in sizes_and_spreads]
+    vectors = np.vstack([*clusters, clusters[0][:5]])
     labels = (np.arange(len(vectors)) % 50 == 49).astype(int)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
@@ -33,7 +33,8 @@ def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(100 + key, vector, 0) for key, vector in enumerate(unusable)]
     rows += [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (None, [1e-200, 0.0], 0), (3, [1e200, 1e199], 0)]
-    rows += [(4, [1.0, 0.0], 1), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0, 0.0], 0), (8, [-1.0, 0.0], 0)]
+    rows += [(4, [1.0, 0.0], 1), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None)]
+    rows += [(7, [1.0, 0.0, 0.0], 0), (8, [-1.0, 0.0], 0)]
     clusters = embedding_clusters(with_clashing_columns(frame(spark, EMBEDDINGS, rows)))
     found = values(clusters, "vec_id", "n_links", "component_id", "kept")
     assert found[:4] == [(None, 3, 1, False), (1, 3, 1, True), (1, 3, 1, True), (3, 3, 1, False)]

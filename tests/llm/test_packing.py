@@ -61,15 +61,18 @@ def test_a_large_source_and_cluster_are_packed_tightly_and_alike_in_any_order(sp
     assert assert_valid(plan, 100) > 0.97
     wanted = [(key, start, min(100, size - start)) for key, size, _, _ in rows for start in range(0, size, 100)]
     assert values(plan, "doc_id", "token_start", "n_tokens") == wanted
-    assert values(plan) == values(plan_sequences(frame(spark, MEASURED, rows[::-1]).repartition(5), 100, shard_pieces=500))
+    reordered = frame(spark, MEASURED, rows[::-1]).repartition(5)
+    assert values(plan) == values(plan_sequences(reordered, capacity=100, shard_pieces=500))
 
 
 def test_odd_lengths_and_repeated_rows_get_their_defined_places(spark):
-    rows = [(1, None, "a", 1), (2, 0, "a", 2), (3, -4, "a", 3), (4, 20, "a", 4), *[(5, 3, "b", 5)] * 2, *[(None, 2, None, None)] * 2]
+    rows = [(1, None, "a", 1), (2, 0, "a", 2), (3, -4, "a", 3), (4, 20, "a", 4)]
+    rows += [(5, 3, "b", 5), (None, 2, None, None)] * 2
     docs = with_clashing_columns(frame(spark, MEASURED, rows))
     plan = plan_sequences(docs, capacity=10).toArrow()
     assert assert_valid(plan, 10) == 30 / 40
-    assert values(plan, "doc_id", "n_tokens") == [*[(None, 2)] * 2, (1, 0), (2, 0), (3, 0), *[(4, 10)] * 2, *[(5, 3)] * 2]
+    wanted = [(None, 2), (None, 2), (1, 0), (2, 0), (3, 0), (4, 10), (4, 10), (5, 3), (5, 3)]
+    assert values(plan, "doc_id", "n_tokens") == wanted
     assert assert_valid(plan_sequences(docs, capacity=10, source=None, cluster=None), 10) == 1
 
 

@@ -1,7 +1,8 @@
-"""Surrogates keep kind, shape, identity and difference. All people, numbers and credentials are made up for the tests."""
+"""Surrogates keep kind, shape and identity. All people, numbers and credentials are made up for the tests."""
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from tests.llm.corpus import LONG_TEXT, documents
 
 SECRET = b"made up for the tests"
 DETECTOR = Detector()
+AWKWARD_PIECES = [*"01@.:-+ İßa(", "Dr. ", "Anna ", "Ǆx", "token=", "4111", "漢"]
 EXAMPLES = [
     ("email", "write to ", "Ada.Quill+x7@mail.example.org", "."),
     ("email", "", "иван@почта.example", ""),
@@ -74,14 +76,15 @@ def test_lookalikes_are_left_alone(text):
 )
 def test_a_name_keeps_gender_and_script_and_its_later_mentions(script, gender, name, pattern):
     given_name, family_name = name.split()
-    first, last, *later = replaced(f"{name} {given_name.upper()} , {family_name} , {given_name}").replace(",", "").split()
+    text = f"{name} {given_name.upper()} , {family_name} , {given_name}"
+    first, last, *later = replaced(text).replace(",", "").split()
     assert first in GIVEN_NAMES[script, gender].split() and re.fullmatch(pattern, last)
     assert first != given_name and last != family_name
     assert later == [first.upper(), last, first]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"01@.:-+ İßa(", "Dr. ", "Anna ", "Ǆx", "token=", "4111", "漢"]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(AWKWARD_PIECES), max_size=30).map("".join))
 def test_any_text_can_be_rewritten_and_is_hinted_at_if_it_changes(text):
     assert replaced(text) == text or re.search(HINT, text)
 
@@ -95,7 +98,7 @@ def test_an_entity_has_one_surrogate_in_all_documents_and_spellings_and_another_
 
 
 def test_surrogates_stay_distinct_and_unreal_even_where_a_format_runs_out(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 7) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = list(map(".".join, product("123456", *["123456789"] * 3)))
     entities = frame(spark, "kind string, value string", [("ipv4", address) for address in addresses])
     granted = dict(values(assign_surrogates(entities, SECRET), "value", "surrogate"))
     assert len(set(granted.values()) - set(addresses)) == len(addresses)

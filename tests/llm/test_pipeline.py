@@ -35,10 +35,12 @@ def decoded(sequences, tokenizer):
 
 def test_every_stage_takes_effect_and_the_sequences_decode_to_what_is_left(spark, folder, tokenizer):
     original = prose(0, 3000)
-    texts = [original, "12345", original.upper(), f"{original} edited", f"{prose(1, 50)} {ITEM}", "ask bo@example.org", "plain"]
+    texts = [original, "12345", original.upper(), f"{original} edited", f"{prose(1, 50)} {ITEM}"]
+    texts += ["ask bo@example.org", "plain"]
     rows = [(key, text, "en", f"source {key}", len(text)) for key, text in enumerate(texts)]
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
-    left = {key: b"".join(pieces).decode() for key, pieces in decoded(corpus_pipeline.run(spark, folder), tokenizer).items()}
+    sequences = corpus_pipeline.run(spark, folder)
+    left = {key: b"".join(pieces).decode() for key, pieces in decoded(sequences, tokenizer).items()}
     assert left == {0: original, 5: left[5], 6: "plain"}
     assert left[5].startswith("ask ") and left[5].endswith(".org") and "bo@example" not in left[5]
 
@@ -63,7 +65,8 @@ def test_odd_rows_with_personal_data_keep_their_other_columns_and_get_their_new_
     result = STAGES["pii"](spark, odd_docs.withColumn("text", F.concat("text", F.lit(" Dr. Wu"))), folder).toArrow()
     others = odd_docs.drop("text", "n_chars")
     assert values(result, *others.columns) == values(others)
-    assert all(text is None or (length == len(text) and "Wu" not in text) for text, length in values(result, "text", "n_chars"))
+    for text, length in values(result, "text", "n_chars"):
+        assert text is None or (length == len(text) and "Wu" not in text)
 
 
 def test_odd_rows_are_packed_as_often_as_they_occur(spark, folder, odd_docs, tokenizer):

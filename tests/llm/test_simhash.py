@@ -37,7 +37,8 @@ def test_the_hash_equals_the_library_for_every_length():
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("aAbZÄ \t\n\v\f\r\xa0\x1c\0", max_size=40), min_size=1, max_size=6))
 def test_fingerprints_follow_their_definition(texts):
-    assert [found % 2**64 for found in simhashes(pa.array(texts, pa.string())).to_pylist()] == list(map(plain_simhash, texts))
+    prints = simhashes(pa.array(texts, pa.string())).to_pylist()
+    assert [found % 2**64 for found in prints] == list(map(plain_simhash, texts))
 
 
 @pytest.mark.parametrize(("radius", "bits"), [(0, 2**64 - 1), (2, 2**64 - 1), (4, 2**64 - 1), (4, 0x0F0F3355AA00FF11)])
@@ -61,7 +62,8 @@ def test_clusters_equal_those_of_all_pairs_whether_or_not_buckets_are_split(spar
 
 def test_the_sample_is_clustered_as_by_comparing_all_pairs(spark, data_dir, sample_docs):
     prints = {key: plain_simhash(text) for key, text in values(sample_docs, "doc_id", "text")}
-    wanted = [(key, f"{prints[key]:016x}", first, key == first) for key, first in sorted(plain_clusters(prints).items())]
+    firsts = sorted(plain_clusters(prints).items())
+    wanted = [(key, f"{prints[key]:016x}", first, key == first) for key, first in firsts]
     assert values(near_duplicate_documents(spark, data_dir)) == wanted
 
 

@@ -46,7 +46,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, plain_
 
 def test_the_other_vocabulary_formats_run_in_tasks(spark, plain_encode):
     text, pieces = "Hello <|endoftext|>  wörld", Tokenizer.load("piece_bpe_32k.model")
-    ids = documents(spark, [None, text]).select(Tokenizer.load("byte_bpe_50k.json").encode("text"), pieces.encode("text"))
+    byte_pairs = Tokenizer.load("byte_bpe_50k.json")
+    ids = documents(spark, [None, text]).select(byte_pairs.encode("text"), pieces.encode("text"))
     wanted = plain_encode(text), sentencepiece.SentencePieceProcessor(model_proto=pieces.content).encode(text)
     assert values(ids.toDF("bytes", "pieces")) == [([], []), wanted]
 
@@ -57,8 +58,10 @@ def test_totals_follow_inserts_revisions_and_deletes_of_odd_rows(spark, store, o
     rollup.commit("first", odd_docs, [tokenizer])
     assert set(values(rollup.totals())) == counted_afresh(odd_docs, tokenizer, plain_encode)
 
-    revised = frame(spark, DOCUMENTS, [(5, "now shorter", "fr", "web", 0), (9, None, "en", "books", 0), (20, "new", "en", "web", 0)])
-    rollup.commit("second", revised, [tokenizer], deletes=frame(spark, "doc_id bigint", [(None,), (6,), (6,), (9,), (77,)]))
+    revisions = [(5, "now shorter", "fr", "web", 0), (9, None, "en", "books", 0), (20, "new", "en", "web", 0)]
+    revised = frame(spark, DOCUMENTS, revisions)
+    deleted = frame(spark, "doc_id bigint", [(None,), (6,), (6,), (9,), (77,)])
+    rollup.commit("second", revised, [tokenizer], deleted)
     now = odd_docs.where("doc_id NOT IN (5, 6, 9)").select(revised.columns).union(revised)
     assert set(values(rollup.totals())) == counted_afresh(now, tokenizer, plain_encode)
     assert rollup.document_counts().count() == now.count()

@@ -1,4 +1,4 @@
-"""Decoding against trying every path, and scores on held-out text. The insults and disguises are made up for the tests."""
+"""Decoding against trying every path, and held-out scores. The insults and disguises are made up for the tests."""
 
 from itertools import product
 
@@ -73,4 +73,5 @@ def test_odd_rows_and_labels_give_every_row_a_score(spark, odd_docs, labels):
     fitted = fit_toxicity_model(odd_docs.limit(99 * bool(labels)), frame(spark, "doc_id bigint, toxic int", labels))
     scored = values(score_toxicity(odd_docs, fitted), "score", "predicted", "result")
     assert len(scored) == odd_docs.count()
-    assert all(0 < score < 1 and predicted == (score >= 0.5) and own == "own result" for score, predicted, own in scored)
+    for score, predicted, own in scored:
+        assert 0 < score < 1 and predicted == (score >= 0.5) and own == "own result"

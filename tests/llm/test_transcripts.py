@@ -32,11 +32,13 @@ def make_chat(seed, markers):
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, []), ("User: hi", None), ("", []), ("Who: hi", [None, (0, None), (99, "user")])]
-    return fit_transcript_model(frame(spark, LABELLED, [*(make_chat(seed, TAUGHT_MARKERS)[:2] for seed in range(500)), *odd]))
+    taught = [make_chat(seed, TAUGHT_MARKERS)[:2] for seed in range(500)]
+    return fit_transcript_model(frame(spark, LABELLED, taught + odd))
 
 
 def parsed(spark, model, transcripts):
-    chats = with_clashing_columns(frame(spark, "number int, transcript string, turns int", [(*row, 0) for row in enumerate(transcripts)]))
+    numbered = [(number, transcript, 0) for number, transcript in enumerate(transcripts)]
+    chats = with_clashing_columns(frame(spark, "number int, transcript string, turns int", numbered))
     rows = values(format_chats(chats, model), "number", "turns", "rendered")
     return [([(turn["role"], turn["text"]) for turn in turns], rendered) for _, turns, rendered in rows]
 

@@ -34,7 +34,8 @@ def test_nested_rules_reach_every_range_that_a_large_host_is_spread_over(spark,
         best = max(fits, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         wanted.append((key, best[0] + best[1], best[2]) if best else (key, None, "block"))
 
-    judged = judge_urls(pages(spark, [f"http://{host}{path}?q" for host, path in addresses]), frame(spark, RULES, rules), default="block")
+    urls = [f"http://{host}{path}?q" for host, path in addresses]
+    judged = judge_urls(pages(spark, urls), frame(spark, RULES, rules), default="block")
     found = judged.selectExpr("*", "spark_partition_id() AS task").toArrow()
     assert values(found, "page_id", "rule", "verdict") == wanted
     assert len({task for host, task in values(found, "host", "task") if host == "a.ab.b"}) >= 4
@@ -52,10 +53,12 @@ def test_odd_urls_and_rules_get_their_defined_results(spark):
         "http://É.test#/de/": ("É.test", "", "test"),
         f"http://a.org/fr/{'x' * 100_000}": ("a.org", f"/fr/{'x' * 100_000}", "org/fr/"),
     }
-    rules = frame(spark, RULES, [*URL_RULES * 2, (None, "/", "block"), ("", "", "block"), ("com", "/", None), ("TEST", None, "block")])
+    odd_rules = [(None, "/", "block"), ("", "", "block"), ("com", "/", None), ("TEST", None, "block")]
+    rules = frame(spark, RULES, [*URL_RULES * 2, *odd_rules])
     rows = frame(spark, "page_id bigint, url string, host int, rule int", [(None, url, 0, 0) for url in [*wanted] * 2])
     found = values(judge_urls(with_clashing_columns(rows), rules), "url", "host", "path", "rule", "part")
-    assert len(found) == 2 * len(wanted) and set(found) == {(url, *result, "own part") for url, result in wanted.items()}
+    assert len(found) == 2 * len(wanted)
+    assert set(found) == {(url, *result, "own part") for url, result in wanted.items()}
 
 
 def test_either_table_may_be_empty(spark):
