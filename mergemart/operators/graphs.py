@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. Each runs until it has converged, however large the graph.
 
 A node's neighbours are only ever aggregated or joined, never listed, so hubs are safe. Every pass
-is written to the shared folder, which keeps plans short and survives the loss of executors.
+replaces the last in the shared folder, which keeps plans short and survives the loss of executors.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.operators.joins import lookup
-from mergemart.session import materialize
+from mergemart.session import Passes, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     large-star and small-star steps of Kiveris et al. (2014) turn each component into a star around
     its lowest node, in a number of passes that is polylogarithmic even for long chains.
     """
+    passes = Passes()
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.write(_small_star(_large_star(links)))
         if links.where("moved").isEmpty():
             members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
             return members.union(links.select("low", "low").distinct())
@@ -38,7 +39,8 @@ def trace_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     covered, so a chain of length n takes about log2(n) passes.
     """
     start = {"root": F.col("parent"), "depth": F.lit(1), "settled": F.lit(False)}
-    paths = materialize(links.withColumns(start))
+    passes = Passes()
+    paths = passes.write(links.withColumns(start))
     while not paths.where(~F.col("settled")).isEmpty():
         onward = paths.select(*scope, F.col("node").alias("root"), F.struct(*start).alias("onward"))
         extended = {
@@ -46,7 +48,7 @@ def trace_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
             "settled": F.coalesce("onward.settled", F.lit(True)),
         }
-        paths = materialize(lookup(paths, onward, [*scope, "root"]).withColumns(extended).drop("onward"))
+        paths = passes.write(lookup(paths, onward, [*scope, "root"]).withColumns(extended).drop("onward"))
     return paths.drop("settled")
 
 
@@ -56,9 +58,9 @@ def reachable(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     A node may have several parents, and links may form cycles. Each pass skips over the parents that are
     reached or have one parent themselves, so a chain of length n takes about log2(n) passes.
     """
-    known = -1
+    passes, known = Passes(), -1
     while True:
-        links = materialize(links.distinct())
+        links = passes.write(links.distinct())
         reached = links.where(F.isnull("parent")).select(*scope, "node")
         before, known = known, reached.count()
         if known == before:
@@ -84,12 +86,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009,
     fraction ``e``, which makes the stopping rule exact. Reduced-rank extrapolation over the steps
     of each pass gets there in far fewer steps than plain iteration needs.
     """
-    links = materialize(_shares(edges))
+    links, passes = materialize(_shares(edges)), Passes()
     scores = links.where("is_own").select(F.col("source").alias("node"), F.lit(1.0).alias("y0"))
     while True:
         for step in range(steps_per_pass):
             scores = _spread(links, scores, step, damping)
-        steps = materialize(scores)
+        steps = passes.write(scores)
         estimate, error = _extrapolate(steps, [F.col(f"y{step}") for step in range(steps_per_pass + 1)])
         scores = steps.select("node", estimate.alias("y0"))
         if error <= tolerance / (2 + tolerance):

@@ -70,20 +70,43 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy survives the loss of any executor, and its file size tells the planner how big it is.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _copy_to(rows, scratch_path(rows.sparkSession))
 
 
 @contextmanager
 def written(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the new folder is removed again when the block ends."""
-    root, _, name = scratch_path(rows.sparkSession).rpartition("/")
-    rows.write.parquet(f"{root}/{name}")
+    path = scratch_path(rows.sparkSession)
+    copy = _copy_to(rows, path)
     try:
-        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
+        yield copy
     finally:
-        Folder(rows.sparkSession, root).remove(name)
+        _remove_copy(rows.sparkSession, path)
+
+
+class Passes:
+    """Materializes the passes of an iteration. Each that is written takes the place of the one before."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The frame that the previous call returned stops working."""
+        earlier, self._latest = self._latest, scratch_path(rows.sparkSession)
+        copy = _copy_to(rows, self._latest)
+        if earlier:
+            _remove_copy(rows.sparkSession, earlier)
+        return copy
+
+
+def _copy_to(rows: DataFrame, new_path: str) -> DataFrame:
+    rows.write.parquet(new_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
+
+
+def _remove_copy(spark: SparkSession, own_path: str) -> None:
+    root, _, name = own_path.rpartition("/")
+    Folder(spark, root).remove(name)
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Ready-made staging jobs over a folder of landed tables. Those that write use a scratch store."""
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from mergemart.sources.landing import (
 )
 from mergemart.sources.store import Store
 from mergemart.staging import graphql, loads, scans, tables
-from mergemart.staging.batches import set_load_mark, split_at
+from mergemart.staging.batches import split_at
 from mergemart.staging.retention import purge_history
 from mergemart.staging.tracking import tracking_status
 
@@ -139,8 +139,6 @@ def staging_retention(spark: SparkSession, data_dir: str, loaded_before: datetim
         lambda: store.replace(tables.PULL_REQUEST_HISTORY, landing.pull_requests()),
         lambda: store.replace(tables.REVIEW_HISTORY, landing.reviews()),
     )
-    for source in histories:
-        set_load_mark(store, source, loaded_before - timedelta.resolution)
 
     def daily_counts(name: str) -> DataFrame:
         day = utc_date("extracted_at").alias("extract_date")
@@ -151,7 +149,7 @@ def staging_retention(spark: SparkSession, data_dir: str, loaded_before: datetim
         return pull_requests.union(reviews).groupBy("source", "extract_date").agg(F.count("*").alias(name))
 
     staged = daily_counts("staged_rows")
-    purge_history(store)
+    purge_history(store, is_loaded=F.col("extracted_at") < F.lit(loaded_before))
     both = staged.join(daily_counts("kept_rows"), ["source", "extract_date"], "left").fillna(0)
     return both.withColumn("purged_rows", F.col("staged_rows") - F.col("kept_rows")).drop("staged_rows")
 
