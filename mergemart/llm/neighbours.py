@@ -27,9 +27,11 @@ from mergemart.llm.batches import run_bounds, whole_groups
 from mergemart.llm.clusters import with_clusters
 from mergemart.llm.sampling import bounded_sample, uniform
 from mergemart.operators.joins import lookup
-from mergemart.session import materialize
+from mergemart.session import Passes, materialize, written
 
 _PIVOTS_PER_NEIGHBOURHOOD = 3
+# A group of nodes to compare is a bucket of a scope, or the neighbourhood of a pivot.
+_GROUP = ["owner", "group"]
 
 
 @dataclass(frozen=True)
@@ -115,14 +117,15 @@ def find_links(nodes: DataFrame, descent: Descent = Descent()) -> NeighbourGraph
     """
     is_link = F.col("cosine") >= descent.threshold
     sizes = materialize(nodes.groupBy("scope").agg(F.count("*").alias("scope_size"), F.min("node").alias("scope_id")))
-    scoped = materialize(lookup(nodes.select("node", "content", "scope", "vector"), sizes, ["scope"]).drop("scope"))
-    graph = _keep_best(_compare(_buckets(scoped, descent, 0), descent), descent)
+    scoped = lookup(nodes, sizes, ["scope"])
+    passes = Passes()
+    graph = _refine(None, _buckets(scoped, descent, 0), nodes, descent, passes)
     found, failed_audits, audit_failed = graph.where(is_link).count(), 0, False
     for done in count(1):
-        groups = _neighbourhoods(graph, scoped, descent, done)
+        groups = _neighbourhoods(graph, nodes, descent, done)
         if audit_failed:
             groups = groups.unionByName(_buckets(scoped, descent, failed_audits))
-        graph = _keep_best(_compare(groups, descent).unionByName(graph.withColumn("fresh", F.lit(False))), descent)
+        graph = _refine(graph, groups, nodes, descent, passes)
         links = graph.where(is_link).drop("fresh")
         before, found = found, links.count()
         recall = audit_recall(scoped, links, descent, done)
@@ -156,7 +159,7 @@ def _buckets(nodes: DataFrame, descent: Descent, coarseness: int) -> DataFrame:
     bucket = F.expr("sides & (shiftleft(1L, planes) - 1)") * descent.tables + F.col("table")
     # Without hyperplanes all tables are the same.
     members = signed.where("planes > 0 OR table = 0")
-    return members.select(F.col("scope_id").alias("owner"), bucket.alias("group"), "node", "content", "vector")
+    return members.select(F.col("scope_id").alias("owner"), bucket.alias("group"), "node")
 
 
 def _neighbourhoods(graph: DataFrame, nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -175,21 +178,30 @@ def _neighbourhoods(graph: DataFrame, nodes: DataFrame, descent: Descent, seed:
     pivots = drawn.where(f"(changed OR links > 0) AND draw * links <= {_PIVOTS_PER_NEIGHBOURHOOD}").select("owner")
     with_pivot = F.explode(F.array("owner", "node")).alias("node")
     members = adjacent.join(pivots, "owner", "left_semi").select("owner", with_pivot)
-    with_vectors = lookup(members.distinct(), nodes.select("node", "content", "vector"), ["node"], "inner")
-    return with_vectors.withColumn("group", F.lit(-1).cast("long"))
+    return members.distinct().withColumn("group", F.lit(-1).cast("long"))
+
+
+def _refine(
+    graph: DataFrame | None, groups: DataFrame, nodes: DataFrame, descent: Descent, passes: Passes
+) -> DataFrame:
+    """The lists after comparing the members of each group. Groups are sized before any vector joins them."""
+    blocks = F.ceil(F.count("*") / descent.tile_size).alias("blocks")
+    with written(groups) as members, written(members.groupBy(_GROUP).agg(blocks).where("blocks > 1")) as large:
+        sized = lookup(members, large, _GROUP).fillna({"blocks": 1})
+        edges = _compare(lookup(sized, nodes.select("node", "content", "vector"), ["node"], "inner"), descent)
+        if graph is not None:
+            edges = edges.unionByName(graph.withColumn("fresh", F.lit(False)))
+        return passes.write(_keep_best(edges, descent))
 
 
 def _compare(members: DataFrame, descent: Descent) -> DataFrame:
     """Fresh edges from within each group. Its members are dealt into blocks, and each two blocks are a tile."""
-    members = materialize(members)
-    group = ["owner", "group"]
-    large = members.groupBy(*group).agg(F.ceil(F.count("*") / descent.tile_size).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = lookup(members, materialize(large), group).withColumn("block", F.pmod(F.xxhash64("content"), blocks))
+    blocks = F.col("blocks")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("content"), blocks))
     paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = [*group, "low", "high"]
+    tile = [*_GROUP, "low", "high"]
     corners = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    tiles = paired.select(*group, *corners, "block", "node", "vector").repartition(*tile)
+    tiles = paired.select(*_GROUP, *corners, "block", "node", "vector").repartition(*tile)
     compare = partial(_compare_tiles, tile=tile, descent=descent)
     edges = tiles.sortWithinPartitions(*tile, "block").mapInArrow(compare, "node long, other long, cosine double")
     return edges.withColumn("fresh", F.lit(True))
@@ -201,7 +213,7 @@ def _keep_best(edges: DataFrame, descent: Descent) -> DataFrame:
     # A link ranks only against itself, so the links of one node are never gathered in a task.
     own_list = F.when(F.col("cosine") >= descent.threshold, F.col("other"))
     rank = F.row_number().over(Window.partitionBy("node", own_list).orderBy(F.desc("cosine"), "other"))
-    return materialize(merged.withColumn("rank", rank).where(F.col("rank") <= descent.neighbours).drop("rank"))
+    return merged.withColumn("rank", rank).where(F.col("rank") <= descent.neighbours).drop("rank")
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
