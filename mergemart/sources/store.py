@@ -215,17 +215,20 @@ class Store:
         Returns ``row_count`` and the aggregates in ``measures``, both taken while writing.
         """
         with self.transaction():
-            kept = {name: paths for name, paths in self.folders(table).items() if name not in (partitions or ())}
+            measured, added = self._write(table, rows, measures)
+            stored = {} if partitions is None else self.folders(table)
+            kept = {name: paths for name, paths in stored.items() if name not in partitions}
             self.clear(table)
-            if partitions is not None:
-                self._snapshot["tables"][table.name] = kept
-            return self._write(table, rows, measures)[0]
+            self._snapshot["tables"][table.name] = kept | added
+        return measured
 
     def append(self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Changes:
         """Add ``rows``, none of whose keys the table has ever held."""
         with self.transaction():
-            measured, folders = self._write(table, rows, measures)
-        return Changes(table, measured, lambda: self._scan(table, folders))
+            measured, added = self._write(table, rows, measures)
+            for name, paths in added.items():
+                self._snapshot["tables"].setdefault(table.name, {}).setdefault(name, []).extend(paths)
+        return Changes(table, measured, lambda: self._scan(table, added))
 
     def apply(self, table: Table, changed: DataFrame, measures: Mapping[str, Column] | None = None) -> Changes:
         """Take in rows with the ``change`` that each makes and the stored row that it has ``replaced``."""
@@ -287,7 +290,7 @@ class Store:
     def _write(
         self, table: Table, rows: DataFrame, measures: Mapping[str, Column] | None
     ) -> tuple[dict[str, Any], dict[str, list[str]]]:
-        """Add a new folder to the table; return what was measured, and its path for each partition."""
+        """Write a new folder for the table; return what was measured, and its path for each partition."""
         folder = f"{table.name}/write_id=w{uuid.uuid4().hex}"
         measures = {**(measures or {}), "row_count": F.count("*")}
         column = table.partitioning.column if table.partitioning else None
@@ -308,9 +311,7 @@ class Store:
             added = {_WHOLE_TABLE: [folder]} if measured["row_count"] else {}
         if not added:
             self._folder.remove(folder)
-        for name, paths in added.items():
-            self._snapshot["tables"].setdefault(table.name, {}).setdefault(name, []).extend(paths)
-            self._own_folders.update(paths)
+        self._own_folders.update(*added.values())
         return measured, added
 
     def _publish(self) -> None:

@@ -82,8 +82,9 @@ def restate_pull_requests(store: Store, ids: DataFrame, records: DataFrame, poli
     """Make the facts of ``ids`` what their flagged ``records`` give under ``policy``; without a loadable one, none."""
     table = tables.FACT_PULL_REQUESTS
     screened = store.hold(screen_pull_requests(with_repo_key(store, records), stored_calendar(store)))
-    facts = policy.fold(table, with_user_key(as_pull_request_facts(accepted(screened)), keys_by_login(store), "author"))
-    batch = with_repo_key(store, ids).join(facts, list(table.key), "left")
+    authors = keys_by_login(store, screened.select("author_login"))
+    facts = policy.fold(table, with_user_key(as_pull_request_facts(accepted(screened)), authors, "author"))
+    batch = with_repo_key(store, ids).dropna(subset="repo_key").join(facts, list(table.key), "left")
     return store.together(
         lambda: merge(store, table, batch, MergePolicy(keep_known=("author_key",), delete_where="created_at IS NULL")),
         lambda: update_quarantine(
@@ -118,7 +119,8 @@ def restate_reviews(store: Store, versions: DataFrame) -> None:
     linked = lookup(lookup(versions, targets, _NUMBER), firsts, PULL_REQUEST).withColumns(measures)
     screened = store.hold(screen_reviews(linked, stored_calendar(store)))
 
-    loadable = with_user_key(as_review_facts(accepted(screened)), keys_by_login(store), "reviewer")
+    users = keys_by_login(store, screened.select("reviewer_login"))
+    loadable = with_user_key(as_review_facts(accepted(screened)), users, "reviewer")
     facts = replace(REVIEW_POLICY, order=("extracted_at",)).fold(table, loadable)
     newest = first_per_key(screened, REVIEW, newest_first())
     leads = newest.select(*REVIEW, F.when(F.col("is_first_review"), F.col("pr_key")).alias("first_of"))

@@ -92,10 +92,11 @@ def clashing_logins(store: Store) -> DataFrame:
     return repeated_keys(store.read(DIM_USERS), ["login"])
 
 
-def keys_by_login(store: Store) -> DataFrame:
-    """One ``(login, user_key)`` row per login; of several holders, the one updated last."""
+def keys_by_login(store: Store, logins: DataFrame | None = None) -> DataFrame:
+    """One ``(login, user_key)`` row per login, or per one of ``logins``; of several holders, the one updated last."""
+    users = store.read(DIM_USERS, like=None if logins is None else logins.toDF("login").distinct())
     holder = F.max(F.struct("updated_at", "github_user_id", "user_key"))
-    return store.read(DIM_USERS).groupBy("login").agg(holder["user_key"].alias("user_key"))
+    return users.groupBy("login").agg(holder["user_key"].alias("user_key"))
 
 
 def with_user_key(rows: DataFrame, users: DataFrame, role: str) -> DataFrame:
