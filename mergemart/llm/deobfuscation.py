@@ -26,19 +26,20 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "*": "aeiou",
     "а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y", "ο": "o",
 }
-# What may be put between the letters of a word.
-SEPARATORS = " .-_*"
+# What may be put between the letters of a word: marks, a soft hyphen and characters without width.
+SEPARATORS = " .-_*·\u00ad\u200b\u200c\u200d"
 # Look-alikes that are taken at face value where they close a word.
 CLOSING_MARKS = "!*"
 
 # The channel, as costs in nats.
 SUBSTITUTION_COST = 1.0
-REPEAT_COST = 3.0
-FURTHER_REPEAT_COST = 0.1
+SINGLE_REPEAT_COST = 5.0
+REPEAT_COST = 0.1
+SINGLE_SEPARATOR_COST = 2.0
 SPACING_COST = 0.2
-SINGLE_SEPARATOR_COST = 4.0
-# A digit or sign that touches a word is seldom meant as written, nor is a row of one-letter words.
+# A digit or sign beside a word is seldom meant as written, still less one inside it. Nor is a row of lone letters.
 LITERAL_SIGN_COST = 3.0
+LITERAL_INNER_SIGN_COST = 8.0
 LITERAL_SPACING_COST = 2.0
 
 # The model's alphabet: a word boundary, a to z, and five symbols that all other letters share.
@@ -49,6 +50,7 @@ _CONTEXTS = _SYMBOLS**_HISTORY
 _SMOOTHING = 0.05
 _DOUBTFUL_DOUBLE_COST = 6.0
 _REMEMBERED_STRETCHES = 1 << 16
+_LONGEST_REMEMBERED = 64
 
 
 def _symbol_table() -> np.ndarray:
@@ -110,7 +112,7 @@ class Decoder:
 
     def __init__(self, model: CharacterModel) -> None:
         self._costs = model.costs
-        self._decode = lru_cache(_REMEMBERED_STRETCHES)(self.decode)
+        self._recall = lru_cache(_REMEMBERED_STRETCHES)(self.decode)
 
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The likeliest reading of each whole text."""
@@ -124,7 +126,8 @@ class Decoder:
 
         parts, copied = [[] for _ in texts], offsets[:-1].tolist()
         for row, start, end, context, closed in zip(*[a.tolist() for a in (rows, starts, ends, contexts, closes_word)]):
-            parts[row] += [whole[copied[row] : start], self._decode(whole[start:end], context, closed)]
+            decode = self._recall if end - start <= _LONGEST_REMEMBERED else self.decode
+            parts[row] += [whole[copied[row] : start], decode(whole[start:end], context, closed)]
             copied[row] = end
         return ["".join([*own, whole[start : end - 1]]) for own, start, end in zip(parts, copied, offsets[1:])]
 
@@ -180,26 +183,36 @@ class Decoder:
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and at what cost. The empty reading drops it."""
-    padded = f"\n\n{stretch}\n\n"
-    solid = [letter.isalpha() or (letter in LOOK_ALIKES and letter not in SEPARATORS) for letter in padded]
-    shouted = stretch.isupper()
-    for at in range(2, len(padded) - 2):
-        letter = padded[at]
-        between = letter in SEPARATORS and solid[at - 1] and solid[at + 1]
-        spaced = between and not solid[at - 2] and not solid[at + 2]
-        suspect = letter in LOOK_ALIKES and (letter not in CLOSING_MARKS or padded[at + 1].isalnum())
-        repeated = letter.lower() == padded[at - 1].lower()
-        in_long_run = letter.lower() * 3 in padded[at - 2 : at + 3].lower()
-        readings = [(letter, LITERAL_SPACING_COST if spaced else LITERAL_SIGN_COST * (suspect and not in_long_run))]
-        if suspect:
-            readings += [(meant.upper() if shouted else meant, SUBSTITUTION_COST) for meant in LOOK_ALIKES[letter]]
-        if spaced:
-            readings.append(("", SPACING_COST))
-        elif between and letter != " ":
-            readings.append(("", SINGLE_SEPARATOR_COST))
-        elif repeated and solid[at]:
-            readings.append(("", FURTHER_REPEAT_COST if in_long_run else REPEAT_COST))
-        yield readings
+    padded, shouted = f"\n\n\n{stretch}\n\n", stretch.isupper()
+    for at in range(len(stretch)):
+        readings = _readings(padded[at : at + 3], stretch[at], padded[at + 4 : at + 6])
+        yield [(reading.upper(), cost) for reading, cost in readings] if shouted else readings
+
+
+def _readings(before: str, letter: str, after: str) -> list[tuple[str, float]]:
+    """The readings of a character, given the three before it and the two after."""
+    inner = _is_solid(before[-1]) and _is_solid(after[0])
+    spaced = letter in SEPARATORS and inner and not _is_solid(before[-2]) and not _is_solid(after[1])
+    if spaced:
+        return [(letter, LITERAL_SPACING_COST), ("", SPACING_COST)]
+
+    in_long_run = letter.lower() * 3 in (before[1:] + letter + after).lower()
+    word_goes_on = any(_is_solid(other) and other != letter for other in after)
+    readings = [(letter, 0.0)]
+    if letter in LOOK_ALIKES and (word_goes_on or letter not in CLOSING_MARKS):
+        is_ornament = in_long_run and not word_goes_on and not letter.isdigit()
+        readings = [(letter, 0.0 if is_ornament else LITERAL_INNER_SIGN_COST if inner else LITERAL_SIGN_COST)]
+        readings += [(meant, SUBSTITUTION_COST) for meant in LOOK_ALIKES[letter]]
+    if letter in SEPARATORS and letter != " " and inner:
+        readings.append(("", SINGLE_SEPARATOR_COST))
+    elif letter.lower() == before[-1].lower() and _is_solid(letter):
+        stuttered = any(pair[0] == pair[1] and pair.isalpha() for pair in (before[:2], after))
+        readings.append(("", REPEAT_COST if in_long_run or stuttered else SINGLE_REPEAT_COST))
+    return readings
+
+
+def _is_solid(letter: str) -> bool:
+    return letter.isalpha() or (letter in LOOK_ALIKES and letter not in SEPARATORS)
 
 
 def _shifted(values: np.ndarray, by: int) -> np.ndarray:
