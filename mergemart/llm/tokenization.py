@@ -23,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Words repeat more often within a larger slice, and each is encoded once per slice.
 ENCODING_SLICE_BYTES = 8 << 20
+# A run of a million blanks would overflow the stack of the pattern matcher.
+_LONGEST_WORD = 1 << 19
 # Parts words that are encoded in one call. No word holds it, since a word is cut at such a space.
 _WORD_BREAK = "\0~ ~\0"
 
@@ -32,7 +34,8 @@ class Tokenizer:
     """A vocabulary file: BPE ranks (``.tiktoken``), a ``tokenizers`` file (``.json``) or SentencePiece (``.model``).
 
     Its content goes to the executors with the tasks. No special tokens are added, and their spellings in a text
-    are ordinary text. Null and empty texts have no tokens.
+    are ordinary text. Null and empty texts have no tokens. With BPE ranks, no token spans the cuts that are made
+    every 512 KiB in a longer word or run of blanks.
     """
 
     file_name: str
@@ -109,13 +112,22 @@ def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -
     # A space that ends a text has nothing on its right, whatever the next text starts with.
     cuts[text_bounds[text_bounds > 0] - 1] = False
     cuts[text_bounds] = True
-    word_bounds = np.flatnonzero(cuts)
+    word_bounds = _cut_long_words(data, np.flatnonzero(cuts))
     buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
     ids = encode(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(word_bounds, text_bounds)), ids.values)
 
 
+def _cut_long_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    long = np.flatnonzero(np.diff(bounds) > _LONGEST_WORD)
+    cuts = np.array([cut for at in long for cut in range(*bounds[at : at + 2], _LONGEST_WORD)[1:]], np.int64)
+    for _ in range(3):
+        # Back to the first byte of a character.
+        cuts -= data[cuts] >> 6 == 0b10
+    return np.insert(bounds, np.searchsorted(bounds, cuts), cuts)
+
+
 def _as_lists(ids: list[list[int]]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))

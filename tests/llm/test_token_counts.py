@@ -44,6 +44,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, plain_
     check()
 
 
+@pytest.mark.parametrize("character", [" ", "\u3000", "x"])
+def test_an_endless_run_of_one_character_decodes_back(tokenizer, character):
+    tokens = [base64.b64decode(line.split()[0]) for line in tokenizer.content.splitlines()]
+    text = f"a{character * 1_200_000}b"
+    assert b"".join(tokens[rank] for rank in tokenizer.encoder()(pa.array([text])).values.to_numpy()).decode() == text
+
+
 def test_the_other_vocabulary_formats_run_in_tasks(spark, plain_encode):
     text, pieces = "Hello <|endoftext|>  wörld", Tokenizer.load("piece_bpe_32k.model")
     byte_pairs = Tokenizer.load("byte_bpe_50k.json")
