@@ -99,6 +99,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def identity(*values: Column) -> Column:
+    """The values as one text that is never null, so that joins and groups on it treat null as a value."""
+    return F.to_json(F.struct(*[value.alias(str(place)) for place, value in enumerate(values)]))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct ``result`` as columns, in place of any that have the same names."""
     name = unused_name(rows, "result")

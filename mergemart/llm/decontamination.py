@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.llm.alignment import MATCH, align
-from mergemart.llm.batches import as_strings, count_slots, map_texts, run_bounds, unused_name
+from mergemart.llm.batches import as_strings, count_slots, identity, map_texts, run_bounds, unused_name
 from mergemart.llm.characters import extend_ngrams, word_hashes
 from mergemart.operators.joins import lookup
 from mergemart.session import materialize
@@ -101,11 +101,10 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """
     leaks = find_leaks(docs, benchmark, key, **options)
     best = F.min_by(F.struct("item_id", "score", "word_start", "word_end"), F.struct(-F.col("score"), "item_id"))
-    # Inside a struct, a null key joins like any other.
-    identity = F.struct(F.col(key).alias("key")).alias("identity")
-    found = leaks.groupBy(identity).agg(F.count("*").alias("n_items"), best.alias("best"))
-    flagged = lookup(docs.select(identity), found, ["identity"])
-    columns = [F.col("identity.key").alias(key), F.isnotnull("best").alias("contaminated"), "n_items", "best.*"]
+    document = identity(F.col(key)).alias("document")
+    found = leaks.groupBy(document).agg(F.count("*").alias("n_items"), best.alias("best"))
+    flagged = lookup(docs.select(F.col(key).alias("id"), document), found, ["document"])
+    columns = [F.col("id").alias(key), F.isnotnull("best").alias("contaminated"), "n_items", "best.*"]
     return flagged.select(columns).fillna(0, ["n_items", "score"])
 
 
@@ -113,8 +112,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options
 ) -> DataFrame:
     """The rows, unchanged, in whose text ``find_leaks`` finds no item. Rows that share a key are judged apart."""
-    name = unused_name(docs, "identity")
-    marked = docs.withColumn(name, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")))
+    name = unused_name(docs, "row")
+    marked = docs.withColumn(name, identity(F.col(key), F.xxhash64(text)))
     # Written out, the list has a known size, and Spark spares the texts a shuffle if it is small.
     leaking = materialize(find_leaks(marked, benchmark, name, text, **options).select(name))
     return marked.join(leaking, name, "left_anti").drop(name)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mergemart.llm.batches import map_texts, whole_groups
+from mergemart.llm.batches import identity, map_texts, whole_groups
 from mergemart.llm.simhash import cluster_fingerprints, simhashes
 from mergemart.llm.tokenization import ENCODING_SLICE_BYTES, Tokenizer
 from mergemart.session import materialize
@@ -110,11 +110,10 @@ def fill_sequences(
     ``docs`` that share a key must share their text. Texts and tokens are each shuffled once.
     """
     piece = F.struct(key, "source", "token_start", "n_tokens")
-    # Inside a struct, a null key joins like any other.
-    identity = F.struct(F.col(key).alias("key")).alias("identity")
+    owner = identity(F.col(key)).alias("owner")
     place = F.struct("sequence_id", "sequence_start", piece.alias("piece"))
-    places = plan.where(F.isnotnull("sequence_id")).groupBy(identity).agg(F.collect_list(place).alias("places"))
-    texts = docs.select(identity, F.col(text).alias("text")).join(places, "identity").dropDuplicates(["identity"])
+    places = plan.where(F.isnotnull("sequence_id")).groupBy(owner).agg(F.collect_list(place).alias("places"))
+    texts = docs.select(owner, F.col(text).alias("text")).join(places, "owner").dropDuplicates(["owner"])
     encoded = texts.select("places", tokenizer.encode("text").alias("ids"))
     own_ids = F.slice("ids", (F.col("piece.token_start") + 1).cast("int"), F.col("piece.n_tokens").cast("int"))
     parts = encoded.select(F.inline("places"), "ids").withColumn("ids", own_ids).repartition("sequence_id")

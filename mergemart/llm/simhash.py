@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergemart.llm.batches import as_bytes, map_texts, slices, unused_name, whole_groups
+from mergemart.llm.batches import as_bytes, identity, map_texts, slices, unused_name, whole_groups
 from mergemart.llm.clusters import merge_labels, with_clusters
 from mergemart.llm.hashing import xxh64
 from mergemart.operators.joins import lookup
@@ -70,11 +70,11 @@ def drop_near_duplicates(
 
     The lowest key stays; a null key only if there is no other. Of rows equal in key and text, any one stays.
     """
-    identity = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
-    prints = docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("fingerprint"))
-    name = unused_name(docs, "identity")
+    row, name = identity(F.col(key), F.xxhash64(text)), unused_name(docs, "row")
+    precedence = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), row.alias("row"))
+    prints = docs.select(precedence.alias("id"), fingerprint(text, shingle_words).alias("fingerprint"))
     firsts = _cluster_distinct(prints, radius, CROWDED_BUCKET).where(F.col("first_id") == F.col("component_id"))
-    kept = docs.withColumn(name, identity).join(firsts.select(F.col("first_id").alias(name)), name, "left_semi")
+    kept = docs.withColumn(name, row).join(firsts.select(F.col("first_id.row").alias(name)), name, "left_semi")
     return kept.dropDuplicates([name]).drop(name)
 
 

@@ -9,7 +9,7 @@ from tests.helpers import frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that operators use for results or for their own working columns.
-CLASHING = """id node result identity fingerprint component_id score language mentions digest surrogates spans kind
+CLASHING = """id node result row fingerprint component_id score language mentions digest surrogates spans kind
     value words start size shard count cluster n_tokens document toxic label predicted event part""".split()
 
 
