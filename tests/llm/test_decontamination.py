@@ -27,7 +27,7 @@ def plain_score(pattern, passage):
     return cells.max()
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=5))
 def test_alignments_score_as_the_recurrence_says_and_lie_where_reported(pairs):
     found = align(*[[np.array(words, np.uint32) for words in side] for side in zip(*pairs)])

@@ -45,7 +45,7 @@ def assert_valid(plan, capacity):
     return sum(size for pieces in sequences.values() for _, size, _, _ in pieces) / capacity / len(sequences)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(1, 9), st.integers(-1, 4), st.integers(-1, 6)), min_size=1, max_size=30))
 def test_each_piece_takes_the_tightest_bin_that_it_may(pieces):
     assert best_fit(*np.array(pieces).T, capacity=10)[0].tolist() == plain_best_fit(pieces, 10)

@@ -34,7 +34,7 @@ def test_the_hash_equals_the_library_for_every_length():
     assert hashes.tolist() == [xxhash.xxh64_intdigest(data[size % 7 :][:size], 42) for size in range(200)]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text("aAbZÄ \t\n\v\f\r\xa0\x1c\0", max_size=40), min_size=1, max_size=6))
 def test_fingerprints_follow_their_definition(texts):
     prints = simhashes(pa.array(texts, pa.string())).to_pylist()

@@ -36,7 +36,7 @@ def counted_afresh(docs, tokenizer, encode):
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, plain_encode):
     encode = tokenizer.encoder()
 
-    @settings(deadline=None, database=None, max_examples=500)
+    @settings(deadline=None, derandomize=True, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES), max_size=8).map("".join), min_size=1, max_size=4))
     def check(texts):
         assert encode(pa.array(texts)).to_pylist() == list(map(plain_encode, texts))
