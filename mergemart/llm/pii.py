@@ -12,20 +12,22 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.llm.batches import as_strings, map_texts, unused_name
-from mergemart.llm.pii_entities import HINT, Detector, make_surrogate, written_like
+from mergemart.llm.pii_entities import Detector, make_surrogate, written_like
 from mergemart.operators.joins import lookup
 from mergemart.session import materialize
 
 SPANS = "pii_spans"
 
 _ATTEMPTS_PER_PASS = 4
+# Arrow compiles its patterns anew for every slice.
+_SLICE_BYTES = 8 << 20
 _ENTITY = ["kind", "value"]
 _SPAN = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
+_MENTIONS = pa.list_(pa.struct([*_SPAN, ("value", pa.string())]))
 _SPANS_DDL = "array<struct<start int, end int, kind string>>"
 
 
@@ -37,14 +39,9 @@ def find_mentions(text: Column | str) -> Column:
 
     def compute(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         detector = Detector()
-        for texts in parts:
-            found = [[] for _ in range(len(texts))]
-            hinted = pc.indices_nonzero(pc.match_substring_regex(texts, HINT))
-            for row, whole in zip(hinted.to_pylist(), as_strings(texts.take(hinted))):
-                found[row] = detector.mentions(whole)
-            yield pa.array(found, pa.list_(pa.struct([*_SPAN, ("value", pa.string())])))
-
-    return map_texts(text, compute, "array<struct<start int, end int, kind string, value string>>", 4 << 20)
+        return (pa.array(detector.mentions_in_batch(texts), _MENTIONS) for texts in parts)
+
+    return map_texts(text, compute, "array<struct<start int, end int, kind string, value string>>", _SLICE_BYTES)
 
 
 def replace_pii(docs: DataFrame, secret: bytes, text: str = "text", spans: str = SPANS) -> DataFrame:

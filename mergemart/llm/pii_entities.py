@@ -6,11 +6,14 @@ import ipaddress
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import chain, compress, count
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from mergemart.llm.batches import as_strings
 from mergemart.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, SYLLABLE_LETTERS, TITLES
 
 # After this many collisions a surrogate may grow by a character, so that a full format cannot block the search.
@@ -20,27 +23,54 @@ _NAME_POOLS = [names.lower().split() for names in GIVEN_NAMES.values()]
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _TITLE = "|".join(TITLES.split())
 _FAMILY = r"(?:O['’]|Mc|Mac)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
-_SECRET_WORD = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
+_SECRET_LABEL = """(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? ?[=:]"""
 _SECRET_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-# Every mention holds a match of this, which Arrow finds far faster than Python finds mentions.
-HINT = rf"[0-9@]|[a-fA-F:]:[a-fA-F]|{_GIVEN}|{_TITLE}|{_SECRET_PREFIX}|(?i:{_SECRET_WORD})"
 
-# Group 1 is the part that is replaced. Where matches overlap, the earlier pattern wins.
+class _Pattern(NamedTuple):
+    """Group 1 of ``full`` is replaced. Each match holds one of ``hint``, which Arrow finds far faster than Python."""
+
+    kind: str
+    hint: str
+    full: str
+
+
+# Where matches overlap, the earlier pattern wins.
 _PATTERNS = (
-    ("email", r"(?<![\w.%+-])([\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,})"),
-    ("secret", rf"""(?i:{_SECRET_WORD})["']? ?[=:] ?(?:["']|(?=[^\s0-9]{{0,64}}[0-9]))([\w+/=.!#$%*-]{{7,}}[\w=])"""),
-    ("secret", rf"\b(?:{_SECRET_PREFIX})((?=[A-Za-z-]{{0,64}}[0-9A-Z])[A-Za-z0-9-]{{16,}})"),
-    ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    ("card", r"(?<![\w+]|[0-9]\.)([0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b"),
-    ("card", r"(?<![\w+]|[0-9]\.)([0-9]{13,19})(?!\w|\.[0-9])"),
-    ("national_id", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9])"),
-    ("ipv4", rf"(?<!\w|[0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
-    ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4})(?!\w|:\w)"),
-    ("phone", r"(?<!\w|[0-9]{2}[.-])((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w|[.-][0-9])"),
-    ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,11})(?![0-9])"),
+    _Pattern("email", r"\S@\S", r"(?<![\w.%+-])([\w.%+-]++@(?:[\w-]++\.){1,127}\p{L}{2,})"),
+    _Pattern(
+        "secret",
+        _SECRET_LABEL,
+        rf"""{_SECRET_LABEL} ?(?:["']|(?=[^\s0-9]{{0,64}}[0-9]))([\w+/=.!#$%*-]{{7,}}[\w=])""",
+    ),
+    _Pattern(
+        "secret",
+        rf"(?:{_SECRET_PREFIX})[A-Za-z0-9-]{{16}}",
+        rf"\b(?:{_SECRET_PREFIX})((?=[A-Za-z-]{{0,64}}[0-9A-Z])[A-Za-z0-9-]{{16,}})",
+    ),
+    _Pattern("iban", "[A-Z]{2}[0-9]{2}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+    _Pattern(
+        "card",
+        "[0-9]{4}[ -][0-9]{4,6}[ -]",
+        r"(?<![\w+]|[0-9]\.)([0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b",
+    ),
+    _Pattern("card", "[0-9]{13}", r"(?<![\w+]|[0-9]\.)([0-9]{13,19})(?!\w|\.[0-9])"),
+    _Pattern("national_id", "-[0-9]{2}-[0-9]{4}", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9])"),
+    _Pattern("ipv4", r"(?:\.[0-9]{1,3}){3}", rf"(?<!\w|[0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
+    _Pattern("ipv6", ":[0-9A-Fa-f]{1,4}:", r"(?<![\w:])((?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4})(?!\w|:\w)"),
+    _Pattern(
+        "phone",
+        "[ ).-][0-9]{3}[.-][0-9]{4}",
+        r"(?<!\w|[0-9]{2}[.-])((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w|[.-][0-9])",
+    ),
+    _Pattern(
+        "phone",
+        r"\+[0-9]",
+        r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,11})(?![0-9])",
+    ),
 )
+_PERSON_HINT = rf"(?:{_TITLE}|{_GIVEN})\.? "
 _PERSON = (
     rf"\b(?:(?P<title>{_TITLE})\.? )*(?:(?P<given>{_GIVEN})\b ?)*(?:\p{{Lu}}\. )?"
     rf"(?:(?<= )(?:(?:von|van|van der|de la|di) )?(?P<family>{_FAMILY})\b)?"
@@ -63,24 +93,37 @@ class Detector:
     """Finds mentions. It holds compiled patterns, so a task makes one and reuses it."""
 
     def __init__(self) -> None:
-        self._patterns = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
+        self._patterns = [(kind, regex.compile(full)) for kind, _, full in _PATTERNS]
         self._person = regex.compile(rf"(?=\p{{Lu}})(?=(?:{_TITLE}|{_GIVEN})\b){_PERSON}")
         self._capitalised = regex.compile(rf"\b(?:{_FAMILY}|\p{{Lu}}{{2,}})\b")
 
-    def mentions(self, text: str) -> list[Mention]:
-        """The mentions in a text, in order and without overlaps."""
+    def mentions_in_batch(self, texts: pa.Array) -> list[list[Mention]]:
+        """The ``mentions`` of each text, trying on each only the patterns that it hints at."""
+        hints = [*(pattern.hint for pattern in _PATTERNS), _PERSON_HINT]
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(hints)))
+        hinting = texts.take(rows)
+        hinted = [pc.match_substring_regex(hinting, hint).to_pylist() for hint in hints]
+        found = [[] for _ in range(len(texts))]
+        for row, text, *tried in zip(rows.to_pylist(), as_strings(hinting), *hinted):
+            found[row] = self.mentions(text, tried)
+        return found
+
+    def mentions(self, text: str, tried: Sequence[bool] = (True,) * (len(_PATTERNS) + 1)) -> list[Mention]:
+        """The mentions in a text, in order and without overlaps. ``tried`` picks among the patterns, then names."""
         taken, found = bytearray(len(text)), []
-        for kind, (start, end) in self._candidates(text):
+        for kind, (start, end) in chain(self._patterned(text, tried), self._names(text) if tried[-1] else ()):
             value = "".join(letter for letter in text[start:end] if _is_significant(kind, letter)).lower()
             if not any(taken[start:end]) and _is_valid(kind, value):
                 taken[start:end] = b"\1" * (end - start)
                 found.append(Mention(start, end, kind, value))
         return sorted(found)
 
-    def _candidates(self, text: str) -> Iterator[tuple[str, tuple[int, int]]]:
-        for kind, pattern in self._patterns:
+    def _patterned(self, text: str, tried: Sequence[bool]) -> Iterator[tuple[str, tuple[int, int]]]:
+        for kind, pattern in compress(self._patterns, tried):
             yield from ((kind, match.span(1)) for match in pattern.finditer(text))
-        # A name is introduced by a title or in full. Its parts then count wherever the text repeats them.
+
+    def _names(self, text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+        """A name is introduced by a title or in full. Its parts then count wherever the text repeats them."""
         introduced = {}
         for match in self._person.finditer(text):
             if match["family"]:

@@ -4,13 +4,14 @@ import ipaddress
 import re
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mergemart.llm.person_names import GIVEN_NAMES
 from mergemart.llm.pii import assign_surrogates, replace_pii
-from mergemart.llm.pii_entities import HINT, Detector, make_surrogate, written_like
+from mergemart.llm.pii_entities import Detector, make_surrogate, written_like
 from mergemart.llm.queries import pseudonymised_documents
 from tests.helpers import frame, values
 from tests.llm.corpus import LONG_TEXT, documents
@@ -38,6 +39,7 @@ def shape(text):
 
 
 def replaced(text):
+    assert DETECTOR.mentions_in_batch(pa.array([None, text])) == [[], DETECTOR.mentions(text)]
     for start, end, kind, value in reversed(DETECTOR.mentions(text)):
         text = text[:start] + written_like(text[start:end], kind, make_surrogate(SECRET, kind, value, 0)) + text[end:]
     return text
@@ -49,7 +51,6 @@ def test_an_entity_becomes_another_of_its_kind_and_shape(kind, before, entity, a
     for version in (text, replaced(text)):
         assert [mention[:3] for mention in DETECTOR.mentions(version)] == [(len(before), len(before + entity), kind)]
     assert entity not in replaced(text) and shape(replaced(text)) == shape(text)
-    assert re.search(HINT, text)
 
 
 @pytest.mark.parametrize(
@@ -83,10 +84,10 @@ def test_a_name_keeps_gender_and_script_and_its_later_mentions(script, gender, n
     assert later == [first.upper(), last, first]
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(AWKWARD_PIECES), max_size=30).map("".join))
-def test_any_text_can_be_rewritten_and_is_hinted_at_if_it_changes(text):
-    assert replaced(text) == text or re.search(HINT, text)
+def test_any_text_can_be_rewritten_and_changes_only_if_it_has_mentions(text):
+    assert replaced(text) == text or DETECTOR.mentions(text)
 
 
 def test_an_entity_has_one_surrogate_in_all_documents_and_spellings_and_another_under_another_secret(spark):
