@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
+"""All pairs of vectors above a cosine, by NN-descent (Dong, Charikar and Li, 2011).
 
-Equal vectors are first folded into one node. Neighbour lists start from the buckets of random hyperplanes.
-Each pass then joins neighbours of neighbours: a node's neighbours, in both directions, are compared with each
-other, and every list keeps its best. A list that is saturated, with all its entries over the threshold, may
-hide more, so it grows to hold every link and still has room for others.
+Neighbour lists start from the buckets of random hyperplanes. Each pass then joins neighbours of neighbours: a
+node's neighbours, in both directions, are compared with each other, and every list keeps its best. A list that
+is saturated, with all its entries over the threshold, may hide more, so it grows to hold every link and still
+has room for others.
 
 The graph is a table of edges, and large neighbourhoods are compared in tiles, so no task holds a whole cluster.
 Within a cluster all nodes have much the same neighbours, and only a few of them are joined through in a pass.
@@ -12,26 +12,28 @@ After each pass, recall is audited by brute force for a fresh sample of nodes. I
 also gets new and coarser buckets, which in the end would compare everything. So the search always ends.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergemart.llm.batches import run_bounds, whole_groups
-from mergemart.llm.clusters import with_clusters
 from mergemart.llm.sampling import bounded_sample, uniform
+from mergemart.llm.vectors import hyperplane_sides, unit_vectors
 from mergemart.operators.joins import lookup
 from mergemart.session import Passes, materialize, written
 
 _PIVOTS_PER_NEIGHBOURHOOD = 3
+_AUDIT_BLOCK_ROWS = 1024
 # A group of nodes to compare is a bucket of a scope, or the neighbourhood of a pivot.
 _GROUP = ["owner", "group"]
+_TILE = [*_GROUP, "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -53,108 +55,56 @@ class Descent:
     audit_size: int = 1000
     target_recall: float = 0.98
 
+    @property
+    def angle(self) -> float:
+        """The widest angle between two linked vectors."""
+        return math.acos(self.threshold)
+
+    def within(self, cosines: np.ndarray, leeway: np.ndarray) -> np.ndarray:
+        """Whether each cosine reaches the threshold, once the threshold's angle is widened by ``leeway``."""
+        reached, moved = cosines >= self.threshold, leeway != 0
+        reached[moved] = np.arccos(cosines[moved].clip(-1, 1)) <= self.angle + leeway[moved]
+        return reached
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The ``(node, other, cosine)`` of each link, in both directions, and the last audit's recall."""
+    """The ``(node, other, cosine, sure)`` of each link, in both directions, and the last audit's recall."""
 
     links: DataFrame
     recall: float
     passes: int
 
 
-def embedding_clusters(
-    rows: DataFrame,
-    key: str = "vec_id",
-    vector: str = "embedding",
-    label: str | None = "label",
-    descent: Descent = Descent(),
-) -> DataFrame:
-    """One row per row: its key, ``n_links``, ``component_id``, ``kept`` and the search's ``audited_recall``.
-
-    Rows with equal labels, or all if ``label`` is ``None``, link by cosine in double precision. ``n_links``
-    counts the other rows linked directly, ``component_id`` is the lowest key that links lead to, and ``kept``
-    says whether that is the row's own. A null label, and a vector that is null, empty, zero or holds a null or
-    non-finite component, link with nothing; nor do vectors of different lengths. Repeated rows stay and link
-    with each other. A row with a null key links too, but is never kept. Other columns are ignored.
-    """
-    values = F.col(vector)
-    finite = F.forall(values, lambda value: F.coalesce(F.abs(value.cast("double")) < float("inf"), F.lit(False)))
-    group = F.col(label) if label else F.lit(0)
-    usable = group.isNotNull() & finite & F.exists(values, lambda value: value != 0)
-    content = F.when(usable, F.unhex(F.sha2(F.to_json(F.struct(group, values)), 224))).alias("content")
-    scope = F.struct(group.alias("label"), F.size(values).alias("dimensions")).alias("scope")
-    described = rows.select(F.col(key).alias("id"), content, scope, values.alias("vector"))
-
-    distinct = described.where(F.isnotnull("content")).groupBy("content").agg(
-        F.min("id").alias("first_id"),
-        F.count("*").alias("copies"),
-        F.first("scope").alias("scope"),
-        F.first("vector").alias("vector"),
-    )
-    # The numbers are fixed once written. Random choices go by content, so no result depends on them.
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    graph = find_links(nodes, descent)
-
-    weighted = lookup(graph.links, nodes.select(F.col("node").alias("other"), "copies"), ["other"], "inner")
-    degrees = weighted.groupBy("node").agg(F.sum("copies").alias("linked"))
-    pairs = graph.links.where("node > other").select(F.col("node").alias("high"), F.col("other").alias("low"))
-    clusters = with_clusters(nodes.drop("scope", "vector"), pairs).join(degrees, "node", "left")
-    component_id = F.coalesce("component_id", "id")
-    return lookup(described.select("id", "content"), clusters, ["content"]).select(
-        F.col("id").alias(key),
-        (F.coalesce("linked", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        component_id.alias("component_id"),
-        F.coalesce(component_id == F.col("id"), F.lit(False)).alias("kept"),
-        F.lit(graph.recall).alias("audited_recall"),
-    )
-
-
 def find_links(nodes: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
-    """Search rows of a unique ``node``, a ``content`` digest, a ``scope`` and a usable ``vector``.
+    """Search rows of a unique ``node``, a ``content`` digest, a ``scope``, a ``vector`` and a ``radius``.
 
-    Only nodes of the same scope are compared. ``nodes`` is read several times.
+    Only nodes of the same scope are compared. A node stands for the vectors within the angle ``radius`` of its
+    own. Two are linked if any of theirs could be, and ``sure`` if all must be. ``nodes`` is read several times.
     """
-    is_link = F.col("cosine") >= descent.threshold
     sizes = materialize(nodes.groupBy("scope").agg(F.count("*").alias("scope_size"), F.min("node").alias("scope_id")))
     scoped = lookup(nodes, sizes, ["scope"])
     passes = Passes()
     graph = _refine(None, _buckets(scoped, descent, 0), nodes, descent, passes)
-    found, failed_audits, audit_failed = graph.where(is_link).count(), 0, False
+    found, failed_audits, audit_failed = graph.where("is_link").count(), 0, False
     for done in count(1):
-        groups = _neighbourhoods(graph, nodes, descent, done)
+        groups = _neighbourhoods(graph, nodes, done)
         if audit_failed:
             groups = groups.unionByName(_buckets(scoped, descent, failed_audits))
         graph = _refine(graph, groups, nodes, descent, passes)
-        links = graph.where(is_link).drop("fresh")
+        links = graph.where("is_link").drop("is_link", "fresh")
         before, found = found, links.count()
-        recall = audit_recall(scoped, links, descent, done)
+        recall = _audit_recall(scoped, links, descent, done)
         audit_failed = recall < descent.target_recall
         failed_audits += audit_failed
         if not audit_failed and found - before <= descent.settled_below * found:
             return NeighbourGraph(links, recall, done)
 
 
-def audit_recall(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> float:
-    """The mean share of their true links that sampled nodes have; 1 if they have none.
-
-    Each node weighs the same, so that one large cluster cannot hide missed pairs.
-    """
-    compared = nodes.select("node", "scope_id", "vector")
-    draw = uniform("content", F.lit(-seed))
-    sample = bounded_sample(nodes, descent.audit_size, draw).select(compared.columns).toArrow()
-    # Rounding differs between matrix shapes, so a pair right on the threshold is not held against the search.
-    count_links = partial(_count_true_links, sample=sample, threshold=descent.threshold + 1e-12)
-    expected = compared.mapInArrow(count_links, "node long, n long").groupBy("node").agg(F.sum("n").alias("expected"))
-    actual = links.groupBy("node").count()
-    share = F.least(F.coalesce("count", F.lit(0)) / F.col("expected"), F.lit(1.0))
-    return expected.join(actual, "node", "left").agg(F.coalesce(F.round(F.avg(share), 6), F.lit(1.0))).first()[0]
-
-
 def _buckets(nodes: DataFrame, descent: Descent, coarseness: int) -> DataFrame:
     """Each node in one group per table, by the sides of some hyperplanes that it lies on."""
     planes = F.greatest(F.ceil(F.log2(F.col("scope_size") / descent.bucket_size)) - coarseness, F.lit(0)).cast("int")
-    sides = F.arrow_udf(lambda vectors: _sides(vectors, descent.tables, coarseness), "array<long>")("vector")
+    sides = hyperplane_sides("vector", descent.tables, seed=1 + coarseness)
     signed = nodes.select("*", planes.alias("planes"), F.posexplode(sides).alias("table", "sides"))
     bucket = F.expr("sides & (shiftleft(1L, planes) - 1)") * descent.tables + F.col("table")
     # Without hyperplanes all tables are the same.
@@ -162,22 +112,21 @@ def _buckets(nodes: DataFrame, descent: Descent, coarseness: int) -> DataFrame:
     return members.select(F.col("scope_id").alias("owner"), bucket.alias("group"), "node")
 
 
-def _neighbourhoods(graph: DataFrame, nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
+def _neighbourhoods(graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
     """One group per pivot: itself, its neighbours and the nodes that list it.
 
     A node is a pivot if it has links or its neighbourhood changed. One with many links takes its turn only
     with a chance that leaves a few pivots per cluster, which keeps the work in proportion to the links.
     """
-    is_link = F.col("cosine") >= descent.threshold
     # Links are in the graph in both directions already.
-    listed_by = graph.where(~is_link).selectExpr("other AS owner", "node", "cosine", "fresh")
-    adjacent = graph.selectExpr("node AS owner", "other AS node", "cosine", "fresh").union(listed_by)
-    owners = adjacent.groupBy("owner").agg(F.count_if(is_link).alias("links"), F.bool_or("fresh").alias("changed"))
+    listed_by = graph.where("NOT is_link").selectExpr("other AS owner", "node", "is_link", "fresh")
+    adjacent = graph.selectExpr("node AS owner", "other AS node", "is_link", "fresh").union(listed_by)
+    owners = adjacent.groupBy("owner").agg(F.count_if("is_link").alias("links"), F.bool_or("fresh").alias("changed"))
     draws = nodes.select(F.col("node").alias("owner"), uniform("content", F.lit(seed)).alias("draw"))
     drawn = owners.join(draws, "owner")
     pivots = drawn.where(f"(changed OR links > 0) AND draw * links <= {_PIVOTS_PER_NEIGHBOURHOOD}").select("owner")
     with_pivot = F.explode(F.array("owner", "node")).alias("node")
-    members = adjacent.join(pivots, "owner", "left_semi").select("owner", with_pivot)
+    members = lookup(adjacent, pivots, ["owner"], "semi").select("owner", with_pivot)
     return members.distinct().withColumn("group", F.lit(-1).cast("long"))
 
 
@@ -188,83 +137,86 @@ def _refine(
     blocks = F.ceil(F.count("*") / descent.tile_size).alias("blocks")
     with written(groups) as members, written(members.groupBy(_GROUP).agg(blocks).where("blocks > 1")) as large:
         sized = lookup(members, large, _GROUP).fillna({"blocks": 1})
-        edges = _compare(lookup(sized, nodes.select("node", "content", "vector"), ["node"], "inner"), descent)
+        vectors = nodes.select("node", "content", "vector", "radius")
+        edges = _compare(lookup(sized, vectors, ["node"], "inner"), descent).withColumn("fresh", F.lit(True))
         if graph is not None:
             edges = edges.unionByName(graph.withColumn("fresh", F.lit(False)))
         return passes.write(_keep_best(edges, descent))
 
 
 def _compare(members: DataFrame, descent: Descent) -> DataFrame:
-    """Fresh edges from within each group. Its members are dealt into blocks, and each two blocks are a tile."""
-    blocks = F.col("blocks")
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("content"), blocks))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = [*_GROUP, "low", "high"]
+    """The best edges within each group. Its members are dealt into blocks, and each two blocks are a tile."""
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("content"), F.col("blocks")))
+    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     corners = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    tiles = paired.select(*_GROUP, *corners, "block", "node", "vector").repartition(*tile)
-    compare = partial(_compare_tiles, tile=tile, descent=descent)
-    edges = tiles.sortWithinPartitions(*tile, "block").mapInArrow(compare, "node long, other long, cosine double")
-    return edges.withColumn("fresh", F.lit(True))
+    tiles = paired.select(*_GROUP, *corners, "block", "node", "vector", "radius").repartition(*_TILE)
+    return tiles.sortWithinPartitions(*_TILE).mapInArrow(
+        partial(_compare_tiles, descent=descent), "node long, other long, cosine double, is_link boolean, sure boolean"
+    )
 
 
 def _keep_best(edges: DataFrame, descent: Descent) -> DataFrame:
     """Each node's list: all its links and the best of its other edges. An edge is fresh if it was not there before."""
-    merged = edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.every("fresh").alias("fresh"))
+    measures = [F.max(name).alias(name) for name in ("cosine", "is_link", "sure")]
+    merged = edges.groupBy("node", "other").agg(*measures, F.every("fresh").alias("fresh"))
     # A link ranks only against itself, so the links of one node are never gathered in a task.
-    own_list = F.when(F.col("cosine") >= descent.threshold, F.col("other"))
+    own_list = F.when(F.col("is_link"), F.col("other"))
     rank = F.row_number().over(Window.partitionBy("node", own_list).orderBy(F.desc("cosine"), "other"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= descent.neighbours).drop("rank")
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows of length 1, shorter ones filled up with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    # Scaling by a power of two is exact, and keeps the squares of huge or tiny components in range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _sides(vectors: pa.Array, tables: int, seed: int) -> pa.Array:
-    units = _unit_vectors(vectors)
-    planes = np.random.default_rng(seed).normal(size=(units.shape[1], tables * 32))
-    sides = np.packbits(units @ planes > 0).view(np.uint32).astype(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(units) + 1, dtype=np.int32) * tables, sides)
-
-
-def _compare_tiles(batches: Iterator[pa.RecordBatch], tile: list[str], descent: Descent) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, tile):
-        nodes, units = rows["node"].to_numpy(), _unit_vectors(rows["vector"])
-        block, low, high = (rows[name].to_numpy() for name in ("block", "low", "high"))
-        sizes = np.diff(bounds)
+def _compare_tiles(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(batches, _TILE):
+        nodes, radii, block, low, high = (rows[name].to_numpy() for name in ("node", "radius", "block", "low", "high"))
+        units, sizes = unit_vectors(rows["vector"]), np.diff(bounds)
         # Tiles of one size are compared in one stack of matrix products.
         for size in np.unique(sizes):
             alike = bounds[:-1][sizes == size, None] + np.arange(size)
             for members in np.array_split(alike, -(-alike.size * size // descent.tile_size**2)):
-                cosines = units[members] @ units[members].swapaxes(1, 2)
-                cosines = np.maximum(cosines, cosines.swapaxes(1, 2))
-                same_block = block[members][:, :, None] == block[members][:, None, :]
-                cosines[np.eye(size, dtype=bool) | same_block & (low != high)[members][:, :, None]] = -np.inf
+                down, across = members[:, :, None], members[:, None, :]
+                due = (down != across) & ((block[down] != block[across]) | (low == high)[down])
+                products = units[members] @ units[members].swapaxes(1, 2)
+                cosines = np.where(due, np.maximum(products, products.swapaxes(1, 2)), -np.inf)
+                is_link = descent.within(cosines, radii[down] + radii[across])
                 kth = min(descent.neighbours, size)
-                least = np.partition(cosines, -kth)[:, :, -kth, None].clip(-2, descent.threshold)
-                stack, left, right = np.nonzero(cosines >= least)
-                edges = [nodes[members[stack, left]], nodes[members[stack, right]], cosines[stack, left, right]]
-                yield pa.record_batch(edges, ["node", "other", "cosine"])
+                kept = np.nonzero(due & (is_link | (cosines >= np.partition(cosines, -kth)[:, :, -kth, None])))
+                left, right = members[kept[0], kept[1]], members[kept[0], kept[2]]
+                sure = descent.within(cosines[kept], -radii[left] - radii[right])
+                edges = [nodes[left], nodes[right], cosines[kept], is_link[kept], sure]
+                yield pa.record_batch(edges, ["node", "other", "cosine", "is_link", "sure"])
+
+
+def _audit_recall(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> float:
+    """The mean share of their true links that sampled nodes have; 1 if they have none.
+
+    Each node weighs the same, so that one large cluster cannot hide missed pairs.
+    """
+    compared = nodes.select("node", "scope_id", "vector", "radius")
+    draw = uniform("content", F.lit(-seed))
+    sample = bounded_sample(nodes, descent.audit_size, draw).select(compared.columns).toArrow().sort_by("scope_id")
+    # Rounding differs between matrix shapes, so a pair right on the threshold is not held against the search.
+    strict = replace(descent, threshold=min(1.0, descent.threshold + 1e-12))
+    counted = compared.mapInArrow(partial(_count_true_links, sample=sample, descent=strict), "node long, n long")
+    audited = counted.groupBy("node").agg(F.sum("n").alias("n")).join(links.groupBy("node").count(), "node", "left")
+    share = F.least(F.coalesce("count", F.lit(0)) / F.col("n"), F.lit(1.0))
+    return audited.agg(F.coalesce(F.round(F.avg(share), 6), F.lit(1.0))).first()[0]
 
 
 def _count_true_links(
-    batches: Iterator[pa.RecordBatch], sample: pa.Table, threshold: float
+    batches: Iterator[pa.RecordBatch], sample: pa.Table, descent: Descent
 ) -> Iterator[pa.RecordBatch]:
-    sample = sample.sort_by("scope_id")
-    audited, scopes, queries = sample["node"].to_numpy(), sample["scope_id"].to_numpy(), _unit_vectors(sample["vector"])
+    def arrays(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        return [*(rows[name].to_numpy() for name in ("node", "scope_id", "radius")), unit_vectors(rows["vector"])]
+
+    audited, audited_scopes, audited_radii, queries = arrays(sample)
     counts = np.zeros(len(audited), np.int64)
     for batch in batches:
-        nodes, own_scopes = batch["node"].to_numpy(), batch["scope_id"].to_numpy()
-        units = _unit_vectors(batch["vector"])
-        width = min(units.shape[1], queries.shape[1])
-        for start, end in pairwise(run_bounds(scopes)):
-            peers = own_scopes == scopes[start]
-            near = queries[start:end, :width] @ units[peers, :width].T >= threshold
-            counts[start:end] += (near & (audited[start:end, None] != nodes[peers])).sum(axis=1)
+        for first in range(0, batch.num_rows, _AUDIT_BLOCK_ROWS):
+            nodes, scopes, radii, units = arrays(batch.slice(first, _AUDIT_BLOCK_ROWS))
+            width = min(units.shape[1], queries.shape[1])
+            for start, end in pairwise(run_bounds(audited_scopes)):
+                peers = scopes == audited_scopes[start]
+                cosines = queries[start:end, :width] @ units[peers, :width].T
+                near = descent.within(cosines, audited_radii[start:end, None] + radii[peers])
+                counts[start:end] += (near & (audited[start:end, None] != nodes[peers])).sum(axis=1)
     yield pa.record_batch({"node": audited[counts > 0], "n": counts[counts > 0]})

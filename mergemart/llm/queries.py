@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergemart.llm.decontamination import flag_contamination
+from mergemart.llm.embedding_dedup import embedding_clusters
 from mergemart.llm.language import fit_language_model, identify_language
-from mergemart.llm.neighbours import embedding_clusters
 from mergemart.llm.packing import measure_documents, plan_sequences
 from mergemart.llm.pii import SPANS, replace_pii
 from mergemart.llm.sampling import in_fold

@@ -2,33 +2,60 @@
 
 import numpy as np
 
-from mergemart.llm.neighbours import Descent, embedding_clusters
+from mergemart.llm import embedding_dedup
+from mergemart.llm.embedding_dedup import embedding_clusters
+from mergemart.llm.neighbours import Descent, find_links
 from tests.helpers import frame, values
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 
 
+def embeddings(spark, vectors):
+    """The vectors, a few of them under another label; and each one's true number of links and cluster."""
+    keys = range(len(vectors))
+    labels = (np.arange(len(vectors)) % 50 == 49).astype(int)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    lowest = lowest_reachable(keys, lambda left, right: linked[left, right])
+    rows = frame(spark, EMBEDDINGS, zip(keys, vectors.tolist(), labels.tolist()))
+    return rows, linked.sum(axis=1), np.array([lowest[key] for key in keys])
+
+
 def test_a_poor_start_is_refined_until_nearly_all_links_and_no_false_ones_are_found(spark):
     rng = np.random.default_rng(0)
     sizes_and_spreads = [(150, 0.05), (60, 0.27), *[(2, 0.2)] * 60, *[(1, 0)] * 200]
     clusters = [rng.normal(size=24) + spread * rng.normal(size=(size, 24)) for size, spread in sizes_and_spreads]
-    vectors = np.vstack([*clusters, clusters[0][:5]])
-    labels = (np.arange(len(vectors)) % 50 == 49).astype(int)
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    rows, true_links, true_components = embeddings(spark, np.vstack([*clusters, clusters[0][:5]]))
 
-    rows = frame(spark, EMBEDDINGS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = embedding_clusters(rows, descent=Descent(tables=3, bucket_size=32, tile_size=64))
+    found = embedding_clusters(rows, descent=Descent(tables=3, bucket_size=32, tile_size=64), crowd_size=1000)
     keys, n_links, components, kept, recall = np.array(values(found)).T
-    true_links = linked.sum(axis=1)
     assert (n_links <= true_links).all() and n_links.sum() >= 0.99 * true_links.sum()
     assert abs(recall[0] - np.mean(n_links[true_links > 0] / true_links[true_links > 0])) < 0.005 and recall[0] >= 0.98
-    lowest = lowest_reachable(range(len(vectors)), lambda left, right: linked[left, right])
-    assert np.mean(components == [lowest[key] for key in range(len(vectors))]) >= 0.98
+    assert np.mean(components == true_components) >= 0.98
     assert (kept == (keys == components)).all()
 
 
+def test_tight_groups_are_counted_exactly_without_listing_their_pairs(spark, monkeypatch):
+    rng, graphs = np.random.default_rng(1), []
+
+    def around(degrees, size):
+        centre = np.pad([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))], (0, 22))
+        return centre + 0.015 * rng.normal(size=(size, 24))
+
+    def search(*arguments):
+        graphs.append(find_links(*arguments))
+        return graphs[-1]
+
+    # The second group straddles the threshold from the first, and so does one of the lone vectors.
+    groups = [around(0, 600), around(21, 100), *[around(degrees, 1) for degrees in (-12, -21, -90)]]
+    rows, true_links, true_components = embeddings(spark, np.vstack([*groups, groups[1][:5]]))
+    monkeypatch.setattr(embedding_dedup, "find_links", search)
+    _, n_links, components = np.array(values(embedding_clusters(rows), "vec_id", "n_links", "component_id")).T
+    assert (n_links == true_links).all() and (components == true_components).all()
+    assert graphs[0].links.count() < true_links.sum() / 1000
+
+
 def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(100 + key, vector, 0) for key, vector in enumerate(unusable)]
