@@ -40,12 +40,14 @@ def run_payload_load(store: Store, landing: Landing, run_id: str, through: Cut |
     return load_from_staging(store)
 
 
-def load_payloads(store: Store, landing: Landing, run_id: str, validation: str = "report") -> bool:
+def load_payloads(
+    store: Store, landing: Landing, run_id: str, validation: str = "report", through: Cut | None = None
+) -> bool:
     """One run by way of the clean tables, which gives the facts that a reload would: only newest records count.
 
     See ``full_load.load_history`` for the modes of ``validation``.
     """
-    stage_new_payloads(store, landing, run_id)
+    stage_new_payloads(store, landing, run_id, through)
     with store.transaction():
         loaded = load_from_staging(store, partial(_restate_from_newest, validation=validation))
         if loaded and validation == "fail":

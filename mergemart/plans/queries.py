@@ -66,10 +66,11 @@ def warehouse_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda left, right: left.union(right), accounts)
 
 
-def payloads_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def payloads_to_warehouse(spark: SparkSession, data_dir: str, run_count: int = 1) -> DataFrame:
     """Take landed JSON responses all the way to the star schema and count what arrived per repository."""
-    store = Store.scratch(spark)
-    load_payloads(store, Landing(spark, data_dir), run_id=str(uuid.uuid4()))
+    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+    for through in landing_cuts(store, landing, PAYLOAD_INPUTS, run_count):
+        load_payloads(store, landing, str(uuid.uuid4()), through=through)
     name = F.col("full_name").alias("repo_full_name")
     return _repository_accounts(store).select(name, *_PULL_REQUEST_COUNTS, "lines_added", *_OTHER_COUNTS)
 

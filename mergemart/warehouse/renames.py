@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from mergemart.functions.names import is_splittable, stand_in_repo_id
 from mergemart.operators.dedup import first_per_key
-from mergemart.operators.joins import lookup
-from mergemart.operators.upsert import upsert
+from mergemart.operators.joins import agreeing, lookup
+from mergemart.operators.upsert import MergePolicy, upsert
 from mergemart.sources.store import Store
 from mergemart.warehouse.loading import update_quarantine
 from mergemart.warehouse.repositories import KEYED_BY_ID, described, lasting_name, repositories_seen, screen_names
@@ -23,7 +23,7 @@ def under_lasting_names(records: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def load_repositories_by_id(store: Store, raw_pull_requests: DataFrame, metadata: DataFrame) -> None:
-    """Store each repository with PRs under its current name, with the number of names that they came under."""
+    """Keep just the repositories with PRs, under their current names, and count the names that each has had."""
     table = DIM_REPOSITORIES_FOLLOWING_RENAMES
     with store.transaction():
         if not store.get_property(KEYED_BY_ID):
@@ -40,8 +40,12 @@ def load_repositories_by_id(store: Store, raw_pull_requests: DataFrame, metadata
         named = described(joined).withColumns(
             {"full_name": F.coalesce("stand_in_for", "full_name"), "is_enriched": is_described}
         )
+        batch = store.hold(screen_names(named))
+        # A stand-in goes once its name has been described.
+        gone = agreeing(store.read(table), batch.select(*table.key), "anti").select(*table.key)
+        batch = batch.unionByName(gone, allowMissingColumns=True)
         store.together(
-            lambda: upsert(store, table, screen_names(named)),
+            lambda: upsert(store, table, batch, MergePolicy(delete_where="name_count IS NULL")),
             lambda: update_quarantine(store, QUARANTINED_REPOSITORY_NAMES, seen),
         )
 

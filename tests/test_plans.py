@@ -168,13 +168,14 @@ def test_a_strict_reload_is_undone_by_an_overlong_login(landing, store):
 def test_a_renamed_repository_keeps_its_key_and_jobs_that_go_by_name_refuse_it(landing, store, capsys):
     create_warehouse(store)
     land(landing, RAW_REVIEWS)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1), pull_request(2, 1, repo_full_name="acme/renamed"))
     stored = []
     for pos, name in enumerate(["acme/app", "acme/renamed"]):
         land(landing, REPO_METADATA, {"ingest_pos": pos, "github_repo_id": 7, "full_name": name})
-        land(landing, RAW_PULL_REQUESTS, pull_request(pos, 1, repo_full_name=name))
         full_load.reload_by_repository_id(store, landing)
-        stored += values(VW_PULL_REQUESTS.read(store, "repo_key", "repo_full_name"))
-    assert stored == [(stored[0][0], "acme/app"), (stored[0][0], "acme/renamed")]
+        stored.append(values(store.read(tables.DIM_REPOSITORIES), "full_name", "repo_key"))
+        assert values(VW_PULL_REQUESTS.read(store, "repo_full_name", "repo_key")) == stored[-1]
+    assert len(stored[0]) == 2 and stored[1] == [("acme/renamed", dict(stored[0])["acme/app"])]
     assert main(["nightly", landing.folder, store.root]) == 1
     assert "reload-by-id" in capsys.readouterr().err
 

@@ -31,6 +31,11 @@ ON_OTHER_RECORDS = {
 }
 UNDER_ONE_NAME = """SELECT r.* REPLACE (coalesce(repository, repo_full_name) AS repo_full_name)
     FROM {raw} r LEFT JOIN identities USING (repo_full_name)"""
+# Where the runs of an incremental job are cut must not change its result.
+OTHER_CUTS = {
+    "payloads_in_two_runs": ("payloads_to_warehouse", {"run_count": 2}),
+    "reconciliation_after_one_run": ("warehouse_reconciliation", {"run_count": 1}),
+}
 TESTED_BELOW = {
     "approx_active_contributors",
     "approx_latency_percentiles",
@@ -53,15 +58,16 @@ def folder(sample_data, tmp_path_factory):
 def run(spark, folder, request):
     """Get a query's result by name. One tiny query keeps one core busy, so the selected ones run ahead."""
 
-    def result_of(name):
-        rows = QUERIES[name](spark, str(folder))
+    def result_of(case):
+        name, options = OTHER_CUTS.get(case, (case, {}))
+        rows = QUERIES[name](spark, str(folder), **options)
         assert_native_joins_on_keys(rows)
         return rows.toArrow()
 
     selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(4)
     with inspecting_writes(assert_native_joins_on_keys):
-        ahead = {name: pool.submit(result_of, name) for name in [item.callspec.params["name"] for item in selected]}
+        ahead = {name: pool.submit(result_of, name) for name in [item.callspec.params["case"] for item in selected]}
         yield lambda name: ahead[name].result() if name in ahead else result_of(name)
         pool.shutdown(cancel_futures=True)
 
@@ -88,14 +94,15 @@ def column_types(table):
     return [(column.name, str(column.type).partition("[")[0]) for column in compared]
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_BELOW - LEARNED))
-def test_query_matches_its_sql(run, folder, name):
+@pytest.mark.parametrize("case", [*OTHER_CUTS, *sorted(QUERIES.keys() - TESTED_BELOW - LEARNED)])
+def test_query_matches_its_sql(run, folder, case):
+    name, _ = OTHER_CUTS.get(case, (case, {}))
     if name in ON_OTHER_RECORDS:
         statement, records = ON_OTHER_RECORDS[name]
         wanted = with_other_records(database(folder), records).sql(expected_sql(statement)).to_arrow_table()
     else:
         wanted = expected(folder, SAME_RESULT_AS.get(name, name))
-    result = run(name)
+    result = run(case)
     assert wanted.num_rows > 0
     assert column_types(result) == column_types(wanted)
     assert_same_rows(result, wanted)
