@@ -1,9 +1,9 @@
 """Recognising personal data in a text, and making up a value of the same kind and shape."""
 
-import hashlib
 import hmac
 import ipaddress
 import string
+import struct
 import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import chain, compress, count
@@ -177,8 +177,9 @@ class _Dice:
     """Choices that follow from a secret and a message, by HMAC in counter mode."""
 
     def __init__(self, secret: bytes, message: str) -> None:
-        seed = hmac.digest(secret, message.encode(), hashlib.sha256)
-        self._rolls = (int.from_bytes(hmac.digest(seed, b"%d" % index, hashlib.sha256)) for index in count())
+        seed = hmac.digest(secret, message.encode(), "sha256")
+        blocks = (hmac.digest(seed, b"%d" % index, "sha512") for index in count())
+        self._rolls = chain.from_iterable(struct.unpack("<16I", block) for block in blocks)
 
     def choose(self, options: Sequence):
         return options[next(self._rolls) % len(options)]
@@ -197,7 +198,7 @@ def _peers(letter: str) -> str:
         return letter
     if letter in string.digits:
         return string.digits
-    if _script(letter) == "latin":
+    if letter.isascii() or _script(letter) == "latin":
         return string.ascii_lowercase
     block = map(chr, range(ord(letter) & ~0x1F, (ord(letter) | 0x1F) + 1))
     return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(letter))
@@ -206,7 +207,7 @@ def _peers(letter: str) -> str:
 def _next_given_name(secret: bytes, name: str) -> str:
     """The next name in a keyed circle of those with the same script and gender, so no two get the same."""
     pool = next(pool for pool in _NAME_POOLS if name in pool)
-    circle = sorted(pool, key=lambda other: hmac.digest(secret, other.encode(), hashlib.sha256))
+    circle = sorted(pool, key=lambda other: hmac.digest(secret, other.encode(), "sha256"))
     return circle[circle.index(name) - 1]
 
 
