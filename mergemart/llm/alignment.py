@@ -9,9 +9,12 @@ MISMATCH = -1
 GAP = -1
 
 
-def align(patterns: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def align(
+    patterns: Sequence[np.ndarray], scored: Sequence[np.ndarray], passages: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pair, the best local alignment's score and where in the passage it starts and ends.
 
+    A word of a pattern that is not ``scored`` earns nothing where it is matched and costs nothing where it is missing.
     Of equally good alignments, the one that ends first in the pattern is taken. No match scores 0.
     """
     rows, in_pattern = _side_by_side(patterns)
@@ -22,9 +25,9 @@ def align(patterns: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> tup
     skipped = fresh * GAP * unit
     cells = np.tile(fresh, (1, len(passages)))
     best, ends = np.zeros((2, len(passages)), np.int32)
-    for words, present in zip(rows, in_pattern):
-        paired = cells[:-1] + np.where((columns == words) & in_passage & present, MATCH * unit, MISMATCH * unit)
-        cells[1:] = np.maximum(np.maximum(paired, cells[1:] + GAP * unit), fresh[1:])
+    for words, present, worth in zip(rows, in_pattern, _side_by_side(scored)[0] * unit):
+        paired = cells[:-1] + np.where((columns == words) & in_passage & present, MATCH * worth, MISMATCH * unit)
+        cells[1:] = np.maximum(np.maximum(paired, cells[1:] + GAP * worth), fresh[1:])
         # With a linear gap cost, all gaps along the passage are one running maximum.
         cells = np.maximum.accumulate(cells - skipped) + skipped
         top = cells.max(axis=0)

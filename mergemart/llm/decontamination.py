@@ -2,11 +2,13 @@
 
 1. Words are counted over the whole corpus. An n-gram is rare if its words would seldom meet by chance. Its
    own count would mislead, since an item that leaked a thousand times makes its n-grams look common.
-2. At each place in an item, the shortest rare n-gram is a seed, or else the longest one allowed. So any
-   run of ``LONGEST_SEED`` shared words is found, and so are two rare words in a row.
-3. Passages of the corpus are joined to items on those seeds. A Bloom filter of fixed size first spares
+2. N-grams are counted over the benchmark. One that many items share is no seed, which bounds the items that a
+   seed joins to. Runs of ``LONGEST_SEED`` such words are a template, and the other words are the item's own.
+3. At each place in an item, the shortest rare n-gram is a seed, or else the longest one allowed. So any
+   run of ``LONGEST_SEED`` words beyond the template is found, and so are two rare words in a row.
+4. Passages of the corpus are joined to items on those seeds. A Bloom filter of fixed size first spares
    the shuffle the passages that hold none; the benchmark itself is never broadcast.
-4. Smith-Waterman alignment scores each pair.
+5. Smith-Waterman alignment scores each pair, on the item's own words.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.llm.alignment import MATCH, align
-from mergemart.llm.batches import as_strings, count_slots, identity, map_texts, run_bounds, unused_name
+from mergemart.llm.batches import as_strings, count_slots, identity, map_texts, run_bounds, slices, unused_name
 from mergemart.llm.characters import extend_ngrams, word_hashes
 from mergemart.operators.joins import lookup
 from mergemart.session import materialize
@@ -37,6 +39,8 @@ _PAIRS_AT_ONCE = 256
 
 _RUN = pa.struct([("start", pa.int32()), ("words", pa.binary()), ("seeds", pa.list_(pa.int64()))])
 _RUNS = "array<struct<start int, words binary, seeds array<long>>>"
+_SEGMENT = pa.struct([("pattern", pa.binary()), ("own", pa.binary()), ("full_points", pa.int32()), _RUN["seeds"]])
+_SEGMENTS = "array<struct<pattern binary, own binary, full_points int, seeds array<long>>>"
 
 
 def find_leaks(
@@ -49,6 +53,7 @@ def find_leaks(
     min_score: float = 0.5,
     enough_words: int = 13,
     seed_rate: float = 1e-7,
+    template_items: int = 32,
 ) -> DataFrame:
     """One row per document and item found in it: the key, ``item_id``, ``score``, ``word_start`` and ``word_end``.
 
@@ -57,15 +62,18 @@ def find_leaks(
     less than ``LONGEST_SEED``. Case and punctuation are ignored. ``seed_rate`` is the chance per position
     below which an n-gram counts as rare.
 
+    Wording in more than ``template_items`` different items, such as an instruction, is a template. It flags no
+    text, and a copy scores the same with or without it. An item with fewer than ``LONGEST_SEED`` words of its own
+    is scored on all its words.
+
     Null and empty texts match nothing. Rows that share a key, null included, count as one document or item.
     Of equally good places the first is reported. Other columns are ignored.
     """
     counts = count_slots(docs, text, lambda texts: word_hashes(as_strings(texts))[0] % _WORD_SLOTS, _WORD_SLOTS)
     log_rates = np.log((counts + 1) / (counts.sum() + _WORD_SLOTS)).astype(np.float32)
-    cut_items = map_texts(item_text, partial(_item_segments, log_rates=log_rates, seed_rate=seed_rate), _RUNS)
-    items = benchmark.select(F.col(item_key).alias("item_id"), F.inline(cut_items))
-    items = materialize(items.withColumn("segment", _digest("words")))
-    segments = items.select("segment", F.col("words").alias("pattern")).distinct()
+    items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).cast("string").alias("text"))
+    items = materialize(_segmented(_with_shared_ngrams(items, template_items), log_rates, seed_rate))
+    segments = items.select("segment", "pattern", "own", "full_points").distinct()
     seeds = items.select("segment", F.explode("seeds").alias("seed")).distinct()
 
     cut_docs = map_texts(text, partial(_seeded_passages, bloom=_bloom_filter(items)), _RUNS)
@@ -78,8 +86,7 @@ def find_leaks(
     pairs = lookup(lookup(candidates, segments, ["segment"], "inner"), passages, ["passage"], "inner")
 
     alignment = F.arrow_udf(_align_pairs, "points int, first int, last int").asNondeterministic()
-    full_points = (F.length("pattern") / 4 * MATCH).alias("full_points")
-    aligned = pairs.select("passage", "segment", full_points, alignment("pattern", "words").alias("best"))
+    aligned = pairs.select("passage", "segment", "full_points", alignment("pattern", "own", "words").alias("best"))
     needed = F.least(F.col("full_points") * min_score, F.lit(enough_words * MATCH))
     matches = aligned.where(F.col("best.points") >= F.greatest(needed, F.lit(LONGEST_SEED * MATCH)))
 
@@ -119,7 +126,7 @@ def drop_contaminated(
     return marked.join(leaking, name, "left_anti").drop(name)
 
 
-def _digest(words: str) -> Column:
+def _digest(words: Column | str) -> Column:
     return F.unhex(F.sha2(words, 224))
 
 
@@ -131,25 +138,66 @@ def _ngrams(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield length, hashes
 
 
-def _item_segments(parts: Iterator[pa.Array], log_rates: np.ndarray, seed_rate: float) -> Iterator[pa.Array]:
-    def segments(words: np.ndarray) -> Iterator[tuple]:
-        last = max(0, len(words) - _SEGMENT_WORDS)
-        for start in [*range(0, last, _SEGMENT_WORDS // 2), last]:
-            segment = words[start : start + _SEGMENT_WORDS]
-            if len(segment) >= LONGEST_SEED:
-                yield start, segment.tobytes(), _rare_seeds(segment, log_rates, seed_rate)
+def _words_of_each(texts: pa.Array) -> Iterator[np.ndarray]:
+    for part in slices(texts):
+        words, bounds = word_hashes(as_strings(part))
+        yield from (words[start:end] for start, end in pairwise(bounds))
 
-    for texts in parts:
-        words, bounds = word_hashes(as_strings(texts))
-        yield pa.array([list(segments(words[start:end])) for start, end in pairwise(bounds)], pa.list_(_RUN))
+
+def _with_shared_ngrams(items: DataFrame, template_items: int) -> DataFrame:
+    """Add ``shared``: an item's n-grams that more than ``template_items`` different texts hold, or null."""
+
+    def distinct_ngrams(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            found = (np.concatenate([hashes for _, hashes in _ngrams(words)]) for words in _words_of_each(texts))
+            yield pa.array([np.unique(hashes).view(np.int64) for hashes in found], pa.list_(pa.int64()))
+
+    items = items.withColumn("wording", _digest("text"))
+    wordings = items.select("wording", "text").distinct()
+    ngrams = wordings.select("wording", F.explode(map_texts("text", distinct_ngrams, "array<long>")).alias("ngram"))
+    common = ngrams.groupBy("ngram").count().where(F.col("count") > template_items)
+    shared = lookup(ngrams, common, ["ngram"], "semi").groupBy("wording").agg(F.collect_list("ngram").alias("shared"))
+    return lookup(items, shared, ["wording"])
+
+
+def _segmented(items: DataFrame, log_rates: np.ndarray, seed_rate: float) -> DataFrame:
+    """One row per segment of each item. Equal segments have the same ``segment`` digest."""
+
+    @F.arrow_udf(_SEGMENTS)
+    def cut(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        ngrams = (np.array(listed.as_py() or [], np.int64).view(np.uint64) for listed in shared)
+        found = [_item_segments(*item, log_rates, seed_rate) for item in zip(_words_of_each(texts), ngrams)]
+        return pa.array(found, pa.list_(_SEGMENT))
+
+    segments = items.select("item_id", F.inline(cut.asNondeterministic()("text", "shared")))
+    content = F.concat(_digest("pattern"), _digest("own"), F.col("full_points").cast("string").cast("binary"))
+    return segments.withColumn("segment", _digest(content))
+
+
+def _item_segments(words: np.ndarray, shared: np.ndarray, log_rates: np.ndarray, seed_rate: float) -> list[tuple]:
+    """All segments are measured against the one with most own words, so a few at a template's edge prove nothing."""
+    own = np.ones(len(words), bool)
+    template_starts = np.flatnonzero(np.isin(dict(_ngrams(words))[LONGEST_SEED], shared))
+    own[template_starts[:, None] + np.arange(LONGEST_SEED)] = False
+    last = max(0, len(words) - _SEGMENT_WORDS)
+    spans = [slice(start, start + _SEGMENT_WORDS) for start in [*range(0, last, _SEGMENT_WORDS // 2), last]]
+    spans = [span for span in spans if own[span].sum() >= LONGEST_SEED]
+    if not spans:
+        return _item_segments(words, shared[:0], log_rates, seed_rate) if len(shared) else []
+    points = MATCH * max(int(own[span].sum()) for span in spans)
+    return [
+        (words[span].tobytes(), own[span].tobytes(), points, _rare_seeds(words[span], shared, log_rates, seed_rate))
+        for span in spans
+    ]
 
 
-def _rare_seeds(words: np.ndarray, log_rates: np.ndarray, seed_rate: float) -> np.ndarray:
+def _rare_seeds(words: np.ndarray, shared: np.ndarray, log_rates: np.ndarray, seed_rate: float) -> np.ndarray:
     summed = np.cumulative_sum(log_rates[words % _WORD_SLOTS], include_initial=True)
     unseeded = np.ones(len(words), bool)
     seeds = []
     for length, hashes in _ngrams(words):
         rare = (summed[length:] - summed[:-length] <= np.log(seed_rate)) | (length == LONGEST_SEED)
+        rare &= ~np.isin(hashes, shared)
         seeds.append(hashes[rare & unseeded[:-1]])
         unseeded = ~rare & unseeded[:-1]
     return np.unique(np.concatenate(seeds)).view(np.int64)
@@ -194,11 +242,11 @@ def _seeded_passages(parts: Iterator[pa.Array], bloom: np.ndarray) -> Iterator[p
         yield pa.array(passages, pa.list_(_RUN))
 
 
-def _align_pairs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _align_pairs(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for sides in batches:
         for start in range(0, len(sides[0]), _PAIRS_AT_ONCE):
-            patterns, passages = (
-                [np.frombuffer(words, np.uint32) for words in side.slice(start, _PAIRS_AT_ONCE).to_pylist()]
-                for side in sides
+            patterns, own, passages = (
+                [np.frombuffer(words, kind) for words in side.slice(start, _PAIRS_AT_ONCE).to_pylist()]
+                for side, kind in zip(sides, (np.uint32, bool, np.uint32))
             )
-            yield pa.StructArray.from_arrays(align(patterns, passages), ["points", "first", "last"])
+            yield pa.StructArray.from_arrays(align(patterns, own, passages), ["points", "first", "last"])

@@ -18,21 +18,23 @@ def benchmark(spark, *texts):
     return frame(spark, "item_id bigint, text string", enumerate(texts))
 
 
-def plain_score(pattern, passage):
+def plain_score(pattern, passage, unscored=()):
     cells = np.zeros((len(pattern) + 1, len(passage) + 1), int)
     for row, left in enumerate(pattern):
+        match, gap = (0, 0) if left in unscored else (MATCH, GAP)
         for column, right in enumerate(passage):
-            paired = cells[row, column] + (MATCH if left == right else MISMATCH)
-            cells[row + 1, column + 1] = max(0, paired, cells[row, column + 1] + GAP, cells[row + 1, column] + GAP)
+            paired = cells[row, column] + (match if left == right else MISMATCH)
+            cells[row + 1, column + 1] = max(0, paired, cells[row, column + 1] + gap, cells[row + 1, column] + GAP)
     return cells.max()
 
 
-@settings(deadline=None, derandomize=True)
-@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=5))
-def test_alignments_score_as_the_recurrence_says_and_lie_where_reported(pairs):
-    found = align(*[[np.array(words, np.uint32) for words in side] for side in zip(*pairs)])
+@settings(deadline=None, derandomize=True, max_examples=300)
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=5), st.sampled_from([(), (0,), (0, 1)]))
+def test_alignments_score_as_the_recurrence_says_and_lie_where_reported(pairs, unscored):
+    patterns, passages = ([np.array(words, np.uint32) for words in side] for side in zip(*pairs))
+    found = align(patterns, [~np.isin(pattern, unscored) for pattern in patterns], passages)
     for (pattern, passage), score, start, end in zip(pairs, *found):
-        assert score == plain_score(pattern, passage) == plain_score(pattern, passage[start:end])
+        assert score == plain_score(pattern, passage, unscored) == plain_score(pattern, passage[start:end], unscored)
 
 
 def test_words_hash_alike_wherever_and_however_they_are_written():
@@ -68,6 +70,25 @@ def test_an_item_of_common_words_that_most_documents_hold_is_still_found(spark):
     assert find_leaks(docs, benchmark(spark, item), seed_rate=1e-12).count() == 100
 
 
+def test_a_template_flags_nothing_and_a_copy_is_found_with_or_without_it(spark):
+    instruction, prompt = prose("instruction", 90), prose("prompt", 12)
+    parts = [(prose(f"question {number}", 20), prose(f"answer {number}", 10)) for number in range(40)]
+    items = [f"{instruction} {question} {prompt} {answer}" for question, answer in parts]
+    opening = " ".join(items[5].split()[:96])
+    texts = [items[3], " ".join(parts[4]), opening, f"{instruction} {prose('another question', 20)} {prompt}"]
+    assert values(find_leaks(documents(spark, texts), benchmark(spark, *items))) == [
+        (0, 3, 1.0, 90, 132),
+        (1, 4, 1.0, 0, 30),
+    ]
+
+
+def test_repeated_items_and_those_that_are_nearly_all_template_are_still_found(spark):
+    repeated, blanks = prose("repeated", 20), [f"{prose('blank', 20)} {number}" for number in range(40)]
+    items = benchmark(spark, *blanks, *[repeated] * 40)
+    flags = flag_contamination(documents(spark, [blanks[7], repeated]), items)
+    assert values(flags, "doc_id", "n_items", "item_id", "score") == [(0, 40, 7, 1.0), (1, 40, 40, 1.0)]
+
+
 def test_the_sample_is_flagged_exactly_where_it_holds_an_item(spark, data_dir, sample_docs):
     items = values(read_table(spark, data_dir, "benchmark"), "text")
     wanted = [(key, any(item in text for (item,) in items)) for key, text in values(sample_docs, "doc_id", "text")]
