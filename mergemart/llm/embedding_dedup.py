@@ -4,6 +4,9 @@
 folded first. Equal vectors become one point. Crowded points within half the threshold's angle of a common
 centre become one ball: by the triangle inequality they are all linked, and only need counting. The search runs
 on balls, most of which are a single point, and their points are compared only where a link between two is unsure.
+
+The search shuffles a ball's centre many times, so that is rounded to one byte per component. The radius grows by
+the angle that this moves it, so a pair that rounding could decide wrongly is unsure, and compared exactly.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mergemart.llm.clusters import with_clusters
 from mergemart.llm.neighbours import Descent, find_links
-from mergemart.llm.vectors import cosine, hyperplane_sides
+from mergemart.llm.vectors import cosine, hyperplane_sides, in_bytes
 from mergemart.operators.joins import lookup
 from mergemart.session import materialize
 
@@ -112,7 +115,9 @@ def _balls(members: DataFrame, points: DataFrame) -> DataFrame:
     summary = members.groupBy("node").agg(
         F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"), F.max("angle").alias("radius")
     )
-    return summary.join(points.selectExpr("point AS node", "content", "scope", "vector"), "node")
+    balls = summary.join(points.selectExpr("point AS node", "content", "scope", "vector"), "node")
+    rounded = {"vector": F.col("centre.vector"), "radius": F.col("radius") + F.col("centre.angle") + _ROUNDING}
+    return balls.withColumn("centre", in_bytes("vector")).withColumns(rounded).drop("centre")
 
 
 def _check_points(unsure: DataFrame, members: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:

@@ -62,7 +62,8 @@ class Descent:
 
     def within(self, cosines: np.ndarray, leeway: np.ndarray) -> np.ndarray:
         """Whether each cosine reaches the threshold, once the threshold's angle is widened by ``leeway``."""
-        reached, moved = cosines >= self.threshold, leeway != 0
+        # A cosine changes by less than its angle does, so only those close to the threshold can cross it.
+        reached, moved = cosines >= self.threshold, np.abs(cosines - self.threshold) < np.abs(leeway)
         reached[moved] = np.arccos(cosines[moved].clip(-1, 1)) <= self.angle + leeway[moved]
         return reached
 
@@ -151,7 +152,7 @@ def _compare(members: DataFrame, descent: Descent) -> DataFrame:
     corners = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     tiles = paired.select(*_GROUP, *corners, "block", "node", "vector", "radius").repartition(*_TILE)
     return tiles.sortWithinPartitions(*_TILE).mapInArrow(
-        partial(_compare_tiles, descent=descent), "node long, other long, cosine double, is_link boolean, sure boolean"
+        partial(_compare_tiles, descent=descent), "node long, other long, cosine float, is_link boolean, sure boolean"
     )
 
 
@@ -182,7 +183,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], descent: Descent) -> Itera
                 kept = np.nonzero(due & (is_link | (cosines >= np.partition(cosines, -kth)[:, :, -kth, None])))
                 left, right = members[kept[0], kept[1]], members[kept[0], kept[2]]
                 sure = descent.within(cosines[kept], -radii[left] - radii[right])
-                edges = [nodes[left], nodes[right], cosines[kept], is_link[kept], sure]
+                edges = [nodes[left], nodes[right], cosines[kept].astype(np.float32), is_link[kept], sure]
                 yield pa.record_batch(edges, ["node", "other", "cosine", "is_link", "sure"])
 
 

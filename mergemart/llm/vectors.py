@@ -1,4 +1,4 @@
-"""Cosines and random hyperplanes for vectors that are finite and not zero."""
+"""Cosines, rounding and random hyperplanes for vectors that are finite and not zero."""
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,20 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(compute, "double").asNondeterministic()(left, right)
 
 
+def in_bytes(vector: Column | str) -> Column:
+    """A struct of the ``vector``'s direction at one byte per component, and the ``angle`` by which that is off."""
+
+    def compute(vectors: pa.Array) -> pa.Array:
+        units, lengths = unit_vectors(vectors), pc.list_value_length(vectors).to_numpy()
+        steps = np.rint(units / np.abs(units).max(axis=1, keepdims=True) * np.iinfo(np.int8).max)
+        angles = np.arccos((np.vecdot(units, steps) / np.linalg.norm(steps, axis=1)).clip(max=1))
+        offsets = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+        components = steps[np.arange(steps.shape[1]) < lengths[:, None]].astype(np.int8)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, components), angles], ["vector", "angle"])
+
+    return F.arrow_udf(compute, "vector array<tinyint>, angle double").asNondeterministic()(vector)
+
+
 def hyperplane_sides(vector: Column | str, tables: int, seed: int) -> Column:
     """Per table, a number whose bits tell on which side of each of its random hyperplanes the vector lies."""
 

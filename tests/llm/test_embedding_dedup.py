@@ -56,6 +56,15 @@ def test_tight_groups_are_counted_exactly_without_listing_their_pairs(spark, mon
     assert graphs[0].links.count() < true_links.sum() / 1000
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_by_their_exact_cosine(spark):
+    rng, vectors = np.random.default_rng(2), []
+    for cosine in [0.93 + 1e-9, 0.93 - 1e-9] * 10:
+        first, across = np.linalg.qr(rng.normal(size=(24, 2))).Q.T
+        vectors += [first, cosine * first + np.sqrt(1 - cosine**2) * across]
+    found = values(embedding_clusters(embeddings(spark, np.array(vectors))[0]), "vec_id", "n_links")
+    assert [n_links for _, n_links in found] == [1, 1, 0, 0] * 10
+
+
 def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(100 + key, vector, 0) for key, vector in enumerate(unusable)]
