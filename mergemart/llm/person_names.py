@@ -1,4 +1,4 @@
-"""Word lists for recognising personal names and for making up others like them."""
+"""Word lists for recognising people's names, addresses and birthdays, and for making up others like them."""
 
 # Common given names that are no everyday words, by script and gender.
 GIVEN_NAMES = {
@@ -19,6 +19,15 @@ GIVEN_NAMES = {
 # Forms of address after which a name follows.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta Господин Госпожа"
 
+# Words for kinds of street: after its name, before it, and joined to its end. A surrogate keeps them.
+STREETS_AFTER = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Terrace"
+STREETS_BEFORE = "Rue Avenue Boulevard Impasse Chemin Calle Avenida Paseo"
+STREET_ENDINGS = "straße strasse gasse allee platz weg"
+STREET_PARTICLES = "de del des du la las le los"
+
+# Words after which a date is a date of birth.
+BIRTH_CUES = ("born", "born on", "date of birth", "DOB", "geboren am", "né le", "née le", "nacida el", "nacido el")
+
 # The consonants and vowels from which family names are made up, by script.
 SYLLABLE_LETTERS = {
     "latin": ("bdfgklmnprstvz", "aeiou"),

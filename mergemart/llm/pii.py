@@ -1,8 +1,8 @@
 """Replacing personal data by keyed surrogates, so that texts stay natural and references stay intact.
 
 Throughout one call, an entity gets the same surrogate however it is written, no two entities get the same,
-and no surrogate is a real entity of the corpus. Given names are the exception to the last rule: they are
-exchanged among the listed names of the same script and gender.
+and no surrogate is a real entity of the corpus. Given names and dates of birth are too few for the last rule: names
+are exchanged among the listed ones of the same script and gender, and dates within their year, which keeps ages.
 
 Only rows with mentions are shuffled. They, and the table from real values to surrogates, are written to the
 shared checkpoint folder, which therefore needs the same protection as the input.
@@ -26,6 +26,7 @@ _ATTEMPTS_PER_PASS = 4
 # Arrow compiles its patterns anew for every slice.
 _SLICE_BYTES = 8 << 20
 _ENTITY = ["kind", "value"]
+_EXCHANGED = ["given_name", "birth_date"]
 _SPAN = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
 _MENTIONS = pa.list_(pa.struct([*_SPAN, ("value", pa.string())]))
 _SPANS_DDL = "array<struct<start int, end int, kind string>>"
@@ -34,7 +35,8 @@ _SPANS_DDL = "array<struct<start int, end int, kind string>>"
 def find_mentions(text: Column | str) -> Column:
     """The ``(start, end, kind, value)`` of each mention in a text; none if it is null or empty.
 
-    The kinds are email, phone, card, iban, national_id, ipv4, ipv6, secret, given_name and family_name.
+    The kinds are email, phone, card, iban, national_id, ipv4, ipv6, secret, address, birth_date, given_name and
+    family_name.
     """
 
     def compute(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -84,7 +86,7 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
 
     candidate = propose("kind", "value", "attempt")
     waiting = materialize(entities.select(*_ENTITY).distinct())
-    barred = waiting.where(F.col("kind") != "given_name").select("kind", F.col("value").alias("surrogate"))
+    barred = waiting.where(~F.col("kind").isin(_EXCHANGED)).select("kind", F.col("value").alias("surrogate"))
     grants = []
     while not grants or not waiting.isEmpty():
         first = len(grants) * _ATTEMPTS_PER_PASS

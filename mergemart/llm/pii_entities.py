@@ -6,6 +6,7 @@ import string
 import struct
 import unicodedata
 from collections.abc import Iterator, Sequence
+from datetime import date
 from itertools import chain, compress, count
 from typing import NamedTuple
 
@@ -14,7 +15,17 @@ import pyarrow.compute as pc
 import regex
 
 from mergemart.llm.batches import as_strings
-from mergemart.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, SYLLABLE_LETTERS, TITLES
+from mergemart.llm.person_names import (
+    BIRTH_CUES,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    STREETS_AFTER,
+    STREETS_BEFORE,
+    SYLLABLE_LETTERS,
+    TITLES,
+)
 
 # After this many collisions a surrogate may grow by a character, so that a full format cannot block the search.
 ATTEMPTS_PER_LENGTH = 12
@@ -26,6 +37,19 @@ _FAMILY = r"(?:O['’]|Mc|Mac)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _SECRET_LABEL = """(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? ?[=:]"""
 _SECRET_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_AFTER, _BEFORE, _ENDING, _PARTICLE = (
+    "|".join(words.split()) for words in (STREETS_AFTER, STREETS_BEFORE, STREET_ENDINGS, STREET_PARTICLES)
+)
+_STREET_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}"
+_NAMED_STREET = rf"(?:{_BEFORE}|{_BEFORE.lower()}) (?:(?:{_PARTICLE}) ){{0,2}}{_STREET_NAME}"
+_LEADING_NUMBER = r"(?<!\w|[0-9][.,-])[1-9][0-9]{0,4}[A-Za-z]?"
+_TRAILING_NUMBER = r"[1-9][0-9]{0,2}[a-z]?(?!\w|[.,-][0-9])"
+# The parts of a lower-case address: what kind of street it is, a number, or a name.
+_ADDRESS_PART = (
+    rf"(?P<kind>(?:\b(?:{_AFTER.lower()}|{_BEFORE.lower()}|{_PARTICLE})|{_ENDING})\b)"
+    rf"|(?P<number>[0-9]+)|\p{{L}}+?(?=(?:{_ENDING})?\b)"
+)
+_BIRTH_CUE = rf"(?i:{'|'.join(BIRTH_CUES)}):? "
 
 
 class _Pattern(NamedTuple):
@@ -69,6 +93,15 @@ _PATTERNS = (
         r"\+[0-9]",
         r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,11})(?![0-9])",
     ),
+    _Pattern(
+        "birth_date",
+        f"{_BIRTH_CUE}[0-9]",
+        rf"\b{_BIRTH_CUE}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}([./])[0-9]{{1,2}}\2[0-9]{{4}})(?![0-9])",
+    ),
+    _Pattern("address", rf"[0-9]\w? (?:\S+ ){{1,3}}(?:{_AFTER})", rf"({_LEADING_NUMBER} {_STREET_NAME} (?:{_AFTER}))\b"),
+    _Pattern("address", rf"[0-9]\w?,? (?i:{_BEFORE}) ", rf"({_LEADING_NUMBER},? {_NAMED_STREET})\b"),
+    _Pattern("address", rf"(?i:{_BEFORE}) (?:\S+ ){{1,5}}[1-9]", rf"\b({_NAMED_STREET},? {_TRAILING_NUMBER})"),
+    _Pattern("address", f"(?:{_ENDING}) [1-9]", rf"\b(\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_ENDING}) {_TRAILING_NUMBER})"),
 )
 _PERSON_HINT = rf"(?:{_TITLE}|{_GIVEN})\.? "
 _PERSON = (
@@ -112,7 +145,7 @@ class Detector:
         """The mentions in a text, in order and without overlaps. ``tried`` picks among the patterns, then names."""
         taken, found = bytearray(len(text)), []
         for kind, (start, end) in chain(self._patterned(text, tried), self._names(text) if tried[-1] else ()):
-            value = "".join(letter for letter in text[start:end] if _is_significant(kind, letter)).lower()
+            value = _canonical(kind, text[start:end])
             if not any(taken[start:end]) and _is_valid(kind, value):
                 taken[start:end] = b"\1" * (end - start)
                 found.append(Mention(start, end, kind, value))
@@ -138,11 +171,15 @@ class Detector:
 def make_surrogate(secret: bytes, kind: str, value: str, attempt: int) -> str:
     """A made-up value that only the ``secret`` links to the real one. Each ``attempt`` gives another."""
     if kind == "given_name":
-        return _next_given_name(secret, value)
+        return _next_in_circle(secret, value, next(pool for pool in _NAME_POOLS if value in pool))
+    if kind == "birth_date":
+        return _next_in_circle(secret, value, _days_of_year(date.fromisoformat(value).year))
     dice = _Dice(secret, f"{kind}\0{value}\0{attempt}")
     extra = attempt // ATTEMPTS_PER_LENGTH
     if kind == "family_name":
         return _family_name(dice, value, extra)
+    if kind == "address":
+        return _address(dice, value, extra)
     if kind == "email":
         address, _, top_level = value.rpartition(".")
         return f"{dice.like('a' * extra + address)}.{top_level}"
@@ -168,6 +205,12 @@ def written_like(original: str, kind: str, surrogate: str) -> str:
     """A surrogate with the separators and the case of the mention that it replaces."""
     if kind.endswith("_name"):
         return surrogate.upper() if original.isupper() else surrogate.title()
+    if kind == "birth_date":
+        fields = (surrogate.split("-")[field].lstrip("0") for field in _date_order(original))
+        return regex.sub("[0-9]+", lambda old: next(fields).zfill(len(old[0])), original)
+    if kind == "address":
+        words = iter(regex.findall(r"[\p{L}\p{M}]+", original))
+        return regex.sub(r"[\p{L}\p{M}]+", lambda new: _capitalised_like(next(words), new[0]), surrogate)
     letters = iter(surrogate)
     fitted = [next(letters, "") if _is_significant(kind, letter) else letter for letter in original]
     return "".join([*(new.upper() if old.isupper() else new for old, new in zip(original, fitted)), *letters])
@@ -204,11 +247,35 @@ def _peers(letter: str) -> str:
     return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(letter))
 
 
-def _next_given_name(secret: bytes, name: str) -> str:
-    """The next name in a keyed circle of those with the same script and gender, so no two get the same."""
-    pool = next(pool for pool in _NAME_POOLS if name in pool)
+def _capitalised_like(model: str, word: str) -> str:
+    return word.capitalize() if model[0].isupper() else word
+
+
+def _next_in_circle(secret: bytes, value: str, pool: Sequence[str]) -> str:
+    """The value's neighbour in a keyed circle of its ``pool``, so that none stays and no two get the same."""
     circle = sorted(pool, key=lambda other: hmac.digest(secret, other.encode(), "sha256"))
-    return circle[circle.index(name) - 1]
+    return circle[circle.index(value) - 1]
+
+
+def _days_of_year(year: int) -> list[str]:
+    days = range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1)
+    return [date.fromordinal(day).isoformat() for day in days]
+
+
+def _date_order(written: str) -> tuple[int, int, int]:
+    """Which of year, month and day each number is. With slashes the month comes first, unless it cannot be one."""
+    if "-" in written:
+        return 0, 1, 2
+    return (1, 2, 0) if "/" in written and int(written.partition("/")[0]) <= 12 else (2, 1, 0)
+
+
+def _address(dice: _Dice, address: str, extra: int) -> str:
+    def another(part: regex.Match) -> str:
+        if part["number"]:
+            return dice.choose("123456789") + dice.like(part[0][1:] + "0" * extra)
+        return part["kind"] or (dice.like(part[0]) if len(part[0]) == 1 else _family_name(dice, part[0], 0))
+
+    return regex.sub(_ADDRESS_PART, another, address)
 
 
 def _family_name(dice: _Dice, name: str, extra: int) -> str:
@@ -220,6 +287,13 @@ def _family_name(dice: _Dice, name: str, extra: int) -> str:
     return "".join(dice.choose(letters[index % 2]) for index in range(length)) + ending
 
 
+def _canonical(kind: str, written: str) -> str:
+    if kind == "birth_date":
+        year, month, day = (int(field) for _, field in sorted(zip(_date_order(written), regex.split("[./-]", written))))
+        return f"{year:04d}-{month:02d}-{day:02d}"
+    return "".join(letter for letter in written if _is_significant(kind, letter)).lower()
+
+
 def _is_significant(kind: str, letter: str) -> bool:
     return kind not in _NUMBERS or letter.isalnum()
 
@@ -230,9 +304,9 @@ def _is_valid(kind: str, value: str) -> bool:
         return len(value) == 16 or (value[0] in "3456" and _luhn_sum(value) % 10 == 0)
     if kind == "iban":
         return _iban_remainder(value) == 1
-    if kind == "ipv6":
+    if parse := {"ipv6": ipaddress.IPv6Address, "birth_date": date.fromisoformat}.get(kind):
         try:
-            ipaddress.IPv6Address(value)
+            parse(value)
         except ValueError:
             return False
     return True

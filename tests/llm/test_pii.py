@@ -1,7 +1,8 @@
-"""Surrogates keep kind, shape and identity. All people, numbers and credentials are made up for the tests."""
+"""Surrogates keep kind, shape and identity. All people, places, numbers and keys are made up for the tests."""
 
 import ipaddress
 import re
+from datetime import date, timedelta
 from itertools import product
 
 import pyarrow as pa
@@ -11,14 +12,14 @@ from hypothesis import strategies as st
 
 from mergemart.llm.person_names import GIVEN_NAMES
 from mergemart.llm.pii import assign_surrogates, replace_pii
-from mergemart.llm.pii_entities import Detector, make_surrogate, written_like
+from mergemart.llm.pii_entities import ATTEMPTS_PER_LENGTH, Detector, make_surrogate, written_like
 from mergemart.llm.queries import pseudonymised_documents
 from tests.helpers import frame, values
 from tests.llm.corpus import LONG_TEXT, documents
 
 SECRET = b"made up for the tests"
 DETECTOR = Detector()
-AWKWARD_PIECES = [*"01@.:-+ İßa(", "Dr. ", "Anna ", "Ǆx", "token=", "4111", "漢"]
+AWKWARD_PIECES = [*"01@.:-+ İßa(", "Dr. ", "Anna ", "Ǆx", "token=", "4111", "漢", "7 İx", " Road", "Ulmweg 1"]
 EXAMPLES = [
     ("email", "write to ", "Ada.Quill+x7@mail.example.org", "."),
     ("email", "", "иван@почта.example", ""),
@@ -30,6 +31,12 @@ EXAMPLES = [
     ("national_id", "no. ", "078-05-1120", ""),
     ("ipv4", "from ", "192.0.2.17", "."),
     ("ipv6", "from ", "2001:db8::8a2e:370:7334", " on"),
+    ("address", "at ", "221B Old Quill Street", ", upstairs"),
+    ("address", "au ", "14, rue de la Plume", "."),
+    ("address", "en la ", "Calle del Tintero, 8", " hoy"),
+    ("address", "in der ", "Federstraße 12a", "."),
+    ("birth_date", "Date of birth: ", "1988-02-29", "."),
+    ("birth_date", "geboren am ", "03.07.1961", " in"),
     ("secret", 'api_key = "', "Zx81QmT0pLk4", '"'),
 ]
 
@@ -60,6 +67,7 @@ def test_an_entity_becomes_another_of_its_kind_and_shape(kind, before, entity, a
         "On 2024-05-06 at 12:30:45, 3.1415926535897932 and 1.2.3.4.5 and 999.1.1.1",
         "The secret: patience. Order 1234567890123 of std::vector",
         "Maria went home. The Dr. said so.",
+        "Wall Street fell 3.5 Per Cent Down The Road. Der Umweg 2024. Stubborn 2001-02-03, born 2001-02-30",
     ],
 )
 def test_lookalikes_are_left_alone(text):
@@ -84,6 +92,21 @@ def test_a_name_keeps_gender_and_script_and_its_later_mentions(script, gender, n
     assert later == [first.upper(), last, first]
 
 
+def test_an_address_keeps_its_kind_of_street_even_when_its_number_grows():
+    assert re.fullmatch(r"[A-Z][a-z]{4}straße [1-9]\d[a-z]", replaced("Federstraße 12a"))
+    longer = make_surrogate(SECRET, "address", "7 rue de la plume", ATTEMPTS_PER_LENGTH)
+    assert re.fullmatch(r"[1-9]\d rue de la [A-Z][a-z]{4}", written_like("7 rue de la Plume", "address", longer))
+
+
+def test_birthdays_are_exchanged_within_their_year_and_agree_across_layouts():
+    days = [str(date(1988, 1, 1) + timedelta(offset)) for offset in range(366)]
+    exchanged = [replaced(f"born {day}").removeprefix("born ") for day in days]
+    assert sorted(exchanged) == days and all(old != new for old, new in zip(days, exchanged))
+    year, month, day = exchanged[days.index("1988-03-25")].split("-")
+    layouts = replaced("DOB 25.03.1988 DOB 03/25/1988 DOB 25/03/1988")
+    assert layouts == f"DOB {day}.{month}.{year} DOB {month}/{day}/{year} DOB {day}/{month}/{year}"
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(AWKWARD_PIECES), max_size=30).map("".join))
 def test_any_text_can_be_rewritten_and_changes_only_if_it_has_mentions(text):
@@ -98,6 +121,11 @@ def test_an_entity_has_one_surrogate_in_all_documents_and_spellings_and_another_
     assert make_surrogate(b"another", "email", "bo@example.org", 0) not in second
 
 
+def test_a_year_in_which_every_day_is_a_real_birthday_still_gets_surrogates(spark):
+    text = " ".join(f"born {date(1990, 1, 1) + timedelta(offset)} at 9 Quill Lane" for offset in range(365))
+    assert values(replace_pii(documents(spark, [text]), SECRET), "text") == [(replaced(text),)]
+
+
 def test_surrogates_stay_distinct_and_unreal_even_where_a_format_runs_out(spark):
     addresses = list(map(".".join, product("123456", *["123456789"] * 3)))
     entities = frame(spark, "kind string, value string", [("ipv4", address) for address in addresses])
