@@ -2,16 +2,17 @@
 
 1. Words are counted over the whole corpus. An n-gram is rare if its words would seldom meet by chance. Its
    own count would mislead, since an item that leaked a thousand times makes its n-grams look common.
-2. N-grams are counted over the benchmark. One that many items share is no seed, which bounds the items that a
-   seed joins to. Runs of ``LONGEST_SEED`` such words are a template, and the other words are the item's own.
+2. Instructions that the caller names are marked in the items. All other words are an item's own, however many
+   items share them: a count cannot tell an instruction from a reading passage.
 3. At each place in an item, the shortest rare n-gram is a seed, or else the longest one allowed. So any
-   run of ``LONGEST_SEED`` words beyond the template is found, and so are two rare words in a row.
+   run of ``LONGEST_SEED`` words beyond the instructions is found, and so are two rare words in a row.
 4. Passages of the corpus are joined to items on those seeds. A Bloom filter of fixed size first spares
    the shuffle the passages that hold none; the benchmark itself is never broadcast.
-5. Smith-Waterman alignment scores each pair, on the item's own words.
+5. Smith-Waterman alignment scores each pair, on the item's own words. A segment that several items hold is
+   aligned once, by its digest, and what is found goes to them all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -36,6 +37,7 @@ _MARGIN_WORDS = 96
 _WORD_SLOTS = 1 << 18
 _FILTER_ADDRESS_BITS = 18
 _PAIRS_AT_ONCE = 256
+_SEGMENTS_PER_BLOCK = 256
 
 _RUN = pa.struct([("start", pa.int32()), ("words", pa.binary()), ("seeds", pa.list_(pa.int64()))])
 _RUNS = "array<struct<start int, words binary, seeds array<long>>>"
@@ -53,7 +55,7 @@ def find_leaks(
     min_score: float = 0.5,
     enough_words: int = 13,
     seed_rate: float = 1e-7,
-    template_items: int = 32,
+    instructions: str | Sequence[str] = (),
 ) -> DataFrame:
     """One row per document and item found in it: the key, ``item_id``, ``score``, ``word_start`` and ``word_end``.
 
@@ -62,9 +64,9 @@ def find_leaks(
     less than ``LONGEST_SEED``. Case and punctuation are ignored. ``seed_rate`` is the chance per position
     below which an n-gram counts as rare.
 
-    Wording in more than ``template_items`` different items, such as an instruction, is a template. It flags no
-    text, and a copy scores the same with or without it. An item with fewer than ``LONGEST_SEED`` words of its own
-    is scored on all its words.
+    Where an item holds one of the ``instructions`` word for word, those words flag no text, and a copy scores the
+    same with or without them. An item with fewer than ``LONGEST_SEED`` other words is scored on all its words.
+    Any other wording counts for every item that holds it, however many do.
 
     Null and empty texts match nothing. Rows that share a key, null included, count as one document or item.
     Of equally good places the first is reported. Other columns are ignored.
@@ -72,7 +74,8 @@ def find_leaks(
     counts = count_slots(docs, text, lambda texts: word_hashes(as_strings(texts))[0] % _WORD_SLOTS, _WORD_SLOTS)
     log_rates = np.log((counts + 1) / (counts.sum() + _WORD_SLOTS)).astype(np.float32)
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).cast("string").alias("text"))
-    items = materialize(_segmented(_with_shared_ngrams(items, template_items), log_rates, seed_rate))
+    instructions = [instructions] if isinstance(instructions, str) else list(instructions)
+    items = materialize(_segmented(items, instructions, log_rates, seed_rate))
     segments = items.select("segment", "pattern", "own", "full_points").distinct()
     seeds = items.select("segment", F.explode("seeds").alias("seed")).distinct()
 
@@ -82,8 +85,7 @@ def find_leaks(
     # Copies of a passage are joined and aligned once.
     passages = places.select("passage", "words").distinct()
     hits = places.select("passage", F.explode("seeds").alias("seed")).distinct()
-    candidates = lookup(hits, seeds, ["seed"], "inner").select("passage", "segment").distinct()
-    pairs = lookup(lookup(candidates, segments, ["segment"], "inner"), passages, ["passage"], "inner")
+    pairs = lookup(lookup(_candidates(hits, seeds), segments, ["segment"], "inner"), passages, ["passage"], "inner")
 
     alignment = F.arrow_udf(_align_pairs, "points int, first int, last int").asNondeterministic()
     aligned = pairs.select("passage", "segment", "full_points", alignment("pattern", "own", "words").alias("best"))
@@ -144,60 +146,72 @@ def _words_of_each(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (words[start:end] for start, end in pairwise(bounds))
 
 
-def _with_shared_ngrams(items: DataFrame, template_items: int) -> DataFrame:
-    """Add ``shared``: an item's n-grams that more than ``template_items`` different texts hold, or null."""
+def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every passage and segment that share a seed.
 
-    def distinct_ngrams(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in parts:
-            found = (np.concatenate([hashes for _, hashes in _ngrams(words)]) for words in _words_of_each(texts))
-            yield pa.array([np.unique(hashes).view(np.int64) for hashes in found], pa.list_(pa.int64()))
-
-    items = items.withColumn("wording", _digest("text"))
-    wordings = items.select("wording", "text").distinct()
-    ngrams = wordings.select("wording", F.explode(map_texts("text", distinct_ngrams, "array<long>")).alias("ngram"))
-    common = ngrams.groupBy("ngram").count().where(F.col("count") > template_items)
-    shared = lookup(ngrams, common, ["ngram"], "semi").groupBy("wording").agg(F.collect_list("ngram").alias("shared"))
-    return lookup(items, shared, ["wording"])
+    The seeds of a shared wording have the same ``holders``, a digest of their set of segments, so a passage meets
+    that set once and not once per seed. Large sets are dealt into blocks, each with a join key of its own.
+    """
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "segment")).alias(half) for half in ("low", "high")])
+    blocks = F.ceil(F.count("*") / _SEGMENTS_PER_BLOCK)
+    sets = seeds.groupBy("seed").agg(digest.alias("holders"), blocks.alias("blocks"))
+    block = F.pmod(F.xxhash64("segment"), F.col("blocks")).alias("block")
+    members = lookup(seeds, sets, ["seed"], "inner").select("holders", block, "segment").distinct()
+    met = lookup(hits, sets, ["seed"], "inner").select("passage", "holders", "blocks").distinct()
+    dealt = met.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.join(members, ["holders", "block"]).select("passage", "segment").distinct()
 
 
-def _segmented(items: DataFrame, log_rates: np.ndarray, seed_rate: float) -> DataFrame:
+def _segmented(items: DataFrame, instructions: list[str], log_rates: np.ndarray, seed_rate: float) -> DataFrame:
     """One row per segment of each item. Equal segments have the same ``segment`` digest."""
+    unscored = [words for instruction in instructions if len(words := word_hashes([instruction])[0])]
 
-    @F.arrow_udf(_SEGMENTS)
-    def cut(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        ngrams = (np.array(listed.as_py() or [], np.int64).view(np.uint64) for listed in shared)
-        found = [_item_segments(*item, log_rates, seed_rate) for item in zip(_words_of_each(texts), ngrams)]
-        return pa.array(found, pa.list_(_SEGMENT))
+    def cut(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            found = [_item_segments(words, unscored, log_rates, seed_rate) for words in _words_of_each(texts)]
+            yield pa.array(found, pa.list_(_SEGMENT))
 
-    segments = items.select("item_id", F.inline(cut.asNondeterministic()("text", "shared")))
+    segments = items.select("item_id", F.inline(map_texts("text", cut, _SEGMENTS)))
     content = F.concat(_digest("pattern"), _digest("own"), F.col("full_points").cast("string").cast("binary"))
     return segments.withColumn("segment", _digest(content))
 
 
-def _item_segments(words: np.ndarray, shared: np.ndarray, log_rates: np.ndarray, seed_rate: float) -> list[tuple]:
-    """All segments are measured against the one with most own words, so a few at a template's edge prove nothing."""
+def _own_words(words: np.ndarray, instructions: list[np.ndarray]) -> np.ndarray:
+    """Whether each word lies outside every whole occurrence of an instruction."""
     own = np.ones(len(words), bool)
-    template_starts = np.flatnonzero(np.isin(dict(_ngrams(words))[LONGEST_SEED], shared))
-    own[template_starts[:, None] + np.arange(LONGEST_SEED)] = False
+    for instruction in instructions:
+        for start in np.flatnonzero(words == instruction[0]):
+            span = slice(start, start + len(instruction))
+            if np.array_equal(words[span], instruction):
+                own[span] = False
+    return own
+
+
+def _item_segments(
+    words: np.ndarray, instructions: list[np.ndarray], log_rates: np.ndarray, seed_rate: float
+) -> list[tuple]:
+    """All segments are measured against the one with most own words, so a few beside an instruction prove nothing."""
+    own = _own_words(words, instructions)
     last = max(0, len(words) - _SEGMENT_WORDS)
     spans = [slice(start, start + _SEGMENT_WORDS) for start in [*range(0, last, _SEGMENT_WORDS // 2), last]]
     spans = [span for span in spans if own[span].sum() >= LONGEST_SEED]
     if not spans:
-        return _item_segments(words, shared[:0], log_rates, seed_rate) if len(shared) else []
+        return _item_segments(words, [], log_rates, seed_rate) if instructions else []
     points = MATCH * max(int(own[span].sum()) for span in spans)
     return [
-        (words[span].tobytes(), own[span].tobytes(), points, _rare_seeds(words[span], shared, log_rates, seed_rate))
+        (words[span].tobytes(), own[span].tobytes(), points, _rare_seeds(words[span], own[span], log_rates, seed_rate))
         for span in spans
     ]
 
 
-def _rare_seeds(words: np.ndarray, shared: np.ndarray, log_rates: np.ndarray, seed_rate: float) -> np.ndarray:
+def _rare_seeds(words: np.ndarray, own: np.ndarray, log_rates: np.ndarray, seed_rate: float) -> np.ndarray:
     summed = np.cumulative_sum(log_rates[words % _WORD_SLOTS], include_initial=True)
+    owned = np.cumulative_sum(own, include_initial=True)
     unseeded = np.ones(len(words), bool)
     seeds = []
     for length, hashes in _ngrams(words):
         rare = (summed[length:] - summed[:-length] <= np.log(seed_rate)) | (length == LONGEST_SEED)
-        rare &= ~np.isin(hashes, shared)
+        rare &= owned[length:] > owned[:-length]
         seeds.append(hashes[rare & unseeded[:-1]])
         unseeded = ~rare & unseeded[:-1]
     return np.unique(np.concatenate(seeds)).view(np.int64)

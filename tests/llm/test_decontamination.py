@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from mergemart.llm.alignment import GAP, MATCH, MISMATCH, align
 from mergemart.llm.characters import word_hashes
-from mergemart.llm.decontamination import find_leaks, flag_contamination
+from mergemart.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from mergemart.llm.queries import benchmark_contamination, read_table
 from tests.helpers import frame, values
 from tests.llm.corpus import LONG_TEXT, documents, prose, with_clashing_columns
@@ -70,13 +70,34 @@ def test_an_item_of_common_words_that_most_documents_hold_is_still_found(spark):
     assert find_leaks(docs, benchmark(spark, item), seed_rate=1e-12).count() == 100
 
 
-def test_a_template_flags_nothing_and_a_copy_is_found_with_or_without_it(spark):
+def test_a_reading_passage_is_found_however_many_questions_share_it(spark):
+    passages = {size: prose(f"passage {size}", 300) for size in (32, 33, 300)}
+    items = [f"{text} {prose(f'{size} {number}', 20)}" for size, text in passages.items() for number in range(size)]
+    ending = " ".join(passages[300].split()[-13:])
+    docs, items = documents(spark, [*passages.values(), ending, prose("clean", 300)]), benchmark(spark, *items)
+    flags = values(flag_contamination(docs, items), "doc_id", "n_items", "score")
+    assert flags == [(0, 32, 1.0), (1, 33, 1.0), (2, 300, 1.0), (3, 300, 13 / 64), (4, 0, 0.0)]
+    assert values(drop_contaminated(docs, items), "doc_id") == [(4,)]
+
+
+def test_an_edited_variant_of_a_problem_is_scored_on_all_its_words(spark):
+    variants = [prose("problem", 60).split() for _ in range(40)]
+    for number, words in enumerate(variants):
+        words[8:58:10] = [f"v{number}x{place}" for place in range(5)]
+    copy = [*variants[7][:28], "changed", *variants[7][29:]]
+    leaks = find_leaks(documents(spark, [" ".join(copy)]), benchmark(spark, *map(" ".join, variants)))
+    wanted = [(number, plain_score(words, copy) / 120) for number, words in enumerate(variants)]
+    assert values(leaks, "item_id", "score") == wanted
+
+
+def test_a_named_instruction_flags_nothing_and_a_copy_is_found_with_or_without_it(spark):
     instruction, prompt = prose("instruction", 90), prose("prompt", 12)
     parts = [(prose(f"question {number}", 20), prose(f"answer {number}", 10)) for number in range(40)]
     items = [f"{instruction} {question} {prompt} {answer}" for question, answer in parts]
     opening = " ".join(items[5].split()[:96])
     texts = [items[3], " ".join(parts[4]), opening, f"{instruction} {prose('another question', 20)} {prompt}"]
-    assert values(find_leaks(documents(spark, texts), benchmark(spark, *items))) == [
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *items), instructions=[instruction, prompt])
+    assert values(leaks) == [
         (0, 3, 1.0, 90, 132),
         (1, 4, 1.0, 0, 30),
     ]
