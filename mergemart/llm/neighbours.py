@@ -8,8 +8,9 @@ has room for others.
 The graph is a table of edges, and large neighbourhoods are compared in tiles, so no task holds a whole cluster.
 Within a cluster all nodes have much the same neighbours, and only a few of them are joined through in a pass.
 
-After each pass, recall is audited by brute force for a fresh sample of nodes. If it falls short, the next pass
-also gets new and coarser buckets, which in the end would compare everything. So the search always ends.
+After each pass, recall is audited by brute force for fresh blocks of nodes, until enough of them have true links
+or all have been audited. If it falls short, the next pass also gets new and coarser buckets, which in the end
+would compare everything. So the search always ends.
 """
 
 import math
@@ -24,13 +25,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergemart.llm.batches import run_bounds, whole_groups
-from mergemart.llm.sampling import bounded_sample, uniform
+from mergemart.llm.sampling import uniform
 from mergemart.llm.vectors import hyperplane_sides, unit_vectors
 from mergemart.operators.joins import lookup
 from mergemart.session import Passes, materialize, written
 
 _PIVOTS_PER_NEIGHBOURHOOD = 3
+_BASE_PLANES = 7
 _AUDIT_BLOCK_ROWS = 1024
+_AUDIT_DOUBLINGS = 3
+# A recall that is this margin below the target passes an audit with at most this risk.
+_AUDIT_MARGIN, _AUDIT_RISK = 0.08, 0.001
 # A group of nodes to compare is a bucket of a scope, or the neighbourhood of a pivot.
 _GROUP = ["owner", "group"]
 _TILE = [*_GROUP, "low", "high"]
@@ -41,9 +46,9 @@ class Descent:
     """The settings of a search.
 
     Pairs link from ``threshold`` on. A list holds all of a node's links and its best ``neighbours`` besides.
-    Lists start from ``tables`` sets of buckets of about ``bucket_size`` nodes, and a tile has about
+    Lists start from at least ``tables`` sets of buckets of about ``bucket_size`` nodes, and a tile has about
     ``tile_size`` nodes a side. The search ends once a pass adds less than the share ``settled_below`` of the
-    links and the recall, audited for at most ``audit_size`` nodes, has reached ``target_recall``.
+    links and the audited recall has reached ``target_recall``. An audit starts with about ``audit_size`` nodes.
     """
 
     threshold: float = 0.93
@@ -60,6 +65,22 @@ class Descent:
         """The widest angle between two linked vectors."""
         return math.acos(self.threshold)
 
+    @property
+    def evidence(self) -> int:
+        """How many audited nodes must have true links, by Chernoff's bound, for the audit's margin and risk."""
+        target, floor = self.target_recall, self.target_recall - _AUDIT_MARGIN
+        if floor <= 0:
+            return 1
+        outcomes = [(target, floor), (1 - target, 1 - floor)]
+        return math.ceil(-math.log(_AUDIT_RISK) / sum(seen * math.log(seen / true) for seen, true in outcomes if seen))
+
+    def tables_for(self, planes: int) -> int:
+        """Enough tables for a pair on the threshold to share a bucket as often as with ``_BASE_PLANES`` planes."""
+        same_side = 1 - self.angle / math.pi
+        if planes <= _BASE_PLANES or same_side in (0, 1):
+            return self.tables
+        return math.ceil(self.tables * math.log1p(-(same_side**_BASE_PLANES)) / math.log1p(-(same_side**planes)))
+
     def within(self, cosines: np.ndarray, leeway: np.ndarray) -> np.ndarray:
         """Whether each cosine reaches the threshold, once the threshold's angle is widened by ``leeway``."""
         # A cosine changes by less than its angle does, so only those close to the threshold can cross it.
@@ -83,31 +104,34 @@ def find_links(nodes: DataFrame, descent: Descent = Descent()) -> NeighbourGraph
     Only nodes of the same scope are compared. A node stands for the vectors within the angle ``radius`` of its
     own. Two are linked if any of theirs could be, and ``sure`` if all must be. ``nodes`` is read several times.
     """
-    sizes = materialize(nodes.groupBy("scope").agg(F.count("*").alias("scope_size"), F.min("node").alias("scope_id")))
-    scoped = lookup(nodes, sizes, ["scope"])
+    planes = F.greatest(F.ceil(F.log2(F.count("*") / descent.bucket_size)), F.lit(0)).cast("int").alias("planes")
+    sizes = materialize(nodes.groupBy("scope").agg(F.count("*").alias("size"), planes, F.min("node").alias("scope_id")))
+    total, most_planes = sizes.agg(F.sum("size"), F.max("planes")).fillna(0).first()
+    tables = [descent.tables_for(planes) for planes in range(most_planes + 1)]
+    scoped = lookup(nodes, sizes.drop("size"), ["scope"])
     passes = Passes()
-    graph = _refine(None, _buckets(scoped, descent, 0), nodes, descent, passes)
+    graph = _refine(None, _buckets(scoped, tables, 0), nodes, descent, passes)
     found, failed_audits, audit_failed = graph.where("is_link").count(), 0, False
     for done in count(1):
         groups = _neighbourhoods(graph, nodes, done)
         if audit_failed:
-            groups = groups.unionByName(_buckets(scoped, descent, failed_audits))
+            groups = groups.unionByName(_buckets(scoped, tables, failed_audits))
         graph = _refine(graph, groups, nodes, descent, passes)
         links = graph.where("is_link").drop("is_link", "fresh")
         before, found = found, links.count()
-        recall = _audit_recall(scoped, links, descent, done)
+        recall = _audit_recall(scoped, total, links, descent, done)
         audit_failed = recall < descent.target_recall
         failed_audits += audit_failed
         if not audit_failed and found - before <= descent.settled_below * found:
             return NeighbourGraph(links, recall, done)
 
 
-def _buckets(nodes: DataFrame, descent: Descent, coarseness: int) -> DataFrame:
-    """Each node in one group per table, by the sides of some hyperplanes that it lies on."""
-    planes = F.greatest(F.ceil(F.log2(F.col("scope_size") / descent.bucket_size)) - coarseness, F.lit(0)).cast("int")
-    sides = hyperplane_sides("vector", descent.tables, seed=1 + coarseness)
-    signed = nodes.select("*", planes.alias("planes"), F.posexplode(sides).alias("table", "sides"))
-    bucket = F.expr("sides & (shiftleft(1L, planes) - 1)") * descent.tables + F.col("table")
+def _buckets(nodes: DataFrame, tables: list[int], coarseness: int) -> DataFrame:
+    """Each node in one group for each of ``tables[planes]`` tables, by the sides of the hyperplanes that it lies on."""
+    sides = F.slice(hyperplane_sides("vector", max(tables), seed=1 + coarseness), 1, F.lit(tables)[F.col("planes")])
+    signed = nodes.select("*", F.posexplode(sides).alias("table", "sides"))
+    signed = signed.withColumn("planes", F.greatest(F.col("planes") - coarseness, F.lit(0)))
+    bucket = F.expr("sides & (shiftleft(1L, planes) - 1)") * max(tables) + F.col("table")
     # Without hyperplanes all tables are the same.
     members = signed.where("planes > 0 OR table = 0")
     return members.select(F.col("scope_id").alias("owner"), bucket.alias("group"), "node")
@@ -187,20 +211,26 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], descent: Descent) -> Itera
                 yield pa.record_batch(edges, ["node", "other", "cosine", "is_link", "sure"])
 
 
-def _audit_recall(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> float:
-    """The mean share of their true links that sampled nodes have; 1 if they have none.
+def _audit_recall(nodes: DataFrame, total: int, links: DataFrame, descent: Descent, seed: int) -> float:
+    """The mean share of their true links that audited nodes have; 1 if none of all ``total`` nodes has any.
 
-    Each node weighs the same, so that one large cluster cannot hide missed pairs.
+    Each node weighs the same, so that one large cluster cannot hide missed pairs. A node without a true link is
+    no evidence, so the rarer links are, the more blocks are drawn. One block at a time is sent to the tasks.
     """
     compared = nodes.select("node", "scope_id", "vector", "radius")
-    draw = uniform("content", F.lit(-seed))
-    sample = bounded_sample(nodes, descent.audit_size, draw).select(compared.columns).toArrow().sort_by("scope_id")
+    place = F.pmod(F.xxhash64("content", F.lit(-seed)), F.lit(total))
     # Rounding differs between matrix shapes, so a pair right on the threshold is not held against the search.
     strict = replace(descent, threshold=min(1.0, descent.threshold + 1e-12))
-    counted = compared.mapInArrow(partial(_count_true_links, sample=sample, descent=strict), "node long, n long")
-    audited = counted.groupBy("node").agg(F.sum("n").alias("n")).join(links.groupBy("node").count(), "node", "left")
-    share = F.least(F.coalesce("count", F.lit(0)) / F.col("n"), F.lit(1.0))
-    return audited.agg(F.coalesce(F.round(F.avg(share), 6), F.lit(1.0))).first()[0]
+    found, share = links.groupBy("node").count(), F.least(F.coalesce("count", F.lit(0)) / F.col("n"), F.lit(1.0))
+    shares, end = [], 0
+    for block in count():
+        if end >= total or len(shares) >= descent.evidence:
+            return round(math.fsum(shares) / len(shares), 6) if shares else 1.0
+        start, end = end, end + (descent.audit_size << min(block, _AUDIT_DOUBLINGS))
+        sample = nodes.where(place.between(start, end - 1)).select(compared.columns).toArrow().sort_by("scope_id")
+        counted = compared.mapInArrow(partial(_count_true_links, sample=sample, descent=strict), "node long, n long")
+        audited = counted.groupBy("node").agg(F.sum("n").alias("n")).join(found, "node", "left")
+        shares += [row[0] for row in audited.select(share).collect()]
 
 
 def _count_true_links(
@@ -211,11 +241,12 @@ def _count_true_links(
 
     audited, audited_scopes, audited_radii, queries = arrays(sample)
     counts = np.zeros(len(audited), np.int64)
+    bounds = np.union1d(run_bounds(audited_scopes), np.arange(0, len(audited), _AUDIT_BLOCK_ROWS))
     for batch in batches:
         for first in range(0, batch.num_rows, _AUDIT_BLOCK_ROWS):
             nodes, scopes, radii, units = arrays(batch.slice(first, _AUDIT_BLOCK_ROWS))
             width = min(units.shape[1], queries.shape[1])
-            for start, end in pairwise(run_bounds(audited_scopes)):
+            for start, end in pairwise(bounds):
                 peers = scopes == audited_scopes[start]
                 cosines = queries[start:end, :width] @ units[peers, :width].T
                 near = descent.within(cosines, audited_radii[start:end, None] + radii[peers])

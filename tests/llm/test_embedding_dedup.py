@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from mergemart.llm import embedding_dedup
+from mergemart.llm import embedding_dedup, neighbours
 from mergemart.llm.embedding_dedup import embedding_clusters
 from mergemart.llm.neighbours import Descent, find_links
 from tests.helpers import frame, values
@@ -36,6 +36,31 @@ def test_a_poor_start_is_refined_until_nearly_all_links_and_no_false_ones_are_fo
     assert (kept == (keys == components)).all()
 
 
+def test_rare_links_are_not_taken_as_found_because_a_sample_holds_none(spark):
+    rng, vectors = np.random.default_rng(3), []
+    for _ in range(4):
+        first, across = np.linalg.qr(rng.normal(size=(64, 2))).Q.T
+        vectors += [first, 0.935 * first + np.sqrt(1 - 0.935**2) * across]
+    rows, true_links, _ = embeddings(spark, np.vstack([vectors, rng.normal(size=(400, 64))]))
+    found = embedding_clusters(rows, descent=Descent(neighbours=1, tables=1, bucket_size=32, audit_size=30))
+    _, n_links, recall = np.array(values(found, "vec_id", "n_links", "audited_recall")).T
+    assert true_links.sum() == 8 and (recall == 1).all()
+    assert n_links.tolist() == true_links.tolist()
+
+
+def test_a_pair_on_the_threshold_shares_a_bucket_as_often_in_a_large_scope(spark):
+    rng, rows, scopes = np.random.default_rng(4), [], (7, 13, 17)
+    for planes in scopes * 200:
+        first, across = np.linalg.qr(rng.normal(size=(64, 2))).Q.T
+        for vector in (first, 0.93 * first + np.sqrt(1 - 0.93**2) * across):
+            rows.append((len(rows), planes, planes, vector.tolist()))
+    nodes = frame(spark, "node bigint, scope_id bigint, planes int, vector array<double>", rows)
+    buckets = neighbours._buckets(nodes, [Descent().tables_for(planes) for planes in range(18)], 0)
+    pairs = buckets.selectExpr("owner", "group", "node DIV 2 AS pair")
+    met = pairs.groupBy(pairs.columns).count().where("count = 2").select("owner", "pair").distinct()
+    assert values(met.groupBy("owner").count().where("count >= 190"), "owner") == [(planes,) for planes in scopes]
+
+
 def test_tight_groups_are_counted_exactly_without_listing_their_pairs(spark, monkeypatch):
     rng, graphs = np.random.default_rng(1), []
 
