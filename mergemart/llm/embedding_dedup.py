@@ -9,18 +9,26 @@ The search shuffles a ball's centre many times, so that is rounded to one byte p
 the angle that this moves it, so a pair that rounding could decide wrongly is unsure, and compared exactly.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergemart.llm.batches import whole_groups
 from mergemart.llm.clusters import with_clusters
 from mergemart.llm.neighbours import Descent, find_links
-from mergemart.llm.vectors import cosine, hyperplane_sides, in_bytes
+from mergemart.llm.vectors import cosine, hyperplane_sides, in_bytes, unit_vectors
 from mergemart.operators.joins import lookup
 from mergemart.session import materialize
 
 _FOLDING_PLANES = 16
 # Radii are widened by this angle, which is more than rounding can take from them.
 _ROUNDING = 1e-7
+_TILE = ["host", "host_block", "guest_block"]
 
 
 def embedding_clusters(
@@ -56,8 +64,8 @@ def embedding_clusters(
 
     sure = lookup(graph.links.where("sure"), balls.selectExpr("node AS other", "copies"), ["other"], "inner")
     checked = materialize(_check_points(graph.links.where("NOT sure"), members, points, descent))
-    links = sure.select("node", "other").union(checked.select("node", "other").distinct())
-    links = links.where("node > other").toDF("high", "low")
+    confirmed = checked.where("node != other").select(F.greatest("node", "other"), F.least("node", "other"))
+    links = sure.where("node > other").select("node", "other").union(confirmed.distinct()).toDF("high", "low")
     clusters = with_clusters(balls.select("node", "first_id", "copies"), links)
     per_ball = clusters.join(sure.groupBy("node").agg(F.sum("copies").alias("by_ball")), "node", "left")
     per_point = checked.groupBy("point").agg(F.sum("copies").alias("by_point"))
@@ -121,9 +129,43 @@ def _balls(members: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _check_points(unsure: DataFrame, members: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """For each point of a ball ``node``, the ``copies`` in the ball ``other`` that it is linked to."""
-    vectors = members.select("point", "node", "copies").join(points.select("point", "vector"), "point")
-    own = unsure.select("node", "other").join(vectors.drop("copies"), "node")
-    pairs = own.join(vectors.selectExpr("node AS other", "copies", "vector AS other_vector"), "other")
-    linked = pairs.where(cosine("vector", "other_vector") >= descent.threshold)
-    return linked.groupBy("point", "node", "other").agg(F.sum("copies").alias("copies"))
+    """Rows whose ``copies`` add up to those that each ``point`` of a ball ``node`` is linked to in unsure balls.
+
+    Of two balls the larger is the host, ``other``, and the points of the smaller are its guests. A host's points
+    and its guests are each dealt into blocks, and each two blocks are a tile, so no pair of points is ever a row.
+    """
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"))
+    pairs = lookup(unsure.selectExpr("node", "other AS host"), sizes, ["node"], "inner")
+    pairs = lookup(pairs, sizes.toDF("host", "host_size"), ["host"], "inner")
+    # Links come in both directions, and a tile counts for both of its sides.
+    visits = materialize(pairs.where("size < host_size OR (size = host_size AND node < host)"))
+    hosts = visits.groupBy("host").agg(
+        F.ceil(F.max("host_size") / descent.tile_size).alias("host_blocks"),
+        F.ceil(F.sum("size") / descent.tile_size).alias("guest_blocks"),
+    )
+    balls = lookup(visits.select("host", "node"), hosts, ["host"], "inner")
+    balls = balls.unionByName(hosts.withColumn("node", F.col("host")))
+    placed = balls.join(members.select("node", "point", "content", "copies"), "node")
+    placed = lookup(placed, points.select("point", "vector"), ["point"], "inner")
+
+    block, at_home = F.xxhash64("content"), F.col("node") == F.col("host")
+    for side, is_own in (("host", at_home), ("guest", ~at_home)):
+        blocks = F.col(f"{side}_blocks")
+        met = F.when(is_own, F.array(F.pmod(block, blocks))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        placed = placed.withColumn(f"{side}_block", F.explode(met))
+    tiles = placed.select(*_TILE, "point", "node", "copies", "vector").repartition(*_TILE)
+    return tiles.sortWithinPartitions(*_TILE).mapInArrow(
+        partial(_count_in_tiles, threshold=descent.threshold), "point long, node long, other long, copies long"
+    )
+
+
+def _count_in_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(batches, _TILE):
+        points, nodes, hosts, copies = (rows[name].to_numpy() for name in ("point", "node", "host", "copies"))
+        units, at_home, counts = unit_vectors(rows["vector"]), nodes == hosts, np.zeros(rows.num_rows, np.int64)
+        for start, end in pairwise(bounds):
+            own, guests = start + np.flatnonzero(at_home[start:end]), start + np.flatnonzero(~at_home[start:end])
+            linked = (units[own] @ units[guests].T).clip(-1, 1) >= threshold
+            counts[own], counts[guests] = linked @ copies[guests], copies[own] @ linked
+        found = [column[counts > 0] for column in (points, nodes, hosts, counts)]
+        yield pa.record_batch(found, ["point", "node", "other", "copies"])

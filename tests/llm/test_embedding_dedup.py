@@ -22,6 +22,17 @@ def embeddings(spark, vectors):
     return rows, linked.sum(axis=1), np.array([lowest[key] for key in keys])
 
 
+def most_rows(plan):
+    """The most rows that any step of an executed plan put out."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return most_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return most_rows(plan.plan())
+    rows, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(place)) for place in range(children.size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
 def test_a_poor_start_is_refined_until_nearly_all_links_and_no_false_ones_are_found(spark):
     rng = np.random.default_rng(0)
     sizes_and_spreads = [(150, 0.05), (60, 0.27), *[(2, 0.2)] * 60, *[(1, 0)] * 200]
@@ -81,6 +92,22 @@ def test_tight_groups_are_counted_exactly_without_listing_their_pairs(spark, mon
     assert graphs[0].links.count() < true_links.sum() / 1000
 
 
+def test_unsure_balls_are_counted_exactly_without_a_row_for_each_pair_of_points(spark):
+    rng, balls = np.random.default_rng(5), np.repeat([0, 1, 2], [300, 300, 7])
+    angles = np.radians(np.array([0, 21, -21])[balls] + rng.normal(size=len(balls)))
+    units, copies = np.column_stack([np.cos(angles), np.sin(angles)]), rng.integers(1, 4, len(balls))
+    rows = zip(range(len(balls)), balls.tolist(), copies.tolist(), units.tolist())
+    points = frame(spark, "point bigint, node bigint, copies bigint, vector array<double>", rows)
+    members = points.selectExpr("point", "node", "copies", "string(point) AS content")
+    unsure = frame(spark, "node bigint, other bigint", [(0, 1), (1, 0), (0, 2), (2, 0)])
+
+    checked = embedding_dedup._check_points(unsure, members, points, Descent(tile_size=64))
+    point, _, _, found = np.array(checked.collect()).T
+    linked = (units @ units.T >= 0.93) & (balls[:, None] != balls)
+    assert (np.bincount(point, found, len(balls)) == linked @ copies).all()
+    assert 0 < most_rows(checked._jdf.queryExecution().executedPlan()) < 300 * 300 / 10
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_by_their_exact_cosine(spark):
     rng, vectors = np.random.default_rng(2), []
     for cosine in [0.93 + 1e-9, 0.93 - 1e-9] * 10:
