@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# Up to this many keys are broadcast as they are. More are summed up in a Bloom filter of bounded size.
+_MAX_LISTED_KEYS = 20_000
+_MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 6
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is left, inner, semi or anti.
@@ -16,10 +21,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     only a join that has both of its shuffles to itself, and ``table`` usually arrives grouped by
     the same key. Joining on the key's hash as well gives the join its own shuffles.
     """
-    # Hashed as text, because equal numbers of different widths would hash differently.
-    key_hash = F.expr(f"xxhash64({', '.join(f'string({name})' for name in on)})")
+    # One bit of the hash is enough. It comes last, so that rows leave in key order, in which they compress well.
+    key_hash = _hash_of(on, rows, table).bitwiseAND(1)
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
+    return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -36,6 +41,38 @@ def agreeing(rows: DataFrame, wanted: DataFrame, how: str = "semi") -> DataFrame
     return rows.join(wanted.toDF(*[f"_wanted_{name}" for name in wanted.columns]), F.expr(same), how)
 
 
+def are_few(key_count: int) -> bool:
+    """Whether so many keys can be broadcast as they are on any cluster."""
+    return key_count <= _MAX_LISTED_KEYS
+
+
+def sift(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, shuffling none, into those that may be ``agreeing`` with ``wanted`` and those that are not.
+
+    Rows with equal keys stay together. A few percent of the other keys are in the first part too, and more
+    once ``wanted`` has over six million rows. It is read again, so it should be cheap to read, and it is
+    counted at once unless its ``count`` is given.
+    """
+    count = wanted.count() if count is None else count
+    if are_few(count):
+        return agreeing(rows, F.broadcast(wanted)), agreeing(rows, F.broadcast(wanted), "anti")
+    word_count = min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.expr(f"shiftrightunsigned({_KEY_HASH}, 18) % {word_count}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({_KEY_HASH}, {at}) & 63))" for at in (0, 6, 12)))
+    key_hash = _hash_of(wanted.columns, rows, wanted)
+    words = wanted.withColumn(_KEY_HASH, key_hash).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn(_KEY_HASH, key_hash).join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = bits.bitwiseAND(F.coalesce("_bits", F.lit(0))) == bits
+    added = (_KEY_HASH, "_word", "_bits")
+    return probed.where(is_set).drop(*added), probed.where(~is_set).drop(*added)
+
+
+def _hash_of(key: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
+    """Columns whose types differ are hashed as text, because equal numbers of different widths hash differently."""
+    alike = {name for name, _ in set(left.dtypes) & set(right.dtypes)}
+    return F.expr(f"xxhash64({', '.join(name if name in alike else f'string({name})' for name in key)})")
+
+
 def flag_matching(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Set the boolean column ``flag`` to whether a row's key occurs in ``others``."""
     found = others.select(*on).distinct().withColumn(flag, F.lit(True))

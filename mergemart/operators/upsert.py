@@ -1,8 +1,8 @@
 """Merge batches into stored tables.
 
-Every merge is all or nothing, and repeating it changes and writes nothing. The batch is written out first,
-so that Spark knows its size and can pick the stored rows with its keys while scanning. Only those meet
-the batch in a shuffle, and only the rows that differ are written.
+Every merge is all or nothing, and repeating it changes and writes nothing. The stored rows with the batch's
+keys are picked while scanning, however large the batch. Only those meet it in a shuffle, and only the rows
+that differ are written.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergemart.operators.dedup import first_per_key, fold
+from mergemart.operators.dedup import first_per_key, fold, top_per_key
 from mergemart.operators.joins import agreeing
 from mergemart.operators.keys import LANE, fill_keys, spread_over_lanes
 from mergemart.sources.store import Changes, Store
@@ -48,19 +48,28 @@ class MergePolicy:
 OVERWRITE = MergePolicy()
 
 
-def merge(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE) -> Changes:
+def merge(
+    store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE, keys: DataFrame | None = None
+) -> Changes:
     """Insert the batch's new keys and update its known ones.
 
     Columns that the batch lacks stay as stored, or get the table's default in a new row, so that
     several loads can share a table. Stored rows keep their surrogate key.
+
+    The batch is written out to learn its keys, unless ``keys`` is a cheaply read frame that has them all.
     """
     brought = {*batch.columns, LOAD_TIME} - set(policy.keep_first)
     with store.transaction():
-        rows = _winners(store, table, _as_new_rows(table, policy.fold(table, batch)), [F.desc(_FROM_BATCH)])
+        rows = _as_new_rows(table, policy.fold(table, batch))
         deleted = f"({policy.delete_where}) IS TRUE"
         if store.is_empty(table):
-            return _number_and_write(store, table, rows.where(f"NOT {deleted}"), store.append)
+            rows = _in_lanes(table, rows).where(f"NOT {deleted}").withColumn("change", F.lit("insert"))
+            return _number_and_write(store, table, rows, store.append)
 
+        if keys is None:
+            rows = keys = store.hold(rows)
+        rows = _in_lanes(table, _with_stored(store, table, rows, keys))
+        rows = _winners(table, rows, (LANE, *table.key) if table.surrogate_key else table.key, [F.desc(_FROM_BATCH)])
         merged = {name: f"coalesce({name}, replaced.{name})" for name in policy.keep_known}
         merged |= {name: f"if(replaced IS NULL, {name}, replaced.{name})" for name in table.types.keys() - brought}
         same = " AND ".join(f"{name} <=> replaced.{name}" for name in table.columns if name not in policy.stamps)
@@ -72,9 +81,11 @@ def merge(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OV
         return _number_and_write(store, table, changed, store.apply)
 
 
-def upsert(store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE) -> int:
+def upsert(
+    store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE, keys: DataFrame | None = None
+) -> int:
     """``merge``, returning the number of rows that were inserted or changed."""
-    return merge(store, table, batch, policy).measured["upserted"]
+    return merge(store, table, batch, policy, keys).measured["upserted"]
 
 
 def insert_missing(store: Store, table: Table, batch: DataFrame) -> Changes:
@@ -88,8 +99,7 @@ def insert_missing(store: Store, table: Table, batch: DataFrame) -> Changes:
             rows = store.hold(rows)
             stored = store.read(table, partitions_of(table, rows), like=rows.select(*table.key))
             rows = agreeing(rows, stored.select(*table.key), "anti")
-        if table.surrogate_key:
-            rows = spread_over_lanes(rows, table.key)
+        rows = _in_lanes(table, rows)
         return _number_and_write(store, table, rows.withColumn("change", F.lit("insert")), store.append)
 
 
@@ -97,10 +107,16 @@ def keep_best(store: Store, table: Table, batch: DataFrame, order: Sequence[Colu
     """Keep per key the whole row, stored or from the batch, that comes first in ``order``.
 
     The order is a property of the rows, so it does not matter in which batch a row arrives.
+    The batch is read twice, once for its keys alone.
     """
     with store.transaction():
-        best = first_per_key(table.conform(batch, strict=True), table.key, order)
-        return store.apply(table, _winners(store, table, best, [*order, F.asc(_FROM_BATCH)]))
+        rows = table.conform(batch, strict=True)
+        if store.is_empty(table):
+            return store.apply(table, first_per_key(rows, table.key, order))
+        rows = _with_stored(store, table, rows, store.hold(rows.select(*table.key)))
+        # The stored row, if any, and the batch's best are among each key's first two.
+        finalists = top_per_key(rows, table.key, [_FROM_BATCH, *order], 2).drop("rank")
+        return store.apply(table, _winners(table, finalists, table.key, [*order, F.asc(_FROM_BATCH)]))
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
@@ -113,21 +129,22 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
     return [value for (value,) in rows.select(table.partitioning.value().cast("string")).distinct().collect()]
 
 
-def _winners(store: Store, table: Table, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The batch's rows that come before the stored row of their key, if any, with it as ``replaced``."""
-    rows, key = batch, table.key
-    if not store.is_empty(table):
-        batch = store.hold(batch)
-        keys_stay = table.partitioning and table.partitioning.source in key
-        stored = store.read(table, partitions_of(table, batch) if keys_stay else None, like=batch.select(*key))
-        rows = batch.withColumn(_FROM_BATCH, F.lit(True)).unionByName(stored.withColumn(_FROM_BATCH, F.lit(False)))
-    if table.surrogate_key:
-        rows, key = spread_over_lanes(rows, key), (LANE, *key)
-    if store.is_empty(table):
-        return rows.withColumn("change", F.lit("insert"))
+def _with_stored(store: Store, table: Table, batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """The batch together with the stored rows that may have one of its ``keys``."""
+    keys_stay = table.partitioning and table.partitioning.source in table.key
+    stored = store.read(table, partitions_of(table, keys) if keys_stay else None, near=keys.select(*table.key))
+    return batch.withColumn(_FROM_BATCH, F.lit(True)).unionByName(stored.withColumn(_FROM_BATCH, F.lit(False)))
+
+
+def _in_lanes(table: Table, rows: DataFrame) -> DataFrame:
+    return spread_over_lanes(rows, table.key) if table.surrogate_key else rows
+
+
+def _winners(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The batch's rows that come first in their key, with the stored row, if any, as ``replaced``."""
     pair = Window.partitionBy(*key).orderBy(*order)
-    whole_row = F.expr(f"struct({', '.join(table.columns)})")
-    ranked = rows.withColumns({"_rank": F.row_number().over(pair), "replaced": F.lead(whole_row).over(pair)})
+    stored_row = F.expr(f"if({_FROM_BATCH}, NULL, struct({', '.join(table.columns)}))")
+    ranked = rows.withColumns({"_rank": F.row_number().over(pair), "replaced": F.lead(stored_row).over(pair)})
     change = F.expr("if(replaced IS NULL, 'insert', 'update')")
     return ranked.where(f"_rank = 1 AND {_FROM_BATCH}").withColumn("change", change)
 

@@ -34,7 +34,7 @@ def compact(store: Store, tables: Sequence[Table] = ALL_TABLES) -> None:
             if not untidy and not store.folders(table.change_log):
                 continue
             partitions = untidy | _changed_partitions(store, table) if table.partitioning else None
-            written = store.replace(table, store.read(table, partitions), partitions)
+            written = store.replace(table, table.gathered(store.read(table, partitions)), partitions)
             logger.info("%s: %d rows rewritten", table.name, written["row_count"])
 
 

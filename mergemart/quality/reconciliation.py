@@ -30,15 +30,15 @@ def fact_differences(nightly: Store, reload: Store) -> DataFrame:
 
     def differences(view: View, ids: Sequence[str], key: Column, compared: Sequence[str]) -> DataFrame:
         left, right = (
-            view.read(store, *ids, *compared).select(key.alias("record_key"), F.struct(*compared).alias(side))
+            view.read(store, *ids, *compared).select(*ids, F.struct(*compared).alias(side))
             for side, store in (("nightly", nightly), ("reload", reload))
         )
         one_sided = F.when(F.isnull("reload"), "only_nightly").when(F.isnull("nightly"), "only_reload")
         finding = one_sided.otherwise("changed")
         differing = [F.when(F.expr(f"NOT nightly.{name} <=> reload.{name}"), name) for name in compared]
-        return left.join(right, "record_key", "full").where("NOT nightly <=> reload").select(
+        return left.join(right, list(ids), "full").where("NOT nightly <=> reload").select(
             F.lit(view.fact.name).alias("table_name"),
-            "record_key",
+            key.alias("record_key"),
             finding.alias("finding"),
             F.when(finding == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
         )

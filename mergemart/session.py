@@ -37,6 +37,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+PARQUET_CODEC = "zstd"
+
 _ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _ADAPTIVE_CACHING_LOCK = threading.Lock()
 
@@ -100,7 +102,7 @@ class Passes:
 
 
 def _copy_to(rows: DataFrame, new_path: str) -> DataFrame:
-    rows.write.parquet(new_path)
+    rows.write.parquet(new_path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 
 

@@ -29,8 +29,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mergemart.operators.joins import agreeing
-from mergemart.session import scratch_path, written
+from mergemart.operators.joins import agreeing, are_few, sift
+from mergemart.session import PARQUET_CODEC, scratch_path, written
 from mergemart.sources.filesystem import Folder
 from mergemart.sources.tables import Table
 
@@ -185,23 +185,34 @@ class Store:
         """The folders of each of the table's partitions, relative to the root."""
         return self._snapshot["tables"].get(table.name, {})
 
-    def read(self, table: Table, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows: all, those of some ``partitions``, or those ``agreeing`` with a row of ``like``."""
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        like: DataFrame | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's rows: all, those of some ``partitions``, or those ``agreeing`` with a row of ``like``.
+
+        ``near`` also lets the rows of a few other keys through, but shuffles none to find them; see ``sift``.
+        """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            rows = rows if near is None else sift(rows, near)[0]
+            return rows if like is None else agreeing(rows, like)
+
         folders = self.folders(table)
         wanted = folders if partitions is None else {name: folders[name] for name in partitions if name in folders}
         rows = self._scan(table, wanted)
         if not self.folders(table.change_log):
-            return rows if like is None else agreeing(rows, like)
+            return chosen(rows)
 
         log = self._scan(table.change_log, self.folders(table.change_log))
         logged = log.where("change <> 'delete'").select(*table.columns, "change_no")
         if partitions is not None:
             logged = logged.where(F.col(table.partitioning.column).cast("string").isin(*partitions))
-        rows = rows.withColumn("change_no", F.lit(0)).unionByName(logged)
-        identity = [table.surrogate_key] if table.surrogate_key else table.key
-        later = log.where("change <> 'insert'").selectExpr(*[f"{name} AS _{name}" for name in (*identity, "change_no")])
-        outdated = " AND ".join([*(f"{name} <=> _{name}" for name in identity), "change_no < _change_no"])
-        return (rows if like is None else agreeing(rows, like)).join(later, F.expr(outdated), "anti").drop("change_no")
+        rows = chosen(rows.withColumn("change_no", F.lit(0)).unionByName(logged))
+        return _current(table, rows, log, self.get_property(_replaced_count(table))).drop("change_no")
 
     def replace(
         self,
@@ -237,7 +248,11 @@ class Store:
                 return self.append(table, changed, measures)
             number = len(self.folders(table.change_log).get(_WHOLE_TABLE, ())) + 1
             numbered = table.placed(changed).withColumn("change_no", F.lit(number))
-            logged = self.append(table.change_log, numbered, measures)
+            replacing = {"replacing": F.count_if(F.col("change") != "insert")}
+            logged = self.append(table.change_log, numbered, {**(measures or {}), **replacing})
+            earlier = self.get_property(_replaced_count(table)) if number > 1 else 0
+            if logged and earlier is not None:
+                self.set_property(_replaced_count(table), earlier + logged.measured["replacing"])
         return Changes(table, logged.measured, logged.read_written)
 
     def get_property(self, name: str, default: Any = None) -> Any:
@@ -295,14 +310,14 @@ class Store:
         measures = {**(measures or {}), "row_count": F.count("*")}
         column = table.partitioning.column if table.partitioning else None
         if column:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = table.placed(rows).hint("rebalance", column)
+            rows = table.gathered(rows) if table.partitioning.many_values else table.placed(rows)
             measures["partitions"] = F.collect_set(column)
 
         # Measuring in the writing stage counts each row once, even if tasks are retried.
         observation = Observation()
         observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
-        table.conform(observed, strict=True).write.parquet(f"{self.root}/{folder}", partitionBy=column)
+        writer = table.conform(observed, strict=True).write
+        writer.parquet(f"{self.root}/{folder}", partitionBy=column, compression=PARQUET_CODEC)
         measured = dict(observation.get)
 
         if column:
@@ -322,6 +337,26 @@ class Store:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from taken
 
 
+def _current(table: Table, rows: DataFrame, log: DataFrame, replaced_count: int | None) -> DataFrame:
+    """The ``rows`` that no later change replaces. Given the number of such changes, untouched rows are not shuffled."""
+    if replaced_count == 0:
+        return rows
+    identity = [table.surrogate_key] if table.surrogate_key else table.key
+    replacing = log.where("change <> 'insert'")
+    later = replacing.selectExpr(*[f"{name} AS _{name}" for name in (*identity, "change_no")])
+    outdated = F.expr(" AND ".join([*(f"{name} <=> _{name}" for name in identity), "change_no < _change_no"]))
+    if replaced_count is None:
+        return rows.join(later, outdated, "anti")
+    if are_few(replaced_count):
+        return rows.join(F.broadcast(later), outdated, "anti")
+    touched, untouched = sift(rows, replacing.select(*identity), replaced_count)
+    return untouched.union(touched.join(later, outdated, "anti"))
+
+
+def _replaced_count(table: Table) -> str:
+    return f"replaced_rows.{table.name}"
+
+
 def _snapshot_name(version: int) -> str:
     return f"_snapshots/{version:012d}.json"
 

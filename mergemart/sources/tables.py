@@ -17,11 +17,16 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A never-null ``column``, derived from ``source`` whenever rows are written, with a folder per value."""
+    """A never-null ``column``, derived from ``source`` whenever rows are written, with a folder per value.
+
+    Every writing task makes a file for each value that it meets. With ``many_values`` that would be too
+    many files, so each value's rows are gathered first, at the price of a shuffle.
+    """
 
     column: str
     source: str
     derive: Callable[[Column], Column]
+    many_values: bool = False
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -32,7 +37,7 @@ BY_MONTH = Partitioning(
     "month_key", "date_key", lambda key: F.coalesce(F.floor(key / 100).cast("int"), F.lit(0))
 )
 BY_EXTRACTION_MONTH = Partitioning("extract_month", "extracted_at", lambda at: month_key(utc_date(at)))
-BY_EXTRACTION_DAY = Partitioning("extract_date", "extracted_at", utc_date)
+BY_EXTRACTION_DAY = Partitioning("extract_date", "extracted_at", utc_date, many_values=True)
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,10 @@ class Table:
         """Set the partition column, if the table has one."""
         return rows.withColumn(self.partitioning.column, self.partitioning.value()) if self.partitioning else rows
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that a small partition gets one file and a large one is spread over many tasks."""
+        return self.placed(rows).hint("rebalance", self.partitioning.column) if self.partitioning else rows
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the columns that the table does not declare."""
         present = set(rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mergemart.operators.dedup import first_per_key, fold
 from mergemart.operators.graphs import connected_components, page_rank, trace_roots
-from mergemart.operators.joins import lookup, nearest_below
+from mergemart.operators.joins import lookup, nearest_below, sift
 from mergemart.operators.keys import fill_keys, spread_over_lanes
 from mergemart.operators.medians import exact_median
 from tests.helpers import frame, physical_plan, values
@@ -52,6 +52,16 @@ def test_lookup_matches_numbers_of_different_widths_and_never_null(spark):
     assert values(lookup(rows, table, ["key"])) == [(None, None), (1, "one")]
 
 
+@pytest.mark.parametrize("key_count", [10, 30_000])
+def test_sift_loses_no_row_and_misses_no_wanted_key(spark, key_count):
+    key = F.nullif(F.col("id"), F.lit(0))
+    rows = spark.range(100_000).withColumn("key", key)
+    maybe, others = sift(rows, spark.range(key_count).select(key.cast("int").alias("key")))
+    assert values(maybe.union(others), "id") == values(rows, "id")
+    assert maybe.where(F.col("id") < key_count).count() == key_count
+    assert maybe.count() < key_count + 4000
+
+
 def test_nearest_below_looks_across_blocks(spark):
     generator = random.Random(1)
     rows = [(repo, pos, *generator.choices(["a", "b", "c", None], k=2)) for repo in "xy" for pos in range(-40, 40)]

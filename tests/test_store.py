@@ -131,6 +131,27 @@ def test_a_merge_shuffles_as_many_rows_whatever_the_size_of_the_table(spark, sto
     assert shuffled_rows(100) == shuffled_rows(10_000) == 20
 
 
+def test_keys_too_many_to_broadcast_leave_the_other_stored_rows_unshuffled(spark, store, configure):
+    def batch(row_count, text):
+        return spark.range(row_count).withColumns({"date_key": F.lit(20240101), "text": F.lit(text)})
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    upsert(store, ITEMS, batch(400_000, "a"))
+    upsert(store, ITEMS, batch(22_000, "b"))
+    with counting_shuffles() as counts:
+        assert upsert(store, ITEMS, batch(21_000, "c")) == 21_000
+    assert sum(counts) < 200_000
+    assert values(store.read(ITEMS).groupBy("text").count()) == [("a", 378_000), ("b", 1000), ("c", 21_000)]
+
+
+def test_keep_best_reports_as_replaced_only_the_stored_row(spark, store):
+    keep_best(store, NOTES, frame(spark, NOTES.ddl, [(1, "a"), (None, "a"), (3, "z")]), [F.desc("text")])
+    batch = frame(spark, NOTES.ddl, [(key, text) for key in (1, 2, 3, None) for text in "bcd"])
+    changes = keep_best(store, NOTES, batch, [F.desc("text")])
+    assert values(changes.before) == [(None, "a"), (1, "a")]
+    assert values(store.read(NOTES)) == [(None, "d"), (1, "d"), (2, "d"), (3, "z")]
+
+
 def test_a_deleted_or_cleared_key_is_not_given_out_again(spark, store):
     keys = []
     for remove in (
