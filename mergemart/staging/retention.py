@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mergemart.operators.dedup import first_per_key, newest_first
-from mergemart.operators.joins import agreeing
+from mergemart.operators.joins import agreeing, are_few, sift
 from mergemart.operators.upsert import partitions_of
 from mergemart.sources.landing import PULL_REQUEST, REVIEW
 from mergemart.sources.store import Store
@@ -35,4 +35,8 @@ def _purge(store: Store, history: Table, key: tuple[str, ...], is_loaded: Column
     current = first_per_key(records, key, newest_first()).select(*DELIVERY)
     obsolete = store.hold(agreeing(records.where(is_loaded).select(*DELIVERY, "extracted_at"), current, "anti"))
     if partitions := partitions_of(history, obsolete):
-        store.replace(history, agreeing(store.read(history, partitions), obsolete, "anti"), partitions)
+        count = obsolete.count()
+        doubtful, kept = sift(store.read(history, partitions), obsolete, count)
+        if not are_few(count):
+            kept = kept.union(agreeing(doubtful, obsolete, "anti"))
+        store.replace(history, kept, partitions)

@@ -82,9 +82,9 @@ def refresh_daily_activity(store: Store, newest: Changes) -> int:
     """
     if not newest:
         return 0
-    days = newest.touched(*REPOSITORY_DAY)
     with store.transaction():
-        pull_requests = store.read(LATEST_PULL_REQUESTS, partitions_of(LATEST_PULL_REQUESTS, days), like=days)
+        days = store.hold(newest.touched(*REPOSITORY_DAY))
+        pull_requests = store.read(LATEST_PULL_REQUESTS, partitions_of(LATEST_PULL_REQUESTS, days), near=days)
         counted = days.join(daily_activity(pull_requests), list(REPOSITORY_DAY), "left").fillna(0, ACTIVITY_MEASURES)
         return upsert(store, FACT_DAILY_REPO_METRICS, accepted(_screen(store, counted)), _DROP_EMPTY_DAYS)
 

@@ -123,8 +123,8 @@ def inspecting_writes(inspect):
 
 
 @contextmanager
-def counting_shuffles():
-    """Yield a list that gets the row count of each shuffle in the frames written within the block."""
+def counting_shuffles(column=None):
+    """Yield a list that gets the row count of each shuffle, or each with ``column``, in the block's writes."""
     counts = []
 
     def walk(node):
@@ -132,7 +132,7 @@ def counting_shuffles():
             return walk(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return walk(node.plan())
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == "Exchange" and (column is None or column in list(node.schema().fieldNames())):
             counts.append(node.metrics().apply("shuffleRecordsWritten").value())
         for index in range(node.children().size()):
             walk(node.children().apply(index))
