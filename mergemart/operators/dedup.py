@@ -36,8 +36,9 @@ def fold(
     """One row per key, as if its rows had been upserted one after the other in ``order``.
 
     Columns in ``keep_first`` come from the first row, those in ``keep_known`` from the last row
-    in which they are not null, and all others from the last row. The ``order`` columns must not
-    be null. Being a plain aggregation, the fold starts in the map tasks.
+    in which they are not null, and all others from the last row. Several ``order`` columns must not
+    be null; a row in which the only one is null is passed over. Being a plain aggregation, the fold
+    starts in the map tasks.
     """
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     types = {name: sql_type for name, sql_type in rows.dtypes if name not in key}

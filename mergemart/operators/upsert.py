@@ -37,12 +37,15 @@ class MergePolicy:
     delete_where: str = "false"
     stamps: tuple[str, ...] = (LOAD_TIME,)
 
-    def fold(self, table: Table, rows: DataFrame) -> DataFrame:
-        """One row per key of ``table``, as if the ``rows`` had been merged one by one."""
+    def fold(self, table: Table, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """One row per key of ``table``, as if the ``rows`` had been merged one by one.
+
+        ``carry`` names columns that the table lacks, which are kept from the first row.
+        """
         if not self.order:
             return rows
-        ranked = rows.drop(*set(rows.columns) - {*table.columns, *self.order})
-        return fold(ranked, table.key, self.order, self.keep_first, self.keep_known)
+        ranked = rows.drop(*set(rows.columns) - {*table.columns, *table.key, *self.order, *carry})
+        return fold(ranked, table.key, self.order, (*self.keep_first, *carry), self.keep_known)
 
 
 OVERWRITE = MergePolicy()

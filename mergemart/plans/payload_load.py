@@ -103,7 +103,8 @@ def _restate_from_newest(store: Store, arrivals: Arrivals, validation: str) -> N
     records = store.read(CLEAN_PULL_REQUESTS, like=ids)
     facts = increments.restate_pull_requests(store, ids, records, PULL_REQUEST_POLICY)
     numbers = store.hold(numbers.union(increments.relinked_numbers(store, facts)))
-    increments.restate_reviews(store, store.read(CLEAN_REVIEWS, like=numbers))
+    reviews = store.hold(store.read(CLEAN_REVIEWS, like=numbers))
+    increments.restate_reviews(store, reviews.select(*REVIEW), reviews)
     if validation == "fail":
         for quarantine in (tables.QUARANTINED_PULL_REQUESTS, tables.QUARANTINED_REVIEWS):
             if count := store.read(quarantine, like=numbers).count():

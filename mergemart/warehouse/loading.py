@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergemart.operators.joins import lookup
+from mergemart.operators.joins import lookup, sift
 from mergemart.operators.upsert import OVERWRITE, MergePolicy, upsert
 from mergemart.session import cached
 from mergemart.sources.store import Store
@@ -56,5 +56,6 @@ def update_quarantine(store: Store, quarantine: Table, screened: DataFrame) -> N
     changes = screened.where(F.isnotnull("reason"))
     if not store.is_empty(quarantine):
         held = store.read(quarantine).select(*quarantine.key)
-        changes = changes.unionByName(lookup(accepted(screened), held, quarantine.key, "semi"))
+        maybe_held, _ = sift(accepted(screened), held)
+        changes = changes.unionByName(lookup(maybe_held, held, quarantine.key, "semi"))
     upsert(store, quarantine, changes, MergePolicy(delete_where="reason IS NULL"))

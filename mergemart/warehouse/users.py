@@ -93,8 +93,11 @@ def clashing_logins(store: Store) -> DataFrame:
 
 
 def keys_by_login(store: Store, logins: DataFrame | None = None) -> DataFrame:
-    """One ``(login, user_key)`` row per login, or per one of ``logins``; of several holders, the one updated last."""
-    users = store.read(DIM_USERS, like=None if logins is None else logins.toDF("login").distinct())
+    """One ``(login, user_key)`` row per login; of several holders, the one updated last.
+
+    Given ``logins``, most others are left out.
+    """
+    users = store.read(DIM_USERS, near=None if logins is None else logins.toDF("login").distinct())
     holder = F.max(F.struct("updated_at", "github_user_id", "user_key"))
     return users.groupBy("login").agg(holder["user_key"].alias("user_key"))
 

@@ -2,10 +2,14 @@
 
 import pytest
 
+from mergemart.plans.incremental_load import run_incremental_load
+from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS
 from mergemart.staging.loads import LOADED_THROUGH
 from mergemart.staging.retention import purge_history
 from mergemart.staging.tables import PULL_REQUEST_HISTORY
-from tests.helpers import counting_shuffles, frame, pull_request, values
+from mergemart.warehouse import increments, tables
+from mergemart.warehouse.dates import create_warehouse
+from tests.helpers import counting_shuffles, frame, land, pull_request, review, values
 
 
 @pytest.fixture(autouse=True)
@@ -23,3 +27,18 @@ def test_a_purge_shuffles_none_of_the_payloads_that_it_keeps(spark, store):
         purge_history(store)
     assert sum(counts) == 0
     assert values(store.read(PULL_REQUEST_HISTORY), "ingest_pos") == [(number,) for number in range(1, 50)]
+
+
+def test_review_records_are_shuffled_twice_and_only_the_named_reviews_restated(spark, landing, store):
+    create_warehouse(store)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1))
+    land(landing, RAW_REVIEWS, review(1, 10, 1), review(2, 11, 1), review(3, 20, 2), review(4, 21, 2))
+    run_incremental_load(store, landing)
+    store.clear(tables.FACT_REVIEWS, tables.QUARANTINED_REVIEWS)
+    ids = frame(spark, "github_review_id bigint", [(10,), (20,)])
+    with counting_shuffles("reviewer_id") as counts, store.transaction():
+        increments.restate_reviews(store, ids, store.read(tables.REVIEW_RECORDS))
+    assert len([count for count in counts if count >= 4]) == 2
+    assert values(store.read(tables.FACT_REVIEWS), "github_review_id", "is_first_review") == [(10, True)]
+    held = values(store.read(tables.QUARANTINED_REVIEWS), "github_review_id", "pr_number", "reviewer_id", "reason")
+    assert held == [(20, 2, 2, "unknown_pull_request")]
