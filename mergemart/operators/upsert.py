@@ -106,19 +106,28 @@ def insert_missing(store: Store, table: Table, batch: DataFrame) -> Changes:
         return _number_and_write(store, table, rows.withColumn("change", F.lit("insert")), store.append)
 
 
-def keep_best(store: Store, table: Table, batch: DataFrame, order: Sequence[Column]) -> Changes:
+def keep_best(
+    store: Store, table: Table, batch: DataFrame, order: Sequence[Column], cluster_by: Sequence[str] = ()
+) -> Changes:
     """Keep per key the whole row, stored or from the batch, that comes first in ``order``.
 
     The order is a property of the rows, so it does not matter in which batch a row arrives.
     The batch is read twice, once for its keys alone.
+
+    ``cluster_by`` names a part of the key whose rows are few and much alike. They are shuffled and stored
+    side by side, where they compress well.
     """
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*table.key).repartition(*cluster_by) if cluster_by else rows
+
     with store.transaction():
         rows = table.conform(batch, strict=True)
         if store.is_empty(table):
-            return store.apply(table, first_per_key(rows, table.key, order))
+            return store.apply(table, first_per_key(clustered(rows), table.key, order))
         rows = _with_stored(store, table, rows, store.hold(rows.select(*table.key)))
         # The stored row, if any, and the batch's best are among each key's first two.
-        finalists = top_per_key(rows, table.key, [_FROM_BATCH, *order], 2).drop("rank")
+        finalists = top_per_key(clustered(rows), table.key, [_FROM_BATCH, *order], 2).drop("rank")
         return store.apply(table, _winners(table, finalists, table.key, [*order, F.asc(_FROM_BATCH)]))
 
 

@@ -100,7 +100,7 @@ def _restate_from_newest(store: Store, arrivals: Arrivals, validation: str) -> N
     validate_clean_rows(store, cleaned[0].after, cleaned[1].after, validation)
 
     ids = store.hold(cleaned[0].touched(*increments.PULL_REQUEST_ID))
-    records = store.read(CLEAN_PULL_REQUESTS, like=ids)
+    records = store.read(CLEAN_PULL_REQUESTS, near=ids)
     facts = increments.restate_pull_requests(store, ids, records, PULL_REQUEST_POLICY)
     numbers = store.hold(numbers.union(increments.relinked_numbers(store, facts)))
     reviews = store.hold(store.read(CLEAN_REVIEWS, like=numbers))

@@ -6,7 +6,9 @@ can affect, and states just those again from all that is known of them. The fact
 records alone, not on the runs or feeds that brought them.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -16,14 +18,20 @@ from mergemart.cleaning.pull_requests import flag_reviewed
 from mergemart.cleaning.reviews import earliest_first
 from mergemart.functions.times import hours_between
 from mergemart.operators.dedup import first_per_key, newest_first
-from mergemart.operators.joins import lookup
+from mergemart.operators.joins import agreeing, lookup, sift
+from mergemart.operators.rules import first_broken
 from mergemart.operators.upsert import MergePolicy, keep_best, merge
 from mergemart.sources.landing import PULL_REQUEST, REVIEW
 from mergemart.sources.store import Changes, Store
 from mergemart.warehouse import tables
 from mergemart.warehouse.dates import stored_calendar
-from mergemart.warehouse.loading import accepted, update_quarantine
-from mergemart.warehouse.pull_request_facts import PULL_REQUEST_POLICY, as_pull_request_facts, screen_pull_requests
+from mergemart.warehouse.loading import update_quarantine
+from mergemart.warehouse.pull_request_facts import (
+    PULL_REQUEST_POLICY,
+    as_pull_request_facts,
+    pull_request_constraints,
+    screen_pull_requests,
+)
 from mergemart.warehouse.repositories import repository_keys, with_repo_key
 from mergemart.warehouse.review_facts import REVIEW_POLICY, as_review_facts, screen_reviews
 from mergemart.warehouse.users import keys_by_login, with_user_key
@@ -51,9 +59,10 @@ class Arrivals(NamedTuple):
 
 def remember(store: Store, pull_requests: DataFrame, reviews: DataFrame) -> Arrivals:
     """Add typed records to what the warehouse knows. Nothing that another feed brought is lost."""
+    version_order = ["ingest_pos", F.desc("detail_pos")]
     return Arrivals(
         *store.together(
-            lambda: keep_best(store, tables.PULL_REQUEST_VERSIONS, pull_requests, ["ingest_pos", F.desc("detail_pos")]),
+            lambda: keep_best(store, tables.PULL_REQUEST_VERSIONS, pull_requests, version_order, PULL_REQUEST),
             lambda: keep_best(store, tables.LATEST_PULL_REQUESTS, pull_requests, newest_first()),
             # Side by side, a PR's reviews compress better, in these files and in the shuffles that read them.
             lambda: store.append(tables.REVIEW_RECORDS, reviews.sortWithinPartitions(*PULL_REQUEST)),
@@ -64,12 +73,11 @@ def remember(store: Store, pull_requests: DataFrame, reviews: DataFrame) -> Arri
 
 def restate_from_versions(store: Store, arrivals: Arrivals) -> None:
     """Bring the PR and review facts up to date, taking every extraction's version of each in turn."""
-    newly_reviewed = store.read(tables.PULL_REQUEST_VERSIONS, like=arrivals.first_reviews.after.select(*PULL_REQUEST))
-    ids = arrivals.versions.touched(*PULL_REQUEST_ID).union(newly_reviewed.select(*PULL_REQUEST_ID))
-    ids = store.hold(ids.distinct())
-    versions = store.hold(store.read(tables.PULL_REQUEST_VERSIONS, like=ids))
-    reviewed = store.read(tables.FIRST_REVIEW_RECORDS, like=versions.select(*PULL_REQUEST).distinct())
-    facts = restate_pull_requests(store, ids, flag_reviewed(versions, reviewed), _VERSION_POLICY)
+    reviewed = arrivals.first_reviews.after.select(*PULL_REQUEST)
+    newly_reviewed = store.read(tables.PULL_REQUEST_VERSIONS, like=reviewed, near=reviewed)
+    ids = store.hold(_distinct(PULL_REQUEST_ID, arrivals.versions.before, arrivals.versions.after, newly_reviewed))
+    versions = store.read(tables.PULL_REQUEST_VERSIONS, near=ids)
+    facts = restate_pull_requests(store, ids, versions, _VERSION_POLICY, are_flagged=False)
 
     numbers = store.hold(relinked_numbers(store, facts))
     review_ids = store.read(tables.REVIEW_RECORDS, like=numbers, near=numbers).select(*REVIEW)
@@ -79,19 +87,43 @@ def restate_from_versions(store: Store, arrivals: Arrivals) -> None:
     restate_reviews(store, review_ids, store.read(tables.REVIEW_RECORDS, near=review_ids))
 
 
-def restate_pull_requests(store: Store, ids: DataFrame, records: DataFrame, policy: MergePolicy) -> Changes:
-    """Make the facts of ``ids`` what their flagged ``records`` give under ``policy``; without a loadable one, none."""
-    table = tables.FACT_PULL_REQUESTS
-    screened = store.hold(screen_pull_requests(with_repo_key(store, records), stored_calendar(store)))
-    authors = keys_by_login(store, screened.select("author_login"))
-    facts = policy.fold(table, with_user_key(as_pull_request_facts(accepted(screened)), authors, "author"))
-    batch = with_repo_key(store, ids).dropna(subset="repo_key").join(facts, list(table.key), "left")
-    return store.together(
-        lambda: merge(store, table, batch, MergePolicy(keep_known=("author_key",), delete_where="created_at IS NULL")),
-        lambda: update_quarantine(
-            store, tables.QUARANTINED_PULL_REQUESTS, first_per_key(screened, PULL_REQUEST, newest_first())
-        ),
-    )[0]
+def restate_pull_requests(
+    store: Store, ids: DataFrame, records: DataFrame, policy: MergePolicy, are_flagged: bool = True
+) -> Changes:
+    """Make the facts of ``ids`` what their ``records`` give under ``policy``; without a loadable one, none.
+
+    Both frames are read several times. Records of other PRs are ignored. The records are folded first, so
+    keys are looked up once per fact, and so is ``is_reviewed`` unless the records ``are_flagged``.
+    """
+    table, calendar = tables.FACT_PULL_REQUESTS, stored_calendar(store)
+    is_loadable = F.isnull(first_broken(pull_request_constraints(calendar)))
+    keyed, authors, reviewed = store.together(
+        lambda: store.hold(with_repo_key(store, ids)),
+        lambda: store.hold(keys_by_login(store, records.select("author_login"))),
+        lambda: None if are_flagged else store.hold(_reviewed_numbers(store, records)),
+    )
+
+    def flag(rows: DataFrame) -> DataFrame:
+        return rows if are_flagged else flag_reviewed(rows, reviewed)
+
+    def merge_facts() -> Changes:
+        known = keyed.dropna(subset="repo_key")
+        folded = policy.fold(replace(table, key=PULL_REQUEST_ID), as_pull_request_facts(records.where(is_loadable)))
+        facts = flag(known.join(folded, list(PULL_REQUEST_ID), "left")).withColumnRenamed("opened_by", "author_login")
+        batch = with_user_key(facts, authors, "author").withColumnRenamed("author_login", "opened_by")
+        overwrite = MergePolicy(keep_known=("author_key",), delete_where="created_at IS NULL")
+        return merge(store, table, batch, overwrite, keys=known)
+
+    def quarantine_others() -> None:
+        """Only a number that has an unloadable record, or is held already, can change the quarantine."""
+        quarantine = tables.QUARANTINED_PULL_REQUESTS
+        homeless, _ = sift(records, keyed.where("repo_key IS NULL").select(*PULL_REQUEST_ID))
+        doubtful = _distinct(PULL_REQUEST, records.where(~is_loadable), homeless, store.read(quarantine))
+        theirs, _ = sift(records, store.hold(doubtful))
+        newest = flag(first_per_key(agreeing(theirs, ids), PULL_REQUEST, newest_first()))
+        update_quarantine(store, quarantine, store.hold(screen_pull_requests(with_repo_key(store, newest), calendar)))
+
+    return store.together(merge_facts, quarantine_others)[0]
 
 
 def relinked_numbers(store: Store, facts: Changes) -> DataFrame:
@@ -164,3 +196,11 @@ def _review_outcomes(ids: DataFrame, screened: DataFrame) -> DataFrame:
     pr_key = F.when(F.isnotnull("github_review_id"), F.col("pr_key"))
     flagged = facts.withColumns({"pr_key": pr_key, "is_first_review": F.expr("pr_key <=> first_of")})
     return flagged.drop("first_of", "turn")
+
+
+def _reviewed_numbers(store: Store, records: DataFrame) -> DataFrame:
+    return store.read(tables.FIRST_REVIEW_RECORDS, near=records.select(*PULL_REQUEST)).select(*PULL_REQUEST)
+
+
+def _distinct(columns: Sequence[str], *frames: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [rows.select(*columns) for rows in frames]).distinct()

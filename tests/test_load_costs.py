@@ -42,3 +42,15 @@ def test_review_records_are_shuffled_twice_and_only_the_named_reviews_restated(s
     assert values(store.read(tables.FACT_REVIEWS), "github_review_id", "is_first_review") == [(10, True)]
     held = values(store.read(tables.QUARANTINED_REVIEWS), "github_review_id", "pr_number", "reviewer_id", "reason")
     assert held == [(20, 2, 2, "unknown_pull_request")]
+
+
+def test_a_nightly_run_does_not_shuffle_the_pull_requests_that_it_leaves_alone(landing, store):
+    create_warehouse(store)
+    land(landing, RAW_PULL_REQUESTS, *[pull_request(number, number) for number in range(1, 201)])
+    land(landing, RAW_REVIEWS)
+    run_incremental_load(store, landing)
+    land(landing, RAW_PULL_REQUESTS, pull_request(201, 1, seen="2024-06-02", state="closed"))
+    with counting_shuffles("title") as counts:
+        run_incremental_load(store, landing)
+    assert sum(counts) < 20
+    assert values(store.read(tables.FACT_PULL_REQUESTS).groupBy("state").count()) == [("closed", 1), ("open", 199)]
