@@ -66,7 +66,8 @@ def rebuild_clean_tables(
         known_then = F.col("extracted_at") < F.lit(as_of)
         raw_pull_requests, raw_reviews = raw_pull_requests.where(known_then), raw_reviews.where(known_then)
     with store.transaction():
-        pull_requests = store.hold(CLEAN_PULL_REQUESTS.narrow(clean_pull_requests(raw_pull_requests)))
+        # Reviews need only each PR's creation time. Choosing that twice costs less than a copy of whole rows.
+        pull_requests = CLEAN_PULL_REQUESTS.narrow(clean_pull_requests(raw_pull_requests))
         review_counts = write_clean_table(store, CLEAN_REVIEWS, clean_reviews(raw_reviews, pull_requests), raw_reviews)
         flagged = flag_reviewed(pull_requests, store.read(CLEAN_REVIEWS))
         return [write_clean_table(store, CLEAN_PULL_REQUESTS, flagged, raw_pull_requests), review_counts]

@@ -40,10 +40,12 @@ def load(
     """Upsert the accepted rows, as ``prepare`` shapes them, and quarantine the others, all or nothing.
 
     ``screened`` has a column ``reason`` that is null for accepted rows. It is computed only once.
+    It has the table's key too, which ``prepare`` leaves as it is.
     """
     with cached(screened) as rows:
         offered, skipped = rows.agg(F.count("*"), F.count("reason")).first()
-        steps = [lambda: upsert(store, table, prepare(accepted(rows)), policy) if offered > skipped else 0]
+        loadable = accepted(rows)
+        steps = [lambda: upsert(store, table, prepare(loadable), policy, keys=loadable) if offered > skipped else 0]
         if quarantine and (skipped or not store.is_empty(quarantine)):
             steps.append(lambda: update_quarantine(store, quarantine, rows))
         counts = LoadCounts(offered, skipped, upserted=store.together(*steps)[0])

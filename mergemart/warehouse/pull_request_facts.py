@@ -63,6 +63,6 @@ def load_pull_request_facts(store: Store, pull_requests: DataFrame) -> LoadCount
             FACT_PULL_REQUESTS,
             screen_pull_requests(with_repo_key(store, pull_requests), stored_calendar(store)),
             PULL_REQUEST_POLICY,
-            prepare=lambda rows: with_user_key(as_pull_request_facts(rows), keys_by_login(store), "author"),
+            prepare=lambda rows: with_user_key(as_pull_request_facts(rows), store.hold(keys_by_login(store)), "author"),
             quarantine=QUARANTINED_PULL_REQUESTS,
         )

@@ -66,6 +66,6 @@ def load_review_facts(store: Store, reviews: DataFrame) -> LoadCounts:
             FACT_REVIEWS,
             screen_reviews(linked, stored_calendar(store)),
             REVIEW_POLICY,
-            prepare=lambda rows: with_user_key(as_review_facts(rows), keys_by_login(store), "reviewer"),
+            prepare=lambda rows: with_user_key(as_review_facts(rows), store.hold(keys_by_login(store)), "reviewer"),
             quarantine=QUARANTINED_REVIEWS,
         )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, rebuild_clean_tables
 from mergemart.plans.incremental_load import run_incremental_load
 from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS
 from mergemart.staging.loads import LOADED_THROUGH
@@ -9,7 +10,7 @@ from mergemart.staging.retention import purge_history
 from mergemart.staging.tables import PULL_REQUEST_HISTORY
 from mergemart.warehouse import increments, tables
 from mergemart.warehouse.dates import create_warehouse
-from tests.helpers import counting_shuffles, frame, land, pull_request, review, values
+from tests.helpers import counting_shuffles, frame, land, pull_request, pull_requests, review, reviews, values
 
 
 @pytest.fixture(autouse=True)
@@ -54,3 +55,11 @@ def test_a_nightly_run_does_not_shuffle_the_pull_requests_that_it_leaves_alone(l
         run_incremental_load(store, landing)
     assert sum(counts) < 20
     assert values(store.read(tables.FACT_PULL_REQUESTS).groupBy("state").count()) == [("closed", 1), ("open", 199)]
+
+
+def test_cleaning_shuffles_whole_pull_requests_once(spark, store):
+    raw = pull_requests(spark, *[pull_request(number, number) for number in range(1, 21)])
+    with counting_shuffles("title") as counts:
+        rebuild_clean_tables(store, raw, reviews(spark, review(1, 10, 7)))
+    assert sum(counts) == 20
+    assert values(store.read(CLEAN_PULL_REQUESTS).where("is_reviewed"), "pr_number") == [(7,)]
