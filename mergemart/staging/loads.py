@@ -5,14 +5,14 @@ same input without repeating a row in either.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergemart.functions.names import full_name, stand_in_repo_id
 from mergemart.operators.dedup import first_per_key, newest_first
-from mergemart.operators.joins import lookup, matching
+from mergemart.operators.joins import agreeing, lookup, matching, sift
 from mergemart.operators.upsert import insert_missing, keep_best
 from mergemart.session import cached
 from mergemart.sources.landing import PR_DETAILS, PR_PAYLOADS, PULL_REQUEST, REVIEW_PAYLOADS, Landing
@@ -68,19 +68,19 @@ def stage_new_payloads(
         number = store.get_property(STAGED_THROUGH, 0) + 1
         tags = {"run_id": F.lit(run_id), "staging_no": F.lit(number)}
         new = {source: arrived.get(source, source.empty(store.spark)).withColumns(tags) for source in PAYLOAD_INPUTS}
-        pull_requests = parse_pull_request_payloads(once_per_delivery(new[PR_PAYLOADS]))
-        reviews = parse_review_payloads(once_per_delivery(new[REVIEW_PAYLOADS])).drop("body")
 
-        def stage(records: DataFrame, history: Table, quarantine: Table) -> None:
-            with cached(records) as parsed:
-                store.together(
-                    lambda: store.append(history, usable(parsed)),
-                    lambda: quarantine_payloads(store, quarantine, parsed),
-                )
+        def stage(source: Table, parse: Callable[[DataFrame], DataFrame], history: Table, quarantine: Table) -> None:
+            """The quarantine looks only at the few payloads that did not reach the history."""
+            staged = store.append(history, usable(parse(once_per_delivery(new[source])))).after
+            missing = agreeing(new[source].select(*tables.DELIVERY), staged.select(*tables.DELIVERY), "anti")
+            doubtful, _ = sift(new[source], store.hold(missing))
+            quarantine_payloads(store, quarantine, parse(once_per_delivery(doubtful)))
 
+        pull_request_tables = tables.PULL_REQUEST_HISTORY, tables.QUARANTINED_PR_PAYLOADS
+        review_tables = tables.REVIEW_HISTORY, tables.QUARANTINED_REVIEW_PAYLOADS
         store.together(
-            lambda: stage(pull_requests, tables.PULL_REQUEST_HISTORY, tables.QUARANTINED_PR_PAYLOADS),
-            lambda: stage(reviews, tables.REVIEW_HISTORY, tables.QUARANTINED_REVIEW_PAYLOADS),
+            lambda: stage(PR_PAYLOADS, parse_pull_request_payloads, *pull_request_tables),
+            lambda: stage(REVIEW_PAYLOADS, parse_review_payloads, *review_tables),
             lambda: store.append(tables.DETAIL_HISTORY, new[PR_DETAILS]),
         )
         store.set_property(STAGED_THROUGH, number)

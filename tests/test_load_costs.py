@@ -4,13 +4,13 @@ import pytest
 
 from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, rebuild_clean_tables
 from mergemart.plans.incremental_load import run_incremental_load
-from mergemart.sources.landing import RAW_PULL_REQUESTS, RAW_REVIEWS
-from mergemart.staging.loads import LOADED_THROUGH
+from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS
+from mergemart.staging.loads import LOADED_THROUGH, stage_new_payloads
 from mergemart.staging.retention import purge_history
-from mergemart.staging.tables import PULL_REQUEST_HISTORY
+from mergemart.staging.tables import PULL_REQUEST_HISTORY, QUARANTINED_PR_PAYLOADS
 from mergemart.warehouse import increments, tables
 from mergemart.warehouse.dates import create_warehouse
-from tests.helpers import counting_shuffles, frame, land, pull_request, pull_requests, review, reviews, values
+from tests.helpers import at, counting_shuffles, frame, land, pull_request, pull_requests, review, reviews, values
 
 
 @pytest.fixture(autouse=True)
@@ -63,3 +63,14 @@ def test_cleaning_shuffles_whole_pull_requests_once(spark, store):
         rebuild_clean_tables(store, raw, reviews(spark, review(1, 10, 7)))
     assert sum(counts) == 20
     assert values(store.read(CLEAN_PULL_REQUESTS).where("is_reviewed"), "pr_number") == [(7,)]
+
+
+def test_staging_shuffles_each_usable_payload_once(landing, store):
+    # Payloads made up for the test; the last is deliberately cut short.
+    texts = [*(f'{{"id": {number}, "number": {number}}}' for number in range(1, 101)), '{"id": 1']
+    land(landing, PR_PAYLOADS, *[(pos, "acme", "app", text, at("2024-06-01")) for pos, text in enumerate(texts)] * 2)
+    with counting_shuffles("payload") as unparsed, counting_shuffles("raw_payload") as parsed:
+        stage_new_payloads(store, landing, "run 1", sources=[PR_PAYLOADS])
+    assert sum(unparsed) <= len(texts) + 1 and sum(parsed) <= 1
+    assert store.read(PULL_REQUEST_HISTORY).count() == 100
+    assert values(store.read(QUARANTINED_PR_PAYLOADS), "raw_payload", "reason") == [(texts[-1], "unreadable")]
