@@ -51,7 +51,8 @@ def sift(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> tuple[
 
     Rows with equal keys stay together. A few percent of the other keys are in the first part too, and more
     once ``wanted`` has over six million rows. It is read again, so it should be cheap to read, and it is
-    counted at once unless its ``count`` is given. While its rows ``are_few``, the split is exact.
+    counted at once unless its ``count``, or an upper bound of it, is given. While that many ``are_few``,
+    the split is exact.
     """
     count = wanted.count() if count is None else count
     if are_few(count):

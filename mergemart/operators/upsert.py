@@ -52,7 +52,12 @@ OVERWRITE = MergePolicy()
 
 
 def merge(
-    store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE, keys: DataFrame | None = None
+    store: Store,
+    table: Table,
+    batch: DataFrame,
+    policy: MergePolicy = OVERWRITE,
+    keys: DataFrame | None = None,
+    count: int | None = None,
 ) -> Changes:
     """Insert the batch's new keys and update its known ones.
 
@@ -60,6 +65,7 @@ def merge(
     several loads can share a table. Stored rows keep their surrogate key.
 
     The batch is written out to learn its keys, unless ``keys`` is a cheaply read frame that has them all.
+    Giving that frame's ``count``, or an upper bound of it, saves a pass over it.
     """
     brought = {*batch.columns, LOAD_TIME} - set(policy.keep_first)
     with store.transaction():
@@ -70,8 +76,9 @@ def merge(
             return _number_and_write(store, table, rows, store.append)
 
         if keys is None:
-            rows = keys = store.hold(rows)
-        rows = _in_lanes(table, _with_stored(store, table, rows, keys))
+            rows, count = store.hold_counted(rows)
+            keys = rows
+        rows = _in_lanes(table, _with_stored(store, table, rows, keys, count))
         rows = _winners(table, rows, (LANE, *table.key) if table.surrogate_key else table.key, [F.desc(_FROM_BATCH)])
         merged = {name: f"coalesce({name}, replaced.{name})" for name in policy.keep_known}
         merged |= {name: f"if(replaced IS NULL, {name}, replaced.{name})" for name in table.types.keys() - brought}
@@ -85,10 +92,15 @@ def merge(
 
 
 def upsert(
-    store: Store, table: Table, batch: DataFrame, policy: MergePolicy = OVERWRITE, keys: DataFrame | None = None
+    store: Store,
+    table: Table,
+    batch: DataFrame,
+    policy: MergePolicy = OVERWRITE,
+    keys: DataFrame | None = None,
+    count: int | None = None,
 ) -> int:
     """``merge``, returning the number of rows that were inserted or changed."""
-    return merge(store, table, batch, policy, keys).measured["upserted"]
+    return merge(store, table, batch, policy, keys, count).measured["upserted"]
 
 
 def insert_missing(store: Store, table: Table, batch: DataFrame) -> Changes:
@@ -107,12 +119,18 @@ def insert_missing(store: Store, table: Table, batch: DataFrame) -> Changes:
 
 
 def keep_best(
-    store: Store, table: Table, batch: DataFrame, order: Sequence[Column], cluster_by: Sequence[str] = ()
+    store: Store,
+    table: Table,
+    batch: DataFrame,
+    order: Sequence[Column],
+    cluster_by: Sequence[str] = (),
+    keys: DataFrame | None = None,
+    count: int | None = None,
 ) -> Changes:
     """Keep per key the whole row, stored or from the batch, that comes first in ``order``.
 
     The order is a property of the rows, so it does not matter in which batch a row arrives.
-    The batch is read twice, once for its keys alone.
+    The batch is read twice, once for its keys alone, unless ``keys`` and their ``count`` are given as in ``merge``.
 
     ``cluster_by`` names a part of the key whose rows are few and much alike. They are shuffled and stored
     side by side, where they compress well.
@@ -125,7 +143,9 @@ def keep_best(
         rows = table.conform(batch, strict=True)
         if store.is_empty(table):
             return store.apply(table, first_per_key(clustered(rows), table.key, order))
-        rows = _with_stored(store, table, rows, store.hold(rows.select(*table.key)))
+        if keys is None:
+            keys, count = store.hold_counted(rows.select(*table.key))
+        rows = _with_stored(store, table, rows, keys, count)
         # The stored row, if any, and the batch's best are among each key's first two.
         finalists = top_per_key(clustered(rows), table.key, [_FROM_BATCH, *order], 2).drop("rank")
         return store.apply(table, _winners(table, finalists, table.key, [*order, F.asc(_FROM_BATCH)]))
@@ -141,10 +161,11 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
     return [value for (value,) in rows.select(table.partitioning.value().cast("string")).distinct().collect()]
 
 
-def _with_stored(store: Store, table: Table, batch: DataFrame, keys: DataFrame) -> DataFrame:
+def _with_stored(store: Store, table: Table, batch: DataFrame, keys: DataFrame, count: int | None) -> DataFrame:
     """The batch together with the stored rows that may have one of its ``keys``."""
     keys_stay = table.partitioning and table.partitioning.source in table.key
-    stored = store.read(table, partitions_of(table, keys) if keys_stay else None, near=keys.select(*table.key))
+    partitions = partitions_of(table, keys) if keys_stay else None
+    stored = store.read(table, partitions, near=keys.select(*table.key), count=count)
     return batch.withColumn(_FROM_BATCH, F.lit(True)).unionByName(stored.withColumn(_FROM_BATCH, F.lit(False)))
 
 

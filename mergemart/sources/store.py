@@ -59,9 +59,15 @@ class Changes:
     table: Table
     measured: Mapping[str, Any]
     read_written: Callable[[], DataFrame]
+    folders: Collection[str]
 
     def __bool__(self) -> bool:
-        return self.measured["row_count"] > 0
+        return self.count > 0
+
+    @property
+    def count(self) -> int:
+        """The number of rows that were inserted, updated or deleted."""
+        return self.measured["row_count"]
 
     @property
     def before(self) -> DataFrame:
@@ -158,6 +164,13 @@ class Store:
         """Compute ``rows`` once for the open transaction; see ``session.written``."""
         return self._held.enter_context(written(rows))
 
+    def hold_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``hold``, with the number of rows, taken while writing. If there are none, later plans scan nothing."""
+        observation = Observation()
+        held = self.hold(rows.observe(observation, F.count("*").alias("row_count")))
+        count = observation.get["row_count"]
+        return held if count else held.limit(0), count
+
     def create(self, *tables: Table) -> None:
         """Create, empty, those of the tables that do not exist yet."""
         with self.transaction():
@@ -191,28 +204,34 @@ class Store:
         partitions: Collection[str] | None = None,
         like: DataFrame | None = None,
         near: DataFrame | None = None,
+        count: int | None = None,
+        besides: Changes | None = None,
     ) -> DataFrame:
         """The table's rows: all, those of some ``partitions``, or those ``agreeing`` with a row of ``like``.
 
-        ``near`` also lets the rows of a few other keys through, but shuffles none to find them; see ``sift``.
+        ``near`` also lets the rows of a few other keys through, but shuffles none to find them; see ``sift``,
+        which takes its ``count``. The files that the merge ``besides`` wrote contribute no rows.
         """
 
         def chosen(rows: DataFrame) -> DataFrame:
-            rows = rows if near is None else sift(rows, near)[0]
+            rows = rows if near is None else sift(rows, near, count)[0]
             return rows if like is None else agreeing(rows, like)
 
         folders = self.folders(table)
         wanted = folders if partitions is None else {name: folders[name] for name in partitions if name in folders}
+        wanted, log_folders = _without(wanted, besides), self.folders(table.change_log)
         rows = self._scan(table, wanted)
-        if not self.folders(table.change_log):
-            return chosen(rows)
+        if not log_folders:
+            return chosen(rows) if any(wanted.values()) else rows
 
-        log = self._scan(table.change_log, self.folders(table.change_log))
-        logged = log.where("change <> 'delete'").select(*table.columns, "change_no")
+        log = self._scan(table.change_log, log_folders)
+        logged = self._scan(table.change_log, _without(log_folders, besides)) if besides else log
+        logged = logged.where("change <> 'delete'").select(*table.columns, "change_no")
         if partitions is not None:
             logged = logged.where(F.col(table.partitioning.column).cast("string").isin(*partitions))
         rows = chosen(rows.withColumn("change_no", F.lit(0)).unionByName(logged))
-        return _current(table, rows, log, self.get_property(_replaced_count(table))).drop("change_no")
+        are_chosen = like is not None or near is not None
+        return _current(table, rows, log, self.get_property(_replaced_count(table)), are_chosen).drop("change_no")
 
     def replace(
         self,
@@ -239,7 +258,7 @@ class Store:
             measured, added = self._write(table, rows, measures)
             for name, paths in added.items():
                 self._snapshot["tables"].setdefault(table.name, {}).setdefault(name, []).extend(paths)
-        return Changes(table, measured, lambda: self._scan(table, added))
+        return Changes(table, measured, lambda: self._scan(table, added), set().union(*added.values()))
 
     def apply(self, table: Table, changed: DataFrame, measures: Mapping[str, Column] | None = None) -> Changes:
         """Take in rows with the ``change`` that each makes and the stored row that it has ``replaced``."""
@@ -253,7 +272,7 @@ class Store:
             earlier = self.get_property(_replaced_count(table)) if number > 1 else 0
             if logged and earlier is not None:
                 self.set_property(_replaced_count(table), earlier + logged.measured["replacing"])
-        return Changes(table, logged.measured, logged.read_written)
+        return Changes(table, logged.measured, logged.read_written, logged.folders)
 
     def get_property(self, name: str, default: Any = None) -> Any:
         """The value stored under ``name``."""
@@ -337,22 +356,30 @@ class Store:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from taken
 
 
-def _current(table: Table, rows: DataFrame, log: DataFrame, replaced_count: int | None) -> DataFrame:
-    """The ``rows`` that no later change replaces. Given the number of such changes, untouched rows are not shuffled."""
+def _current(table: Table, rows: DataFrame, log: DataFrame, replaced_count: int | None, are_chosen: bool) -> DataFrame:
+    """The ``rows`` that no later change replaces. Given the number of such changes, untouched rows are not shuffled.
+
+    With many changes that takes a second scan of the table, which does not pay for rows that ``are_chosen`` by key.
+    """
     if replaced_count == 0:
         return rows
     identity = [table.surrogate_key] if table.surrogate_key else table.key
     replacing = log.where("change <> 'insert'")
     later = replacing.selectExpr(*[f"{name} AS _{name}" for name in (*identity, "change_no")])
     outdated = F.expr(" AND ".join([*(f"{name} <=> _{name}" for name in identity), "change_no < _change_no"]))
-    if replaced_count is None:
-        return rows.join(later, outdated, "anti")
-    if are_few(replaced_count):
+    if replaced_count is not None and are_few(replaced_count):
         return rows.join(F.broadcast(later), outdated, "anti")
+    if replaced_count is None or are_chosen:
+        return rows.join(later, outdated, "anti")
     touched, untouched = sift(rows, replacing.select(*identity), replaced_count)
     return untouched.union(touched.join(later, outdated, "anti"))
 
 
+def _without(folders: Mapping[str, list[str]], changes: Changes | None) -> dict[str, list[str]]:
+    left_out = changes.folders if changes else ()
+    return {name: [path for path in paths if path not in left_out] for name, paths in folders.items()}
+
+
 def _replaced_count(table: Table) -> str:
     return f"replaced_rows.{table.name}"
 

@@ -44,8 +44,8 @@ def load(
     """
     with cached(screened) as rows:
         offered, skipped = rows.agg(F.count("*"), F.count("reason")).first()
-        loadable = accepted(rows)
-        steps = [lambda: upsert(store, table, prepare(loadable), policy, keys=loadable) if offered > skipped else 0]
+        loadable, count = accepted(rows), offered - skipped
+        steps = [lambda: upsert(store, table, prepare(loadable), policy, keys=loadable, count=count) if count else 0]
         if quarantine and (skipped or not store.is_empty(quarantine)):
             steps.append(lambda: update_quarantine(store, quarantine, rows))
         counts = LoadCounts(offered, skipped, upserted=store.together(*steps)[0])
@@ -53,11 +53,14 @@ def load(
     return counts
 
 
-def update_quarantine(store: Store, quarantine: Table, screened: DataFrame) -> None:
-    """Hold the rejected rows, and release the held row of each key that is accepted now."""
+def update_quarantine(store: Store, quarantine: Table, screened: DataFrame, loaded: DataFrame | None = None) -> None:
+    """Hold the rejected rows, and release the held row of each key that is accepted now.
+
+    If ``screened`` has only the rejected rows, ``loaded`` has the keys of the accepted ones.
+    """
     changes = screened.where(F.isnotnull("reason"))
     if not store.is_empty(quarantine):
         held = store.read(quarantine).select(*quarantine.key)
-        maybe_held, _ = sift(accepted(screened), held)
-        changes = changes.unionByName(lookup(maybe_held, held, quarantine.key, "semi"))
+        maybe_held, _ = sift(accepted(screened) if loaded is None else loaded, held)
+        changes = changes.unionByName(lookup(maybe_held, held, quarantine.key, "semi"), allowMissingColumns=True)
     upsert(store, quarantine, changes, MergePolicy(delete_where="reason IS NULL"))

@@ -92,12 +92,12 @@ def clashing_logins(store: Store) -> DataFrame:
     return repeated_keys(store.read(DIM_USERS), ["login"])
 
 
-def keys_by_login(store: Store, logins: DataFrame | None = None) -> DataFrame:
+def keys_by_login(store: Store, logins: DataFrame | None = None, count: int | None = None) -> DataFrame:
     """One ``(login, user_key)`` row per login; of several holders, the one updated last.
 
-    Given ``logins``, most others are left out.
+    Given ``logins``, which may repeat, most others are left out; see ``sift``, which takes their ``count``.
     """
-    users = store.read(DIM_USERS, near=None if logins is None else logins.toDF("login").distinct())
+    users = store.read(DIM_USERS, near=None if logins is None else logins.toDF("login"), count=count)
     holder = F.max(F.struct("updated_at", "github_user_id", "user_key"))
     return users.groupBy("login").agg(holder["user_key"].alias("user_key"))
 

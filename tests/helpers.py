@@ -1,6 +1,8 @@
 """Build small inputs and compare results. All records here are made up for the tests."""
 
 import math
+import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -145,6 +147,34 @@ def counting_shuffles(column=None):
         yield counts
 
 
+@contextmanager
+def counting_scans(spark):
+    """Yield a counter that gets, per stored table, the rows scanned by the block's writes and counts."""
+    scans, totals, frame_type = [], Counter(), type(spark.range(0))
+    count = frame_type.count
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            table = re.search(r"(\w+)/write_id=", node.relation().location().rootPaths().head().toString())
+            scans.append((table[1] if table else "other", node.metrics().apply("numOutputRows").value()))
+        for index in range(node.children().size()):
+            walk(node.children().apply(index))
+
+    def run(rows):
+        rows = rows.select("*")
+        rows.collect()
+        walk(rows._jdf.queryExecution().executedPlan())
+
+    with inspecting_writes(run), patch.object(frame_type, "count", lambda rows: run(rows) or count(rows)):
+        yield totals
+    for table, row_count in scans:
+        totals[table] += row_count
+
+
 def _arrow_table(ddl, rows):
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]

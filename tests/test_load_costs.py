@@ -1,6 +1,7 @@
-"""What the loads shuffle once nothing is small enough for Spark to broadcast. All records are made up."""
+"""What the loads scan and shuffle once nothing is small enough for Spark to broadcast. All records are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, rebuild_clean_tables
 from mergemart.plans.incremental_load import run_incremental_load
@@ -10,7 +11,18 @@ from mergemart.staging.retention import purge_history
 from mergemart.staging.tables import PULL_REQUEST_HISTORY, QUARANTINED_PR_PAYLOADS
 from mergemart.warehouse import increments, tables
 from mergemart.warehouse.dates import create_warehouse
-from tests.helpers import at, counting_shuffles, frame, land, pull_request, pull_requests, review, reviews, values
+from tests.helpers import (
+    at,
+    counting_scans,
+    counting_shuffles,
+    frame,
+    land,
+    pull_request,
+    pull_requests,
+    review,
+    reviews,
+    values,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +57,33 @@ def test_review_records_are_shuffled_twice_and_only_the_named_reviews_restated(s
     assert held == [(20, 2, 2, "unknown_pull_request")]
 
 
+def test_a_nightly_run_scans_the_earlier_review_records_twice(spark, landing, store):
+    create_warehouse(store)
+    land(landing, RAW_PULL_REQUESTS, pull_request(1, 1))
+    odd = [review(1, 10, 2), review(2, None, 1), review(3, 11, None), review(4, 12, 1, reviewer_login=None)]
+    land(landing, RAW_REVIEWS, *odd, *[review(pos, 1000 + pos, 1) for pos in range(5, 201)])
+    run_incremental_load(store, landing)
+
+    land(landing, RAW_PULL_REQUESTS, pull_request(2, 2))
+    dismissed = review(201, 12, 1, seen="2024-06-02", state="DISMISSED")
+    earliest = review(202, 13, 1, submitted_at="2024-05-06T09:00:00Z")
+    land(landing, RAW_REVIEWS, dismissed, dismissed, earliest, review(203, None, 3, seen="2024-06-02"))
+    with counting_scans(spark) as scanned:
+        run_incremental_load(store, landing)
+
+    facts = store.read(tables.FACT_REVIEWS).withColumn("is_anonymous", F.isnull("reviewer_key"))
+    stored = values(facts, "github_review_id", "github_pr_id", "review_state", "is_first_review", "is_anonymous")
+    assert stored == [
+        (10, 102, "APPROVED", True, False),
+        (12, 101, "DISMISSED", False, True),
+        (13, 101, "APPROVED", True, False),
+        *[(1000 + pos, 101, "APPROVED", False, False) for pos in range(5, 201)],
+    ]
+    held = values(store.read(tables.QUARANTINED_REVIEWS), "github_review_id", "reason")
+    assert held == [(None, "unknown_pull_request"), (11, "unknown_pull_request")]
+    assert scanned[tables.REVIEW_RECORDS.name] // 200 == 2
+
+
 def test_a_nightly_run_does_not_shuffle_the_pull_requests_that_it_leaves_alone(landing, store):
     create_warehouse(store)
     land(landing, RAW_PULL_REQUESTS, *[pull_request(number, number) for number in range(1, 201)])

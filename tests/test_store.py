@@ -17,7 +17,7 @@ from mergemart.sources.landing import Landing
 from mergemart.sources.store import ConcurrentWriteError, MissingTablesError, Store
 from mergemart.sources.tables import BY_MONTH, SchemaError, Table
 from mergemart.warehouse.loading import load
-from tests.helpers import counting_shuffles, frame, land, physical_plan, values
+from tests.helpers import counting_scans, counting_shuffles, frame, land, physical_plan, values
 
 NOTES = Table("notes", "id bigint, text string", key=("id",))
 ITEMS = Table(
@@ -144,6 +144,33 @@ def test_keys_too_many_to_broadcast_leave_the_other_stored_rows_unshuffled(spark
     assert values(store.read(ITEMS).groupBy("text").count()) == [("a", 378_000), ("b", 1000), ("c", 21_000)]
 
 
+def test_rows_chosen_by_key_take_one_scan_however_many_have_been_replaced(spark, store):
+    ids = spark.range(22_000).select(F.nullif(F.col("id"), F.lit(0)).alias("id"))
+    upsert(store, NOTES, ids.withColumn("text", F.lit("a")))
+    upsert(store, NOTES, ids.where("NOT id <=> 2").withColumn("text", F.lit("b")), MergePolicy(delete_where="id = 3"))
+    wanted = frame(spark, "id bigint", [(None,), (1,), (1,), (2,), (3,)])
+    with counting_scans(spark) as scanned:
+        assert store.read(NOTES, near=wanted).count() == 3
+    assert scanned[NOTES.name] == 22_000
+    assert values(store.read(NOTES, near=wanted)) == [(None, "b"), (1, "b"), (2, "a")]
+
+
+def test_a_merge_does_not_read_its_working_copy_to_count_it(spark, store):
+    upsert(store, NOTES, frame(spark, NOTES.ddl, [(1, "a")]))
+    with counting_scans(spark) as scanned:
+        upsert(store, NOTES, spark.range(100).withColumn("text", F.lit("b")))
+    assert scanned["other"] == 2 * 100
+
+
+def test_a_read_can_leave_out_what_one_merge_wrote_without_bringing_back_what_it_replaced(spark, store):
+    first = merge(store, ITEMS, items(spark, (1, 20240101, "a"), (2, 20240201, "a"), (None, None, "a")))
+    assert store.read(ITEMS, besides=first).isEmpty()
+    merge(store, ITEMS, items(spark, (3, 20240101, "b")))
+    batch = items(spark, (1, 20240101, "c"), (4, 20240101, "c"))
+    assert values(store.read(ITEMS, besides=merge(store, ITEMS, batch)), "id") == [(None,), (2,), (3,)]
+    assert store.read(ITEMS, besides=merge(store, ITEMS, batch)).count() == 5
+
+
 def test_keep_best_reports_as_replaced_only_the_stored_row(spark, store):
     keep_best(store, NOTES, frame(spark, NOTES.ddl, [(1, "a"), (None, "a"), (3, "z")]), [F.desc("text")])
     batch = frame(spark, NOTES.ddl, [(key, text) for key in (1, 2, 3, None) for text in "bcd"])
