shared_warehouse_upkeep: drop needless reads from the payload runs

Symptom: To size PRs, each payload run scanned every remembered version, though flat records have no detail call; sizing, staging and purging also read their working copies again to count them.
Evidence: In Spark's event log at 10 times sf0.1, those steps read 3.33M rows in 77 scans and 117 stages; 0.82M of the rows were PR versions.
Fix: Filter out versions without a detail call in the scan, so that Parquet skips their files, and count the working copies while writing them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4180 -> 3689 s, shuffle 8.87 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 14.62 -> 9.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 596 -> 545 MB; at 6 GB of input CPU 12689 -> 11668 s, shuffle 64.32 -> 59.08 GB, spill 0.00 -> 0.00 GB, read 82.76 -> 55.46 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1124 -> 990 MB; with hot keys, at 1 GB of input CPU 4278 -> 3556 s, shuffle 9.11 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 14.83 -> 10.01 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 629 -> 579 MB.

@@ -77,11 +77,12 @@ def load_from_staging(store: Store, restate: Callable[[Store, Arrivals], None] =
 
 def _with_sizes(store: Store, new_records: DataFrame, new_details: DataFrame) -> DataFrame:
     """The new PR records, and the known ones whose detail response came late, each with the last such response."""
-    calls = store.hold(new_details.select(*DETAIL_CALL).distinct())
-    answered = store.read(tables.PULL_REQUEST_VERSIONS, like=calls, near=calls)
+    calls, count = store.hold_counted(new_details.select(*DETAIL_CALL).distinct())
+    # Flat records name no detail call. Saying so lets the scan pass over their files by Parquet's statistics.
+    answered = store.read(tables.PULL_REQUEST_VERSIONS, like=calls, near=calls, count=count).where("owner IS NOT NULL")
     records = tables.PULL_REQUEST_VERSIONS.conform(new_records).unionByName(answered)
-    records = store.hold(records.drop("lines_added", "lines_deleted", "files_changed", "detail_pos"))
-    details = store.read(staging.DETAIL_HISTORY, near=records.select(*DETAIL_CALL))
+    records, count = store.hold_counted(records.drop("lines_added", "lines_deleted", "files_changed", "detail_pos"))
+    details = store.read(staging.DETAIL_HISTORY, near=records.select(*DETAIL_CALL), count=count)
     return store.hold(with_details(records, details).withColumnRenamed("changed_files", "files_changed"))
 
 

@@ -73,7 +73,7 @@ def stage_new_payloads(
             """The quarantine looks only at the few payloads that did not reach the history."""
             staged = store.append(history, usable(parse(once_per_delivery(new[source])))).after
             missing = agreeing(new[source].select(*tables.DELIVERY), staged.select(*tables.DELIVERY), "anti")
-            doubtful, _ = sift(new[source], store.hold(missing))
+            doubtful, _ = sift(new[source], *store.hold_counted(missing))
             quarantine_payloads(store, quarantine, parse(once_per_delivery(doubtful)))
 
         pull_request_tables = tables.PULL_REQUEST_HISTORY, tables.QUARANTINED_PR_PAYLOADS

@@ -33,9 +33,10 @@ def _purge(store: Store, history: Table, key: tuple[str, ...], is_loaded: Column
     """The records to drop are found without reading any payload, and only their partitions are rewritten."""
     records = store.read(history)
     current = first_per_key(records, key, newest_first()).select(*DELIVERY)
-    obsolete = store.hold(agreeing(records.where(is_loaded).select(*DELIVERY, "extracted_at"), current, "anti"))
-    if partitions := partitions_of(history, obsolete):
-        count = obsolete.count()
+    loaded = records.where(is_loaded).select(*DELIVERY, "extracted_at")
+    obsolete, count = store.hold_counted(agreeing(loaded, current, "anti"))
+    if count:
+        partitions = partitions_of(history, obsolete)
         doubtful, kept = sift(store.read(history, partitions), obsolete, count)
         if not are_few(count):
             kept = kept.union(agreeing(doubtful, obsolete, "anti"))

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergemart.cleaning.tables import CLEAN_PULL_REQUESTS, rebuild_clean_tables
+from mergemart.plans import payload_load
 from mergemart.plans.incremental_load import run_incremental_load
-from mergemart.sources.landing import PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS
+from mergemart.sources.landing import PR_DETAILS, PR_PAYLOADS, RAW_PULL_REQUESTS, RAW_REVIEWS
 from mergemart.staging.loads import LOADED_THROUGH, stage_new_payloads
 from mergemart.staging.retention import purge_history
 from mergemart.staging.tables import PULL_REQUEST_HISTORY, QUARANTINED_PR_PAYLOADS
@@ -113,3 +114,23 @@ def test_staging_shuffles_each_usable_payload_once(landing, store):
     assert sum(unparsed) <= len(texts) + 1 and sum(parsed) <= 1
     assert store.read(PULL_REQUEST_HISTORY).count() == 100
     assert values(store.read(QUARANTINED_PR_PAYLOADS), "raw_payload", "reason") == [(texts[-1], "unreadable")]
+
+
+def test_a_late_detail_finds_its_pull_request_without_scanning_flat_records(spark, landing, store, monkeypatch):
+    seen = at("2024-06-01")
+    ddl = "pr_number bigint, owner string, repo string, extracted_at timestamp"
+    for versions in ([(number, None, None, seen) for number in range(200)], [(1, "acme", "app", seen)]):
+        store.append(tables.PULL_REQUEST_VERSIONS, frame(spark, ddl, versions))
+    detail, nameless = (1, "acme", "app", 1, 10, 0, 1, None, seen), (2, None, None, 2, 20, 0, 1, None, seen)
+    land(landing, PR_DETAILS, detail, detail, nameless)
+    stage_new_payloads(store, landing, "run 1", sources=[PR_DETAILS])
+    sized = []
+
+    def load_records(_store, records, *_others):
+        sized.extend(values(records.where("has_detail"), "pr_number", "owner", "lines_added"))
+
+    monkeypatch.setattr(payload_load, "load_records", load_records)
+    with counting_scans(spark) as scanned:
+        payload_load.load_from_staging(store)
+    assert sized == [(1, "acme", 10)]
+    assert scanned[tables.PULL_REQUEST_VERSIONS.name] == 1
