daily_incremental_load: stop rescanning the history of PR versions

Symptom: Each nightly run scanned all remembered PR versions up to nine times to restate the facts, and copied the batch's keys once per merge.
Evidence: In Spark's event log at 10 times sf0.1, restating PRs in three nightly runs read 17.7M rows in 167 scans and 209 stages. At sf0.01 on three executors, the query read 777,318 rows in 550 stages and shuffled 5.4 MB.
Fix: Fetch the affected earlier versions once and work on those and the batch's own files; the merges share one copy of the keys and reuse counts that are known already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2925 -> 2816 s, shuffle 7.04 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 419 -> 386 MB; at 6 GB of input CPU 9277 -> 7998 s, shuffle 53.75 -> 48.74 GB, spill 0.00 -> 0.00 GB, read 49.77 -> 34.41 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1124 -> 1040 MB; with hot keys, at 1 GB of input CPU 2982 -> 3007 s, shuffle 7.24 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 6.07 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 419 -> 386 MB.

@@ -83,8 +83,9 @@ def refresh_daily_activity(store: Store, newest: Changes) -> int:
     if not newest:
         return 0
     with store.transaction():
-        days = store.hold(newest.touched(*REPOSITORY_DAY))
-        pull_requests = store.read(LATEST_PULL_REQUESTS, partitions_of(LATEST_PULL_REQUESTS, days), near=days)
+        days, count = store.hold_counted(newest.touched(*REPOSITORY_DAY))
+        months = partitions_of(LATEST_PULL_REQUESTS, days)
+        pull_requests = store.read(LATEST_PULL_REQUESTS, months, near=days, count=count)
         counted = days.join(daily_activity(pull_requests), list(REPOSITORY_DAY), "left").fillna(0, ACTIVITY_MEASURES)
         return upsert(store, FACT_DAILY_REPO_METRICS, accepted(_screen(store, counted)), _DROP_EMPTY_DAYS)
 

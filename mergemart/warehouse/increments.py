@@ -59,31 +59,41 @@ class Arrivals(NamedTuple):
 
 def remember(store: Store, pull_requests: DataFrame, reviews: DataFrame) -> Arrivals:
     """Add typed records to what the warehouse knows. Nothing that another feed brought is lost."""
-    version_order = ["ingest_pos", F.desc("detail_pos")]
-    return Arrivals(
-        *store.together(
-            lambda: keep_best(store, tables.PULL_REQUEST_VERSIONS, pull_requests, version_order, PULL_REQUEST),
-            lambda: keep_best(store, tables.LATEST_PULL_REQUESTS, pull_requests, newest_first()),
-            # Side by side, a PR's reviews compress better, in these files and in the shuffles that read them.
-            lambda: store.append(tables.REVIEW_RECORDS, reviews.sortWithinPartitions(*PULL_REQUEST)),
-            lambda: keep_best(store, tables.FIRST_REVIEW_RECORDS, reviews, earliest_first()),
+
+    def remember_pull_requests() -> list[Changes]:
+        versions, latest = tables.PULL_REQUEST_VERSIONS, tables.LATEST_PULL_REQUESTS
+        version_order = ["ingest_pos", F.desc("detail_pos")]
+        keys = count = None
+        if not store.is_empty(versions):
+            # A version's key includes its PR's, so one copy serves both merges.
+            keys, count = store.hold_counted(pull_requests.select(*versions.key))
+        return store.together(
+            lambda: keep_best(store, versions, pull_requests, version_order, PULL_REQUEST, keys=keys, count=count),
+            lambda: keep_best(store, latest, pull_requests, newest_first(), keys=keys, count=count),
         )
-    )
+
+    def remember_reviews() -> list[Changes]:
+        # Side by side, a PR's reviews compress better, in these files and in the shuffles that read them.
+        added = store.append(tables.REVIEW_RECORDS, reviews.sortWithinPartitions(*PULL_REQUEST))
+        firsts = tables.FIRST_REVIEW_RECORDS
+        return [added, keep_best(store, firsts, reviews, earliest_first(), keys=reviews, count=added.count)]
+
+    of_pull_requests, of_reviews = store.together(remember_pull_requests, remember_reviews)
+    return Arrivals(*of_pull_requests, *of_reviews)
 
 
 def restate_from_versions(store: Store, arrivals: Arrivals) -> None:
     """Bring the PR and review facts up to date, taking every extraction's version of each in turn.
 
-    The earlier review records are scanned twice: to find whom the batch affects, and to fetch their records.
+    The earlier records of either kind are scanned twice: to find whom the batch affects, and to fetch their records.
     All further steps read only those and the batch's own files.
     """
     versions, _, reviews, firsts = arrivals
 
-    reviewed = firsts.after.select(*PULL_REQUEST)
-    newly_reviewed = store.read(tables.PULL_REQUEST_VERSIONS, like=reviewed, near=reviewed)
-    ids = store.hold(_distinct(PULL_REQUEST_ID, versions.before, versions.after, newly_reviewed))
-    records = store.read(tables.PULL_REQUEST_VERSIONS, near=ids)
-    facts = restate_pull_requests(store, ids, records, _VERSION_POLICY, are_flagged=False)
+    newly_reviewed = _earlier_like(store, versions, firsts.after.select(*PULL_REQUEST), firsts.count)
+    ids, id_count = store.hold_counted(_distinct(PULL_REQUEST_ID, versions.before, versions.after, newly_reviewed))
+    records, count = _with_earlier(store, versions, ids, id_count)
+    facts = restate_pull_requests(store, ids, records.drop("is_new"), _VERSION_POLICY, are_flagged=False, count=count)
 
     relinked = _earlier_like(store, reviews, *store.hold_counted(relinked_numbers(store, facts)))
     affected, affected_count = store.hold_counted(_distinct(REVIEW, relinked, firsts.before))
@@ -93,19 +103,25 @@ def restate_from_versions(store: Store, arrivals: Arrivals) -> None:
 
 
 def restate_pull_requests(
-    store: Store, ids: DataFrame, records: DataFrame, policy: MergePolicy, are_flagged: bool = True
+    store: Store,
+    ids: DataFrame,
+    records: DataFrame,
+    policy: MergePolicy,
+    are_flagged: bool = True,
+    count: int | None = None,
 ) -> Changes:
     """Make the facts of ``ids`` what their ``records`` give under ``policy``; without a loadable one, none.
 
     Both frames are read several times. Records of other PRs are ignored. The records are folded first, so
     keys are looked up once per fact, and so is ``is_reviewed`` unless the records ``are_flagged``.
+    They are counted unless their ``count`` is given.
     """
     table, calendar = tables.FACT_PULL_REQUESTS, stored_calendar(store)
     is_loadable = F.isnull(first_broken(pull_request_constraints(calendar)))
-    keyed, authors, reviewed = store.together(
-        lambda: store.hold(with_repo_key(store, ids)),
-        lambda: store.hold(keys_by_login(store, records.select("author_login"))),
-        lambda: None if are_flagged else store.hold(_reviewed_numbers(store, records)),
+    (keyed, id_count), authors, reviewed = store.together(
+        lambda: store.hold_counted(with_repo_key(store, ids)),
+        lambda: store.hold(keys_by_login(store, records.select("author_login"), count)),
+        lambda: None if are_flagged else store.hold(_reviewed_numbers(store, records, count)),
     )
 
     def flag(rows: DataFrame) -> DataFrame:
@@ -117,15 +133,17 @@ def restate_pull_requests(
         facts = flag(known.join(folded, list(PULL_REQUEST_ID), "left")).withColumnRenamed("opened_by", "author_login")
         batch = with_user_key(facts, authors, "author").withColumnRenamed("author_login", "opened_by")
         overwrite = MergePolicy(keep_known=("author_key",), delete_where="created_at IS NULL")
-        return merge(store, table, batch, overwrite, keys=known)
+        return merge(store, table, batch, overwrite, keys=known, count=id_count)
 
     def quarantine_others() -> None:
         """Only a number that has an unloadable record, or is held already, can change the quarantine."""
         quarantine = tables.QUARANTINED_PULL_REQUESTS
-        homeless, _ = sift(records, keyed.where("repo_key IS NULL").select(*PULL_REQUEST_ID))
+        homeless, _ = sift(records, keyed.where("repo_key IS NULL").select(*PULL_REQUEST_ID), id_count)
         doubtful = _distinct(PULL_REQUEST, records.where(~is_loadable), homeless, store.read(quarantine))
-        theirs, _ = sift(records, store.hold(doubtful))
-        newest = flag(first_per_key(agreeing(theirs, ids), PULL_REQUEST, newest_first()))
+        theirs, _ = sift(records, *store.hold_counted(doubtful))
+        # No id repeats. Spark would run a semi join, and sort the ids, once for each part of a union of records.
+        wanted = agreeing(theirs, ids, "inner").select(*records.columns)
+        newest = flag(first_per_key(wanted, PULL_REQUEST, newest_first()))
         update_quarantine(store, quarantine, store.hold(screen_pull_requests(with_repo_key(store, newest), calendar)))
 
     return store.together(merge_facts, quarantine_others)[0]
@@ -201,8 +219,9 @@ def _review_outcomes(ids: DataFrame, screened: DataFrame) -> DataFrame:
     return flagged.drop("first_of", "turn")
 
 
-def _reviewed_numbers(store: Store, records: DataFrame) -> DataFrame:
-    return store.read(tables.FIRST_REVIEW_RECORDS, near=records.select(*PULL_REQUEST)).select(*PULL_REQUEST)
+def _reviewed_numbers(store: Store, records: DataFrame, count: int | None) -> DataFrame:
+    numbers = records.select(*PULL_REQUEST)
+    return store.read(tables.FIRST_REVIEW_RECORDS, near=numbers, count=count).select(*PULL_REQUEST)
 
 
 def _earlier_like(store: Store, arrived: Changes, wanted: DataFrame, count: int) -> DataFrame:

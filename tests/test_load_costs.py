@@ -85,6 +85,28 @@ def test_a_nightly_run_scans_the_earlier_review_records_twice(spark, landing, st
     assert scanned[tables.REVIEW_RECORDS.name] // 200 == 2
 
 
+def test_a_nightly_run_scans_the_earlier_versions_once_to_merge_and_twice_to_restate(spark, landing, store):
+    create_warehouse(store)
+    land(landing, RAW_PULL_REQUESTS, *[pull_request(number, number) for number in range(1, 201)])
+    land(landing, RAW_REVIEWS)
+    run_incremental_load(store, landing)
+
+    closed = pull_request(201, 1, seen="2024-06-02", state="closed", title=None, author_login=None)
+    undated = pull_request(202, 2, seen="2024-06-02", created_at=None)
+    repeated, homeless = pull_request(203, 3, state="closed"), pull_request(204, 4, repo_full_name=None)
+    land(landing, RAW_PULL_REQUESTS, closed, closed, undated, repeated, homeless)
+    land(landing, RAW_REVIEWS, review(1, 10, 4))
+    with counting_scans(spark) as scanned:
+        run_incremental_load(store, landing)
+
+    assert values(store.read(tables.FACT_PULL_REQUESTS), "pr_number", "title", "state", "is_reviewed") == [
+        (number, f"Change {number}", "closed" if number == 1 else "open", number == 4) for number in range(1, 201)
+    ]
+    held = values(store.read(tables.QUARANTINED_PULL_REQUESTS), "pr_number", "reason")
+    assert held == [(2, "time_missing"), (4, "unknown_repository")]
+    assert scanned[tables.PULL_REQUEST_VERSIONS.name] == (1 + 2) * 200
+
+
 def test_a_nightly_run_does_not_shuffle_the_pull_requests_that_it_leaves_alone(landing, store):
     create_warehouse(store)
     land(landing, RAW_PULL_REQUESTS, *[pull_request(number, number) for number in range(1, 201)])
